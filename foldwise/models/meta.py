@@ -1,0 +1,62 @@
+"""Learners for the second level of a stack."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import PCA
+from pyspark.sql import DataFrame
+
+from foldwise.functions.probability import without_priors
+from foldwise.functions.sqltext import array, literal, quote
+from foldwise.models.model import Inputs, Learner, Model, probabilities_only, training_rows
+
+# Below this penalty per row, the correlation of the inputs is what slows the solver down.
+WEAK_PENALTY = 1e-3
+
+
+@dataclass(frozen=True)
+class Logistic:
+    """Multinomial logistic regression on unscaled numerics; a missing value counts as the mean of the fit rows.
+
+    It minimises ``c`` times the summed log loss plus half the squared coefficients, intercepts free. Members' logits
+    are nearly collinear, so a large fit first turns them onto their principal axes. A rotation changes neither the
+    penalty nor the optimum, but the solver then needs less than half the passes over the rows.
+    """
+
+    c: float = 0.1
+    max_iterations: int = 3000
+
+    def fit(self, rows: DataFrame, inputs: Inputs, class_counts: Sequence[int]) -> Model:
+        values = [f"nanvl(double({quote(name)}), NULL)" for name in inputs.names]
+        means = rows.selectExpr(array(f"coalesce(avg({value}), 0D)" for value in values)).first()[0]
+        features = [f"coalesce({value}, {literal(mean)})" for value, mean in zip(values, means)]
+        present = [label for label, count in enumerate(class_counts) if count]
+        training = training_rows(rows, features, f"array_position({literal(present)}, label) - 1", len(present), {})
+        penalty = 1 / (self.c * sum(class_counts))
+
+        stages, vector = [], "_features"
+        if penalty < WEAK_PENALTY:
+            stages.append(PCA(k=len(features), inputCol=vector, outputCol="_rotated").fit(training))
+            training, vector = stages[0].transform(training), "_rotated"
+        regression = LogisticRegression(
+            featuresCol=vector,
+            family="multinomial",
+            regParam=penalty,
+            standardization=False,
+            maxIter=self.max_iterations,
+        )
+        stages.append(probabilities_only(regression.fit(training), "_p0"))
+        probabilities = [f"_p0[{present.index(k)}]" if k in present else "0D" for k in range(len(class_counts))]
+        return Model(features, stages, probabilities)
+
+
+@dataclass(frozen=True)
+class PriorBalanced:
+    """Any learner, with the class shares of its fit rows divided out of its probabilities."""
+
+    learner: Learner
+
+    def fit(self, rows: DataFrame, inputs: Inputs, class_counts: Sequence[int]) -> Model:
+        model = self.learner.fit(rows, inputs, class_counts)
+        return replace(model, probabilities=without_priors(model.probabilities, class_counts))
