@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.sqltext import is_in, literal
 from foldwise.runtime import aggregate, collect_summary, small_frame
-from foldwise.sources.filesystem import exists
+from foldwise.sources.filesystem import exact_pattern, exists
 
 _SCHEMA = "id BIGINT, proba ARRAY<DOUBLE>, save_id BIGINT, saved_at TIMESTAMP, member STRING, split STRING"
 _ADDRESS = ["member", "split"]
@@ -23,7 +23,7 @@ class MemberStore:
     def read(self) -> DataFrame:
         """``member``, ``split``, ``id``, ``proba`` and, for merged rows, ``save_id`` and ``saved_at``."""
         if exists(self.spark, self.folder):
-            rows = self.spark.read.schema(_SCHEMA).parquet(self.folder)
+            rows = self.spark.read.schema(_SCHEMA).parquet(exact_pattern(self.folder))
         else:
             rows = small_frame(self.spark, [], _SCHEMA)
         # Spark stores an empty name as a null partition.

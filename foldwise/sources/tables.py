@@ -1,13 +1,12 @@
 """The Parquet tables of a data folder. Their schemas are declared, so opening one reads no data."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise import sky
 from foldwise.dataset import Dataset, with_label
-from foldwise.sources.filesystem import child, exists
+from foldwise.sources.filesystem import child, exact_pattern, exists
 
 _MEASUREMENTS = ", ".join(f"{name} DOUBLE" for name in sky.MEASUREMENTS)
 _OBJECT = f"id BIGINT, {_MEASUREMENTS}, spectral_type STRING, galaxy_population STRING"
@@ -42,7 +41,7 @@ class Tables:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._existing_path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(exact_pattern(self._existing_path(name)))
 
     def dataset(self) -> Dataset:
         """The labelled objects and those to label."""
@@ -68,7 +67,7 @@ class Tables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream must be given a folder or a pattern; a pattern of one choice also matches a single file.
-        return reader.parquet(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + "/{" + table + "}")
+        return reader.parquet(exact_pattern(folder) + "/{" + table + "}")
 
     def _existing_path(self, name: str) -> str:
         path = child(self.folder, f"{name}.parquet")

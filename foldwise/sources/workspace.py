@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from foldwise.runtime import scratch_folder, small_frame
-from foldwise.sources.filesystem import child, exists, read_text, write_text
+from foldwise.sources.filesystem import child, exact_pattern, exists, read_text, write_text
 from foldwise.sources.store import MemberStore
 
 log = logging.getLogger(__name__)
@@ -60,7 +60,7 @@ class Workspace:
         """A written table; empty if there is none yet."""
         if not exists(self.spark, self.table_path(name)):
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.table_path(name))
+        return self.spark.read.schema(schema).parquet(exact_pattern(self.table_path(name)))
 
     def write_submission(self, name: str, labelled: DataFrame) -> DataFrame:
         """Write ``id`` and ``class`` as CSV, each task its own file with a header, and return them as stored."""
@@ -69,7 +69,7 @@ class Workspace:
             path, mode="overwrite", header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
         )
         log.info("wrote the submission %s", path)
-        return self.spark.read.csv(path, schema="id BIGINT, class STRING", header=True)
+        return self.spark.read.csv(exact_pattern(path), schema="id BIGINT, class STRING", header=True)
 
     def write_ranking(self, name: str, ranking: DataFrame, *columns: str) -> None:
         """Write some or all columns of a report with one row per model as a single CSV file, in order of ``place``."""
