@@ -16,7 +16,8 @@ def literal(value) -> str:
         # An unescaped dollar sign would start Spark's variable substitution.
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
     if isinstance(value, float):
-        return f"double('{float(value)!r}')"
+        text = repr(float(value))
+        return f"{text}D" if text[0].isdigit() else f"double('{text}')"
     if isinstance(value, int):
         return str(value)
     if isinstance(value, (list, tuple)):
@@ -48,6 +49,16 @@ def aliased(expressions: dict[str, str]) -> list[str]:
     return [f"{value} AS {quote(name)}" for name, value in expressions.items()]
 
 
+def in_wide_projection(expression: str) -> str:
+    """The same value, for one column of a projection with hundreds of operations.
+
+    Whole-stage code generation would put them all in a single method, and the JVM never compiles a method of over
+    8,000 bytes, which makes it some twenty times slower. A lambda anywhere in a projection has Spark generate that
+    projection on its own, cut into small methods.
+    """
+    return f"transform(array({expression}), value -> value)[0]"
+
+
 def over(keys: Iterable[str], order: str | None = None) -> str:
     """A window over the rows that share ``keys``: all of them, or those up to the current one in ``order``."""
     names = ", ".join(map(quote, keys))

@@ -16,9 +16,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.functions.sqltext import array, literal, quote
+from foldwise.functions.sqltext import array, in_wide_projection, literal, quote
 from foldwise.sources.filesystem import child, read_text, write_text
 
+# Up to this many features, several models' inputs still fit in one generated method.
+_NARROW_FEATURES = 16
+
 _STAGE_TYPES = {
     kind.__name__: kind
     for kind in (GBTClassificationModel, LogisticRegressionModel, PCAModel, RandomForestClassificationModel)
@@ -66,7 +69,9 @@ class Model:
         """Add the class probabilities as the array column ``name``."""
         scored = rows
         if self.stages:
-            scored = rows.withColumn("_features", array_to_vector(F.expr(array(self.features))))
+            first, *others = self.features
+            features = array([in_wide_projection(first) if len(others) > _NARROW_FEATURES else first, *others])
+            scored = rows.withColumn("_features", array_to_vector(F.expr(features)))
             for stage in self.stages:
                 scored = stage.transform(scored)
             vectors = [stage.getProbabilityCol() for stage in self.stages if stage.hasParam("probabilityCol")]

@@ -19,7 +19,7 @@ from foldwise.functions.probability import (
     is_usable,
     without_priors,
 )
-from foldwise.functions.sqltext import aliased, array, is_in, literal, over
+from foldwise.functions.sqltext import aliased, array, in_wide_projection, is_in, literal, over
 from foldwise.operators.metrics import balanced_accuracy
 from foldwise.runtime import aggregate, collect_summary, small_frame
 
@@ -71,11 +71,13 @@ def align_members(
 
 def logit_features(names: Sequence[str], classes: Sequence[str]) -> dict[str, str]:
     """The clipped logits of aligned members, as expressions named ``<name>_<class>``."""
-    return {
+    logits = {
         feature: clipped_logit(value)
         for name, column in zip(names, vector_columns(len(names)))
         for feature, value in zip(class_column_names(name, classes), elements(column, len(classes)))
     }
+    first = next(iter(logits))
+    return {**logits, first: in_wide_projection(logits[first])}
 
 
 def complete_members(predictions: DataFrame, names: Collection[str]) -> set[str]:

@@ -103,8 +103,17 @@ def _wanted_cells(values: DataFrame, keys: list[str], fractions: list[Fraction])
         f"coalesce(_n, sum(size) {over(parent)}) AS n",
         f"_start + sum(size) {over(parent, '_cell')} - size AS before",
     )
-    wanted = literal([float(fraction) for fraction in fractions])
-    return ranked.where(f"exists({wanted}, q -> (n - 1) * q BETWEEN before - 1 AND before + size)")
+    return ranked.where(_touches_any(fractions))
+
+
+def _touches_any(fractions: list[Fraction]) -> str:
+    """Whether a cell lies within one rank of a quantile. Many quantiles are tested as the grids that they lie on."""
+    start, end = (f"(({rank}) / greatest(n - 1, 1))" for rank in ("before - 1", "before + size"))
+    if len(fractions) <= 16:
+        return " OR ".join(f"{literal(float(fraction))} BETWEEN {start} AND {end}" for fraction in fractions)
+    denominators = {fraction.denominator for fraction in fractions}
+    finest = sorted(d for d in denominators if not any(other % d == 0 for other in denominators - {d}))
+    return " OR ".join(f"ceil({start} * {parts}) <= {end} * {parts}" for parts in finest)
 
 
 def _resolve(column: SortedColumn, cell, fractions: list[Fraction]) -> bool:

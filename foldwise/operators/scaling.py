@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from foldwise.dataset import SEED
 from foldwise.functions.numeric import smooth_clip
-from foldwise.functions.sqltext import aliased, array, literal, quote, unnest
+from foldwise.functions.sqltext import aliased, array, in_wide_projection, literal, quote, unnest
 from foldwise.operators.quantiles import FIVE_NUMBERS, SortedColumn, exact_quantiles
 
 
@@ -27,6 +27,11 @@ class Scale:
         minimum, q1, median, q3, maximum = (float(column.linear(fraction)) for fraction in FIVE_NUMBERS)
         return cls(median, q3 - q1 or (maximum - minimum) / 2)
 
+    @property
+    def terms(self) -> tuple[float | None, float]:
+        """What to subtract and what to divide by. Dividing by infinity gives 0 for a column without spread."""
+        return self.median, self.spread or math.inf
+
 
 def fit_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
     """Fit all columns from their exact quartiles."""
@@ -36,9 +41,7 @@ def fit_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
 
 def robust_scale(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     """Replace each column by (x - median) / spread, or 0 if it has no spread. Nulls stay null."""
-    return _replaced(
-        rows, {name: _scaled(name, literal(scale.median), literal(scale.spread)) for name, scale in scales.items()}
-    )
+    return _replaced(rows, {name: _scaled(name, *map(literal, scale.terms)) for name, scale in scales.items()})
 
 
 def robust_scale_by_fold(sides: DataFrame, columns: Sequence[str], n_folds: int) -> DataFrame:
@@ -46,16 +49,16 @@ def robust_scale_by_fold(sides: DataFrame, columns: Sequence[str], n_folds: int)
     found = exact_quantiles(sides.where("side = 'fit'"), columns, FIVE_NUMBERS, by=["fold"])
 
     def scaled(name: str) -> str:
-        scales = [Scale.of(found[fold, name]) for fold in range(n_folds)]
-        medians, spreads = [scale.median for scale in scales], [scale.spread for scale in scales]
-        return _scaled(name, f"get({literal(medians)}, fold)", f"get({literal(spreads)}, fold)")
+        terms = [Scale.of(found[fold, name]).terms for fold in range(n_folds)]
+        value = _scaled(name, *(f"get({literal([of_fold[term] for of_fold in terms])}, fold)" for term in (0, 1)))
+        return in_wide_projection(value) if name == columns[0] else value
 
     return _replaced(sides, {name: scaled(name) for name in columns})
 
 
-def _scaled(name: str, median: str, spread: str) -> str:
-    # Dividing by infinity gives 0 for a column without spread, and still null for null.
-    return f"({quote(name)} - double({median})) / IF(double({spread}) = 0, double('inf'), double({spread})) + 0D"
+def _scaled(name: str, median: str, divisor: str) -> str:
+    # Adding 0 turns -0.0 into 0.0.
+    return f"({quote(name)} - double({median})) / double({divisor}) + 0D"
 
 
 def _replaced(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:

@@ -125,7 +125,8 @@ def test_the_network_gradient_matches_finite_differences():
         losses = -((np.eye(3)[labels] * 0.9 + 0.1 / 3) * np.log(Network(config, layout, at).predict(*inputs)))
         return np.average(losses.sum(axis=1), weights=row_weights)
 
-    gradient = Network(config, layout, weights).gradient(*inputs, labels, row_weights, random)
+    gradient = np.zeros_like(weights)
+    Network(config, layout, weights).differentiate(*inputs, labels, row_weights, random, Network(config, layout, gradient))
     for direction in random.normal(0, 1e-7, (5, len(weights))):
         assert loss(weights + direction) - loss(weights - direction) == pytest.approx(2 * gradient @ direction, rel=1e-4)
 
