@@ -41,6 +41,12 @@ class Ascent:
         self._worth = [common // count if count else 0 for count in class_counts]
         self._perfect = common * sum(map(bool, class_counts))
         self._raw = self._best = None
+        self._classes_at_best = 0
+
+    @property
+    def settled(self) -> bool:
+        """Whether every class has been tried since the last move, so that further steps can change nothing."""
+        return self._classes_at_best >= len(self.point)
 
     def step(self, moving: int, hits: Sequence[Sequence[int]]) -> None:
         """Move one class to its first best grid value, if that is strictly better than where it stands.
@@ -52,7 +58,8 @@ class Ascent:
             self._raw = self._best = scores[self.point[moving]]
         winner = max(self._trials, key=scores.__getitem__)
         if scores[winner] > self._best:
-            self.point[moving], self._best = winner, scores[winner]
+            self.point[moving], self._best, self._classes_at_best = winner, scores[winner], 0
+        self._classes_at_best += 1
 
     def result(self) -> dict:
         """``n_rows``, ``raw_ba``, ``tuned_ba`` and the ``multipliers``, divided by their mean."""

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.arrays import to_matrix
 from foldwise.functions.probability import (
     class_column_names,
     clipped_logit,
@@ -157,18 +158,21 @@ def predicted_class_shares(predictions: DataFrame, classes: Sequence[str]) -> Da
 def pairwise_disagreement(predictions: DataFrame, n_classes: int) -> DataFrame:
     """Per split and pair of members that share ids: ``n_rows``, ``n_differ`` and the share ``disagreement``.
 
-    Each object's votes are gathered into one row. Tasks then count all pairs at once as products of vote matrices, so
-    the rows never multiply by the number of pairs.
+    Each object's votes are gathered into one row, as a bit per class and member. Tasks then count all pairs at once as
+    products of vote matrices, so the rows never multiply by the number of pairs.
     """
     listed = collect_summary(predictions.select("member").distinct(), "members to compare", MAX_COMPARED_MEMBERS)
     members = sorted(row.member for row in listed)
     numbers = small_frame(predictions.sparkSession, enumerate(members), "voter INT, member STRING")
-    votes = aggregate(
-        usable(predictions, n_classes).join(F.broadcast(numbers), "member"),
+    votes = usable(predictions, n_classes).join(F.broadcast(numbers), "member")
+    n_words = len(members) * n_classes // 64 + 1
+    words = array(f"bit_or(IF(bit div 64 = {word}, shiftleft(1L, bit % 64), 0L))" for word in range(n_words))
+    ballots = aggregate(
+        votes.selectExpr("split", "id", f"{decide('proba', n_classes)} * {len(members)} + voter AS bit"),
         ["split", "id"],
-        f"collect_set(voter * {n_classes} + {decide('proba', n_classes)}) AS votes",
+        f"{words} AS words",
     )
-    partial = votes.select("split", "votes").mapInArrow(
+    partial = ballots.select("split", "words").mapInArrow(
         lambda batches: _count_agreement(batches, len(members), n_classes),
         "split STRING, a BIGINT, b BIGINT, shared BIGINT, agreed BIGINT",
     )
@@ -187,14 +191,12 @@ def pairwise_disagreement(predictions: DataFrame, n_classes: int) -> DataFrame:
 def _count_agreement(batches: Iterator[pa.RecordBatch], n_members: int, n_classes: int) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
-        votes, splits = batch["votes"], batch["split"].dictionary_encode()
-        voter, vote = np.divmod(votes.flatten().to_numpy(), n_classes)
-        ballots = np.zeros((n_classes, len(batch), n_members))
-        ballots[vote, votes.value_parent_indices().to_numpy(), voter] = 1
+        bits = np.unpackbits(to_matrix(batch["words"]).view(np.uint8), 1, n_classes * n_members, "little")
+        splits = batch["split"].dictionary_encode()
         for code, split in enumerate(splits.dictionary.to_pylist()):
-            by_class = ballots[:, splits.indices.to_numpy() == code]
-            voted = by_class.sum(axis=0)
-            counts = np.stack([voted.T @ voted, sum(picked.T @ picked for picked in by_class)])
+            picked = bits[splits.indices.to_numpy() == code].reshape(-1, n_members).astype(np.float64)
+            voted = picked.reshape(-1, n_classes, n_members).sum(axis=1)
+            counts = np.stack([voted.T @ voted, picked.T @ picked])
             totals[split] = totals.get(split, 0) + counts.astype(np.int64)
     for split, (shared, agreed) in totals.items():
         a, b = np.nonzero(np.triu(shared, 1))

@@ -60,8 +60,8 @@ def exact_quantiles(
 ) -> dict[tuple, SortedColumn]:
     """Find the values around the given quantiles, for all columns and groups in the same passes.
 
-    The columns must share a numeric type; nulls and NaN are left out. The result is keyed by ``(*group, column)`` and
-    gives an empty :class:`SortedColumn` for a key without values.
+    The columns must share a numeric type; nulls and NaN are left out. The groups must be few. The result is keyed by
+    ``(*group, column)`` and gives an empty :class:`SortedColumn` for a key without values.
     """
     fractions = sorted(set(fractions))
     found: dict[tuple, SortedColumn] = defaultdict(SortedColumn)
@@ -134,7 +134,9 @@ def _resolve(column: SortedColumn, cell, fractions: list[Fraction]) -> bool:
 
 def _split_cells(values: DataFrame, keys: list[str], cells: DataFrame) -> DataFrame:
     """Keep the values of the given cells and place them in finer ones."""
-    same_cell = " AND ".join(f"v.{key} <=> c.{key}" for key in [*keys, "_start", "_cell"])
+    # One hashed key is far quicker to look up than several nullable ones; the range confirms the match.
+    ours, theirs = (", ".join(f"{side}.{key}" for key in [*keys, "_start", "_cell"]) for side in "vc")
+    same_cell = f"xxhash64({ours}) = xxhash64({theirs}) AND _value BETWEEN low AND high"
     width = "(double(high) - double(low))"
     part = f"floor((double(_value) - double(low)) / {width} * {CELL_PARTS})"
     return (

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldwise.arrays import to_matrix
 from foldwise.functions.probability import decide, weighted_sum
 from foldwise.functions.sqltext import array, literal, quote
 from foldwise.operators.ascent import GRID, SIGNATURE_BITS, SWEEPS, Ascent, Contests, multiplier_values
@@ -44,13 +43,15 @@ def tune_multipliers(
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
-            labels = chunk["label"].to_numpy()
+            labels, (member,), safe = _unpack(chunk, contests, n_classes)
             keys = chunk["key"].dictionary_encode()
-            signatures = _sign(contests, _true_class_first(chunk["proba"], labels), labels)
-            (codes, *cells), counts = _count_rows([keys.indices.to_numpy(), labels, *signatures])
-            yield _tally_batch(keys.dictionary.take(codes), cells, counts)
+            groups = keys.indices.to_numpy() * n_classes + labels
+            signatures = _sign(contests, member[:, ~safe], labels[~safe])
+            (groups, *cells), counts = _count_cells(np.bincount(groups[safe]), groups[~safe], signatures)
+            yield _tally_batch(keys.dictionary.take(groups // n_classes), [groups % n_classes, *cells], counts)
 
-    tallies = rows.mapInArrow(tally, _tally_schema(rows.schema["key"].dataType.simpleString(), n_classes))
+    schema = _tally_schema(rows.schema["key"].dataType.simpleString(), n_classes)
+    tallies = rows.selectExpr("key", "label", *_true_class_first(["proba"], n_classes)).mapInArrow(tally, schema)
     return _search_tallies(tallies, n_classes, grid, sweeps).withColumnRenamed("key", key)
 
 
@@ -76,18 +77,15 @@ def tune_blends(
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
-            labels = chunk["label"].to_numpy()
-            members = np.stack([_true_class_first(chunk[name], labels) for name in vectors])
-            safe = (members[:, 1:] < members[:, :1] * contests.safe_ratio).all(axis=(0, 1))
-            safe_cells, safe_counts = _count_rows([labels[safe], *np.zeros((n_classes - 1, safe.sum()), np.int64)])
-            members, labels = members[:, :, ~safe], labels[~safe]
+            labels, members, safe = _unpack(chunk, contests, n_classes)
+            n_safe, labels, members = np.bincount(labels[safe]), labels[~safe], members.compress(~safe, axis=2)
             for index, weights in enumerate(candidates):
                 blend = sum(weight * member for weight, member in zip(weights, members))
-                cells, counts = _count_rows([labels, *_sign(contests, blend, labels)])
-                cells, counts = np.hstack([safe_cells, cells]), np.hstack([safe_counts, counts])
+                cells, counts = _count_cells(n_safe, labels, _sign(contests, blend, labels))
                 yield _tally_batch(np.full(len(counts), index, np.int32), cells, counts)
 
-    tallies = aligned.select("label", *map(quote, vectors)).mapInArrow(tally, _tally_schema("INT", n_classes))
+    rows = aligned.selectExpr("label", *_true_class_first(vectors, n_classes))
+    tallies = rows.mapInArrow(tally, _tally_schema("INT", n_classes))
     return _search_tallies(tallies, n_classes, grid, sweeps).withColumnRenamed("key", "candidate")
 
 
@@ -106,11 +104,19 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _true_class_first(vectors: pa.ListArray, labels: np.ndarray) -> np.ndarray:
-    """Probabilities as (class, row), the true class first and its rivals behind it in class order."""
-    matrix = to_matrix(vectors).astype(np.float64)
-    rivals = np.arange(matrix.shape[1] - 1)[:, None]
-    return matrix[np.arange(len(labels)), np.vstack([labels, rivals + (rivals >= labels)])]
+def _true_class_first(vectors: Sequence[str], n_classes: int) -> list[str]:
+    """A projection of each vector's probabilities, the true class first and its rivals behind it in class order."""
+    order = ["label", *(f"{rival} + int(label <= {rival})" for rival in range(n_classes - 1))]
+    values = (f"double(get({quote(vector)}, {index}))" for vector in vectors for index in order)
+    return [f"{value} AS p{number}" for number, value in enumerate(values)]
+
+
+def _unpack(chunk: pa.RecordBatch, contests: Contests, n_classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The labels, the probabilities as (member, class, row), and which rows all members get right for certain."""
+    columns = chunk.columns[chunk.schema.get_field_index("label") + 1 :]
+    members = np.stack([column.to_numpy() for column in columns]).reshape(-1, n_classes, len(chunk))
+    safe = (members[:, 1:] < members[:, :1] * contests.safe_ratio).all(axis=(0, 1))
+    return chunk["label"].to_numpy(), members, safe
 
 
 def _sign(contests: Contests, probabilities: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
@@ -118,11 +124,15 @@ def _sign(contests: Contests, probabilities: np.ndarray, labels: np.ndarray) ->
     return [contests.sign(own, rival, wins_ties=labels <= index) for index, rival in enumerate(rivals)]
 
 
-def _count_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows of non-negative integer columns, as (column, row), and how often each occurs."""
-    ordered = np.array(columns, np.int64)[:, np.lexsort(columns)]
+def _count_cells(n_safe: np.ndarray, groups: np.ndarray, signatures: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct (group, *signatures) of the contested rows, one per column, and their counts. Each group's safe
+    rows join them under signatures of 0."""
+    ordered = np.vstack([groups, *signatures]).take(np.lexsort([groups, *signatures]), axis=1)
     starts = np.flatnonzero(np.diff(ordered, prepend=-1).any(axis=0))
-    return ordered[:, starts], np.diff(starts, append=ordered.shape[1])
+    safe_groups = np.flatnonzero(n_safe)
+    safe_cells = np.vstack([safe_groups, np.zeros((len(signatures), len(safe_groups)), np.int64)])
+    counts = np.hstack([n_safe[safe_groups], np.diff(starts, append=len(groups))])
+    return np.hstack([safe_cells, ordered.take(starts, axis=1)]), counts
 
 
 def _signature_names(n_classes: int) -> list[str]:
@@ -146,6 +156,8 @@ def _search_tallies(tallies: DataFrame, n_classes: int, grid: Sequence[float], s
         classes = [(counts[labels == k], signatures[:, labels == k]) for k in range(n_classes)]
         ascent = Ascent([int(own_counts.sum()) for own_counts, _ in classes], grid)
         for moving in [*range(n_classes)] * sweeps:
+            if ascent.settled:
+                break
             trial = [*ascent.point]
             trial[moving] = np.arange(len(ascent.values))[:, None]
             hits = []
@@ -169,6 +181,8 @@ def _search_stepwise(rows: DataFrame, n_classes: int, grid: Sequence[float], swe
         sizes = aggregate(rows, ["key"], array(f"count_if(label = {k})" for k in range(n_classes)))
         ascents = {key: Ascent(counts, grid) for key, counts in collect_summary(sizes, "keys to tune")}
         for moving in [*range(n_classes)] * sweeps:
+            if all(ascent.settled for ascent in ascents.values()):
+                break
             points = ((key, [values[index] for index in ascent.point]) for key, ascent in ascents.items())
             scores = array(f"proba[{k}] * {'value' if k == moving else f'point[{k}]'}" for k in range(n_classes))
             right = (

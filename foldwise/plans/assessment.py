@@ -90,7 +90,7 @@ def holdout_gap(scored: DataFrame, is_holdout: str, n_classes: int) -> DataFrame
     Per member with rows on both sides: ``tuned_ba``, ``holdout_rows``, ``holdout_ba`` and the ``gap``. A clearly
     negative gap means that the multipliers fit noise.
     """
-    rows = checkpoint(scored.selectExpr("member", "label", "proba", f"{is_holdout} AS held"))
+    rows = scored.selectExpr("member", "label", "proba", f"{is_holdout} AS held")
     tuning = tune_multipliers(rows.where("NOT held"), "member", n_classes)
     tuned = small_frame(rows.sparkSession, collect_summary(tuning, "members"), tuning.schema)
     scaled = array(f"proba[{k}] * multipliers[{k}]" for k in range(n_classes))

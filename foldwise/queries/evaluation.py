@@ -74,7 +74,7 @@ def public_score_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each member's tuned score holds on a fold that the tuning did not see."""
     tables = Tables(spark, data_dir)
-    scored = _scored(tables, stratified_folds(tables.labels(), "label"))
+    scored = _scored(tables, checkpoint(stratified_folds(tables.labels(), "label")))
     return assessment.holdout_gap(scored, "fold = 0", sky.N_CLASSES)
 
 
