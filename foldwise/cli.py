@@ -27,6 +27,8 @@ from foldwise.sources.workspace import Workspace
 
 log = logging.getLogger("foldwise")
 
+SESSION_SETTINGS = {"spark.ui.enabled": False, "spark.cleaner.referenceTracking.cleanCheckpoints": True}
+
 READY_MADE = {
     name: job
     for module in (profiling, features, storage, evaluation, ensembles, trainers, experiments, streams)
@@ -234,12 +236,15 @@ def stack(context: Context) -> DataFrame:
     return stacking.stack_nonlinear(bases, data, workspace, forest, options.max_rows)
 
 
-@_command(_option("member", "name of a stored member"))
+@_command(
+    _option("member", "name of a stored member"),
+    _option("--single-file", "write one file in order of id, ready to upload", action="store_true"),
+)
 def submit(context: Context) -> DataFrame:
     """Write a stored member's submission under its tuned multipliers."""
     store, member = context.workspace.members.read(), context.options.member
     resolve_members(complete_members(store, [member]), [member])
-    return submission.submit_member(store, member, context.dataset(), context.workspace)
+    return submission.submit_member(store, member, context.dataset(), context.workspace, context.options.single_file)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -259,7 +264,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"foldwise {options.command}").config("spark.ui.enabled", False).getOrCreate()
+    spark = SparkSession.builder.appName(f"foldwise {options.command}").config(map=SESSION_SETTINGS).getOrCreate()
     workspace = Workspace.at(spark, options.output)
     context = Context(options, Tables(spark, options.data or workspace.path("tables")), workspace)
     try:

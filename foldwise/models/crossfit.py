@@ -12,7 +12,7 @@ from foldwise.models.model import Inputs, Learner, Model
 from foldwise.operators.derived import differences, with_features
 from foldwise.operators.encoding import categorical_levels, fit_sorted, with_codes
 from foldwise.operators.splits import label_counts, stratified_folds
-from foldwise.runtime import aggregate, checkpoint, collect_summary, concurrently, map_concurrently
+from foldwise.runtime import aggregate, checkpoint, collect_summary, map_concurrently
 from foldwise.sources.filesystem import child
 
 

@@ -6,7 +6,7 @@ from itertools import chain
 
 from pyspark.sql import DataFrame
 
-from foldwise.dataset import Spec
+from foldwise.dataset import Spec, tagged_union
 from foldwise.functions.numeric import whole_floor
 from foldwise.functions.sqltext import aliased, array, literal, quote
 from foldwise.operators.binning import Bins, fit_quantile_bins, with_bins
@@ -78,6 +78,12 @@ def with_codes(rows: DataFrame, dictionaries: Mapping[str, Dictionary]) -> DataF
     return coded.selectExpr(*map(quote, rows.columns), *aliased(filled))
 
 
+def list_levels(dictionaries: Mapping[str, Dictionary]) -> DataFrame:
+    """The fitted dictionaries as one table of ``feature``, ``level``, ``code`` and ``n_rows``."""
+    tables = {name: fitted.codes.table for name, fitted in dictionaries.items()}
+    return tagged_union(tables, "feature").selectExpr("feature", "level", "value AS code", "n_rows")
+
+
 def categorical_levels(spec: Spec) -> dict[str, str]:
     """The level expression of each categorical's code column."""
     return {code: f"string({quote(column)})" for column, code in spec.categorical.items()}

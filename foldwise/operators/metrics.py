@@ -41,6 +41,11 @@ def balanced_error(n_classes: int) -> dict[str, str]:
     return {"loss": f"double(1 - {score})", "balanced_accuracy": f"double({score})"}
 
 
+def measure(scored: DataFrame, n_classes: int, metric: Metric = balanced_error) -> dict:
+    """A metric's figures over all the scored rows."""
+    return with_prediction(scored, n_classes).selectExpr(*aliased(metric(n_classes))).first().asDict()
+
+
 def _class_tallies(scored: DataFrame, keys: Sequence[str], n_classes: int, *extras: str) -> DataFrame:
     tallies = {"n_rows": "count(*)"}
     for k in range(n_classes):

@@ -135,7 +135,8 @@ def _resolve(column: SortedColumn, cell, fractions: list[Fraction]) -> bool:
 def _split_cells(values: DataFrame, keys: list[str], cells: DataFrame) -> DataFrame:
     """Keep the values of the given cells and place them in finer ones."""
     # One hashed key is far quicker to look up than several nullable ones; the range confirms the match.
-    ours, theirs = (", ".join(f"{side}.{key}" for key in [*keys, "_start", "_cell"]) for side in "vc")
+    parts = [*keys, *(f"{key} IS NULL" for key in keys[:-1]), "_start", "_cell"]
+    ours, theirs = (", ".join(f"{side}.{part}" for part in parts) for side in "vc")
     same_cell = f"xxhash64({ours}) = xxhash64({theirs}) AND _value BETWEEN low AND high"
     width = "(double(high) - double(low))"
     part = f"floor((double(_value) - double(low)) / {width} * {CELL_PARTS})"

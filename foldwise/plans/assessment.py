@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from foldwise.functions.probability import decide
-from foldwise.functions.sqltext import array, is_in
+from foldwise.functions.sqltext import array, is_in, over
 from foldwise.operators.blending import Tuned, best_blend, mean_disagreement, tune_one
 from foldwise.operators.diagnostics import accuracy_ceiling
 from foldwise.operators.members import align_members, average_predictions, vector_columns
 from foldwise.operators.metrics import balanced_accuracy
+from foldwise.operators.runs import growing_ensembles
 from foldwise.operators.splits import label_counts
 from foldwise.operators.tuning import tune_multipliers
 from foldwise.runtime import aggregate, checkpoint, collect_summary, concurrently, map_concurrently, small_frame
@@ -105,6 +106,20 @@ def holdout_gap(scored: DataFrame, is_holdout: str, n_classes: int) -> DataFrame
     return scores.selectExpr("*", "holdout_ba - tuned_ba AS gap")
 
 
+def ensemble_gain(log: DataFrame, labels: DataFrame, n_classes: int) -> DataFrame:
+    """What further random starts are worth, from a training log alone.
+
+    Per ``config`` and ``n_models`` averaged: ``n_rows``, ``raw_ba``, ``tuned_ba`` and the ``gain`` over a single run.
+    """
+    means = growing_ensembles(log, labels, n_classes).selectExpr("*", "concat(n_models, ':', config) AS ensemble")
+    tuned = tune_multipliers(means, "ensemble", n_classes).selectExpr(
+        "split(ensemble, ':', 2)[1] AS config",
+        "int(split(ensemble, ':', 2)[0]) AS n_models",
+        "* EXCEPT (ensemble, multipliers)",
+    )
+    return tuned.selectExpr("*", f"tuned_ba - first(tuned_ba) {over(['config'], 'n_models')} AS gain")
+
+
 def compare_groups(
     predictions: DataFrame, labels: DataFrame, groups: Mapping[str, Sequence[str]], n_classes: int
 ) -> list[Row]:

@@ -75,7 +75,9 @@ def publish_member(
     return labelled
 
 
-def submit_member(predictions: DataFrame, member: str, data: Dataset, workspace: Workspace) -> DataFrame:
+def submit_member(
+    predictions: DataFrame, member: str, data: Dataset, workspace: Workspace, single_file: bool = False
+) -> DataFrame:
     """Write a stored member's submission under its tuned multipliers, and return it as stored.
 
     Every test id gets a row; its class is null if the member has no usable vector for it.
@@ -87,7 +89,7 @@ def submit_member(predictions: DataFrame, member: str, data: Dataset, workspace:
         "id", f"{decide_class('proba', classes, tuned.multipliers)} AS class"
     )
     log.info("%s: %s", member, tuned)
-    return workspace.write_submission(member, data.test.select("id").join(decided, "id", "left"))
+    return workspace.write_submission(member, data.test.select("id").join(decided, "id", "left"), single_file)
 
 
 def submit_blend(

@@ -79,6 +79,21 @@ FROM (
 )
 GROUP BY ALL"""
 
+SEED_ENSEMBLE_GAIN = f"""
+WITH {EPOCH_SCORES},
+means AS (
+    SELECT {{'config': config, 'n_models': len(vectors)::INT}} AS ensemble, class,
+        [{each("list_reduce([p[{0}] FOR p IN vectors], lambda a, b: a + b) / len(vectors)", (1, 2, 3))}] AS proba
+    FROM (
+        SELECT config, class, list(proba) OVER (PARTITION BY config, id ORDER BY replica, run_id) AS vectors
+        FROM validated JOIN best_epochs USING (run_id, epoch)
+    )
+),
+{tuning("means", "ensemble")}
+SELECT ensemble.config, ensemble.n_models, n_rows, raw_ba, tuned_ba,
+    tuned_ba - first(tuned_ba) OVER (PARTITION BY ensemble.config ORDER BY ensemble.n_models) AS gain
+FROM tuned"""
+
 BALANCE_PROBABILITIES = f"""
 WITH {PREDICTIONS}
 SELECT member, split, id, {spread("list_transform(lifted, lambda p: p / nullif(list_sum(lifted), 0))")}

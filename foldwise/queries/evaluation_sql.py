@@ -94,7 +94,9 @@ QUALIFY row_number() OVER (PARTITION BY member ORDER BY submitted_at DESC, submi
 
 HOLDOUT_GAP = f"""
 WITH {_FOLDED}, {tuning("(SELECT * FROM folded WHERE fold > 0)")},
-held AS (SELECT member, tuned_ba, class, {TUNED_CLASS} AS predicted FROM folded JOIN tuned USING (member) WHERE fold = 0),
+held AS (
+    SELECT member, tuned_ba, class, {TUNED_CLASS} AS predicted FROM folded JOIN tuned USING (member) WHERE fold = 0
+),
 {balanced_accuracies("scores", "held", "member, tuned_ba")}
 SELECT member, tuned_ba, n_rows AS holdout_rows, balanced_accuracy AS holdout_ba, holdout_ba - tuned_ba AS gap
 FROM scores"""

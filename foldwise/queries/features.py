@@ -52,6 +52,12 @@ def sample_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def level_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categorical levels of both tables together, with the shared code that tree models know each by."""
+    levels = {name: name for name in sky.CATEGORICALS}
+    return encoding.list_levels(encoding.fit_sorted(Tables(spark, data_dir).dataset().both(), levels))
+
+
 def tree_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both tables as tree models see them: measurements, colours, shared category codes and the label."""
     data = Tables(spark, data_dir).dataset()

@@ -1,7 +1,7 @@
 """The results of :mod:`foldwise.queries.features` in DuckDB SQL."""
 
 from foldwise.queries.shared_sql import FOLDS, FOUR_COLORS, MEASURED, OBJECTS, bin_edges, each, long_form
-from foldwise.sky import CLASSES, MEASUREMENTS, SPEC
+from foldwise.sky import CATEGORICALS, CLASSES, MEASUREMENTS, SPEC
 
 _BUCKET_CODES = [f"{name}_code" for name in MEASUREMENTS]
 _CROSSES = {"sky": "alpha_delta_code", "uz": "u_z_code"}
@@ -84,6 +84,11 @@ WITH {FOLDS}
 SELECT each_fold.fold, id, class, if(folds.fold = each_fold.fold, 'valid', 'fit') AS side
 FROM folds, (SELECT DISTINCT fold FROM folds) AS each_fold"""
 
+LEVEL_UNION = f"""
+WITH {OBJECTS}
+SELECT feature, level, (row_number() OVER (PARTITION BY feature ORDER BY level) - 1)::INT AS code, count(*) AS n_rows
+FROM {long_form("objects", "id", CATEGORICALS, "level")} WHERE level NOTNULL GROUP BY feature, level"""
+
 TREE_FEATURES = f"""
 WITH {OBJECTS}
 SELECT split, id, {MEASURED}, {FOUR_COLORS},

@@ -74,6 +74,11 @@ def _labelled_with_colors(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return with_features(Tables(spark, data_dir).labelled(), colors), [*sky.MEASUREMENTS, *colors]
 
 
+def color_color_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The colour-colour diagram of all labelled objects, in cells of 0.1 by 0.1."""
+    return profile.class_density(_labelled_with_colors(spark, data_dir)[0], "g_r", "r_i", cells_per_unit=10)
+
+
 def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements, colours and categoricals, ranked by what they tell about the class."""
     labelled, numeric = _labelled_with_colors(spark, data_dir)

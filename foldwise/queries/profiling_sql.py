@@ -97,13 +97,21 @@ FROM sky_train WHERE class = 'STAR'"""
 
 def _percentage_of(name: str) -> str:
     part = f"count(*) FILTER (class = '{name}')"
-    return f"coalesce({rounded(f'100 * {part}', f'sum({part}) OVER (PARTITION BY feature)', 1)}, 0) AS pct_{name.lower()}"
+    percentage = rounded(f"100 * {part}", f"sum({part}) OVER (PARTITION BY feature)", 1)
+    return f"coalesce({percentage}, 0) AS pct_{name.lower()}"
 
 
 CLASS_CROSSTAB = f"""
 SELECT feature, level, {", ".join(map(_percentage_of, CLASSES))}
 FROM {long_form("sky_train", "class", CATEGORICALS, "level")} GROUP BY feature, level"""
 
+COLOR_COLOR_DENSITY = """
+SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY g_r, r_i) AS share
+FROM (
+    SELECT floor((g - r) * 10) / 10 AS g_r, floor((r - i) * 10) / 10 AS r_i, class, count(*) AS n_rows
+    FROM sky_train WHERE g + r + i NOTNULL GROUP BY ALL
+)"""
+
 _NUMERIC = (*MEASUREMENTS, "u_g", "g_r", "r_i", "i_z")
 
 MUTUAL_INFORMATION = f"""

@@ -10,12 +10,16 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def plain_name(name: str) -> str:
+    """The name, if it can stand for one file or folder. One that could lead elsewhere is refused."""
+    if not re.fullmatch(r"\w[\w.+-]*", name):
+        raise ValueError(f"{name!r} cannot name a file: use letters, digits, '_', '.', '+' and '-'")
+    return name
+
+
 def child(folder: str, *names: str) -> str:
-    """The path of ``names`` inside ``folder``. A name that could lead elsewhere is refused."""
-    for name in names:
-        if not re.fullmatch(r"\w[\w.+-]*", name):
-            raise ValueError(f"{name!r} cannot name a file: use letters, digits, '_', '.', '+' and '-'")
-    return "/".join([str(folder).rstrip("/"), *names])
+    """The path of plain ``names`` inside ``folder``."""
+    return "/".join([str(folder).rstrip("/"), *map(plain_name, names)])
 
 
 def exact_pattern(path: str) -> str:

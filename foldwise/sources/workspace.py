@@ -62,10 +62,16 @@ class Workspace:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(exact_pattern(self.table_path(name)))
 
-    def write_submission(self, name: str, labelled: DataFrame) -> DataFrame:
-        """Write ``id`` and ``class`` as CSV, each task its own file with a header, and return them as stored."""
-        path = self.path("submissions", name)
-        labelled.select("id", "class").write.csv(
+    def write_submission(self, name: str, labelled: DataFrame, single_file: bool = False) -> DataFrame:
+        """Write ``id`` and ``class`` as CSV and return them as stored.
+
+        Each task writes its own file with a header. For a table small enough to upload, ``single_file`` has one task
+        write all rows in order of id.
+        """
+        path, rows = self.path("submissions", name), labelled.select("id", "class")
+        if single_file:
+            rows = rows.repartition(1).sortWithinPartitions("id")
+        rows.write.csv(
             path, mode="overwrite", header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
         )
         log.info("wrote the submission %s", path)

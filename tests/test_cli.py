@@ -11,12 +11,14 @@ from tests.support import csv_lines, rows_of, run_sql
 def test_from_delivered_files_to_blended_and_stacked_submissions(spark, tiny_dir, tmp_path, workspace):
     delivery = tmp_path / "input" / "june"
     delivery.mkdir(parents=True)
-    tables = {name: run_sql(f"SELECT * FROM sky_{name} ORDER BY id", tiny_dir).to_pandas() for name in ("train", "test")}
+    tables = {name: run_sql(f"FROM sky_{name} ORDER BY id", tiny_dir).to_pandas() for name in ("train", "test")}
     for name, table in tables.items():
         table.to_csv(delivery / f"{name}.csv", index=False)
     np.save(delivery / "oof.npy", np.eye(3)[tables["train"]["class"].map(sky.CLASSES.index)])
     np.save(delivery / "test.npy", np.full((len(tables["test"]), 3), 1 / 3))
-    entries = [{"path": f"june/{split}.npy", "member": "theirs", "split": split, "layout": "npy"} for split in ("oof", "test")]
+    entries = [
+        {"path": f"june/{split}.npy", "member": "theirs", "split": split, "layout": "npy"} for split in ("oof", "test")
+    ]
     (tmp_path / "manifest.json").write_text("\n".join(map(json.dumps, entries)))
 
     for command in (
@@ -28,6 +30,7 @@ def test_from_delivered_files_to_blended_and_stacked_submissions(spark, tiny_dir
         "blend capped network_s7 --name mix --step 0.25",
         "stack capped never_trained --fallback mix",
         "rank --baseline capped",
+        "submit mix --single-file",
     ):
         assert main([*command.split(), "--output", workspace.folder]) == 0, command
 
@@ -36,6 +39,8 @@ def test_from_delivered_files_to_blended_and_stacked_submissions(spark, tiny_dir
     assert rows_of(workspace.members.read().groupBy("member").count()) == [(name, n_objects) for name in names]
     assert {len(csv_lines(workspace.path("submissions", name))[1]) for name in names} == {len(tables["test"])}
     assert list(workspace.read_report("stack_logistic")["base_tuned_ba"]) == ["imported/theirs", "mix"]
+    submitted = csv_lines(workspace.path("submissions", "mix"))[1]
+    assert [int(line.split(",")[0]) for line in submitted] == tables["test"].id.tolist()
     assert workspace.read_report("network_s7")["settings"]["epochs"] == 2
 
 

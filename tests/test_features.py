@@ -84,7 +84,8 @@ def test_waves_are_fixed_per_feature(spark, tiny_dir):
     assert len(waves[["feature", "wave", "frequency", "phase"]].drop_duplicates()) == waves.frequency.nunique() == 32
     assert waves.phase.abs().max() <= math.pi and 3 < waves.frequency.std() < 7
     joined = waves.merge(scaled)
-    np.testing.assert_allclose(joined.value, np.cos(2 * np.pi * (joined.y * joined.frequency + joined.phase)), atol=1e-9)
+    expected = np.cos(2 * np.pi * (joined.y * joined.frequency + joined.phase))
+    np.testing.assert_allclose(joined.value, expected, atol=1e-9)
 
 
 def neighbor_estimate(values: np.ndarray, labels: np.ndarray) -> float:

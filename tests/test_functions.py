@@ -12,7 +12,8 @@ def evaluate(spark, *expressions) -> list:
 
 
 def test_literals_come_back_unchanged(spark):
-    values = ["it's", "back\\slash", "${env:HOME}", "", "é\n", 0.1 + 0.2, 5e-324, math.inf, -(2**63), True, None, [1, 2]]
+    texts = ["it's", "back\\slash", "${env:HOME}", "", "é\n"]
+    values = [*texts, 0.1 + 0.2, 5e-324, math.inf, -(2**63), True, None, [1, 2]]
     assert evaluate(spark, *map(literal, values)) == values
 
 
@@ -54,7 +55,8 @@ def test_fields_are_read_strictly(spark):
 
 
 def test_exact_halves_round_up(spark):
-    assert evaluate(spark, numeric.rounded_ratio("201L", "200L", 2), numeric.rounded_ratio("1L", "0L", 2)) == [1.01, None]
+    ratios = numeric.rounded_ratio("201L", "200L", 2), numeric.rounded_ratio("1L", "0L", 2)
+    assert evaluate(spark, *ratios) == [1.01, None]
 
 
 def test_equal_means_of_ratios_tie(spark):
@@ -85,4 +87,5 @@ def test_floor_keeps_huge_values_apart(spark):
 
 def test_seeded_draws_are_standard_normal(spark):
     draws = spark.range(40_000).selectExpr(f"{numeric.seeded_normal('salt', 'id')} AS x")
-    assert tuple(draws.selectExpr("avg(x)", "stddev(x)", "kurtosis(x) / 4").first()) == pytest.approx((0, 1, 0), abs=0.03)
+    moments = draws.selectExpr("avg(x)", "stddev(x)", "kurtosis(x) / 4").first()
+    assert tuple(moments) == pytest.approx((0, 1, 0), abs=0.03)

@@ -2,11 +2,15 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.tuning import TrainValidationSplit
 
 from foldwise.dataset import Dataset, Spec
 from foldwise.functions.numeric import seeded_normal
 from foldwise.models import meta, neural, presets
 from foldwise.models.crossfit import Design, cross_fit, fit, tree_design
+from foldwise.models.evaluator import MetricEvaluator
 from foldwise.models.meta import Logistic, PriorBalanced
 from foldwise.models.model import Inputs, Model
 from foldwise.models.network import InputLayout, Network, NetworkConfig
@@ -44,13 +48,17 @@ def design(quadrants) -> Design:
     return tree_design(quadrants, n_folds=2)
 
 
+def kind_of(learner) -> str:
+    return type(learner).__name__
+
+
 def labels_and_probabilities(rows) -> tuple[np.ndarray, np.ndarray]:
     _, labels, proba = zip(*rows_of(rows, "id", "label", "proba"))
     return np.array(labels), np.array(proba)
 
 
 @pytest.mark.parametrize(
-    "learner", [*presets.TREE_LEARNERS.values(), Logistic(), PriorBalanced(presets.FOREST)], ids=lambda x: type(x).__name__
+    "learner", [*presets.TREE_LEARNERS.values(), Logistic(), PriorBalanced(presets.FOREST)], ids=kind_of
 )
 def test_learners_predict_held_out_rows_and_survive_saving(spark, design, tmp_path, learner):
     model = fit(learner, design, *design.fit_side(0))
@@ -62,7 +70,7 @@ def test_learners_predict_held_out_rows_and_survive_saving(spark, design, tmp_pa
     assert (labels_and_probabilities(reloaded.predict(design.valid_side(0)))[1] == proba).all()
 
 
-@pytest.mark.parametrize("learner", [presets.BOOSTER, presets.OBLIQUE_FOREST, Logistic()], ids=lambda x: type(x).__name__)
+@pytest.mark.parametrize("learner", [presets.BOOSTER, presets.OBLIQUE_FOREST, Logistic()], ids=kind_of)
 def test_absent_classes_get_no_probability(design, learner):
     two_classes = design.train.where("label IN (1, 3) AND id < 12")
     _, proba = labels_and_probabilities(fit(learner, design, two_classes).predict(design.train))
@@ -113,6 +121,17 @@ def test_logistic_regression_reaches_the_penalised_optimum(design, monkeypatch,
     np.testing.assert_allclose(residuals.mean(axis=0), 0, atol=1e-3)
 
 
+def test_the_evaluator_lets_mllib_select_by_balanced_accuracy(design):
+    rows = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(
+        design.train.selectExpr("label", "x", "`y.value` AS y")
+    )
+    tree = DecisionTreeClassifier()
+    depths = [{tree.maxDepth: depth} for depth in (0, 2)]
+    search = TrainValidationSplit(estimator=tree, estimatorParamMaps=depths, evaluator=MetricEvaluator(4), seed=1)
+    chosen = search.fit(rows)
+    assert chosen.bestModel.depth == 2 and chosen.validationMetrics[0] == 0.75
+
+
 def test_the_network_gradient_matches_finite_differences():
     random, layout = np.random.default_rng(0), InputLayout(2, [3, 5000], max_one_hot=10, n_classes=3)
     config = NetworkConfig(hidden=(5, 4), copies=1, dropout=0.0, label_smoothing=0.1)
@@ -125,10 +144,12 @@ def test_the_network_gradient_matches_finite_differences():
         losses = -((np.eye(3)[labels] * 0.9 + 0.1 / 3) * np.log(Network(config, layout, at).predict(*inputs)))
         return np.average(losses.sum(axis=1), weights=row_weights)
 
-    gradient = np.zeros_like(weights)
-    Network(config, layout, weights).differentiate(*inputs, labels, row_weights, random, Network(config, layout, gradient))
+    network = Network(config, layout, weights)
+    gradient = network.filled_with(0)
+    network.differentiate(*inputs, labels, row_weights, random, gradient)
     for direction in random.normal(0, 1e-7, (5, len(weights))):
-        assert loss(weights + direction) - loss(weights - direction) == pytest.approx(2 * gradient @ direction, rel=1e-4)
+        change = loss(weights + direction) - loss(weights - direction)
+        assert change == pytest.approx(2 * gradient.weights @ direction, rel=1e-4)
 
 
 @pytest.fixture(scope="module")

@@ -94,7 +94,8 @@ def test_a_large_lookup_is_shuffled_and_scatters_its_hot_key(scattered, monkeypa
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(lookup, "HOT_KEYS", 2)
     rows = scattered.range(6000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 5 WHEN 1 THEN int(id) END AS key")
-    table = rows.where("key < 3000").groupBy("key").count().selectExpr("bigint(key)", "count AS n_rows", "-key AS value")
+    counts = rows.where("key < 3000").groupBy("key").count()
+    table = counts.selectExpr("bigint(key)", "count AS n_rows", "-key AS value")
     attached = Lookup.measure(table, ["key"], 8).attach(rows, ["key"], "found")
     result = attached.selectExpr("*", "spark_partition_id() AS task").toPandas()
     assert len(result) == 6000

@@ -25,9 +25,13 @@ def test_a_summary_that_is_not_small_is_an_error(spark):
 
 def test_concurrent_actions_keep_their_order_and_the_job_properties(spark):
     context = spark.sparkContext
+
+    def count_and_team(n):
+        return spark.range(n).count(), context.getLocalProperty("team")
+
     context.setLocalProperty("team", "sky")
     try:
-        results = runtime.map_concurrently(spark, lambda n: (spark.range(n).count(), context.getLocalProperty("team")), [3, 1])
+        results = runtime.map_concurrently(spark, count_and_team, [3, 1])
     finally:
         context.setLocalProperty("team", None)
     assert results == [(3, "sky"), (1, "sky")]
