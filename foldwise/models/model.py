@@ -2,30 +2,23 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.ml import Transformer
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-)
-from pyspark.ml.feature import PCAModel
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.functions.probability import without_priors
 from foldwise.functions.sqltext import array, in_wide_projection, literal, quote
 from foldwise.sources.filesystem import child, read_text, write_text
 
 # Up to this many features, several models' inputs still fit in one generated method.
 _NARROW_FEATURES = 16
 
-_STAGE_TYPES = {
-    kind.__name__: kind
-    for kind in (GBTClassificationModel, LogisticRegressionModel, PCAModel, RandomForestClassificationModel)
-}
+_STAGE_TYPES = {kind.__name__: kind for kind in (GBTClassificationModel, RandomForestClassificationModel)}
 
 
 @dataclass(frozen=True)
@@ -49,7 +42,7 @@ class Model:
 
     Attributes:
         features: the expressions that fill the vector ``_features``.
-        stages: fitted MLlib transformers. Those that classify write the vectors ``_p0``, ``_p1`` and so on.
+        stages: fitted MLlib classifiers, which write their probabilities to the vectors ``_p0``, ``_p1`` and so on.
         probabilities: per class, the expression that gives its probability from those vectors.
         facts: what the fit has to report.
     """
@@ -74,7 +67,7 @@ class Model:
             scored = rows.withColumn("_features", array_to_vector(F.expr(features)))
             for stage in self.stages:
                 scored = stage.transform(scored)
-            vectors = [stage.getProbabilityCol() for stage in self.stages if stage.hasParam("probabilityCol")]
+            vectors = [stage.getProbabilityCol() for stage in self.stages]
             scored = scored.withColumns({vector: vector_to_array(vector) for vector in vectors})
         return scored.selectExpr(*map(quote, rows.columns), f"{array(self.probabilities)} AS {quote(name)}")
 
@@ -100,6 +93,17 @@ class Learner(Protocol):
         """Fit on rows with ``id``, ``label`` and the inputs. Two or more of the counted classes are present."""
 
 
+@dataclass(frozen=True)
+class PriorBalanced:
+    """Any learner, with the class shares of its fit rows divided out of its probabilities."""
+
+    learner: Learner
+
+    def fit(self, rows: DataFrame, inputs: Inputs, class_counts: Sequence[int]) -> Model:
+        model = self.learner.fit(rows, inputs, class_counts)
+        return replace(model, probabilities=without_priors(model.probabilities, class_counts))
+
+
 def probabilities_only(classifier: Transformer, vector: str) -> Transformer:
     """Have a fitted MLlib classifier write its probabilities to ``vector``, and nothing else."""
     return classifier.setPredictionCol("").setRawPredictionCol("").setProbabilityCol(vector)

@@ -2,17 +2,18 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.tuning import TrainValidationSplit
 
 from foldwise.dataset import Dataset, Spec
 from foldwise.functions.numeric import seeded_normal
-from foldwise.models import meta, neural, presets
+from foldwise.models import neural, presets, sums
 from foldwise.models.crossfit import Design, cross_fit, fit, tree_design
 from foldwise.models.evaluator import MetricEvaluator
-from foldwise.models.meta import Logistic, PriorBalanced
-from foldwise.models.model import Inputs, Model
+from foldwise.models.logistic import Logistic, cross_fit_logistic
+from foldwise.models.model import Inputs, Model, PriorBalanced
 from foldwise.models.network import InputLayout, Network, NetworkConfig
 from foldwise.models.neural import Shards, cross_fit_networks
 from foldwise.models.trees import BoostedTrees, best_round, split_gain_shares
@@ -57,9 +58,7 @@ def labels_and_probabilities(rows) -> tuple[np.ndarray, np.ndarray]:
     return np.array(labels), np.array(proba)
 
 
-@pytest.mark.parametrize(
-    "learner", [*presets.TREE_LEARNERS.values(), Logistic(), PriorBalanced(presets.FOREST)], ids=kind_of
-)
+@pytest.mark.parametrize("learner", [*presets.TREE_LEARNERS.values(), PriorBalanced(presets.FOREST)], ids=kind_of)
 def test_learners_predict_held_out_rows_and_survive_saving(spark, design, tmp_path, learner):
     model = fit(learner, design, *design.fit_side(0))
     labels, proba = labels_and_probabilities(model.predict(design.valid_side(0)))
@@ -70,7 +69,7 @@ def test_learners_predict_held_out_rows_and_survive_saving(spark, design, tmp_pa
     assert (labels_and_probabilities(reloaded.predict(design.valid_side(0)))[1] == proba).all()
 
 
-@pytest.mark.parametrize("learner", [presets.BOOSTER, presets.OBLIQUE_FOREST, Logistic()], ids=kind_of)
+@pytest.mark.parametrize("learner", [presets.BOOSTER, presets.OBLIQUE_FOREST], ids=kind_of)
 def test_absent_classes_get_no_probability(design, learner):
     two_classes = design.train.where("label IN (1, 3) AND id < 12")
     _, proba = labels_and_probabilities(fit(learner, design, two_classes).predict(design.train))
@@ -107,18 +106,27 @@ def test_split_gain_goes_to_the_features_that_matter(spark, design):
     assert unfitted == [0.25] * 4
 
 
-@pytest.mark.parametrize("weak_penalty", [0, 1], ids=["plain", "rotated"])
-def test_logistic_regression_reaches_the_penalised_optimum(design, monkeypatch, weak_penalty):
-    monkeypatch.setattr(meta, "WEAK_PENALTY", weak_penalty)
-    rows = design.train.selectExpr("*", "5 * x + `y.value` AS stretched")
-    model = fit(Logistic(c=0.1), replace(design, inputs=Inputs(["x", "stretched"])), rows)
-    labels, proba = labels_and_probabilities(model.predict(rows))
-    inputs = np.array(rows_of(rows, "id", "x", "stretched"))[:, 1:]
-    logits = np.log(proba) - np.log(proba).mean(axis=1, keepdims=True)
-    coefficients = np.linalg.lstsq(np.c_[inputs, np.ones(len(inputs))], logits)[0][:-1]
-    residuals = np.eye(4)[labels] - proba
-    np.testing.assert_allclose(0.1 * inputs.T @ residuals, coefficients, atol=0.03)
-    np.testing.assert_allclose(residuals.mean(axis=0), 0, atol=1e-3)
+def test_logistic_fits_equal_those_of_mllib(design):
+    train, test = (rows.selectExpr("*", "5 * x + `y.value` + 100 AS stretched") for rows in (design.train, design.test))
+    candidates = {"all": ["x", "stretched", "noise"], "one": ["stretched"]}
+    widened = replace(design, train=train, test=test, inputs=Inputs(candidates["all"]))
+    ours = cross_fit_logistic(widened, candidates, Logistic(c=0.1), refit=True)
+    for name, fit_side, scored, rows in (
+        ("all", train.where("fold = 1"), train.where("fold = 0"), "fold = 0"),
+        ("one", train, test, "split = 'test'"),
+    ):
+        solver = LogisticRegression(regParam=10 / fit_side.count(), standardization=False, tol=1e-12, maxIter=500)
+        inputs = VectorAssembler(inputCols=candidates[name], outputCol="features")
+        model = Pipeline(stages=[Imputer(inputCol="noise", outputCol="noise"), inputs, solver]).fit(fit_side)
+        expected = [row.probability for row in model.transform(scored).orderBy("id").collect()]
+        found = [proba for _, proba in rows_of(ours.where(f"member = '{name}' AND {rows}"), "id", "proba")]
+        np.testing.assert_allclose(found, expected, atol=1e-4)
+
+
+def test_logistic_fits_give_absent_classes_next_to_no_probability(design):
+    two_classes = Design.of(design.train.where("label IN (1, 3) AND id < 30"), None, design.inputs, 4)
+    _, proba = labels_and_probabilities(cross_fit_logistic(two_classes, {"all": design.inputs.names}))
+    assert proba[:, [0, 2]].max() < 1e-5 and np.allclose(proba.sum(axis=1), 1)
 
 
 def test_the_evaluator_lets_mllib_select_by_balanced_accuracy(design):
@@ -178,5 +186,5 @@ def test_waves_and_merging_on_executors_change_nothing(shards, monkeypatch):
 
     at_once = predictions()
     monkeypatch.setattr(neural, "WAVE_BYTES", 4 * 7 * Network.size(SMALL, shards.layout))
-    monkeypatch.setattr(neural, "FETCH_BYTES", 0)
+    monkeypatch.setattr(sums, "FETCH_BYTES", 0)
     np.testing.assert_allclose(predictions(), at_once)
