@@ -24,7 +24,7 @@ def sum_over_partitions(
 ) -> dict[int, np.ndarray]:
     """Per key, the sum of the vectors that ``of_partition`` gives, added in partition order so that it is repeatable.
 
-    ``n_partitions`` is the most partitions that give one key, and ``n_values`` the length of all keys' vectors together.
+    At most ``n_partitions`` partitions give any one key, and all keys' vectors together hold ``n_values`` numbers.
     """
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

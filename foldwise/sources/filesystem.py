@@ -33,6 +33,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if it is absent."""
+    system, located = _locate(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(located)] if system.exists(located) else []
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme or host."""
     system, located = _locate(spark, path)

@@ -1,5 +1,6 @@
 """The member store: a Parquet table partitioned by ``member`` and ``split``."""
 
+import secrets
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +8,11 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.sqltext import is_in, literal
 from foldwise.runtime import aggregate, collect_summary, small_frame
-from foldwise.sources.filesystem import exact_pattern, exists, plain_name
+from foldwise.sources.filesystem import entries, exact_pattern, exists, plain_name
 
 _SCHEMA = "id BIGINT, proba ARRAY<DOUBLE>, save_id BIGINT, saved_at TIMESTAMP, member STRING, split STRING"
 _ADDRESS = ["member", "split"]
+_OWN_NAMES = ("member=", "_", ".spark-staging-")
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,12 @@ class MemberStore:
         self._save(predictions.select(*_ADDRESS, "id", "proba"), "overwrite", "dynamic")
 
     def replace_all(self, predictions: DataFrame, element_type: str = "DOUBLE") -> None:
-        """Make ``predictions`` the store's only content. An ``element_type`` of ``FLOAT`` halves its size."""
+        """Make ``predictions`` the store's only content. An ``element_type`` of ``FLOAT`` halves its size.
+
+        A folder that holds anything but a store is left alone.
+        """
+        if foreign := [name for name in entries(self.spark, self.folder) if not name.startswith(_OWN_NAMES)]:
+            raise FileExistsError(f"{self.folder} is not a member store: it holds {foreign[0]}")
         rows = predictions.selectExpr(*_ADDRESS, "id", f"CAST(proba AS ARRAY<{element_type}>) AS proba")
         self._save(rows, "overwrite", "static")
 
@@ -81,7 +88,9 @@ class MemberStore:
         return rows.select(*_ADDRESS, "id", "proba", "save_id", "saved_at").dropDuplicates([*_ADDRESS, "id"])
 
     def _save(self, rows: DataFrame, mode: str, overwrite: str) -> None:
-        rows.write.mode(mode).option("partitionOverwriteMode", overwrite).partitionBy(*_ADDRESS).parquet(self.folder)
+        # Under its own attempt number, a write does not commit the files that a killed one left behind.
+        options = {"partitionOverwriteMode": overwrite, "mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        rows.write.mode(mode).options(**options).partitionBy(*_ADDRESS).parquet(self.folder)
 
 
 def _latest_saves(rows: DataFrame) -> dict[tuple[str, str], tuple[int, int]]:
