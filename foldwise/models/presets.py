@@ -4,8 +4,8 @@ from foldwise.models.network import NetworkConfig
 from foldwise.models.trees import BoostedTrees, ObliqueForest, RandomForest
 
 BOOSTER = BoostedTrees(max_rounds=10, learning_rate=0.5, max_depth=4, min_leaf_rows=10, max_bins=64, patience=1)
-FOREST = RandomForest(n_trees=20, max_depth=6, max_bins=64)
-OBLIQUE_FOREST = ObliqueForest(n_trees=20, max_depth=6, max_bins=64, n_combinations=12)
+FOREST = RandomForest(n_trees=20, max_depth=6, max_bins=48)
+OBLIQUE_FOREST = ObliqueForest(n_trees=20, max_depth=6, max_bins=48, n_combinations=12)
 TREE_LEARNERS = {"boosted_trees": BOOSTER, "random_forest": FOREST, "oblique_forest": OBLIQUE_FOREST}
 
 # Members' logits already separate the classes, so a model on top of them needs broad leaves and little depth.

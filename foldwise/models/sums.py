@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Most bytes of partial sums that are fetched at once. Beyond that, executors first add them in groups of this many.
-FETCH_BYTES = 128 * 2**20
+FETCH_BYTES = 16 * 2**20
 FAN_IN = 16
 
 _SCHEMA = "key BIGINT, part BIGINT, vector BINARY"

@@ -3,7 +3,7 @@
 Spark's exact ``percentile`` keeps all distinct values of a group in one task's memory. Here one pass counts values
 into logarithmic cells, which tells which cell holds each wanted rank. Later passes look only inside those cells and
 split them further until every wanted rank is pinned to a value. Only counts are shuffled; a value that fills a third
-of a column costs one row of them. Two passes suffice up to about 10^8 rows per group and three up to about 10^11.
+of a column costs one row of them. Typically two passes serve 10^7 rows per group, three 10^10 and four 10^14.
 """
 
 import math
@@ -22,7 +22,7 @@ from foldwise.runtime import aggregate, collect_summary, small_frame
 MINIMUM, Q1, MEDIAN, Q3, MAXIMUM = FIVE_NUMBERS = tuple(Fraction(quarter, 4) for quarter in range(5))
 
 # A cell of at most this many rows is resolved value by value; a larger one is cut into this many equal parts.
-SORTABLE_ROWS = 1_000_000
+SORTABLE_ROWS = 250_000
 CELL_PARTS = 4096
 
 # Sketch size of the approximate quantiles: their rank error is at most the row count divided by this.
