@@ -1,14 +1,14 @@
-"""Light model settings. They use every row but fit in seconds, and come within about 0.005 of the full sizes."""
+"""Light model settings. They use every row, but need only a few dozen passes over them."""
 
 from foldwise.models.network import NetworkConfig
 from foldwise.models.trees import BoostedTrees, ObliqueForest, RandomForest
 
-BOOSTER = BoostedTrees(max_rounds=10, learning_rate=0.5, max_depth=4, min_leaf_rows=10, max_bins=64, patience=1)
-FOREST = RandomForest(n_trees=20, max_depth=6, max_bins=48)
-OBLIQUE_FOREST = ObliqueForest(n_trees=20, max_depth=6, max_bins=48, n_combinations=12)
+BOOSTER = BoostedTrees(max_rounds=6, learning_rate=0.5, max_depth=5, min_leaf_rows=10, max_bins=128, patience=1)
+FOREST = RandomForest(n_trees=12, max_depth=7, feature_share=0.6)
+OBLIQUE_FOREST = ObliqueForest(n_trees=12, max_depth=7, n_combinations=8)
 TREE_LEARNERS = {"boosted_trees": BOOSTER, "random_forest": FOREST, "oblique_forest": OBLIQUE_FOREST}
 
 # Members' logits already separate the classes, so a model on top of them needs broad leaves and little depth.
-META_FOREST = RandomForest(n_trees=30, max_depth=5, feature_share=0.25, min_leaf_rows=10, max_bins=64)
+META_FOREST = RandomForest(n_trees=20, max_depth=5, feature_share=0.25, min_leaf_rows=10, max_bins=48)
 
 NETWORK = NetworkConfig(hidden=(16, 16, 16))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.sqltext import is_in, literal
 from foldwise.runtime import aggregate, collect_summary, small_frame
-from foldwise.sources.filesystem import entries, exact_pattern, exists, plain_name
+from foldwise.sources.filesystem import entries, exact_pattern, exists
 
 _SCHEMA = "id BIGINT, proba ARRAY<DOUBLE>, save_id BIGINT, saved_at TIMESTAMP, member STRING, split STRING"
 _ADDRESS = ["member", "split"]
@@ -24,15 +24,8 @@ class MemberStore:
 
     def read(self) -> DataFrame:
         """``member``, ``split``, ``id``, ``proba`` and, for merged rows, ``save_id`` and ``saved_at``."""
-        return self._read(self.folder)
-
-    def read_member(self, name: str) -> DataFrame:
-        """One member's rows. Only its own folder is listed, so others may be written meanwhile."""
-        return self._read(f"{self.folder}/member={plain_name(name)}")
-
-    def _read(self, path: str) -> DataFrame:
-        if exists(self.spark, path):
-            rows = self.spark.read.schema(_SCHEMA).option("basePath", self.folder).parquet(exact_pattern(path))
+        if exists(self.spark, self.folder):
+            rows = self.spark.read.schema(_SCHEMA).parquet(exact_pattern(self.folder))
         else:
             rows = small_frame(self.spark, [], _SCHEMA)
         # Spark stores an empty name as a null partition.

@@ -190,7 +190,7 @@ def test_a_stopped_sweep_redoes_only_what_was_not_finished(spark, tiny_dir, work
         write(store, rows)
 
     def sweep(**changes):
-        return networks.sweep_ensembles(data, workspace, TINY_NETWORK, variants | changes, n_seeds=2, at_once=1)
+        return networks.sweep_ensembles(data, workspace, TINY_NETWORK, variants | changes, n_seeds=2)
 
     monkeypatch.setattr(MemberStore, "write", write_but_stop_once)
     with pytest.raises(OSError, match="halfway"):
