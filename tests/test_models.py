@@ -129,6 +129,17 @@ def test_logistic_fits_give_absent_classes_next_to_no_probability(design):
     assert proba[:, [0, 2]].max() < 1e-5 and np.allclose(proba.sum(axis=1), 1)
 
 
+def test_absurdly_large_inputs_do_not_derail_a_fit(design):
+    rows = design.train.selectExpr("* EXCEPT (noise)", "IF(id % 50 = 0, 1e200D, noise) AS noise")
+    wild = replace(design, train=rows)
+    for predictions in (
+        cross_fit_logistic(wild, {"all": design.inputs.names}),
+        cross_fit(presets.OBLIQUE_FOREST, wild).out_of_fold(rows),
+    ):
+        labels, proba = labels_and_probabilities(predictions)
+        assert np.allclose(proba.sum(axis=1), 1) and mean_recall(labels, proba.argmax(axis=1)) > 0.85
+
+
 def test_the_evaluator_lets_mllib_select_by_balanced_accuracy(design):
     rows = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(
         design.train.selectExpr("label", "x", "`y.value` AS y")
