@@ -27,7 +27,12 @@ from foldwise.sources.workspace import Workspace
 
 log = logging.getLogger("foldwise")
 
-SESSION_SETTINGS = {"spark.ui.enabled": False, "spark.cleaner.referenceTracking.cleanCheckpoints": True}
+SESSION_SETTINGS = {
+    "spark.ui.enabled": False,
+    "spark.cleaner.referenceTracking.cleanCheckpoints": True,
+    # Jobs that fit many models reuse more generated classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": 1000,
+}
 
 READY_MADE = {
     name: job

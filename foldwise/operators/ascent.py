@@ -8,6 +8,8 @@ Counting rows by signature therefore loses nothing, and the size of that tally d
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 import numpy as np
 
@@ -64,7 +66,7 @@ class Ascent:
     def result(self) -> dict:
         """``n_rows``, ``raw_ba``, ``tuned_ba`` and the ``multipliers``, divided by their mean."""
         chosen = [self.values[index] for index in self.point]
-        mean = float(np.mean(chosen))
+        mean = reduce(add, chosen) / len(chosen)
         return {
             "n_rows": self._n_rows,
             "raw_ba": self._raw / self._perfect,

@@ -3,7 +3,9 @@
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, combinations
+from functools import reduce
+from itertools import combinations
+from operator import add
 
 from pyspark.sql import DataFrame
 
@@ -76,8 +78,7 @@ class BlendGrid:
         for steps in self.steps:
             given = [taken / n_steps for taken in steps]
             # Plain left-to-right addition, as the built-in sum would round differently.
-            *_, spent = accumulate(given, initial=0.0)
-            self.weights.append([*given, 1 - spent])
+            self.weights.append([*given, 1 - reduce(add, given, 0.0)])
 
 
 def _shares(n_parts: int, budget: int) -> Iterator[tuple[int, ...]]:

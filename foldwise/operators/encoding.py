@@ -55,6 +55,9 @@ def _fit_dictionaries(rows: DataFrame, levels: Mapping[str, str], order: str) ->
     )
     measured = aggregate(seen, ["feature"], "count(*)", f"sum({ENTRY_BYTES} + octet_length(string(level)))")
     sizes = {feature: (n_levels, n_bytes) for feature, n_levels, n_bytes in collect_summary(measured, "features")}
+    if fits_broadcast(sum(n_bytes for _, n_bytes in sizes.values())):
+        # Levels of this measured size can be ranked in one task, which saves a shuffle per feature.
+        seen = seen.coalesce(1)
 
     dictionaries = {}
     for index, (name, level) in enumerate(levels.items()):
