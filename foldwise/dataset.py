@@ -16,6 +16,9 @@ from foldwise.functions.sqltext import literal
 SEED = 42
 N_FOLDS = 5
 
+# Columns that the operators add beside the features.
+RESERVED = frozenset({"id", "class", "label", "split", "fold", "inner_fold", "side", "member", "proba", "predicted"})
+
 type Pair = Sequence[str]
 
 
@@ -47,6 +50,8 @@ class Spec:
     def __post_init__(self):
         if len(self.classes) < 2 or len(set(self.classes)) < len(self.classes):
             raise ValueError("a task needs two or more classes, all different")
+        if taken := RESERVED & {name.lower() for name in [*self.numeric, *self.categorical]}:
+            raise ValueError(f"rename these features, as the library uses their names: {', '.join(sorted(taken))}")
 
     @property
     def n_classes(self) -> int:

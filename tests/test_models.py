@@ -2,6 +2,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import Imputer, VectorAssembler
@@ -190,6 +191,22 @@ def test_networks_keep_their_best_epoch_and_average_plainly(shards):
         assert kept[SMALL, fold].score == mean_recall(held_out.label, np.stack(held_out.proba).argmax(axis=1)) > 0.85
 
 
+def test_tasks_that_fail_after_training_are_retried_with_the_same_result(shards, monkeypatch):
+    outcome = neural._ShardEpoch.outcome
+
+    def fail_at_first(state):
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 3:
+            raise OSError("the executor went away")
+        return outcome(state)
+
+    def out_of_fold():
+        return rows_of(cross_fit_networks(shards, {"b": MEMBERS["b"]})[0].where("split = 'oof'"), "id", "proba")
+
+    undisturbed = out_of_fold()
+    monkeypatch.setattr(neural._ShardEpoch, "outcome", fail_at_first)
+    assert out_of_fold() == undisturbed
+
+
 def test_waves_and_merging_on_executors_change_nothing(shards, monkeypatch):
     def predictions():
         rows, _ = cross_fit_networks(shards, {"both": MEMBERS["both"]})
