@@ -3,7 +3,8 @@
 A row is predicted rightly if its true class beats every rival, and whether it beats one rival depends only on how the
 ratio of their two probabilities lies among the ratios of grid values. So each (true class, rival) contest has one of a
 few hundred *signatures*, and rows with equal labels and signatures are right under exactly the same multipliers.
-Counting rows by signature therefore loses nothing, and the size of that tally does not grow with the table.
+Counting rows by signature therefore loses nothing, and that tally has about a million cells at most for three classes,
+however large the table.
 """
 
 import math

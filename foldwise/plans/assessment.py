@@ -65,15 +65,15 @@ def rank_candidates(
 def public_score_gap(submissions: DataFrame, scored: DataFrame, n_classes: int) -> DataFrame:
     """Per member with an outside score: ``n_submissions``, the latest one's ``submission_id`` and ``public_score``,
     the member's ``tuned_ba`` and the ``gap`` between the two."""
-    judged = submissions.where("member IS NOT NULL AND public_score IS NOT NULL")
+    rated = submissions.where("member IS NOT NULL AND public_score IS NOT NULL")
     latest = aggregate(
-        judged,
+        rated,
         ["member"],
         "count(*) AS n_submissions",
         "max(struct(submitted_at, submission_id, public_score)) AS latest",
     )
     # Naming the members lets the scan skip all others.
-    names = sorted(row.member for row in collect_summary(judged.select("member").distinct(), "submitted members"))
+    names = sorted(row.member for row in collect_summary(rated.select("member").distinct(), "submitted members"))
     tuned = tune_multipliers(scored.where(is_in("member", names)), "member", n_classes)
     return latest.join(tuned, "member", "left").selectExpr(
         "member",
@@ -153,7 +153,7 @@ def compare_groups(
 
 
 def estimate_ceiling(scored: DataFrame, n_classes: int) -> DataFrame:
-    """Judge from the stored members' scored rows whether more modelling can pay. One row, or none without members.
+    """Tell from the stored members' scored rows whether more modelling can pay. One row, or none without members.
 
     The mean of the strong members stands in for the true class probabilities. ``ceiling_ba`` lies halfway between what
     is shown to be reachable and what the best rule on that mean scores in sample, and ``upper_bound_ba`` is the

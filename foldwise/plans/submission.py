@@ -119,8 +119,8 @@ def submit_blend(
         lambda: best_blend(aligned, vector_columns(len(members)), n_classes, step),
     )
     weights, tuned = winner or ([0.0] * len(members), Tuned.untouched(n_classes))
-    blended = checkpoint(blend(predictions, dict(zip(members, weights)), n_classes))
-    on_test = data.test.select("id").join(blended.where("split = 'test'"), "id", "left")
+    blended = blend(predictions, dict(zip(members, weights)), n_classes)
+    on_test = checkpoint(data.test.select("id").join(blended.where("split = 'test'"), "id", "left"))
     labelled = on_test.where(literal(winner is not None)).selectExpr(
         "id",
         *class_columns("proba", classes),

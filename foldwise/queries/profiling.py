@@ -10,6 +10,7 @@ from foldwise.operators import drift, information, profile
 from foldwise.operators.derived import differences, with_features
 from foldwise.operators.quantiles import approximate_quantiles
 from foldwise.plans.exploration import explore
+from foldwise.runtime import checkpoint
 from foldwise.sources.catalog import clean_external
 from foldwise.sources.tables import Tables
 from foldwise.sources.workspace import Workspace
@@ -104,9 +105,9 @@ def median_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def external_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the external catalogue's medians lie from ours in each class, to judge it before training on it."""
+    """How far the external catalogue's medians lie from ours in each class, as a check before training on it."""
     tables = Tables(spark, data_dir)
-    external = clean_external(tables["sky_external"], sky.SPEC, sky.MISSING_MARKER)
+    external = checkpoint(clean_external(tables["sky_external"], sky.SPEC, sky.MISSING_MARKER))
     return drift.class_shift(tables["sky_train"], external, sky.MEASUREMENTS, sky.CLASSES)
 
 

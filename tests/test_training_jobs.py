@@ -1,4 +1,4 @@
-"""The jobs that fit models, judged by held-out accuracy and by what they leave in the workspace."""
+"""The jobs that fit models, checked by held-out accuracy and by what they leave in the workspace."""
 
 from dataclasses import replace
 from pathlib import Path
