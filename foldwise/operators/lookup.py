@@ -1,5 +1,6 @@
 """Join a table of one row per key onto rows whose keys may be badly skewed."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ BROADCAST_BYTES = 64 * 2**20
 HOT_KEYS = 10_000
 
 
-def fits_broadcast(n_bytes: int) -> bool:
+def fits_broadcast(n_bytes: float) -> bool:
     """Whether a table of this measured size may be sent to every executor."""
     return n_bytes <= BROADCAST_BYTES
 
@@ -27,7 +28,12 @@ class Lookup:
 
     table: DataFrame
     keys: Sequence[str]
-    n_bytes: int
+    n_bytes: float
+
+    @classmethod
+    def unbounded(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """Compute once a table of fixed-width rows that grows with the data; only its hot keys are ever broadcast."""
+        return cls(checkpoint(table), keys, math.inf)
 
     @classmethod
     def measure(cls, table: DataFrame, keys: Sequence[str], row_bytes: int) -> "Lookup":

@@ -41,14 +41,20 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toUri().getPath()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small text file, and the folders above it."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create or replace a small file, and the folders above it. Returns its path with scheme and host."""
     system, located = _locate(spark, path)
     stream = system.create(located, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+    return system.makeQualified(located).toString()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file, and the folders above it."""
+    write_bytes(spark, path, text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
