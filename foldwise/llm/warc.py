@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
+from foldwise.functions.sqltext import quote
 from foldwise.llm.markup import read_page
 from foldwise.llm.text import CHUNK_BYTES, slices
 from foldwise.llm.warc_format import SEPARATOR, Malformed, Message, contradicts, decoded_body, digest, serialise
@@ -52,7 +53,10 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     response with a wrong digest or an unreadable body gets its metadata and a ``problem``, but no conversion. A
     response without an identifier gets one from its bytes, and a repeated response gives its derivatives again.
     """
-    carried = records.drop(*DERIVATIVE.names).schema
+    names = records.drop(*DERIVATIVE.names).columns
+    # Carried columns travel under numbers, as mapInArrow cannot take every name.
+    numbered = records.selectExpr(*(f"{quote(name)} AS c{i}" for i, name in enumerate(names)), "record")
+    carried = numbered.drop("record").schema
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,7 +66,8 @@ def build_derivatives(records: DataFrame) -> DataFrame:
                 kept = [sources[name].take(made.value_parent_indices()) for name in carried.names]
                 yield pa.record_batch([*kept, *made.flatten().flatten()], [*carried.names, *DERIVATIVE.names])
 
-    return records.mapInArrow(derive, StructType([*carried, *from_arrow_type(DERIVATIVE)]))
+    derived = numbered.mapInArrow(derive, StructType([*carried, *from_arrow_type(DERIVATIVE)]))
+    return derived.toDF(*names, *DERIVATIVE.names)
 
 
 def _identifier(name: str) -> str:
