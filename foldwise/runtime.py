@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldwise.functions.sqltext import quote
+from foldwise.sources.filesystem import locate
 
 # Most rows of a summary (counts per class, per member, per quantile) that may be brought back from the cluster.
 SUMMARY_ROWS = 1_000_000
@@ -49,6 +50,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def release(checkpointed: DataFrame) -> None:
+    """Remove the files that :func:`checkpoint` wrote for this result of it. Nothing may read it afterwards."""
+    written = checkpointed._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    system, located = locate(checkpointed.sparkSession, written)
+    system.delete(located, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block."""

@@ -5,7 +5,8 @@ import re
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as that system takes it."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
@@ -25,25 +26,31 @@ def exact_pattern(path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.exists(located)
 
 
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it is absent."""
-    system, located = _locate(spark, folder)
+    system, located = locate(spark, folder)
     return [status.getPath().getName() for status in system.listStatus(located)] if system.exists(located) else []
 
 
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The last parts of the paths below a folder that match a pattern."""
+    system, located = locate(spark, f"{exact_pattern(folder)}/{pattern}")
+    return [status.getPath().getName() for status in system.globStatus(located) or []]
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme or host."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.makeQualified(located).toUri().getPath()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     """Create or replace a small file, and the folders above it. Returns its path with scheme and host."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     stream = system.create(located, True)
     try:
         stream.write(content)
@@ -59,7 +66,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     stream = system.open(located)
     try:
         return bytes(stream.readAllBytes()).decode()

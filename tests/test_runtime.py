@@ -1,4 +1,5 @@
 import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -41,3 +42,11 @@ def test_jobs_are_cancelled_at_the_deadline(spark):
     actions = {"quick": lambda: 1, "endless": spark.range(0, 10**15, 1, 1).where("hash(id) = id").count}
     assert runtime.within_deadline(spark, actions, time.monotonic() + 0.5) == {"quick": 1}
     assert runtime.within_deadline(spark, actions, time.monotonic() - 1) == {}
+
+
+def test_releasing_a_checkpoint_removes_its_files_and_no_others(spark):
+    kept = runtime.checkpoint(spark.range(3))
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.glob("*/rdd-*"))
+    runtime.release(runtime.checkpoint(kept.where("id > 0")))
+    assert set(folder.glob("*/rdd-*")) == before and kept.count() == 3
