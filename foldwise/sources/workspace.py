@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from foldwise.runtime import scratch_folder, small_frame
-from foldwise.sources.filesystem import child, exact_pattern, exists, read_text, write_text
+from foldwise.sources.filesystem import child, exact_pattern, exists, matching_names, read_text, write_text
 from foldwise.sources.store import MemberStore
 
 log = logging.getLogger(__name__)
 
+# A version of a live table stays readable until this many newer ones have been published.
+KEPT_VERSIONS = 8
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -21,9 +24,12 @@ class Workspace:
 
     * ``members/``: the store of members that jobs produced
     * ``bases/``: the store of imported members
+    * ``chosen/``: the store of the imported members and the own pair that was chosen to join them
+    * ``streamed/``: the store of the saves that arrived as a stream
     * ``submissions/<name>/``: CSV files with the header ``id,class``
     * ``rankings/<name>/``: one small CSV file, best first
     * ``tables/<name>.parquet``: typed tables and report tables
+    * ``live/<name>/``: the latest versions of a table that a stream keeps current
     * ``reports/<name>.json``: a job's scores and settings
     * ``models/<name>/``: fitted models
     * ``progress/<name>/``: what a stream needs to resume
@@ -48,6 +54,14 @@ class Workspace:
     def bases(self) -> MemberStore:
         return MemberStore(self.spark, self.path("bases"))
 
+    @property
+    def chosen(self) -> MemberStore:
+        return MemberStore(self.spark, self.path("chosen"))
+
+    @property
+    def streamed(self) -> MemberStore:
+        return MemberStore(self.spark, self.path("streamed"))
+
     def table_path(self, name: str) -> str:
         return self.path("tables", f"{name}.parquet")
 
@@ -62,6 +76,28 @@ class Workspace:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(exact_pattern(self.table_path(name)))
 
+    def publish(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` the next version of a live table. Readers get the previous one until it is complete.
+
+        Versions take turns in a ring of folders, and an empty file ``_version-<number>`` marks each as complete.
+        """
+        version = self._latest_version(name) + 1
+        rows.write.mode("overwrite").parquet(self._version_folder(name, version))
+        write_text(self.spark, child(self._version_folder(name, version), f"_version-{version}"), "")
+
+    def read_published(self, name: str, schema: str | StructType) -> DataFrame:
+        """The latest complete version of a live table; empty if there is none yet."""
+        if not (version := self._latest_version(name)):
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(exact_pattern(self._version_folder(name, version)))
+
+    def _latest_version(self, name: str) -> int:
+        markers = matching_names(self.spark, self.path("live", name), "*/_version-*")
+        return max((int(marker.rpartition("-")[2]) for marker in markers), default=0)
+
+    def _version_folder(self, name: str, version: int) -> str:
+        return self.path("live", name, f"slot{version % (KEPT_VERSIONS + 1)}")
+
     def write_submission(self, name: str, labelled: DataFrame, single_file: bool = False) -> DataFrame:
         """Write ``id`` and ``class`` as CSV and return them as stored.
 
@@ -82,9 +118,10 @@ class Workspace:
         ordered = ranking.coalesce(1).sortWithinPartitions("place").selectExpr(*columns or ["*"])
         ordered.write.csv(self.path("rankings", name), mode="overwrite", header=True)
 
-    def report(self, name: str, figures: Mapping) -> None:
-        """Log a job's figures and keep them as JSON."""
-        log.info("%s: %s", name, json.dumps(figures))
+    def report(self, name: str, figures: Mapping, quiet: bool = False) -> None:
+        """Keep a job's figures as JSON and, unless ``quiet``, log them."""
+        if not quiet:
+            log.info("%s: %s", name, json.dumps(figures))
         write_text(self.spark, self.path("reports", f"{name}.json"), json.dumps(figures, indent=2))
 
     def read_report(self, name: str) -> dict | None:
