@@ -17,7 +17,7 @@ from foldwise.operators.tuning import tune_blends, tune_multipliers
 
 BLEND_STEP = 0.05
 
-# The grid grows combinatorially with the members. A search beyond this size is refused, never thinned out.
+# The grid grows combinatorially with the members. A search beyond its limit is refused, never thinned out.
 MAX_CANDIDATES = 1_000_000
 
 
@@ -66,12 +66,12 @@ class BlendGrid:
         weights: per candidate, the weights of all members; the last takes what the others leave.
     """
 
-    def __init__(self, n_members: int, step: float = BLEND_STEP):
+    def __init__(self, n_members: int, step: float = BLEND_STEP, limit: int = MAX_CANDIDATES):
         if n_members < 1 or not 0 < step <= 1:
             raise ValueError("a blend needs at least one member and a step between 0 and 1")
         n_steps = round(1 / step)
         size = math.comb(n_steps + n_members - 1, n_members - 1)
-        if size > MAX_CANDIDATES:
+        if size > limit:
             raise ValueError(f"{size:,} blends are too many to try; take a coarser step or stack the members")
         self.steps = list(_shares(n_members - 1, n_steps))
         self.weights = []
@@ -90,12 +90,14 @@ def _shares(n_parts: int, budget: int) -> Iterator[tuple[int, ...]]:
             yield first, *rest
 
 
-def search_blends(aligned: DataFrame, vectors: Sequence[str], n_classes: int, step: float = BLEND_STEP) -> DataFrame:
+def search_blends(
+    aligned: DataFrame, vectors: Sequence[str], n_classes: int, step: float = BLEND_STEP, limit: int = MAX_CANDIDATES
+) -> DataFrame:
     """Score every blend on the grid with its own multipliers, in one pass over labelled, aligned rows.
 
     One row per blend: its ``steps``, the columns of a tuning, and ``is_best`` on exactly one.
     """
-    grid = BlendGrid(len(vectors), step)
+    grid = BlendGrid(len(vectors), step, limit)
     return tune_blends(aligned, vectors, grid.weights, n_classes).selectExpr(
         f"{literal(grid.steps)}[candidate] AS steps",
         "* EXCEPT (candidate)",
@@ -104,10 +106,10 @@ def search_blends(aligned: DataFrame, vectors: Sequence[str], n_classes: int, st
 
 
 def best_blend(
-    aligned: DataFrame, vectors: Sequence[str], n_classes: int, step: float = BLEND_STEP
+    aligned: DataFrame, vectors: Sequence[str], n_classes: int, step: float = BLEND_STEP, limit: int = MAX_CANDIDATES
 ) -> tuple[list[float], Tuned] | None:
     """The weights of the best blend on the grid and its tuning; None without rows."""
-    grid = BlendGrid(len(vectors), step)
+    grid = BlendGrid(len(vectors), step, limit)
     scores = tune_blends(aligned, vectors, grid.weights, n_classes)
     best = scores.orderBy(["tuned_ba", "candidate"], ascending=[False, True]).first()
     return best and (grid.weights[best.candidate], Tuned.of(best))

@@ -155,13 +155,13 @@ def predicted_class_shares(predictions: DataFrame, classes: Sequence[str]) -> Da
     return counts.selectExpr("*", f"n_rows / sum(n_rows) {over(keys)} AS share")
 
 
-def pairwise_disagreement(predictions: DataFrame, n_classes: int) -> DataFrame:
+def pairwise_disagreement(predictions: DataFrame, n_classes: int, max_members: int = MAX_COMPARED_MEMBERS) -> DataFrame:
     """Per split and pair of members that share ids: ``n_rows``, ``n_differ`` and the share ``disagreement``.
 
     Each object's votes are gathered into one row, as a bit per class and member. Tasks then count all pairs at once as
-    products of vote matrices, so the rows never multiply by the number of pairs.
+    products of vote matrices, so the rows never multiply by the number of pairs. More than ``max_members`` are refused.
     """
-    listed = collect_summary(predictions.select("member").distinct(), "members to compare", MAX_COMPARED_MEMBERS)
+    listed = collect_summary(predictions.select("member").distinct(), "members to compare", max_members)
     members = sorted(row.member for row in listed)
     numbers = small_frame(predictions.sparkSession, enumerate(members), "voter INT, member STRING")
     votes = usable(predictions, n_classes).join(F.broadcast(numbers), "member")

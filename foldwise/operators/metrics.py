@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame
 from foldwise.functions.numeric import clip, mean_ratio
 from foldwise.functions.probability import decide, elements
 from foldwise.functions.sqltext import aliased, literal, over, quote, unnest
+from foldwise.operators.ranking import with_running_total
 from foldwise.runtime import aggregate
 
 # Probabilities are kept this far from 0 before their logarithm is taken.
 LOG_LOSS_MARGIN = 2.0**-52
 SMOOTHED_LOSS_FLOOR = 1e-15
 
+LOG_LOSS = f"avg(-ln({clip('get(proba, label)', LOG_LOSS_MARGIN, 1 - LOG_LOSS_MARGIN)}))"
+
 LABEL_SMOOTHING = 0.04
 
 # Given the number of classes, a metric names SQL aggregates over ``label``, ``predicted`` and ``proba``. The one named
@@ -71,8 +74,7 @@ def classification_metrics(scored: DataFrame, keys: Sequence[str], n_classes: in
 
     Macro-F1 averages over the classes that occur as true or predicted. Probabilities are not renormalised.
     """
-    loss = f"avg(-ln({clip('get(proba, label)', LOG_LOSS_MARGIN, 1 - LOG_LOSS_MARGIN)})) AS log_loss"
-    tallies = _class_tallies(scored, keys, n_classes, loss)
+    tallies = _class_tallies(scored, keys, n_classes, f"{LOG_LOSS} AS log_loss")
     return tallies.selectExpr(*map(quote, keys), *_scores_from_tallies(n_classes), "log_loss")
 
 
@@ -131,23 +133,29 @@ def roc_auc(rows: DataFrame, keys: Sequence[str], score: str, positive: str) ->
     Equal scores are counted together, and the distinct scores are cut into ranges. Pairs within a range come from a
     running sum there and pairs across ranges from the ranges' totals, so no task sees all of a key's scores.
     """
-    names = list(map(quote, keys))
+    inner = [f"_key{index}" for index in range(len(keys))]
     tied = aggregate(
-        rows.selectExpr(*names, f"{score} AS _score", f"{positive} AS _positive"),
-        [*keys, "_score"],
+        rows.selectExpr(*aliased(dict(zip(inner, map(quote, keys)))), f"{score} AS _score", f"{positive} AS _positive"),
+        [*inner, "_score"],
         "count_if(_positive) AS _up",
         "count_if(NOT _positive) AS _down",
     )
-    sliced = tied.repartitionByRange(*names, "_score").selectExpr("*", "spark_partition_id() AS _slice")
-    within = sliced.selectExpr("*", f"_up * (sum(_down) {over([*keys, '_slice'], '_score')} - _down / 2) AS _won")
-    slices = aggregate(within, [*keys, "_slice"], "sum(_up) AS _up", "sum(_down) AS _down", "sum(_won) AS _won")
-    return aggregate(
-        slices.selectExpr("*", f"double(_up) * (sum(_down) {over(keys, '_slice')} - _down) AS _won_across"),
-        keys,
-        "sum(_up) AS n_positive",
-        "sum(_down) AS n_negative",
-        "try_divide(sum(_won + _won_across), double(sum(_up)) * sum(_down)) AS auc",
+    slices = aggregate(
+        with_running_total(tied.repartitionByRange(*inner, "_score").sortWithinPartitions(*inner, "_score"), "_down"),
+        [*inner, "_slice"],
+        # The running total also holds the negatives of the keys that come earlier in the range.
+        "sum(_up * (_total - _down / 2)) - double(sum(_up)) * min(_total - _down) AS _won",
+        "sum(_up) AS _up",
+        "sum(_down) AS _down",
+    )
+    areas = aggregate(
+        slices.selectExpr("*", f"double(_up) * (sum(_down) {over(inner, '_slice')} - _down) AS _won_across"),
+        inner,
+        "sum(_up)",
+        "sum(_down)",
+        "try_divide(sum(_won + _won_across), double(sum(_up)) * sum(_down))",
     )
+    return areas.toDF(*keys, "n_positive", "n_negative", "auc")
 
 
 def select_by_metric(scored: DataFrame, key: str, n_classes: int, metric: Metric = balanced_error) -> DataFrame:

@@ -1,15 +1,18 @@
 """Exact row positions inside groups of any size.
 
-A window partitioned by the group would sort a whole class or file in one task. Both operators here cut each group
+A window partitioned by the group would sort a whole class or file in one task. The operators here cut each group
 into ordered slices, number the rows of each slice in parallel, and add the sizes of the slices before it.
 """
 
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foldwise.functions.sqltext import literal, over, quote
 from foldwise.runtime import aggregate, checkpoint, collect_summary, small_frame
@@ -68,6 +71,23 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     )
 
 
+def with_running_total(ordered: DataFrame, column: str) -> DataFrame:
+    """Add ``_slice``, the row's partition, and ``_total``, the sum of a BIGINT column over that partition so far.
+
+    A window would shuffle and sort the rows again although they already lie in order.
+    """
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in filter(len, batches):
+            totals = pc.cumulative_sum(batch[column], total)
+            total = totals[-1].as_py()
+            yield batch.append_column("_total", totals)
+
+    sliced = ordered.selectExpr("*", "spark_partition_id() AS _slice")
+    return sliced.mapInArrow(accumulate, StructType([*sliced.schema]).add("_total", "long"))
+
+
 def with_place(summary: DataFrame, order: str) -> DataFrame:
     """Rank an already aggregated report (a row per class, feature or member) by adding ``place``, from 1."""
     return summary.selectExpr("*", f"row_number() OVER (ORDER BY {order}) AS place")

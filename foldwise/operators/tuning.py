@@ -184,22 +184,30 @@ def _search_stepwise(rows: DataFrame, n_classes: int, grid: Sequence[float], swe
             if all(ascent.settled for ascent in ascents.values()):
                 break
             points = ((key, [values[index] for index in ascent.point]) for key, ascent in ascents.items())
-            scores = array(f"proba[{k}] * {'value' if k == moving else f'point[{k}]'}" for k in range(n_classes))
-            right = (
-                rows.join(F.broadcast(small_frame(spark, points, points_schema)), "key")
-                .selectExpr("*", f"posexplode({literal(values)}) AS (trial, value)")
-                .selectExpr("key", "trial", "label", f"{scores} AS scores")
-                .where(f"label = {decide('scores', n_classes)}")
-            )
-            hits = defaultdict(lambda: [[0] * n_classes for _ in values])
-            counts = aggregate(right, ["key", "trial", "label"], "count(*)")
-            for key, trial, label, count in collect_summary(counts, "tuning counts"):
-                hits[key][trial][label] = count
+            placed = rows.join(F.broadcast(small_frame(spark, points, points_schema)), "key")
+            hits = defaultdict(lambda: np.zeros((len(values), n_classes), np.int64))
+            for key, label, turn, count in collect_summary(_turns(placed, n_classes, moving, values), "tuning counts"):
+                hits[key][slice(turn, None) if label == moving else slice(turn), label] += count
             for key, ascent in ascents.items():
-                ascent.step(moving, hits[key])
+                ascent.step(moving, hits[key].tolist())
     results = ((key, *ascent.result().values()) for key, ascent in ascents.items())
     return small_frame(spark, results, _result_schema(rows))
 
 
+def _turns(placed: DataFrame, n_classes: int, moving: int, values: Sequence[float]) -> DataFrame:
+    """Count the rows that can be right by ``key``, ``label`` and ``turn``.
+
+    As one multiplier rises through ``values``, a row predicts its best rival class up to its turn and the moving class
+    from there on. So the whole grid is scored without repeating a row.
+    """
+    scores = array("double('-inf')" if k == moving else f"proba[{k}] * point[{k}]" for k in range(n_classes))
+    contests = placed.selectExpr("key", "label", f"proba[{moving}] AS own", f"{scores} AS scores").selectExpr(
+        "*", f"{decide('scores', n_classes)} AS rival", "array_max(scores) AS best"
+    )
+    lost = (f"int(IF(rival < {moving}, own * {v} <= best, own * {v} < best))" for v in map(literal, values))
+    turns = contests.where(f"label IN ({moving}, rival)").selectExpr("key", "label", f"{' + '.join(lost)} AS turn")
+    return aggregate(turns, ["key", "label", "turn"], "count(*)")
+
+
 def _result_schema(keyed: DataFrame) -> StructType:
     return StructType.fromDDL(f"key {keyed.schema['key'].dataType.simpleString()}, {_RESULT}")
