@@ -16,6 +16,9 @@ from foldwise.functions.sqltext import literal
 SEED = 42
 N_FOLDS = 5
 
+# The fold of a labelled row that joins every fit and is never validated.
+ALWAYS_FIT = -1
+
 # Columns that the operators add beside the features.
 RESERVED = frozenset({"id", "class", "label", "split", "fold", "inner_fold", "side", "member", "proba", "predicted"})
 
@@ -60,7 +63,10 @@ class Spec:
 
 @dataclass(frozen=True)
 class Dataset:
-    """A labelled table (``id``, features, ``class``) and the table to label (``id``, features)."""
+    """A labelled table (``id``, features, ``class``) and the table to label (``id``, features).
+
+    Jobs deal their own folds unless the labelled table has a ``fold``; see :func:`foldwise.operators.splits.on_folds`.
+    """
 
     train: DataFrame
     test: DataFrame

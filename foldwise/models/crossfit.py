@@ -5,14 +5,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwise.dataset import N_FOLDS, Dataset, tagged_union, union
+from foldwise.dataset import ALWAYS_FIT, N_FOLDS, Dataset, tagged_union, union
 from foldwise.functions.probability import vector_mean
 from foldwise.functions.sqltext import quote
 from foldwise.models.model import Inputs, Learner, Model
 from foldwise.operators.derived import differences, with_features
-from foldwise.operators.encoding import categorical_levels, fit_sorted, with_codes
-from foldwise.operators.splits import label_counts, stratified_folds
-from foldwise.runtime import aggregate, checkpoint, collect_summary, map_concurrently
+from foldwise.operators.encoding import Dictionary, categorical_levels, fit_sorted, with_codes
+from foldwise.operators.splits import fold_label_counts, label_counts, shared_folds
+from foldwise.runtime import checkpoint, map_concurrently
 from foldwise.sources.filesystem import child
 
 
@@ -37,9 +37,8 @@ class Design:
         """Checkpoint the labelled rows, so that a lost executor costs a reread and changes no fit."""
         names = list(map(quote, inputs.names))
         train = checkpoint(folded.selectExpr("id", "fold", "label", *names))
-        sizes = collect_summary(aggregate(train, ["fold", "label"], "count(*)"), "folds")
         test = (train.where("false") if test is None else test).selectExpr("id", *names)
-        return cls(train, test, inputs, n_classes, {(fold, label): n for fold, label, n in sizes})
+        return cls(train, test, inputs, n_classes, fold_label_counts(train))
 
     @property
     def spark(self) -> SparkSession:
@@ -47,7 +46,7 @@ class Design:
 
     @property
     def folds(self) -> list[int]:
-        return sorted({fold for fold, _ in self.counts})
+        return sorted({fold for fold, _ in self.counts} - {ALWAYS_FIT})
 
     def fit_side(self, fold: int | None) -> tuple[DataFrame, list[int]]:
         """The rows outside a fold, or all rows for None, with their class counts."""
@@ -60,13 +59,18 @@ class Design:
         return self.train.where(f"fold = {fold}")
 
 
-def tree_design(data: Dataset, derived: Mapping[str, str] | None = None, n_folds: int = N_FOLDS) -> Design:
+def tree_design(
+    data: Dataset,
+    derived: Mapping[str, str] | None = None,
+    n_folds: int = N_FOLDS,
+    dictionaries: Mapping[str, Dictionary] | None = None,
+) -> Design:
     """The shared folds with the numerics, the ``derived`` features (by default the task's differences for trees) and a
-    code per categorical that means the same in both tables."""
+    code per categorical, from ``dictionaries`` or else from the levels of both tables."""
     spec = data.spec
     derived = differences(spec.tree_differences) if derived is None else derived
-    dictionaries = fit_sorted(data.both(), categorical_levels(spec))
-    tables = stratified_folds(data.labelled(), n_folds=n_folds), data.test
+    dictionaries = dictionaries or fit_sorted(data.both(), categorical_levels(spec))
+    tables = shared_folds(data.labelled(), n_folds), data.test
     train, test = (with_features(with_codes(rows, dictionaries), derived) for rows in tables)
     inputs = Inputs([*spec.numeric, *derived], {name: codes.n_levels for name, codes in dictionaries.items()})
     return Design.of(train, test, inputs, spec.n_classes)
@@ -85,6 +89,11 @@ class FoldModels:
     models: Mapping[int, Model]
     n_classes: int
 
+    @property
+    def facts(self) -> dict[int, Mapping]:
+        """What each fold's fit has to report."""
+        return {fold: model.facts for fold, model in self.models.items()}
+
     def out_of_fold(self, train: DataFrame, name: str = "proba") -> DataFrame:
         """The rows of the fitted folds, each with its own fold's prediction."""
         parts = map_concurrently(

@@ -6,8 +6,9 @@ from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.ml import Transformer
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from foldwise.sources.filesystem import child, read_text, write_text
 # Up to this many features, several models' inputs still fit in one generated method.
 _NARROW_FEATURES = 16
 
-_STAGE_TYPES = {kind.__name__: kind for kind in (GBTClassificationModel, RandomForestClassificationModel)}
+_STAGE_TYPES = {kind.__name__: kind for kind in (GBTRegressionModel, RandomForestClassificationModel)}
 
 
 @dataclass(frozen=True)
@@ -42,8 +43,8 @@ class Model:
 
     Attributes:
         features: the expressions that fill the vector ``_features``.
-        stages: fitted MLlib classifiers, which write their probabilities to the vectors ``_p0``, ``_p1`` and so on.
-        probabilities: per class, the expression that gives its probability from those vectors.
+        stages: fitted MLlib models, which write a margin or a vector of probabilities to ``_p0``, ``_p1`` and so on.
+        probabilities: per class, the expression that gives its probability from those columns.
         facts: what the fit has to report.
     """
 
@@ -67,7 +68,7 @@ class Model:
             scored = rows.withColumn("_features", array_to_vector(F.expr(features)))
             for stage in self.stages:
                 scored = stage.transform(scored)
-            vectors = [stage.getProbabilityCol() for stage in self.stages]
+            vectors = [stage.getProbabilityCol() for stage in self.stages if stage.hasParam("probabilityCol")]
             scored = scored.withColumns({vector: vector_to_array(vector) for vector in vectors})
         return scored.selectExpr(*map(quote, rows.columns), f"{array(self.probabilities)} AS {quote(name)}")
 
@@ -102,22 +103,3 @@ class PriorBalanced:
     def fit(self, rows: DataFrame, inputs: Inputs, class_counts: Sequence[int]) -> Model:
         model = self.learner.fit(rows, inputs, class_counts)
         return replace(model, probabilities=without_priors(model.probabilities, class_counts))
-
-
-def probabilities_only(classifier: Transformer, vector: str) -> Transformer:
-    """Have a fitted MLlib classifier write its probabilities to ``vector``, and nothing else."""
-    return classifier.setPredictionCol("").setRawPredictionCol("").setProbabilityCol(vector)
-
-
-def training_rows(
-    rows: DataFrame, features: Sequence[str], label: str, n_classes: int, nominal: Mapping[int, int]
-) -> DataFrame:
-    """``id``, ``_features`` and ``label`` as MLlib wants them. ``nominal`` gives the positions of the categorical
-    features with their level counts. Stating sizes up front spares MLlib the passes that would find them."""
-    attributes = {"nominal": [{"idx": index, "num_vals": n} for index, n in nominal.items()]} if nominal else {}
-    vector = array_to_vector(F.expr(array(features)))
-    return rows.select(
-        "id",
-        vector.alias("_features", metadata={"ml_attr": {"num_attrs": len(features), "attrs": attributes}}),
-        F.expr(f"double({label})").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": n_classes}}),
-    )

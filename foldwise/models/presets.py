@@ -1,9 +1,11 @@
-"""Light model settings. They use every row, but need only a few dozen passes over them."""
+"""Light model settings. They use every row, but need far fewer passes over them than the defaults."""
 
 from foldwise.models.network import NetworkConfig
 from foldwise.models.trees import BoostedTrees, ObliqueForest, RandomForest
 
-BOOSTER = BoostedTrees(max_rounds=6, learning_rate=0.5, max_depth=5, min_leaf_rows=10, max_bins=128, patience=1)
+BOOSTER = BoostedTrees(
+    max_rounds=100, learning_rate=0.5, max_depth=5, min_leaf_rows=10, max_bins=128, patience=2, min_gain=0.002
+)
 FOREST = RandomForest(n_trees=12, max_depth=7, feature_share=0.6)
 OBLIQUE_FOREST = ObliqueForest(n_trees=12, max_depth=7, n_combinations=8)
 TREE_LEARNERS = {"boosted_trees": BOOSTER, "random_forest": FOREST, "oblique_forest": OBLIQUE_FOREST}

@@ -10,7 +10,7 @@ from foldwise.dataset import Spec, tagged_union
 from foldwise.functions.numeric import whole_floor
 from foldwise.functions.sqltext import aliased, array, literal, quote
 from foldwise.operators.binning import Bins, fit_quantile_bins, with_bins
-from foldwise.operators.lookup import Lookup, fits_broadcast
+from foldwise.operators.lookup import Lookup, fits_broadcast, share_budget
 from foldwise.operators.ranking import number_rows
 from foldwise.runtime import aggregate, checkpoint, collect_summary, concurrently, small_frame
 
@@ -74,9 +74,9 @@ def _fit_dictionaries(rows: DataFrame, levels: Mapping[str, str], order: str) ->
 
 def with_codes(rows: DataFrame, dictionaries: Mapping[str, Dictionary]) -> DataFrame:
     """Add each dictionary's code column. A null or unseen level gets ``UNKNOWN``."""
-    coded = rows
-    for name, dictionary in dictionaries.items():
-        coded = dictionary.codes.attach(coded, [dictionary.level], name)
+    coded, tables = rows, share_budget([dictionary.codes for dictionary in dictionaries.values()])
+    for (name, dictionary), table in zip(dictionaries.items(), tables):
+        coded = table.attach(coded, [dictionary.level], name)
     filled = {name: f"coalesce({quote(name)}, {UNKNOWN})" for name in dictionaries}
     return coded.selectExpr(*map(quote, rows.columns), *aliased(filled))
 

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,3 +70,12 @@ class Lookup:
     @staticmethod
     def _matches(on: Sequence[str], prefix: str):
         return F.expr(" AND ".join(f"({key}) = {prefix}{i}" for i, key in enumerate(on)))
+
+
+def share_budget(lookups: Sequence[Lookup]) -> list[Lookup]:
+    """The lookups of one plan, each charged with the smaller ones too, so that the broadcasts fit together."""
+    charged, total = list(lookups), 0
+    for index in sorted(range(len(lookups)), key=lambda index: lookups[index].n_bytes):
+        total += lookups[index].n_bytes
+        charged[index] = replace(lookups[index], n_bytes=total)
+    return charged

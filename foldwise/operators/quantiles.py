@@ -9,7 +9,7 @@ of a column costs one row of them. Typically two passes serve 10^7 rows per grou
 import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
 
@@ -56,14 +56,41 @@ class SortedColumn:
 
 
 def exact_quantiles(
-    rows: DataFrame, columns: Sequence[str], fractions: Iterable[Fraction], by: Sequence[str] = ()
+    rows: DataFrame, columns: Sequence[str], fractions: Iterable[Fraction], by: Sequence[str] = (), weight: str = "1"
 ) -> dict[tuple, SortedColumn]:
     """Find the values around the given quantiles, for all columns and groups in the same passes.
 
-    The columns must share a numeric type; nulls and NaN are left out. The groups must be few. The result is keyed by
-    ``(*group, column)`` and gives an empty :class:`SortedColumn` for a key without values.
+    The columns must share a numeric type; nulls and NaN are left out. The groups must be few. A row counts ``weight``
+    times, which must be a positive integer. The result is keyed by ``(*group, column)`` and gives an empty
+    :class:`SortedColumn` for a key without values.
     """
-    fractions = sorted(set(fractions))
+    return _search(rows, columns, sorted(set(fractions)), by, weight)
+
+
+def quantiles_outside_folds(
+    folded: DataFrame, columns: Sequence[str], fractions: Iterable[Fraction], n_folds: int
+) -> dict[tuple, SortedColumn]:
+    """As :func:`exact_quantiles`, keyed by ``(fold, column)``, over the rows whose ``fold`` is another.
+
+    Each row is counted once, under its own fold. Only counts, and the rows of the few cells that need a closer look,
+    are repeated for the other folds.
+    """
+
+    def to_other_folds(rows: DataFrame) -> DataFrame:
+        others = f"array_remove(CAST({literal(list(range(n_folds)))} AS ARRAY<INT>), _by0)"
+        return rows.withColumn("_by0", F.explode(F.expr(others)))
+
+    return _search(folded, columns, sorted(set(fractions)), ["fold"], "1", to_other_folds)
+
+
+def _search(
+    rows: DataFrame,
+    columns: Sequence[str],
+    fractions: list[Fraction],
+    by: Sequence[str],
+    weight: str,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
+) -> dict[tuple, SortedColumn]:
     found: dict[tuple, SortedColumn] = defaultdict(SortedColumn)
     if not columns or not fractions:
         return found
@@ -71,13 +98,17 @@ def exact_quantiles(
     values = (
         rows.selectExpr(
             *(f"{quote(name)} AS {key}" for name, key in zip(by, keys)),
+            f"{weight} AS _weight",
             f"posexplode({array(map(quote, columns))}) AS (_column, _value)",
         )
         .where("_value IS NOT NULL AND NOT isnan(_value)")
         .selectExpr("*", "0L AS _start", "CAST(NULL AS BIGINT) AS _n", f"{_FIRST_CELL} AS _cell")
     )
     while True:
-        cells = _wanted_cells(values, keys, fractions)
+        counted = _count_cells(values, keys, "_weight", "_value", "_value")
+        if regroup:
+            counted = _count_cells(regroup(counted), keys, "size", "low", "high")
+        cells = _wanted_cells(counted, keys, fractions)
         unresolved = []
         for cell in collect_summary(cells, "quantile cells"):
             column = found[(*cell[: len(by)], columns[cell["_column"]])]
@@ -85,15 +116,20 @@ def exact_quantiles(
                 unresolved.append(cell)
         if not unresolved:
             return found
-        values = _split_cells(values, keys, small_frame(rows.sparkSession, unresolved, cells.schema))
+        cells = small_frame(rows.sparkSession, unresolved, cells.schema)
+        if regroup:
+            values, regroup = regroup(values.join(F.broadcast(cells), ["_column", "_cell"], "left_semi")), None
+        values = _split_cells(values, keys, cells)
 
 
-def _wanted_cells(values: DataFrame, keys: list[str], fractions: list[Fraction]) -> DataFrame:
-    """Count each cell and keep those at a wanted rank. ``_start`` is the first rank of the cell it was cut from."""
+def _count_cells(rows: DataFrame, keys: list[str], size: str, low: str, high: str) -> DataFrame:
+    figures = f"sum({size}) AS size", f"min({low}) AS low", f"max({high}) AS high", "max(_n) AS _n"
+    return aggregate(rows, [*keys, "_start", "_cell"], *figures)
+
+
+def _wanted_cells(counted: DataFrame, keys: list[str], fractions: list[Fraction]) -> DataFrame:
+    """The cells at a wanted rank. ``_start`` is the first rank of the cell that one was cut from."""
     parent = [*keys, "_start"]
-    counted = aggregate(
-        values, [*parent, "_cell"], "count(*) AS size", "min(_value) AS low", "max(_value) AS high", "max(_n) AS _n"
-    )
     ranked = counted.selectExpr(
         *parent,
         "_cell",
@@ -146,6 +182,7 @@ def _split_cells(values: DataFrame, keys: list[str], cells: DataFrame) -> DataFr
         .selectExpr(
             *(f"v.{key}" for key in keys),
             "_value",
+            "_weight",
             "before AS _start",
             "n AS _n",
             f"IF(size <= {SORTABLE_ROWS} OR {width} = 0, _value, {part}) AS _cell",

@@ -44,9 +44,10 @@ def robust_scale(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     return _replaced(rows, {name: _scaled(name, *map(literal, scale.terms)) for name, scale in scales.items()})
 
 
-def robust_scale_by_fold(sides: DataFrame, columns: Sequence[str], n_folds: int) -> DataFrame:
-    """Scale every row by what the ``fit`` side of its own ``fold`` shows. All folds are fitted in the same passes."""
-    found = exact_quantiles(sides.where("side = 'fit'"), columns, FIVE_NUMBERS, by=["fold"])
+def robust_scale_by_fold(
+    sides: DataFrame, columns: Sequence[str], n_folds: int, found: Mapping[tuple[int, str], SortedColumn]
+) -> DataFrame:
+    """Scale every row by the quartiles that were ``found`` on the fit side of its ``fold``."""
 
     def scaled(name: str) -> str:
         terms = [Scale.of(found[fold, name]).terms for fold in range(n_folds)]

@@ -1,15 +1,16 @@
 """Seeded folds and samples. They depend on ids, classes and the seed alone, never on row order or partitioning."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from foldwise.dataset import N_FOLDS, SEED
+from foldwise.dataset import ALWAYS_FIT, N_FOLDS, SEED, Dataset
 from foldwise.functions.sqltext import array, literal, quote
 from foldwise.operators.quantiles import exact_quantiles
 from foldwise.operators.ranking import shuffled_positions
-from foldwise.runtime import aggregate, collect_summary
+from foldwise.runtime import aggregate, checkpoint, collect_summary
 
 
 def value_counts(rows: DataFrame, column: str) -> dict:
@@ -32,6 +33,29 @@ def stratified_folds(rows: DataFrame, stratum: str = "class", n_folds: int = N_F
     return numbered.selectExpr(*map(quote, rows.columns), f"int(_position % {n_folds}) AS fold")
 
 
+def on_folds(data: Dataset, folds: DataFrame) -> tuple[Dataset, list[int]]:
+    """The task on given folds (``id``, ``fold``) of any number, and their names. Jobs count them from 0 in that order.
+
+    An id takes its smallest non-negative fold. One that has none joins every fit and is never validated.
+    """
+    smallest = aggregate(folds.where("fold >= 0"), ["id"], "int(min(fold)) AS fold")
+    train = checkpoint(data.train.drop("fold").join(smallest, "id", "left"))
+    names = list(value_counts(train.where("fold IS NOT NULL"), "fold"))
+    number = f"coalesce(int(array_position(CAST({literal(names)} AS ARRAY<INT>), fold)) - 1, {ALWAYS_FIT}) AS fold"
+    return replace(data, train=train.selectExpr("* EXCEPT (fold)", number)), names
+
+
+def shared_folds(labelled: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
+    """The rows on the folds that they bring along, else on folds stratified by ``label``."""
+    return labelled if "fold" in labelled.columns else stratified_folds(labelled, "label", n_folds)
+
+
+def fold_label_counts(folded: DataFrame) -> dict[tuple[int, int], int]:
+    """Rows per (``fold``, ``label``)."""
+    sizes = collect_summary(aggregate(folded, ["fold", "label"], "count(*)"), "folds")
+    return {(fold, label): n for fold, label, n in sizes}
+
+
 def inner_folds(folded: DataFrame, stratum: str, n_outer: int, n_inner: int = N_FOLDS, seed: int = SEED) -> DataFrame:
     """Add ``inner_folds``: the row's stratified fold within the fit side of each outer fold; null at its own."""
     counters = {f"_position{fold}": f"fold != {fold}" for fold in range(n_outer)}

@@ -37,7 +37,7 @@ def publish_member(
     classes: Sequence[str],
     workspace: Workspace | None,
     details: Mapping,
-    submit: bool = True,
+    sound: bool = True,
 ) -> DataFrame:
     """The end of every training job: score and tune a new member, store it, and write its submission and report.
 
@@ -45,7 +45,7 @@ def publish_member(
         predictions: ``split``, ``id``, ``fold``, ``label`` and ``proba``; further columns are passed through.
         workspace: None for a trial run, which logs its report and writes nothing.
         details: what the job adds to the report.
-        submit: False if the job skipped the test rows.
+        sound: False if the job has found a fault in its inputs; then only the report is written.
 
     Returns:
         ``split``, ``id``, ``fold``, ``p_<class>``, the ``predicted`` class under the tuned multipliers, and the further
@@ -55,7 +55,7 @@ def publish_member(
     figures, _ = concurrently(
         spark,
         lambda: evaluate(rows.where("split = 'oof'"), classes),
-        lambda: workspace and workspace.members.write(rows.selectExpr("*", f"{literal(name)} AS member")),
+        lambda: sound and workspace and workspace.members.write(rows.selectExpr("*", f"{literal(name)} AS member")),
     )
     further = [column for column in rows.columns if column not in ("split", "id", "fold", "label", "proba")]
     labelled = rows.selectExpr(
@@ -69,9 +69,9 @@ def publish_member(
     if workspace is None:
         log.info("%s (not stored): %s", name, {**details, **figures})
         return labelled
-    if submit:
+    if sound:
         workspace.write_submission(name, labelled.where("split = 'test'").selectExpr("id", "predicted AS class"))
-    workspace.report(name, {**details, **figures})
+    workspace.report(name, {**details, **figures, "written": sound})
     return labelled
 
 

@@ -7,8 +7,9 @@ import pytest
 from foldwise import sky
 from foldwise.operators import encoding, information, lookup, scaling
 from foldwise.operators.derived import balanced_weights
+from foldwise.operators.quantiles import FIVE_NUMBERS, exact_quantiles
 from foldwise.operators.splits import fold_sides, inner_folds, stratified_folds
-from foldwise.operators.target_encoding import target_encode
+from foldwise.operators.target_encoding import TargetEncoding
 from foldwise.queries import features, features_sql, profiling
 from foldwise.runtime import checkpoint, small_frame
 from tests.odd_tables import odd_tables, write_tables
@@ -42,7 +43,7 @@ def test_target_encoding_shrinks_towards_the_overall_share(spark):
     fit = [(0, "fit", n, label, n % 5, n // 4) for n, label in enumerate([0, 0, 0, 1, 0, 1, 1, 1])]
     test = [(0, "test", 8, None, None, 0), (0, "test", 9, None, None, -1)]
     sides = small_frame(spark, fit + test, "fold INT, side STRING, id BIGINT, label INT, inner_fold INT, code INT")
-    encoded = target_encode(sides, {"cell": "code"}, ["A", "B"], n_folds=1).where("side = 'test'")
+    encoded = TargetEncoding.fit(sides, {"cell": "code"}, ["A", "B"], n_folds=1).apply(sides).where("side = 'test'")
     assert [share for _, share in rows_of(encoded, "id", "cell_a")] == pytest.approx([27 / 38, 0.5])
 
 
@@ -52,8 +53,9 @@ def test_the_classes_of_a_fold_affect_none_of_its_features(spark):
 
     def encoded(labelled):
         sides = fold_sides(inner_folds(labelled, "label", 5), 5).selectExpr("*", "inner_folds[fold] AS inner_fold")
-        shares = target_encode(checkpoint(sides), {"cell": "code"}, ["A", "B", "C"], 5)
-        scaled = scaling.robust_scale_by_fold(shares, ["cell_a", "cell_b", "cell_c"], 5)
+        fitted = TargetEncoding.fit(sides := checkpoint(sides), {"cell": "code"}, ["A", "B", "C"], 5)
+        quartiles = exact_quantiles(fitted.fit_side_values(), fitted.names, FIVE_NUMBERS, ["fold"], "n_rows")
+        scaled = scaling.robust_scale_by_fold(fitted.apply(sides), fitted.names, 5, quartiles)
         return rows_of(scaled, "fold", "id", "cell_a", "cell_b", "cell_c")
 
     before, after = encoded(folded), encoded(folded.selectExpr("* EXCEPT (label)", "IF(fold = 0, 2, label) AS label"))

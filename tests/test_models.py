@@ -10,14 +10,14 @@ from pyspark.ml.tuning import TrainValidationSplit
 
 from foldwise.dataset import Dataset, Spec
 from foldwise.functions.numeric import seeded_normal
-from foldwise.models import neural, presets, sums
+from foldwise.models import neural, presets, sums, trees
 from foldwise.models.crossfit import Design, cross_fit, fit, tree_design
 from foldwise.models.evaluator import MetricEvaluator
 from foldwise.models.logistic import Logistic, cross_fit_logistic
 from foldwise.models.model import Inputs, Model, PriorBalanced
-from foldwise.models.network import InputLayout, Network, NetworkConfig
+from foldwise.models.network import Adam, InputLayout, Network, NetworkConfig
 from foldwise.models.neural import Shards, cross_fit_networks
-from foldwise.models.trees import BoostedTrees, best_round, split_gain_shares
+from foldwise.models.trees import BoostedTrees, split_gain_shares
 from foldwise.operators.matrices import fold_feature_matrix
 from tests.support import mean_recall, rows_of
 
@@ -87,17 +87,46 @@ def test_the_labels_of_a_fold_do_not_reach_its_predictions(design):
     assert predictions[0] == predictions[1]
 
 
-def test_the_best_round_is_the_last_gain_before_patience_runs_out():
+@pytest.mark.parametrize(("patience", "best", "n_rounds"), [(1, 2, 3), (2, 2, 4), (3, 5, 8), (4, 9, 9)])
+def test_the_best_round_is_the_last_gain_before_patience_runs_out(design, monkeypatch, patience, best, n_rounds):
     losses = [5, 4, 4, 6, 3, 7, 8, 9, 1]
-    assert [best_round(losses, patience) for patience in (1, 2, 3, 4)] == [2, 2, 5, 9]
+    monkeypatch.setattr(trees._Chain, "held_out_loss", lambda chain: losses[chain.n_rounds - 1])
+    facts = BoostedTrees(9, patience=patience).boost(design.train, design.inputs, [1, 0, 0, 0], "true").facts
+    assert (facts["best_round"], facts["losses"]) == (best, losses[:n_rounds])
 
 
 @pytest.mark.parametrize("patience", [1, 2])
-def test_boosting_on_noise_stops_early(design, patience):
-    on_noise = replace(design, inputs=Inputs(["noise"]))
+def test_boosting_on_noise_stops_early_and_fits_no_round_twice(design, monkeypatch, patience):
+    fit_trees, fitted = trees._fit_trees, []
+    monkeypatch.setattr(trees, "_fit_trees", lambda *arguments: fitted.append(1) or fit_trees(*arguments))
     booster = BoostedTrees(max_rounds=500, learning_rate=1.0, max_depth=3, min_leaf_rows=1, patience=patience)
-    (rounds,) = fit(booster, on_noise, design.train.where("label > 1")).facts["best_rounds"]
-    assert 1 <= rounds < 10
+    facts = fit(booster, replace(design, inputs=Inputs(["noise"])), design.train.where("label > 1")).facts
+    assert 1 <= facts["best_round"] < 10 and facts["stopped_by"] == "patience"
+    assert len(fitted) == facts["best_round"] + patience
+
+
+def test_stored_margins_give_the_loss_of_the_finished_model(design, monkeypatch):
+    monkeypatch.setattr(trees, "ROUNDS_PER_STORE", 2)
+    booster = BoostedTrees(max_rounds=3, learning_rate=0.3, max_depth=2)
+    model = booster.boost(design.train, design.inputs, design.fit_side(0)[1], "fold = 0")
+    labels, proba = labels_and_probabilities(model.predict(design.valid_side(0)))
+    assert model.facts["losses"][2] == pytest.approx(-np.log(proba[np.arange(len(labels)), labels]).mean())
+
+
+STUMPS = [
+    BoostedTrees(1, learning_rate=1.0, max_depth=1, min_leaf_rows=1, max_bins=32, patience=None),
+    replace(presets.FOREST, n_trees=25, max_depth=1, min_leaf_rows=1, max_bins=32),
+]
+
+
+@pytest.mark.parametrize("n_rows", [100, 3000])
+@pytest.mark.parametrize("learner", STUMPS, ids=kind_of)
+def test_three_hundred_levels_stay_a_category(spark, learner, n_rows):
+    rows = spark.range(0, n_rows, 1, 1).selectExpr("id", "int(id % 300) AS code", "int(id % 2) AS label")
+    model = learner.fit(rows, Inputs([], {"code": 300}), [n_rows // 2] * 2)
+    labels, proba = labels_and_probabilities(model.predict(rows))
+    # No cut through the order of the codes could tell odd from even.
+    assert mean_recall(labels, proba.argmax(axis=1)) > 0.9
 
 
 def test_split_gain_goes_to_the_features_that_matter(spark, design):
@@ -166,12 +195,23 @@ def test_the_network_gradient_matches_finite_differences():
 
     network = Network(config, layout, weights)
     gradient = network.filled_with(0)
-    network.differentiate(*inputs, labels, row_weights, random, gradient)
+    of_rows = network.differentiate(*inputs, labels, row_weights, random, gradient)
+    np.add.at(gradient.offsets, (slice(None), inputs[1][:, 0]), of_rows)
     for direction in random.normal(0, 1e-7, (5, len(weights))):
         change = loss(weights + direction) - loss(weights - direction)
         assert change == pytest.approx(2 * gradient.weights @ direction, rel=1e-4)
 
 
+def test_every_level_learns_its_own_offsets_and_only_from_its_own_rows():
+    layout, labels = InputLayout(1, [5000], max_one_hot=10, n_classes=2), np.array([0, 1])
+    network = Network(NetworkConfig(hidden=(2,), copies=1, dropout=0.0), layout)
+    inputs, adam = layout.encode(np.zeros((2, 1)), np.array([[5], [1029]])), Adam(network)
+    for _ in range(100):
+        adam.step(*inputs, labels, np.ones(2, np.float32), np.random.default_rng(0), 0.1)
+    assert network.predict(*inputs).diagonal().min() > 0.8
+    assert np.flatnonzero(network.offsets.any(axis=0)).tolist() == [5, 1029]
+
+
 @pytest.fixture(scope="module")
 def shards(quadrants) -> Shards:
     return Shards.of(fold_feature_matrix(quadrants))
@@ -216,3 +256,8 @@ def test_waves_and_merging_on_executors_change_nothing(shards, monkeypatch):
     monkeypatch.setattr(neural, "WAVE_BYTES", 4 * 7 * Network.size(SMALL, shards.layout))
     monkeypatch.setattr(sums, "FETCH_BYTES", 0)
     np.testing.assert_allclose(predictions(), at_once)
+
+
+def test_a_network_too_large_to_broadcast_is_refused(shards):
+    with pytest.raises(ValueError, match="too large"):
+        cross_fit_networks(shards, {"huge": [NetworkConfig(hidden=(9000, 9000))]})

@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from foldwise.operators import information, lookup, quantiles
+from foldwise.operators.encoding import fit_sorted, with_codes
+from foldwise.operators.metrics import roc_auc
 from foldwise.queries import ensembles, evaluation, features, profiling
-from foldwise.runtime import small_frame
+from foldwise.runtime import checkpoint, small_frame
 from foldwise.sources.tables import SCHEMAS
 
 
@@ -61,3 +64,33 @@ def test_reading_one_member_skips_the_folders_of_others(spark, workspace, capsys
     workspace.members.write(small_frame(spark, [("a", "oof", 1, [1.0])], SCHEMAS["member_predictions"]))
     plan = plan_of(workspace.members.read().where("member = 'a'"), capsys)
     assert re.search(r"PartitionFilters: .*member.* = a", plan)
+
+
+def test_scores_are_not_shuffled_again_once_they_lie_in_ranges(scattered, capsys):
+    rows = scattered.range(9).selectExpr("id % 2 AS zone", "id / 9 AS score", "id > 4 AS good")
+    plan = plan_of(roc_auc(rows, ["zone"], "score", "good"), capsys)
+    assert shuffle_keys(plan) == ["_key0, _score", "_key0, _slice", "_key0"] and plan.count("rangepartitioning") == 1
+    assert plan.count("windowspecdefinition") == 1
+
+
+def test_neighbour_markers_are_counted_where_they_were_sorted(scattered, capsys, monkeypatch):
+    kept = []
+    monkeypatch.setattr(information, "checkpoint", lambda rows: kept.append(rows.select("*")) or checkpoint(rows))
+    rows = scattered.range(20_000).selectExpr("id", "int(id % 2) AS label", "double(hash(id)) AS x")
+    information.neighbor_information(rows, ["x"], 2)
+    plan = plan_of(*kept, capsys)
+    assert shuffle_keys(plan) == ["series, block"] and plan.count("rangepartitioning") == 1 and kept[0].count() < 1000
+
+
+def test_no_search_for_quartiles_reads_the_rows_of_every_fold(scattered, tiny_dir, monkeypatch):
+    searches = []
+    monkeypatch.setattr(quantiles, "collect_summary", lambda rows, _: searches.append(rows) or rows.collect())
+    features.fold_feature_matrix(scattered, tiny_dir)
+    assert searches and not any("side#" in rows._jdf.queryExecution().analyzed().toString() for rows in searches)
+
+
+def test_the_dictionaries_of_one_plan_share_one_broadcast_budget(scattered, capsys, monkeypatch):
+    rows = scattered.range(100).selectExpr("id", "id % 10 AS a", "id % 11 AS b", "id % 12 AS c")
+    dictionaries = fit_sorted(rows, {f"{name}_code": name for name in "abc"})
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 2 * dictionaries["c_code"].codes.n_bytes)
+    assert len(re.findall(r"\(\d+\) SortMergeJoin", plan_of(with_codes(rows, dictionaries), capsys))) == 1

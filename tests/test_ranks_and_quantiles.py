@@ -46,6 +46,20 @@ def test_quantiles_equal_those_of_a_full_sort(scattered, monkeypatch, sortable_r
             assert list(map(sorted_column.linear, FRACTIONS)) == pytest.approx(expected, rel=1e-9, abs=1e-9)
 
 
+def test_quantiles_outside_each_fold_and_of_weighted_rows_equal_those_of_the_repeated_rows(scattered, monkeypatch):
+    monkeypatch.setattr(quantiles, "SORTABLE_ROWS", 100)
+    table = awkward_columns().assign(fold=lambda rows: rows.index % 4 - 1, n=lambda rows: rows.index % 5 + 1)
+    rows, columns = scattered.createDataFrame(table), ["crowded", "hot", "gaps"]
+    found = quantiles.quantiles_outside_folds(rows, columns, FRACTIONS, 3)
+    found |= exact_quantiles(rows, columns, FRACTIONS, weight="n")
+    for column in columns:
+        repeated = {(fold, column): table[column][table.fold != fold] for fold in range(3)}
+        for key, values in (repeated | {(column,): table[column].repeat(table.n)}).items():
+            values = np.sort(values.dropna())
+            assert found[key].n == len(values) and None not in map(found[key].linear, FRACTIONS)
+            assert all(values[rank] == value for rank, value in found[key].values.items())
+
+
 def test_a_column_without_values_has_no_quantiles(spark):
     found = exact_quantiles(small_frame(spark, [(None,)], "x DOUBLE"), ["x"], FRACTIONS)[("x",)]
     assert (found.n, found.linear(FRACTIONS[3]), found.nearest(FRACTIONS[3])) == (0, None, None)
