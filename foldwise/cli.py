@@ -15,13 +15,23 @@ from foldwise.models import presets
 from foldwise.models.network import NetworkConfig
 from foldwise.models.trees import BoostedTrees, RandomForest
 from foldwise.operators.blending import BLEND_STEP, leaderboard
-from foldwise.operators.members import MissingMemberError, complete_members, resolve_members
-from foldwise.plans import bagging, ingest, networks, stacking, submission, training
+from foldwise.operators.members import (
+    MissingMemberError,
+    complete_members,
+    pairwise_disagreement,
+    resolve_members,
+    validate_members,
+)
+from foldwise.operators.splits import on_folds
+from foldwise.plans import assessment, bagging, choice, ingest, networks, stacking, submission, training
+from foldwise.plans.predictor import Predictor, label_delivery
 from foldwise.queries import ensembles, evaluation, experiments, features, profiling, storage, streams
 from foldwise.queries import training as trainers
 from foldwise.runtime import checkpoint, small_frame
-from foldwise.sources.files import read_lines, read_pieces
+from foldwise.sources.catalog import PLACE
+from foldwise.sources.files import load_table, read_lines, read_pieces
 from foldwise.sources.prediction_files import read_manifest
+from foldwise.sources.store import MemberStore
 from foldwise.sources.tables import SCHEMAS, Tables
 from foldwise.sources.workspace import Workspace
 
@@ -61,9 +71,23 @@ class Context:
         return {name: self.sized(full, presets.TREE_LEARNERS[name]) for name, full in training.TREE_LEARNERS.items()}
 
     def dataset(self) -> Dataset:
-        """The two tables, or with ``--quick`` a sample of the labelled one."""
-        rows = getattr(self.options, "quick", None)
-        return networks.sampled(self.tables.labelled_dataset(), rows) if rows else self.tables.dataset()
+        """The two tables, or with ``--quick`` a sample of the labelled one, on any given ``--folds``."""
+        rows, folds = (getattr(self.options, name, None) for name in ("quick", "folds"))
+        data = networks.sampled(self.tables.labelled_dataset(), rows) if rows else self.tables.dataset()
+        if not folds:
+            return data
+        folder, _, file_name = folds.rpartition("/")
+        return on_folds(data, load_table(data.spark, folder or ".", file_name))[0]
+
+    def store(self, *needed: str) -> DataFrame:
+        """The members of ``--store``, by default those trained into the output. The ``needed`` ones must be there."""
+        store = MemberStore(self.workspace.spark, self.options.store) if self.options.store else self.workspace.members
+        if needed:
+            resolve_members(store.current_saves("oof"), needed)
+        return store.read()
+
+    def imported(self) -> stacking.Bases:
+        return stacking.Bases(sorted(self.workspace.bases.current_saves("oof")), self.workspace.bases.read())
 
 
 _COMMANDS: dict[str, tuple[Callable[[Context], DataFrame | None], Sequence[tuple]]] = {}
@@ -92,7 +116,11 @@ _ASSIGNMENTS = {"type": _assignment, "action": "append", "default": [], "metavar
 _INPUT = _option("--input", "folder of delivered files, searched at any depth", required=True)
 _QUICK = _option("--quick", "run on a sample of labelled rows", type=int, nargs="?", const=networks.QUICK_ROWS)
 _SEEDS = _option("--seeds", "networks to average", type=int, default=networks.N_SEEDS)
+_STORE = _option("--store", "folder of a member store (default: OUTPUT/members)")
+_FOLDS = _option("--folds", "CSV file with the columns id and fold, to use instead of dealing folds")
+_PREDICTOR = _option("--predictor", "folder of the predictor (default: OUTPUT/models/predictor)")
 _MODEL = (
+    _FOLDS,
     _option("--light", "use small models", action="store_true"),
     _option("--set", "change a model setting, such as hidden=[64,64]", **_ASSIGNMENTS),
 )
@@ -106,11 +134,17 @@ def run(context: Context) -> DataFrame:
     return workspace.write_table(context.options.job, job(workspace.spark, context.tables.folder, **output))
 
 
-@_command(_INPUT)
+@_command(_INPUT, _option("--by-header", "take all CSV files whose header names the columns", action="store_true"))
 def ingest_csv(context: Context) -> DataFrame:
     """Store train.csv and test.csv as typed tables under OUTPUT/tables, where later commands look by default."""
-    lines = read_lines(context.workspace.spark, context.options.input, "{train,test}.csv")
-    return ingest.ingest_catalog(lines, sky.SPEC, context.workspace, "sky")
+    workspace, folder = context.workspace, context.options.input
+    if not context.options.by_header:
+        lines = read_lines(workspace.spark, folder, "{train,test}.csv")
+        return ingest.ingest_catalog(lines, sky.SPEC, workspace, "sky")
+    objects = ingest.ingest_by_header(read_lines(workspace.spark, folder), sky.SPEC, workspace)
+    workspace.write_table("sky_train", objects.where("class IS NOT NULL").drop(*PLACE))
+    workspace.write_table("sky_test", objects.where("class IS NULL").drop(*PLACE, "class"))
+    return objects
 
 
 @_command(_INPUT, _option("--manifest", "JSON lines of path, member, split, layout and class_columns", required=True))
@@ -202,11 +236,68 @@ def diversity(context: Context) -> DataFrame:
     return networks.screen_diversity(context.dataset(), context.workspace, context.network())
 
 
-@_command(_option("--baseline", "the member that gains are measured against", default="network_ensemble"))
+@_command(*_MODEL, _PREDICTOR)
+def fit_predictor(context: Context) -> None:
+    """Cross-fit a forest and save it with all that labelling needs."""
+    folder = context.options.predictor or context.workspace.path("models", "predictor")
+    data = context.dataset()
+    Predictor.fit(data, context.sized(RandomForest(), presets.FOREST)).save(data.spark, folder)
+
+
+@_command(_INPUT, _PREDICTOR)
+def label(context: Context) -> DataFrame:
+    """Label a delivered train.csv and test.csv with a saved predictor. No table is needed."""
+    options, workspace = context.options, context.workspace
+    predictor = Predictor.load(workspace.spark, options.predictor or workspace.path("models", "predictor"))
+    return label_delivery(read_lines(workspace.spark, options.input, "{train,test}.csv"), predictor, workspace)
+
+
+@_command(_STORE)
+def validate(context: Context) -> DataFrame:
+    """Gate stored members on coverage, shape and score."""
+    checks = validate_members(context.store(), context.dataset().objects(), sky.N_CLASSES)
+    return context.workspace.write_table("member_checks", checks)
+
+
+@_command(_STORE)
+def disagreement(context: Context) -> DataFrame:
+    """Measure how often each pair of stored members predicts different classes."""
+    return context.workspace.write_table("disagreement", pairwise_disagreement(context.store(), sky.N_CLASSES))
+
+
+@_command(_STORE, _option("members", "names of stored members; gains are against the first", nargs="+"))
+def noise(context: Context) -> DataFrame:
+    """Tell real gains between stored members from chance."""
+    names = context.options.members
+    figures = assessment.score_noise(context.store(*names), names, context.tables.labels(), sky.N_CLASSES)
+    return context.workspace.write_table("score_noise", figures)
+
+
+@_command(
+    _STORE,
+    _FOLDS,
+    _option("members", "the stored members that form the stack", nargs="+"),
+    _option("--add", "a candidate: one stored member, or several joined by +", action="append", required=True),
+)
+def contribution(context: Context) -> DataFrame:
+    """Rank stored members by what they add to a logistic stack of others."""
+    options = context.options
+    candidates = {"none": [], **{candidate: candidate.split("+") for candidate in options.add}}
+    store = context.store(*options.members, *(name for added in candidates.values() for name in added))
+    return stacking.stack_contribution(store, options.members, candidates, context.dataset(), context.workspace)
+
+
+@_command(_STORE, _FOLDS, _option("members", "the candidates (default: all stored members)", nargs="*"))
+def choose(context: Context) -> DataFrame:
+    """Find the pair of stored members that adds most to the imported bases, and export them all to OUTPUT/chosen."""
+    names = context.options.members or None
+    return choice.choose_members(context.store(), context.imported(), context.dataset(), context.workspace, names)
+
+
+@_command(_STORE, _option("--baseline", "the member that gains are measured against", default="network_ensemble"))
 def rank(context: Context) -> DataFrame:
-    """Rank the members trained so far by tuned score."""
-    store = context.workspace.members.read()
-    ranking = checkpoint(leaderboard(store, context.tables.labels(), sky.N_CLASSES, context.options.baseline))
+    """Rank stored members by tuned score."""
+    ranking = checkpoint(leaderboard(context.store(), context.tables.labels(), sky.N_CLASSES, context.options.baseline))
     context.workspace.write_ranking("members", ranking)
     return ranking.orderBy("place")
 
@@ -233,8 +324,7 @@ def blend(context: Context) -> DataFrame:
 def stack(context: Context) -> DataFrame:
     """Fit a meta-model on the imported bases and own members."""
     options, workspace, data = context.options, context.workspace, context.dataset()
-    imported = stacking.Bases(sorted(workspace.bases.current_saves("oof")), workspace.bases.read())
-    bases = stacking.gather_bases(imported, workspace.members.read(), options.members, options.fallback)
+    bases = stacking.gather_bases(context.imported(), workspace.members.read(), options.members, options.fallback)
     if not options.nonlinear:
         return stacking.stack_logistic(bases, data, workspace)
     forest = context.sized(RandomForest(), presets.META_FOREST)

@@ -2,20 +2,31 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 
+import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from foldwise.dataset import SEED
 from foldwise.functions.probability import decide
-from foldwise.functions.sqltext import array, is_in, over
-from foldwise.operators.blending import Tuned, best_blend, mean_disagreement, tune_one
+from foldwise.functions.sqltext import array, is_in, literal, unnest
+from foldwise.operators.blending import Tuned, best_blend, mean_disagreement, tune_each, tune_one
 from foldwise.operators.diagnostics import accuracy_ceiling
 from foldwise.operators.members import align_members, average_predictions, vector_columns
 from foldwise.operators.metrics import balanced_accuracy
 from foldwise.operators.runs import growing_ensembles
 from foldwise.operators.splits import label_counts
 from foldwise.operators.tuning import tune_multipliers
-from foldwise.runtime import aggregate, checkpoint, collect_summary, concurrently, map_concurrently, small_frame
+from foldwise.runtime import (
+    aggregate,
+    checkpoint,
+    collect_summary,
+    concurrently,
+    map_concurrently,
+    release,
+    small_frame,
+)
 from foldwise.sources.workspace import Workspace
 
 # Groups are compared by blends on this coarser grid, as they have more members than a final blend.
@@ -25,13 +36,19 @@ SCREEN_STEP = 0.1
 STRONG_COVERAGE = 0.9
 STRONG_MARGIN = 0.02
 
+# With this many draws, a chance of winning has a standard error of at most 0.005.
+N_RESAMPLES = 10_000
+
+_NOISE_SCHEMA = (
+    "member STRING, n_rows BIGINT, tuned_ba DOUBLE, gain DOUBLE, ba_std DOUBLE, gain_std DOUBLE, win_chance DOUBLE"
+)
 _CEILING_SCHEMA = (
     "n_rows BIGINT, n_members INT, best_member STRING, best_member_ba DOUBLE, ensemble_ba DOUBLE, ceiling_ba DOUBLE, "
     "upper_bound_ba DOUBLE, headroom DOUBLE, standard_error DOUBLE, worthwhile BOOLEAN"
 )
 
 
-def places(scores: Mapping[str, float | None]) -> dict[str, int]:
+def places[K](scores: Mapping[K, float | None]) -> dict[K, int]:
     """Each name's place from 1 by descending score, best first. Ties keep the given order."""
     ranked = sorted(scores, key=lambda name: math.inf if scores[name] is None else -scores[name])
     return {name: place for place, name in enumerate(ranked, 1)}
@@ -109,15 +126,58 @@ def holdout_gap(scored: DataFrame, is_holdout: str, n_classes: int) -> DataFrame
 def ensemble_gain(log: DataFrame, labels: DataFrame, n_classes: int) -> DataFrame:
     """What further random starts are worth, from a training log alone.
 
-    Per ``config`` and ``n_models`` averaged: ``n_rows``, ``raw_ba``, ``tuned_ba`` and the ``gain`` over a single run.
+    Per ``config`` and ``n_models``, for the mean of its first that many replicas on the ``n_rows`` ids that all of them
+    cover: ``raw_ba``, ``tuned_ba`` and the ``gain`` over the first replica, tuned on those same ids.
+    """
+    ensembles = growing_ensembles(log, labels, n_classes).selectExpr(
+        "label", "n_models", "config", "stack(2, true, proba, false, single) AS (averaged, proba)"
+    )
+    keyed = ensembles.selectExpr("*", "concat_ws(':', averaged, n_models, config) AS ensemble")
+    tuned = tune_multipliers(keyed, "ensemble", n_classes).selectExpr("*", "split(ensemble, ':', 3) AS parts")
+    return aggregate(
+        tuned.selectExpr("*", "boolean(parts[0]) AS averaged", "int(parts[1]) AS n_models", "parts[2] AS config"),
+        ["config", "n_models"],
+        *(f"max({name}) FILTER (WHERE averaged) AS {name}" for name in ("n_rows", "raw_ba", "tuned_ba")),
+        "sum(IF(averaged, tuned_ba, -tuned_ba)) AS gain",
+    )
+
+
+def score_noise(predictions: DataFrame, members: Sequence[str], labels: DataFrame, n_classes: int) -> DataFrame:
+    """How much scores vary when each class's objects are drawn anew with replacement, the same for all members.
+
+    Members keep their tuned predictions, so a draw matters only by how many objects of each class it takes with each
+    pattern of right and wrong members. One pass counts those patterns. The deviations follow from the counts exactly,
+    and the chances from seeded draws of counts, so nothing is resampled row by row.
+
+    Returns:
+        Per ``member``, on the ``n_rows`` ids that all cover: ``tuned_ba``, the ``gain`` over the first member, the
+        standard deviations ``ba_std`` and ``gain_std``, and its ``win_chance``, with ties shared. No rows without ids.
     """
-    means = growing_ensembles(log, labels, n_classes).selectExpr("*", "concat(n_models, ':', config) AS ensemble")
-    tuned = tune_multipliers(means, "ensemble", n_classes).selectExpr(
-        "split(ensemble, ':', 2)[1] AS config",
-        "int(split(ensemble, ':', 2)[0]) AS n_models",
-        "* EXCEPT (ensemble, multipliers)",
+    spark, vectors = labels.sparkSession, dict(zip(members, vector_columns(len(members))))
+    aligned = checkpoint(align_members(predictions, members, n_classes, "oof").join(labels, "id"))
+    by_member = unnest({"member": literal(name), "proba": vector} for name, vector in vectors.items())
+    tuned = tune_each(aligned.selectExpr("label", by_member), members, n_classes)
+    hits = array(f"int({decide(vectors[name], n_classes, tuned[name].multipliers)} = label)" for name in members)
+    counted = aggregate(aligned.selectExpr("label", f"{hits} AS hits"), ["label", "hits"], "count(*)")
+    patterns = sorted(collect_summary(counted, "patterns of right and wrong members"))
+    release(aligned)
+
+    random, variances, draws = np.random.default_rng(SEED), [], []
+    for _, of_class in groupby(patterns, key=lambda row: row.label):
+        _, right, counts = map(np.array, zip(*of_class))
+        shares, outcomes = counts / counts.sum(), np.stack([right, right - right[:, :1]])
+        variances.append(shares @ (outcomes - (shares @ outcomes)[:, None]) ** 2 / counts.sum())
+        draws.append(random.multinomial(counts.sum(), shares, N_RESAMPLES) @ right / counts.sum())
+    if not draws:
+        return small_frame(spark, [], _NOISE_SCHEMA)
+    scores = np.mean(draws, axis=0)
+    wins = scores >= scores.max(axis=1, keepdims=True) - 1e-15
+    noise = np.vstack([np.sqrt(sum(variances)) / len(draws), (wins / wins.sum(axis=1, keepdims=True)).mean(axis=0)])
+    rows = (
+        (name, own.n_rows, own.tuned_ba, own.tuned_ba - tuned[members[0]].tuned_ba, *figures)
+        for (name, own), figures in zip(tuned.items(), noise.T.tolist())
     )
-    return tuned.selectExpr("*", f"tuned_ba - first(tuned_ba) {over(['config'], 'n_models')} AS gain")
+    return small_frame(spark, rows, _NOISE_SCHEMA)
 
 
 def compare_groups(

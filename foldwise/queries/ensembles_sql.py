@@ -81,18 +81,28 @@ GROUP BY ALL"""
 
 SEED_ENSEMBLE_GAIN = f"""
 WITH {EPOCH_SCORES},
+replicas AS (
+    SELECT config, replica, id, class, [{each("avg(proba[{0}])", (1, 2, 3))}] AS proba,
+        dense_rank() OVER (PARTITION BY config ORDER BY replica)::INT AS n_models
+    FROM validated JOIN best_epochs USING (run_id, epoch)
+    GROUP BY config, replica, id, class
+),
+grown AS (
+    SELECT config, class, n_models, list(proba) OVER (PARTITION BY config, id ORDER BY replica) AS vectors
+    FROM replicas QUALIFY len(vectors) = n_models
+),
 means AS (
-    SELECT {{'config': config, 'n_models': len(vectors)::INT}} AS ensemble, class,
-        [{each("list_reduce([p[{0}] FOR p IN vectors], lambda a, b: a + b) / len(vectors)", (1, 2, 3))}] AS proba
-    FROM (
-        SELECT config, class, list(proba) OVER (PARTITION BY config, id ORDER BY replica, run_id) AS vectors
-        FROM validated JOIN best_epochs USING (run_id, epoch)
-    )
+    SELECT {{'config': config, 'n_models': n_models, 'averaged': averaged}} AS ensemble, class, if(
+        averaged,
+        [{each("list_reduce([p[{0}] FOR p IN vectors], lambda a, b: a + b) / n_models", (1, 2, 3))}],
+        vectors[1]
+    ) AS proba
+    FROM grown, (VALUES (true), (false)) AS kinds(averaged)
 ),
 {tuning("means", "ensemble")}
 SELECT ensemble.config, ensemble.n_models, n_rows, raw_ba, tuned_ba,
-    tuned_ba - first(tuned_ba) OVER (PARTITION BY ensemble.config ORDER BY ensemble.n_models) AS gain
-FROM tuned"""
+    tuned_ba - first(tuned_ba) OVER (PARTITION BY ensemble.config, ensemble.n_models ORDER BY ensemble.averaged) AS gain
+FROM tuned QUALIFY ensemble.averaged"""
 
 BALANCE_PROBABILITIES = f"""
 WITH {PREDICTIONS}

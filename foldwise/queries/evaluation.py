@@ -78,6 +78,13 @@ def holdout_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessment.holdout_gap(scored, "fold = 0", sky.N_CLASSES)
 
 
+def score_noise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the strong members' scores and gains vary by chance, and how often each would come first."""
+    tables = Tables(spark, data_dir)
+    strong = [BASELINE, *STACK_BASES]
+    return assessment.score_noise(tables["member_predictions"], strong, tables.labels(), sky.N_CLASSES)
+
+
 def member_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each pair of members predicts different classes. Only members that differ are worth combining."""
     return members.pairwise_disagreement(Tables(spark, data_dir)["member_predictions"], sky.N_CLASSES)

@@ -1,16 +1,20 @@
 """Train members on the sky objects, with light model settings.
 
-Each job stores its member, writes its submission and reports its scores, and returns one row per object: its ``split``
-(``oof`` or ``test``), ``id``, ``fold``, class probabilities and ``predicted`` class.
+Unless it says otherwise, a job stores its member, writes its submission, reports its scores and returns one row per
+object: its ``split`` (``oof`` or ``test``), ``id``, ``fold``, class probabilities and ``predicted`` class.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.models import presets
 from foldwise.plans import bagging, networks, stacking, training
+from foldwise.plans.choice import choose_members
 from foldwise.plans.ingest import normalize_bases
+from foldwise.plans.predictor import Predictor, label_delivery
 from foldwise.queries import roster
+from foldwise.runtime import concurrently, scratch_folder
 from foldwise.sources.prediction_files import read_manifest
+from foldwise.sources.store import MemberStore
 from foldwise.sources.tables import Tables
 from foldwise.sources.workspace import Workspace
 
@@ -22,11 +26,23 @@ def train_boosted_member(spark: SparkSession, data_dir: str, output: str | None
     return training.train_boosted(Tables(spark, data_dir).dataset(), Workspace.at(spark, output), presets.BOOSTER)
 
 
+def boosting_loss_curve(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the booster at its full default settings until it stops, and list each fold's loss round by round."""
+    return training.trace_boosting(Tables(spark, data_dir).dataset(), Workspace.at(spark, output))
+
+
 def train_neural_member(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cross-fit a class-balanced network on leak-free engineered features."""
     return networks.train_network(Tables(spark, data_dir).dataset(), Workspace.at(spark, output), presets.NETWORK)
 
 
+def train_on_given_folds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Cross-fit the network on the folds of a logged trainer, and list every epoch's validation predictions."""
+    tables = Tables(spark, data_dir)
+    folds = tables["epoch_predictions"].where(f"config = '{networks.BASE}' AND split = 'oof'")
+    return networks.train_with_epoch_log(tables.dataset(), folds, Workspace.at(spark, output), presets.NETWORK)
+
+
 def train_seed_ensemble(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cross-fit the network under eight seeds and average them."""
     return networks.train_seed_ensemble(Tables(spark, data_dir).dataset(), Workspace.at(spark, output), presets.NETWORK)
@@ -80,3 +96,24 @@ def stack_direct_submission(spark: SparkSession, data_dir: str, output: str | No
     tables = Tables(spark, data_dir)
     bases = stacking.Bases(roster.STACK_BASES, tables["member_predictions"])
     return stacking.stack_directly(bases, tables.dataset(), Workspace.at(spark, output), presets.META_FOREST)
+
+
+def choose_stack_members(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the store with its later saves, and find the pair of its members that adds most to the imported bases."""
+    tables, workspace = Tables(spark, data_dir), Workspace.at(spark, output)
+    store = MemberStore(spark, scratch_folder(spark, "candidates"))
+
+    def fill_store() -> None:
+        store.write(tables["member_predictions"])
+        store.merge(tables["member_saves"])
+
+    imported, _ = concurrently(spark, lambda: import_bases(tables, workspace), fill_store)
+    return choose_members(store.read(), imported, tables.dataset(), workspace)
+
+
+def label_delivery_with_saved_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fit and save a forest, load it again and label the delivered CSV lines, which it has never seen."""
+    tables, workspace = Tables(spark, data_dir), Workspace.at(spark, output)
+    folder = workspace.path("models", "predictor")
+    Predictor.fit(tables.labelled_dataset(), presets.FOREST).save(spark, folder)
+    return label_delivery(tables["csv_lines"], Predictor.load(spark, folder), workspace)

@@ -54,3 +54,31 @@ def test_help_lists_the_ready_made_jobs(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--help"])
     assert "search_blend_weights" in capsys.readouterr().out
+
+
+def test_from_reordered_columns_through_a_sweep_on_given_folds_to_a_stack(spark, tiny_dir, tmp_path, workspace):
+    (delivery := tmp_path / "input" / "deep").mkdir(parents=True)
+    tables = {name: run_sql(f"FROM sky_{name} ORDER BY id", tiny_dir).to_pandas() for name in ("train", "test")}
+    for number, table in enumerate(tables.values()):
+        table.assign(note='a, "b"').iloc[:, ::-1].to_csv(delivery / f"batch{number}.csv", index=False)
+    folds = tables["train"][["id"]].assign(fold=lambda rows: rows.index % 2 * 5)
+    folds.iloc[:, ::-1].to_csv(delivery / "folds.csv", index=False)
+
+    variants = '--variant a={} --variant b={"seed":1} --variant c={"copies":1}'
+    for command in (
+        f"ingest-csv --by-header --input {delivery.parent}",
+        f"ensemble-sweep --light --seeds 1 --set epochs=2 {variants} --folds {delivery}/folds.csv",
+        f"contribution network_a --add network_b --add network_b+network_c --folds {delivery}/folds.csv",
+        "validate",
+        f"disagreement --store {workspace.members.folder}",
+        "noise network_a network_c",
+    ):
+        assert main([*command.split(), "--output", workspace.folder]) == 0, command
+
+    assert run_sql("FROM sky_train ORDER BY id", workspace.path("tables")).to_pandas().equals(tables["train"])
+    assert rows_of(workspace.read_table("objects_ignored", "path STRING")) == [("deep/folds.csv",)]
+    assert {entry["fold"] for entry in workspace.read_report("network_b_epochs")["epochs"]} == {0, 1}
+    ranking = workspace.read_report("stack_contribution")["ranking"]
+    assert sorted((row["n_members"], row["n_rows"]) for row in ranking) == [(n, len(folds)) for n in (1, 2, 3)]
+    for name, n_rows in {"member_checks": 3, "disagreement": 6, "score_noise": 2}.items():
+        assert spark.read.parquet(workspace.table_path(name)).count() == n_rows

@@ -1,7 +1,10 @@
 """The jobs that fit models, checked by held-out accuracy and by what they leave in the workspace."""
 
+import logging
+import time
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -11,8 +14,11 @@ from foldwise import sky
 from foldwise.models import presets
 from foldwise.models.crossfit import tree_design
 from foldwise.models.network import NetworkConfig
-from foldwise.plans import bagging, networks
-from foldwise.plans.training import train_capped, train_selected
+from foldwise.models.trees import BoostedTrees
+from foldwise.operators.splits import on_folds
+from foldwise.plans import bagging, networks, stacking
+from foldwise.plans.experiments import adversarial_validation
+from foldwise.plans.training import search_learners, trace_boosting, train_capped, train_selected
 from foldwise.queries import experiments, roster, training
 from foldwise.queries.features_sql import STRATIFIED_FOLDS
 from foldwise.sources.store import MemberStore
@@ -56,10 +62,32 @@ def check_ranking(table: pd.DataFrame, first: str, min_score: float) -> None:
     assert (table.gain == table.tuned_ba - table.tuned_ba[first]).all() and table.n_rows.nunique() == 1
 
 
+def count_different_members(predictions) -> int:
+    prints = predictions.selectExpr("member", "hash(id, proba) AS print").groupBy("member").sum("print")
+    return prints.drop("member").distinct().count()
+
+
 def test_boosted_member(spark, sample_dir, workspace):
     result = training.train_boosted_member(spark, sample_dir, workspace.folder)
     check_member(result, sample_dir, workspace, "boosted_trees", 0.93)
-    assert [len(fold["best_rounds"]) for fold in workspace.read_report("boosted_trees")["folds"].values()] == [2] * 5
+    folds = workspace.read_report("boosted_trees")["folds"].values()
+    assert [fold["stopped_by"] for fold in folds] == ["patience"] * 5
+    for fold in folds:
+        assert 1 < fold["best_round"] == len(fold["losses"]) - presets.BOOSTER.patience
+        assert fold["losses"][fold["best_round"] - 1] <= min(fold["losses"]) + presets.BOOSTER.min_gain
+
+
+def test_the_loss_curve_runs_until_patience_ends_on_the_folds_own_rows(spark, tiny_dir, workspace):
+    data = Tables(spark, tiny_dir).dataset()
+    data, _ = on_folds(data, data.train.selectExpr("id", "id % 3 - 1 AS fold"))
+    curve = trace_boosting(data, workspace, BoostedTrees(30, learning_rate=1.0, max_depth=2, patience=2)).toPandas()
+    stored = workspace.members.read().where("split = 'oof'").join(data.labelled(), "id").toPandas()
+    assert set(curve.fold) == set(stored.fold) == {0, 1} and set(curve.n_fit + curve.n_valid) == {data.train.count()}
+    for fold, rounds in curve.groupby("fold"):
+        own, (best,) = stored[stored.fold == fold], rounds[rounds.is_best].itertuples()
+        assert rounds["round"].tolist() == list(range(1, best.round + 3)) and best.n_valid == len(own)
+        loss = -np.log([proba[label] for proba, label in zip(own.proba, own.label)]).mean()
+        assert best.log_loss == rounds.log_loss.min() == pytest.approx(loss)
 
 
 def test_neural_member(spark, sample_dir, workspace):
@@ -67,6 +95,41 @@ def test_neural_member(spark, sample_dir, workspace):
     check_member(result, sample_dir, workspace, "network", 0.93)
 
 
+def test_a_network_averaged_over_many_shards_keeps_its_score(spark, sample_dir, workspace):
+    result = networks.train_network(Tables(spark, sample_dir).dataset(), workspace, replace(presets.NETWORK, shards=32))
+    check_member(result, sample_dir, workspace, "network", 0.85)
+    assert workspace.read_report("network")["shards"] == 32
+
+
+def test_every_epoch_on_given_folds_is_logged_and_the_best_is_kept(spark, sample_dir, workspace):
+    table = training.train_on_given_folds(spark, sample_dir, workspace.folder).toPandas()
+    given = run_sql(
+        "SELECT id, class, min(fold) AS fold FROM epoch_predictions JOIN sky_train USING (id) "
+        "WHERE config = 'ref' AND split = 'oof' AND fold >= 0 GROUP BY ALL",
+        sample_dir,
+    ).to_pandas()
+    table = table.assign(predicted=table[PROBABILITIES].to_numpy().argmax(axis=1)).merge(given)
+    table["label"] = table["class"].map(sky.CLASSES.index)
+    assert len(table) == 6 * len(given)
+    for _, rows in table.groupby("fold"):
+        scores = [float(mean_recall(own.label, own.predicted)) for _, own in rows.groupby("epoch")]
+        assert (rows.balanced_accuracy == np.take(scores, rows.epoch - 1)).all()
+        assert (rows.is_kept == (rows.epoch == np.argmax(scores) + 1)).all()
+    kept = table[table.is_kept].sort_values("id")
+    stored = rows_of(workspace.members.read().where("split = 'oof'"), "id", "proba")
+    assert [proba for _, proba in stored] == kept[PROBABILITIES].values.tolist()
+    assert tune_by_trying_all(kept.label, kept[PROBABILITIES])[1] > 0.93
+    assert len(workspace.read_report("network_given_folds_epochs")["epochs"]) == 6 * given.fold.nunique()
+
+
+def test_given_folds_may_have_gaps_and_leave_ids_to_every_fit(spark, tiny_dir, workspace):
+    data = Tables(spark, tiny_dir).dataset()
+    folds = data.train.selectExpr("id", "explode(array(array(900, 7), array(-4), NULL)[id % 3]) AS fold")
+    logged = networks.train_with_epoch_log(data, folds, workspace, TINY_NETWORK)
+    assert rows_of(logged, "id", "fold") == rows_of(folds.where("fold = 7"))
+    assert networks.train_with_epoch_log(data, data.train.selectExpr("id", "3 AS fold"), workspace).count() == 0
+
+
 def test_seed_ensemble(spark, sample_dir, workspace):
     result = training.train_seed_ensemble(spark, sample_dir, workspace.folder)
     table = check_member(result, sample_dir, workspace, "network_ensemble", 0.93)
@@ -114,6 +177,19 @@ def test_nonlinear_stack(spark, sample_dir, workspace):
     assert workspace.read_report("stack_nonlinear")["logistic_tuned_ba"] > 0.95
 
 
+def test_a_base_with_swapped_classes_stops_both_stacks_but_missing_ids_do_not(spark, tiny_dir, workspace):
+    tables = Tables(spark, tiny_dir)
+    data, store = tables.dataset(), tables["member_predictions"].where("id % 10 != 0")
+    swapped = store.selectExpr("member", "split", "id", "IF(member = 'net_a', reverse(proba), proba) AS proba")
+    bases = stacking.Bases(["mlp_ens", "net_a"], swapped)
+    assert stacking.stack_logistic(bases, data, workspace).count() > 0
+    assert stacking.stack_nonlinear(bases, data, workspace, presets.META_FOREST).count() > 0
+    assert workspace.read_report("stack_nonlinear")["misaligned"] == ["net_a"]
+    assert [path.name for path in Path(workspace.folder).iterdir()] == ["reports"]
+    published = stacking.stack_logistic(replace(bases, predictions=store), data, workspace)
+    assert published.count() == workspace.members.read().count()
+
+
 def test_the_direct_stack_mostly_agrees_with_its_bases(spark, sample_dir, workspace):
     table = training.stack_direct_submission(spark, sample_dir, workspace.folder).toPandas().sort_values("id")
     means = run_sql(
@@ -146,6 +222,7 @@ def test_trial_runs_write_nothing(spark, tiny_dir, workspace):
     data = Tables(spark, tiny_dir).dataset()
     partial = train_capped(data, workspace, presets.FOREST, 50, max_folds=2, skip_test=True)
     assert rows_of(partial.select("split", "fold", "fit_rows").distinct()) == [("oof", 0, 50), ("oof", 1, 50)]
+    assert train_capped(data, workspace, presets.FOREST, 50, skip_test=True).count() == data.train.count()
     assert networks.train_network(data, workspace, TINY_NETWORK, smoke_rows=60).count() == 60
     assert not Path(workspace.folder).exists()
 
@@ -162,20 +239,38 @@ def test_the_time_limit_cancels_slow_models(spark, tiny_dir, workspace):
     result = bagging.train_bagged_stack(Tables(spark, tiny_dir).dataset(), workspace, learners, seconds=0)
     check_member(result, tiny_dir, workspace, "bagged_stack", 0.8)
     assert [row["model"] for row in workspace.read_report("bagged_stack")["leaderboard"]] == ["quick_l1"]
+    assert workspace.read_report("bagged_stack")["cancelled"] == ["endless_l1", "quick_l2", "endless_l2"]
+
 
+def test_later_trials_end_at_the_deadline(spark, tiny_dir, monkeypatch):
+    quick = [("quick", replace(presets.FOREST, n_trees=1, max_depth=1))]
+    endless = [("endless", replace(presets.BOOSTER, max_rounds=100_000, patience=None))]
+    monkeypatch.setattr("foldwise.plans.training.proposals", lambda *_: iter([quick, endless]))
+    # The search's own clock stands still, so the second batch starts however long the first takes.
+    monkeypatch.setattr("foldwise.plans.training.time", SimpleNamespace(monotonic=lambda now=time.monotonic(): now))
+    winner, trials, cancelled = search_learners(tree_design(Tables(spark, tiny_dir).dataset()), seconds=4)
+    assert trials == [winner] and [trial["learner"] for trial in cancelled] == ["endless"]
 
-def test_config_sweep(spark, sample_dir):
+
+def test_config_sweep(spark, sample_dir, monkeypatch):
+    tune, predictions = networks.tune_each, []
+    monkeypatch.setattr(networks, "tune_each", lambda rows, *rest: predictions.append(rows) or tune(rows, *rest))
     table = experiments.config_sweep(spark, sample_dir).toPandas()
     assert set(table.config) == {"ref", "wide", "deep", "epochs8", "epochs10", "dropout0.1", "nens16"}
     check_ranking(table, "ref", 0.93)
+    assert count_different_members(*predictions) == 7
 
 
-def test_ensemble_sweep(spark, sample_dir, workspace):
+def test_ensemble_sweep(spark, sample_dir, workspace, caplog):
+    caplog.set_level(logging.INFO, "foldwise")
     table = experiments.ensemble_sweep(spark, sample_dir, workspace.folder).toPandas().sort_values("place")
     assert len(table) == 10 and table.tuned_ba.is_monotonic_decreasing and table.tuned_ba.min() > 0.93
     assert workspace.members.read().count() == (table.oof_rows + table.test_rows).sum()
     headers, lines = csv_lines(workspace.path("rankings", "ensemble_sweep"))
     assert headers == {"config,tuned_oof"} and [line.split(",")[0] for line in lines] == table.config.tolist()
+    leaderboards = [message for message in caplog.messages if message.startswith("ensemble_sweep: ")]
+    assert [message.count(",") + 1 for message in leaderboards] == list(range(1, 11))
+    assert count_different_members(workspace.members.read()) == 10
 
 
 def test_a_stopped_sweep_redoes_only_what_was_not_finished(spark, tiny_dir, workspace, monkeypatch):
@@ -200,6 +295,9 @@ def test_a_stopped_sweep_redoes_only_what_was_not_finished(spark, tiny_dir, work
     assert workspace.members.read().count() == 2 * data.both().count()
     sweep(first={"epochs": 2})
     assert written[3:] == ["network_first"]
+    data = replace(data, train=data.train.selectExpr("id + 1 AS id", "* EXCEPT (id)"))
+    sweep(first={"epochs": 2})
+    assert written[4:] == ["network_first", "network_second"]
 
 
 def test_diversity_screen(spark, sample_dir, workspace):
@@ -214,6 +312,13 @@ def test_only_the_external_catalogue_has_drifted(spark, sample_dir):
     assert 0.45 < areas["test"] < 0.55 and areas["external"] > 0.62
 
 
+def test_the_drift_detector_finds_a_small_planted_shift(spark, sample_dir):
+    data = Tables(spark, sample_dir).dataset()
+    shift = data.test.selectExpr("stddev(g) / 10").first()[0]
+    shifted = data.test.selectExpr("* EXCEPT (g)", f"g + {shift}D AS g")
+    assert adversarial_validation(data.train, shifted, sky.SPEC, experiments.DETECTOR)[2] > 0.55
+
+
 def test_redshift_is_the_most_important_feature(spark, sample_dir, workspace):
     table = experiments.feature_importance(spark, sample_dir, workspace.folder).toPandas().sort_values("place")
     assert len(table) == 14 and table.feature.iloc[0] == "redshift" and table.importance.sum() == pytest.approx(1)
