@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import DataFrame
 
-from foldwise.runtime import aggregate, checkpoint
+from foldwise.runtime import aggregate, checkpoint, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,8 +14,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     multiply, a chain halves in each pass, and no node's neighbours are gathered. Both sides of the joins come straight
     from a shuffle, which lets adaptive execution split the links of a hub over many tasks.
     """
+    superseded = ()
     while True:
         edges = checkpoint(links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+        for table in superseded:
+            release(table)
         ends = edges.selectExpr("stack(2, high, low, low, NULL) AS (node, smaller)")
         nodes = aggregate(ends, ["node"], "min(smaller) AS parent", "count(*) AS degree")
         children = checkpoint(nodes.where("parent IS NOT NULL"))
@@ -26,6 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .join(children.selectExpr("node AS low", "parent AS above_low"), "low", "left")
             .selectExpr("IF(low = above_high, high, above_high) AS a", "coalesce(above_low, low) AS b")
         )
+        superseded = edges, children
 
 
 def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
