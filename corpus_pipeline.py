@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foldwise.llm import queries
 from foldwise.llm.decontamination import drop_contaminated
-from foldwise.llm.frames import WHITE_SPACE, with_fields
+from foldwise.llm.frames import WHITE_SPACE
 from foldwise.llm.line_dedup import remove_repeated_windows
 from foldwise.llm.simhash import drop_near_duplicates
 from foldwise.runtime import scratch_folder
@@ -47,9 +47,7 @@ def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``ids``, their number, and digests of them and of their decoded text. A null text has no ids."""
-    tokenizer = queries.corpus_tokenizer(docs)
-    encoded = with_fields(docs, F.struct(tokenizer.encode("text").alias("ids")), ["ids"])
-    return encoded.withColumn("trip", queries.round_trip(tokenizer, F.col("ids"))).select("doc_id", "trip.*", "ids")
+    return queries.round_trips(docs, with_ids=True)
 
 
 STAGES = [

@@ -8,12 +8,12 @@ import os
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from foldwise.llm import quality_rules
-from foldwise.llm.bpe import Tokenizer, compile_tokenizer
+from foldwise.llm.bpe import compile_tokenizer
 from foldwise.llm.decontamination import find_contamination
 from foldwise.llm.licenses import find_licenses
 from foldwise.llm.line_dedup import remove_repeated_windows
@@ -98,30 +98,29 @@ def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
 
 
-def corpus_tokenizer(docs: DataFrame, tokenizer_dir: str | None = None) -> Tokenizer:
-    """The tokenizer of a local folder, by default that which ``TOKENIZER_DIR`` names, with a lexicon for ``docs``."""
-    definition = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return compile_tokenizer(docs, f"file://{definition.absolute()}")
-
+def round_trips(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Encode and decode each row with the tokenizer of a local folder, by default that which ``TOKENIZER_DIR`` names.
 
-def round_trip(tokenizer: Tokenizer, ids: Column) -> Column:
-    """A struct of ``n_tokens``, the SHA-256 of the ids as little-endian 32-bit integers, and that of their text."""
+    Gives ``doc_id``, ``n_tokens``, the SHA-256 of the ids as little-endian 32-bit integers, that of the decoded text
+    and, if asked, the ``ids``. These all come out of one function, so that a task needs only one Python worker.
+    """
+    definition = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokenizer = compile_tokenizer(docs, f"file://{definition.absolute()}")
+    result = pa.struct([*_ROUND_TRIP, pa.field("ids", pa.list_(pa.int32()))]) if with_ids else _ROUND_TRIP
 
     def summarise(lists: pa.Array) -> pa.Array:
         texts = (text.as_buffer() for part in tokenizer.decode_batch(lists) for text in part)
         numbers = (row.values.to_numpy().astype("<u4") for row in lists)
         rows = [(len(a), hashlib.sha256(a).hexdigest(), hashlib.sha256(b).hexdigest()) for a, b in zip(numbers, texts)]
-        return pa.array(rows, _ROUND_TRIP)
+        return pa.StructArray.from_arrays(pa.array(rows, _ROUND_TRIP).flatten() + [lists] * with_ids, result.names)
 
-    return F.arrow_udf(summarise, from_arrow_type(_ROUND_TRIP))(ids)
+    trip = F.arrow_udf(summarise, from_arrow_type(result))(tokenizer.encode("text"))
+    return docs.select("doc_id", trip.alias("trip")).select("doc_id", "trip.*")
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document and decode it again: its number of tokens, and digests of the ids and the decoded text."""
-    docs = read_table(spark, data_dir, "documents")
-    tokenizer = corpus_tokenizer(docs, tokenizer_dir)
-    trip = round_trip(tokenizer, tokenizer.encode("text"))
-    return docs.select("doc_id", trip.alias("trip")).select("doc_id", "trip.*")
+    return round_trips(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

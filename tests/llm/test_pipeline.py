@@ -1,10 +1,12 @@
 import hashlib
+import re
 
 import pandas as pd
 
 import corpus_pipeline
 from foldwise.runtime import small_frame
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose, with_clashes
+from tests.test_physical_plans import plan_of
 
 
 def write_tables(spark, folder, texts, labels, items) -> str:
@@ -46,3 +48,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 def test_empty_tables_pass_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], []))
     assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"] and result.count() == 0
+
+
+def test_encoding_and_decoding_share_one_python_worker(spark, tmp_path, capsys):
+    plan = plan_of(corpus_pipeline.encode_tokens(spark, documents(spark, [prose(1)]), str(tmp_path)), capsys)
+    assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == 1 and "pythonUDF1" not in plan
