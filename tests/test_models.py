@@ -97,8 +97,8 @@ def test_the_best_round_is_the_last_gain_before_patience_runs_out(design, monkey
 
 @pytest.mark.parametrize("patience", [1, 2])
 def test_boosting_on_noise_stops_early_and_fits_no_round_twice(design, monkeypatch, patience):
-    fit_trees, fitted = trees._fit_trees, []
-    monkeypatch.setattr(trees, "_fit_trees", lambda *arguments: fitted.append(1) or fit_trees(*arguments))
+    fit_tree, fitted = trees._TreeFitter.fit, []
+    monkeypatch.setattr(trees._TreeFitter, "fit", lambda *arguments: fitted.append(1) or fit_tree(*arguments))
     booster = BoostedTrees(max_rounds=500, learning_rate=1.0, max_depth=3, min_leaf_rows=1, patience=patience)
     facts = fit(booster, replace(design, inputs=Inputs(["noise"])), design.train.where("label > 1")).facts
     assert 1 <= facts["best_round"] < 10 and facts["stopped_by"] == "patience"
