@@ -1,8 +1,9 @@
 """Heuristic quality rules as a short-circuit cascade. Only SQL functions touch the texts, and nothing is shuffled.
 
-A rule is a condition on *signals*, which are counts over a whole text. A sample tells what each signal costs and which
-rules reject which texts. The cascade then asks first the rule that rejects most per cost, computes a signal only when
-a rule needs it, and stops at the first rejection. The order decides the cost and the reason given, never the verdict.
+A rule is a condition on *signals*, such as the words of a text or a count over them. A sample tells what each signal
+costs and which rules reject which texts. The cascade then asks first the rule that rejects most per cost, computes a
+signal once and only when a rule needs it, and stops at the first rejection. The order decides the cost and the reason
+given, never the verdict.
 """
 
 import re
@@ -15,24 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.sqltext import array, literal
-from foldwise.llm.frames import indexes, let, with_fields
+from foldwise.llm.frames import WHITE_SPACE, indexes, let, with_fields
 from foldwise.runtime import checkpoint, collect_summary
 
 SAMPLE_ROWS = 1000
 
-_WORD = literal(r"[^\x20\x09-\x0D]+")
-_LINES = f"filter(split(body, '\\n'), line -> line RLIKE {_WORD})"
-
 # No measured cost counts as less than this many seconds, which is about what the clock can tell apart.
 _LEAST_COST = 1e-3
 
 
-def _count(pattern: str) -> str:
-    return f"regexp_count(body, {literal(pattern)})"
-
-
 def _characters(inside_class: str) -> str:
-    return f"length(body) - length(regexp_replace(body, {literal(f'[{inside_class}]+')}, ''))"
+    return f"length(concat_ws('', regexp_extract_all(body, {literal(f'[{inside_class}]+')}, 0)))"
 
 
 def _repeat_words() -> str:
@@ -50,22 +44,28 @@ def _repeat_words() -> str:
     suspects = f"transform({having_a_twin(hashed, 'shiftright({}, 32)')}, entry -> int(entry & 2147483647))"
     spelled = f"transform({suspects}, i -> struct(concat_ws(' ', {window}) AS phrase, i))"
     covered = f"flatten(transform({having_a_twin(spelled, '{}.phrase')}, entry -> sequence(entry.i, entry.i + 2)))"
-    return let("words", f"regexp_extract_all(body, {_WORD}, 0)", f"size(array_distinct({covered}))")
+    return f"size(array_distinct({covered}))"
 
 
-# SQL over ``body``, the text with null read as empty. Words are separated by ASCII white space, and a line counts only
-# if it holds a word.
-SIGNALS = {
-    "n_words": f"regexp_count(body, {_WORD})",
-    "word_chars": f"length(regexp_replace(body, {literal(r'[\x20\x09-\x0D]+')}, ''))",
+_COUNTS = {
+    "n_words": "size(words)",
+    "word_chars": "length(concat_ws('', words))",
     "n_symbols": _characters("#*$%&|<>"),
-    "n_dup_lines": let("lines", _LINES, "size(lines) - size(array_distinct(lines))"),
+    "n_dup_lines": "size(lines) - size(array_distinct(lines))",
     "n_repeat_words": _repeat_words(),
-    "n_lines": f"size({_LINES})",
+    "n_lines": "size(lines)",
     "n_capitals": _characters(r"\p{Lu}"),
     "n_digits": _characters("0-9"),
-    "n_bullet_lines": "size(filter(split(body, '\\n'), line -> left(ltrim(line), 2) IN ('- ', '* ', '• ')))",
-    "n_cut_lines": "size(filter(split(body, '\\n'), line -> right(rtrim(line), 4) RLIKE '([.]{3}|…)\\r?\\\\z'))",
+    "n_bullet_lines": "size(filter(lines, line -> left(ltrim(line), 2) IN ('- ', '* ', '• ')))",
+    "n_cut_lines": r"size(filter(lines, line -> right(rtrim(line), 4) RLIKE '([.]{3}|…)\r?\\z'))",
+}
+
+# SQL over ``body``, the text with null read as empty, and over the signals listed earlier. Words are separated by ASCII
+# white space, and a line counts only if it holds a word.
+SIGNALS = {
+    "words": r"array_remove(split(regexp_replace(body, '[\t-\r]', ' '), ' '), '')",
+    "lines": f"filter(split(body, '\\n'), line -> btrim(line, {literal(WHITE_SPACE)}) != '')",
+    **{name: f"bigint({count})" for name, count in _COUNTS.items()},
 }
 
 
@@ -114,8 +114,9 @@ class Cascade:
         Every row is judged on its own, a null text as an empty one. A condition that is null does not reject.
         """
         fields = "".join(f"{name}, " for name in self.reported)
-        record = f"struct({fields}{self._first_rejection(self.steps, set(self.reported))} AS rejected_by)"
-        record = _over_text(_with_signals(self.reported, self.signals, record))
+        known = _needed(fields, self.signals)
+        record = f"struct({fields}{self._first_rejection(self.steps, known)} AS rejected_by)"
+        record = _over_text(_with_signals(known, self.signals, record))
         judged = with_fields(docs, F.expr(record), [*self.reported, "rejected_by"])
         return judged.withColumn("kept", F.isnull("rejected_by"))
 
@@ -123,9 +124,9 @@ class Cascade:
         if not steps:
             return "string(NULL)"
         rule = steps[0].rule
-        needed = _signals_of(rule, self.signals)
+        needed = _needed(rule.rejects, self.signals)
         verdict = f"IF({rule.rejects}, {literal(rule.name)}, {self._first_rejection(steps[1:], known | needed)})"
-        return _with_signals(sorted(needed - known), self.signals, verdict)
+        return _with_signals(needed - known, self.signals, verdict)
 
 
 def plan_cascade(
@@ -138,31 +139,38 @@ def plan_cascade(
     """Time the signals and try the rules on about ``sample_rows`` random texts, and order the rules by the outcome."""
     texts = docs.select("text")
     sample = checkpoint(texts.sample(min(1.0, sample_rows / max(texts.count(), 1)), seed=0).repartition(1))
-    needed = sorted(set().union(*(_signals_of(rule, signals) for rule in rules)))
+    needed = _needed(" ".join(rule.rejects for rule in rules), signals)
     verdicts = _with_signals(needed, signals, array(f"({rule.rejects}) IS TRUE" for rule in rules))
     outcomes = sample.selectExpr(f"{_over_text(verdicts)} AS verdicts").groupBy("verdicts").count()
     outcomes = collect_summary(outcomes, "combinations of verdicts")
 
     def seconds(signal: str) -> float:
-        job = sample.selectExpr(f"max({_over_text(signal)})")
+        job = sample.selectExpr(f"count({_over_text(_with_signals(_needed(signal, signals), signals, signal))})")
         start = time.perf_counter()
         job.collect()
         return time.perf_counter() - start
 
     overhead = min(seconds("octet_length(body)") for _ in range(2))
-    costs = {name: max(seconds(signals[name]) - overhead, _LEAST_COST) for name in needed if name not in reported}
-    return Cascade(order_rules(rules, costs, outcomes), signals, tuple(reported))
+    costs = {}
+    for name in [name for name in signals if name in needed]:
+        inherited = sum(costs[earlier] for earlier in _needed(signals[name], signals))
+        costs[name] = max(seconds(name) - overhead - inherited, _LEAST_COST)
+    costs |= dict.fromkeys(_needed(" ".join(reported), signals), 0.0)
+    return Cascade(order_rules(rules, signals, costs, outcomes), signals, tuple(reported))
 
 
 def order_rules(
-    rules: Sequence[Rule], costs: Mapping[str, float], outcomes: Sequence[tuple[Sequence[bool], int]]
+    rules: Sequence[Rule],
+    signals: Mapping[str, str],
+    costs: Mapping[str, float],
+    outcomes: Sequence[tuple[Sequence[bool], int]],
 ) -> list[Step]:
     """Take again and again the rule with the most rejections per cost; of equals the cheaper, then the earlier one.
 
     Only texts that no earlier rule rejects count, and only the cost of signals that no earlier rule needs.
 
     Args:
-        costs: the seconds of each signal that is not computed anyway.
+        costs: the seconds that each signal adds to those that it is computed from.
         outcomes: each combination of the rules' verdicts, with the number of sampled texts that have it.
     """
     n_texts, waiting, costs, steps = max(sum(n for _, n in outcomes), 1), dict(enumerate(rules)), dict(costs), []
@@ -171,24 +179,26 @@ def order_rules(
             number: Step(
                 rule,
                 sum(n for verdicts, n in outcomes if verdicts[number]) / n_texts,
-                sum(costs[name] for name in _signals_of(rule, costs)),
+                sum(costs[name] for name in _needed(rule.rejects, signals)),
             )
             for number, rule in waiting.items()
         }
         best = max(offers, key=lambda k: (offers[k].rejection / (offers[k].cost + _LEAST_COST), -offers[k].cost))
         steps.append(offers[best])
-        costs |= dict.fromkeys(_signals_of(waiting.pop(best), costs), 0.0)
+        costs |= dict.fromkeys(_needed(waiting.pop(best).rejects, signals), 0.0)
         outcomes = [(verdicts, n) for verdicts, n in outcomes if not verdicts[best]]
     return steps
 
 
-def _signals_of(rule: Rule, signals: Mapping) -> set[str]:
-    return set(re.findall(r"\w+", rule.rejects)) & signals.keys()
+def _needed(expression: str, signals: Mapping[str, str]) -> set[str]:
+    """The signals that an expression names, and those that they are computed from."""
+    named = set(re.findall(r"\w+", expression)) & signals.keys()
+    return named.union(*(_needed(signals[name], signals) for name in named))
 
 
-def _with_signals(names: Sequence[str], signals: Mapping[str, str], body: str) -> str:
-    for name in names:
-        body = let(name, f"bigint({signals[name]})", body)
+def _with_signals(names: set[str], signals: Mapping[str, str], body: str) -> str:
+    for name in reversed([name for name in signals if name in names]):
+        body = let(name, signals[name], body)
     return body
 
 
