@@ -18,7 +18,7 @@ from foldwise.llm.frames import row_key, with_fields, with_findings
 from foldwise.llm.text import InvertedIndex, KarpRabin, Words, map_texts
 from foldwise.runtime import aggregate
 
-# A benchmark of this many bytes makes an index of about 100 MB in each worker.
+# A benchmark of this many bytes makes an index of about 100 MB in each worker, and takes about 700 MB to build.
 INDEXED_BYTES = 16 * 2**20
 
 TILE = pa.struct({"start": pa.int32(), "end": pa.int32(), "item_word": pa.int32(), "n_words": pa.int32()})

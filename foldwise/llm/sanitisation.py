@@ -203,4 +203,4 @@ def _disclosures(docs: DataFrame, sightings: DataFrame, policy: Policy) -> DataF
     pairs = frequencies.attach(pairs, ["form"], "n_form", spread_by="entity, form")
     pairs = Lookup.unbounded(around, ["entity"]).attach(pairs, ["entity"], "n_near", spread_by="entity, form")
     prior = f"(n_near / {max(n_words, 1)})"
-    return pairs.selectExpr("*", f"1 - try_divide(ln(n_rows / n_form), ln({prior})) AS disclosure")
+    return pairs.selectExpr("*", f"1 - try_divide(ln(try_divide(n_rows, n_form)), ln({prior})) AS disclosure")

@@ -35,3 +35,13 @@ def test_scans_read_two_columns_once_and_shuffle_nothing(spark, tiny_dir, capsys
     plan = plan_of(job(spark, tiny_dir), capsys)
     assert "Exchange" not in plan and "ReadSchema: struct<doc_id:bigint,text:string>" in plan
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == 1 and "pythonUDF1" not in plan
+
+
+@pytest.mark.parametrize(
+    "job", [queries.personal_data, queries.rule_verdicts, queries.license_matches, queries.token_digests]
+)
+def test_bytes_that_are_no_utf8_stop_no_job(spark, tmp_path, job):
+    # The texts are corrupted on purpose, and the address is made up.
+    text = "concat(id, ' ab', string(X'FFE282'), 'cd ef ann@example.org ', string(X'F0'))"
+    spark.range(3).selectExpr("id AS doc_id", f"{text} AS text").write.parquet(str(tmp_path / "documents.parquet"))
+    assert len(job(spark, str(tmp_path)).collect()) == 3
