@@ -61,7 +61,9 @@ class Policy:
     Attributes:
         max_disclosure: a term that discloses this share of an entity or more is rewritten near that entity.
         reach: the characters on either side of a mention, up to the next mention, whose words stand near it.
-        min_texts: the different texts that must show a term near an entity before that counts as evidence.
+        min_texts: the different texts that must show a term near an entity before that counts as evidence. One is
+            the safe choice, as a surname seen once, beside its bearer's address, identifies them. More spare rare
+            words.
         names: further entities, of the kind ``name``: whole words or phrases in any case.
         taxonomy: for a lower-case term its ever broader terms. Any other term is broadened by cutting it to three
             characters and then to one, as far as that drops about half of it or more: ``94110``, ``941*``, ``9*``.
@@ -69,7 +71,7 @@ class Policy:
 
     max_disclosure: float = 0.9
     reach: int = 100
-    min_texts: int = 2
+    min_texts: int = 1
     names: Sequence[str] = ()
     taxonomy: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
