@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from foldwise.llm.frames import row_key, with_fields, with_findings
+from foldwise.llm.seed_join import candidate_pairs
 from foldwise.llm.text import InvertedIndex, KarpRabin, Words, map_texts
-from foldwise.runtime import aggregate
+from foldwise.runtime import aggregate, checkpoint
 
 # A benchmark of this many bytes makes an index of about 100 MB in each worker, and takes about 700 MB to build.
 INDEXED_BYTES = 16 * 2**20
@@ -145,28 +146,15 @@ class _ItemIndex:
 def _match_by_shuffle(docs: DataFrame, items: DataFrame, tiling: Tiling) -> DataFrame:
     """The matches, as ``value``, of each document ``key`` that has any."""
 
-    def seeds_of(texts: list[str]) -> pa.ListArray:
-        words = Words.of(texts)
-        positions, seeds = words.grams(tiling.min_match)
-        return pa.ListArray.from_arrays(np.searchsorted(positions, words.bounds), seeds.view(np.int64))
-
     def tile(item_ids: pa.Array, item_texts: pa.Array, texts: pa.Array) -> pa.Array:
         pairs = (Words.of([item.as_py(), text.as_py()]) for item, text in zip(item_texts, texts))
         matches = [tiling.match(item_id.as_py(), both.ids_of(0), both, 1) for item_id, both in zip(item_ids, pairs)]
         return pa.array(matches, MATCH)
 
-    seeds = map_texts("text", seeds_of, pa.list_(pa.int64()))
     texts = docs.selectExpr(f"{row_key()} AS key", "make_valid_utf8(text) AS text").dropDuplicates(["key"])
-    items = items.selectExpr(f"{row_key('item_id')} AS item", "item_id", "make_valid_utf8(text) AS text")
-    item_seeds = items.select("item", seeds.alias("seeds")).selectExpr(
-        "item", f"size(seeds) + {tiling.min_match - 1} AS n_words", "explode(seeds) AS seed"
-    )
-    shared = texts.select("key", F.explode(F.array_distinct(seeds)).alias("seed")).join(
-        aggregate(item_seeds, ["item", "n_words", "seed"], "count(*) AS n"), "seed"
-    )
-    candidates = aggregate(shared, ["key", "item"], f"sum(n) * {tiling.min_match} / max(n_words) AS at_most")
+    items = checkpoint(items.selectExpr(f"{row_key('item_id')} AS item", "item_id", "make_valid_utf8(text) AS text"))
     pairs = (
-        candidates.where(F.col("at_most") >= tiling.min_coverage)
+        candidate_pairs(texts, items, tiling.min_match, tiling.min_coverage)
         .join(items.withColumnRenamed("text", "item_text"), "item")
         .join(texts, "key")
     )
