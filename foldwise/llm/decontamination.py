@@ -5,18 +5,18 @@ on seeds finds all pairs that can reach the required coverage, and only those ar
 """
 
 from collections import defaultdict, deque
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from foldwise.llm.frames import row_key, with_fields, with_findings
 from foldwise.llm.seed_join import candidate_pairs
-from foldwise.llm.text import InvertedIndex, KarpRabin, Words, map_texts
+from foldwise.llm.text import InvertedIndex, KarpRabin, Words, map_texts, readable
 from foldwise.runtime import aggregate, checkpoint
 
 # A benchmark of this many bytes makes an index of about 100 MB in each worker, and takes about 700 MB to build.
@@ -70,6 +70,32 @@ def greedy_tiles(item: np.ndarray, text: np.ndarray, min_match: int) -> list[tup
     return tiles
 
 
+class Tiler:
+    """One text, indexed by its seeds so that it can be tiled against any number of items.
+
+    Each item meets only the words that their shared seeds cover. A text that holds a whole benchmark is thus read once
+    and not once per item.
+    """
+
+    def __init__(self, text: np.ndarray, min_match: int):
+        self._text, self._min_match = text, min_match
+        self._index = InvertedIndex(*self._seeds(text))
+
+    def tiles(self, item: np.ndarray) -> list[tuple[int, int, int]]:
+        """What :func:`greedy_tiles` gives for the whole text."""
+        starts = self._index.join(np.unique(self._seeds(item)[1]))[1]
+        places = np.unique(starts[:, None] + np.arange(self._min_match))
+        # A word that the item lacks stands for each stretch left out, so that no tile can cross it.
+        gaps = np.flatnonzero(np.diff(places) > 1) + 1
+        stranger = np.setdiff1d(np.arange(len(item) + 1, dtype=np.uint64), item)[0]
+        excerpt, places = np.insert(self._text[places], gaps, stranger), np.insert(places, gaps, -1)
+        return [(start, int(places[at]), n) for start, at, n in greedy_tiles(item, excerpt, self._min_match)]
+
+    def _seeds(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = np.arange(len(words) - self._min_match + 1)
+        return starts, KarpRabin(words).between(starts, starts + self._min_match)
+
+
 @dataclass(frozen=True)
 class Tiling:
     """A document is contaminated if tiles of ``min_match`` words or more cover ``min_coverage`` of an item's words."""
@@ -81,11 +107,15 @@ class Tiling:
         if self.min_match < 1 or not 0 < self.min_coverage <= 1:
             raise ValueError("a tile needs at least one word, and the coverage must be above 0 and at most 1")
 
-    def match(self, item_id: int | None, item: np.ndarray, words: Words, text: int) -> tuple | None:
-        tiles = greedy_tiles(item, words.ids_of(text), self.min_match)
-        coverage, first = sum(length for *_, length in tiles) / len(item), words.bounds[text]
-        spans = sorted((words.starts[first + at], words.ends[first + at + n - 1], start, n) for start, at, n in tiles)
-        return (item_id, coverage, spans) if coverage >= self.min_coverage else None
+    def matches(self, items: Iterable[tuple[int | None, np.ndarray]], words: Words, text: int) -> list[tuple]:
+        """The id, coverage and tiles of each of the ``items`` that the text with this number covers enough."""
+        tiler, found = Tiler(words.ids_of(text), self.min_match), []
+        starts, ends = words.starts[words.bounds[text] :], words.ends[words.bounds[text] :]
+        for item_id, item in items:
+            tiles = sorted((starts[at], ends[at + n - 1], start, n) for start, at, n in tiler.tiles(item))
+            if (coverage := sum(n for *_, n in tiles) / len(item)) >= self.min_coverage:
+                found.append((item_id, coverage, tiles))
+        return found
 
 
 def find_contamination(
@@ -99,15 +129,15 @@ def find_contamination(
     reported as null, and repeated documents each get their result.
 
     The seeds of a benchmark of up to ``indexed_bytes`` are broadcast and joined inside the tasks, in one pass without a
-    shuffle. Those of a larger one are joined by a shuffle. The results are the same.
+    shuffle. Those of a larger one are joined by a shuffle, and the texts pass through one. The results are the same.
     """
     items = benchmark.where("text IS NOT NULL").selectExpr("bigint(item_id) AS item_id", "text").distinct()
     if aggregate(items, [], "coalesce(sum(octet_length(text) + 16), 0)").first()[0] <= indexed_bytes:
         found = map_texts("text", _ItemIndex(items.collect(), tiling).matches, pa.list_(MATCH))
-        matched = with_fields(docs, F.struct(found.alias("matches")), ["matches"])
     else:
-        matched = with_findings(docs, _match_by_shuffle(docs, items, tiling), "matches")
-    matched = matched.withColumn("matches", F.expr("sort_array(coalesce(matches, array()))"))
+        docs = with_findings(docs, _candidates_by_shuffle(docs, items, tiling), "matches")
+        found = _tiled(F.col("matches"), tiling)
+    matched = with_fields(docs, F.struct(F.sort_array(found).alias("matches")), ["matches"])
     return matched.withColumn("contaminated", F.size("matches") > 0)
 
 
@@ -130,9 +160,8 @@ class _ItemIndex:
         hits = self.seeds.hits(seeds)
         owners, firsts = np.unique(words.owner[positions[hits]], return_index=True)
         for text, shared in zip(owners.tolist(), np.split(seeds[hits], firsts[1:])):
-            for item in self._candidates(np.unique(shared)):
-                if match := self.tiling.match(self.item_ids[item], self.items.ids_of(item), words, text):
-                    found[text].append(match)
+            if items := [(self.item_ids[k], self.items.ids_of(k)) for k in self._candidates(np.unique(shared))]:
+                found[text] = self.tiling.matches(items, words, text)
         return found
 
     def _candidates(self, seeds: np.ndarray) -> list[int]:
@@ -143,20 +172,24 @@ class _ItemIndex:
         return items[covered / self.lengths[items] >= self.tiling.min_coverage].tolist()
 
 
-def _match_by_shuffle(docs: DataFrame, items: DataFrame, tiling: Tiling) -> DataFrame:
-    """The matches, as ``value``, of each document ``key`` that has any."""
+def _candidates_by_shuffle(docs: DataFrame, items: DataFrame, tiling: Tiling) -> DataFrame:
+    """Per document ``key``, as ``value``, the items that its own seeds may cover enough."""
+    items = checkpoint(items.selectExpr(f"{row_key('item_id')} AS item", "item_id", "make_valid_utf8(text) AS text"))
+    texts = docs.selectExpr(f"{row_key()} AS key", "text")
+    pairs = candidate_pairs(texts, items, tiling.min_match, tiling.min_coverage)
+    return aggregate(pairs.join(items, "item"), ["key"], "collect_list(struct(item_id, text)) AS value")
 
-    def tile(item_ids: pa.Array, item_texts: pa.Array, texts: pa.Array) -> pa.Array:
-        pairs = (Words.of([item.as_py(), text.as_py()]) for item, text in zip(item_texts, texts))
-        matches = [tiling.match(item_id.as_py(), both.ids_of(0), both, 1) for item_id, both in zip(item_ids, pairs)]
-        return pa.array(matches, MATCH)
 
-    texts = docs.selectExpr(f"{row_key()} AS key", "make_valid_utf8(text) AS text").dropDuplicates(["key"])
-    items = checkpoint(items.selectExpr(f"{row_key('item_id')} AS item", "item_id", "make_valid_utf8(text) AS text"))
-    pairs = (
-        candidate_pairs(texts, items, tiling.min_match, tiling.min_coverage)
-        .join(items.withColumnRenamed("text", "item_text"), "item")
-        .join(texts, "key")
-    )
-    match = F.arrow_udf(tile, from_arrow_type(MATCH))("item_id", "item_text", "text")
-    return aggregate(pairs.select("key", match.alias("match")), ["key"], "collect_list(match) AS value")
+def _tiled(candidates: Column, tiling: Tiling) -> Column:
+    """The matches of ``text`` among its candidates. A text without any is not sent to Python."""
+
+    def of_text(text: str, items: list[dict]) -> list[tuple]:
+        words = Words.of([text, *(item["text"] for item in items)])
+        return tiling.matches(((item["item_id"], words.ids_of(k)) for k, item in enumerate(items, 1)), words, 0)
+
+    def of_texts(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        found = (of_text(text.as_py(), items.as_py()) if items.is_valid else [] for text, items in zip(texts, lists))
+        return pa.array(found, pa.list_(MATCH))
+
+    suspect = F.when(candidates.isNotNull(), readable("text"))
+    return F.arrow_udf(of_texts, from_arrow_type(pa.list_(MATCH)))(suspect, candidates)

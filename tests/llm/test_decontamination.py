@@ -3,8 +3,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from foldwise.llm import queries
-from foldwise.llm.decontamination import INDEXED_BYTES, drop_contaminated, find_contamination, greedy_tiles
+from foldwise.llm import decontamination, queries
+from foldwise.llm.decontamination import INDEXED_BYTES, Tiler, drop_contaminated, find_contamination, greedy_tiles
 from foldwise.runtime import small_frame
 from tests.llm.corpus import ODD_ROWS, collect_with_clashes, documents, prose, with_clashes
 from tests.support import rows_of
@@ -33,6 +33,20 @@ def plain_tiles(item: list, text: list, min_match: int) -> list[tuple[int, int,
 def test_tiles_are_those_of_the_plain_greedy_rule(item, text, min_match):
     found = greedy_tiles(np.array(item, np.uint64), np.array(text, np.uint64), min_match)
     assert found == plain_tiles(item, text, min_match)
+    assert Tiler(np.array(text, np.uint64), min_match).tiles(np.array(item, np.uint64)) == found
+
+
+def test_no_tile_crosses_a_stretch_that_was_left_out():
+    item, text = np.array([1, 2, 0, 3, 4, 1, 2, 3, 4], np.uint64), np.array([1, 2, 9, 9, 3, 4], np.uint64)
+    assert Tiler(text, 2).tiles(item) == [(0, 0, 2), (3, 4, 2)]
+
+
+def test_a_text_that_holds_a_whole_benchmark_is_read_once(monkeypatch):
+    items, read = np.arange(20_000, dtype=np.uint64).reshape(-1, 40), []
+    monkeypatch.setattr(decontamination, "greedy_tiles", lambda *sides: read.append(sides[1]) or greedy_tiles(*sides))
+    tiler = Tiler(items.ravel(), 4)
+    assert [tiler.tiles(item) for item in items] == [[(0, at, 40)] for at in range(0, items.size, 40)]
+    assert sum(map(len, read)) == items.size
 
 
 @BOTH_JOINS

@@ -39,7 +39,8 @@ def test_a_shared_opening_is_not_joined_on_but_counts_towards_the_coverage(scatt
 @pytest.mark.parametrize("tiling", [Tiling(3, 0.5), Tiling(2, 1.0)], ids=["half", "whole"])
 def test_no_match_is_lost_where_most_seeds_are_common(scattered, tiling):
     random = Random(3)
-    items, texts = ([random.choices("abcd", [5, 3, 2, 1], k=random.randint(3, 18)) for _ in range(n)] for n in (150, 25))
+    drawn = [random.choices("abcd", [5, 3, 2, 1], k=random.randint(3, 18)) for _ in range(175)]
+    items, texts = drawn[:150], drawn[150:]
     expected = [
         (doc_id, item_id, coverage)
         for doc_id, text in enumerate(texts)
