@@ -1,7 +1,10 @@
 """Small operations on any file system that Spark can read (local, HDFS, object stores)."""
 
 import re
+from urllib.parse import quote, unquote, urlsplit
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -72,3 +75,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def open_in_task(uri: str) -> pa.NativeFile:
+    """Open the file that a scan's ``_metadata.file_path`` names, to read it in parts.
+
+    Spark hands a task only whole binary files, so this goes through Arrow's file systems and their own credentials.
+    """
+    scheme, host, path, *_ = urlsplit(uri)
+    system, inside = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}{quote(unquote(path))}")
+    return system.open_input_file(inside)
