@@ -21,6 +21,12 @@ from foldwise.functions.sqltext import quote
 from foldwise.llm.markup import read_page
 from foldwise.llm.text import CHUNK_BYTES, slices
 from foldwise.llm.warc_format import SEPARATOR, Malformed, Message, contradicts, decoded_body, digest, serialise
+from foldwise.sources.filesystem import open_in_task
+
+HELD_BYTES = 64 * 2**20
+
+# An object store answers each read with a request of its own, so reads are large.
+_READ_BYTES = 8 * 2**20
 
 DERIVATIVE = pa.struct(
     {
@@ -140,32 +146,40 @@ def _convert(source: Message, block: bytes) -> tuple[dict[str, bytes], dict[str,
     return blocks, {"source_block_digest": block_digest, "source_payload_digest": payload_digest, "problem": problem}
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, held_bytes: int = HELD_BYTES) -> DataFrame:
     """The ``path`` and each ``record`` of the plain or gzipped WARC files that ``path`` matches.
 
-    A task holds one file as it is stored, which must be under 2 GB, and unpacks it record by record. Where a file is
-    damaged, it ends with a record that :func:`build_derivatives` reports as a problem.
+    Spark reads a file of up to ``held_bytes`` whole. A larger one, of any size, is streamed through
+    :func:`~foldwise.sources.filesystem.open_in_task`, so that its task holds only a few records at a time. Where a file
+    is damaged, it ends with a record that :func:`build_derivatives` reports as a problem.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                pending, n_bytes = [], 0
-                for record in _split(content.as_buffer()):
-                    if n_bytes > CHUNK_BYTES:
-                        yield pa.RecordBatch.from_pylist(pending)
-                        pending, n_bytes = [], 0
-                    pending.append({"path": name, "record": record})
-                    n_bytes += len(record)
-                if pending:
-                    yield pa.RecordBatch.from_pylist(pending)
-
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(unpack, "path STRING, record BINARY")
-
-
-def _split(content: pa.Buffer) -> Iterator[bytes]:
-    stream = io.BufferedReader(pa.BufferReader(content))
+        for name, uri, content in (row for batch in batches for row in zip(*batch.columns)):
+            with pa.BufferReader(content.as_buffer()) if content.is_valid else open_in_task(uri.as_py()) as file:
+                for records in _in_chunks(_split(file)):
+                    yield pa.record_batch({"path": pa.repeat(name, len(records)), "record": records})
+
+    files, named = spark.read.format("binaryFile").load(path), ("path", "_metadata.file_path AS uri")
+    held = files.where(f"length <= {held_bytes}").selectExpr(*named, "content")
+    streamed = files.where(f"length > {held_bytes}").selectExpr(*named, "binary(NULL) AS content")
+    return held.union(streamed).mapInArrow(unpack, "path STRING, record BINARY")
+
+
+def _in_chunks(records: Iterator[bytes]) -> Iterator[list[bytes]]:
+    pending, n_bytes = [], 0
+    for record in records:
+        if n_bytes > CHUNK_BYTES:
+            yield pending
+            pending, n_bytes = [], 0
+        pending.append(record)
+        n_bytes += len(record)
+    if pending:
+        yield pending
+
+
+def _split(file: pa.NativeFile) -> Iterator[bytes]:
+    stream = io.BufferedReader(file, _READ_BYTES)
     if stream.peek(2).startswith(b"\x1f\x8b"):
         stream = gzip.GzipFile(fileobj=stream)
     lines = []

@@ -8,7 +8,7 @@ import json
 import pytest
 
 from foldwise.llm.markup import read_page
-from foldwise.llm.warc import build_derivatives, read_records, write_records
+from foldwise.llm.warc import HELD_BYTES, build_derivatives, read_records, write_records
 from foldwise.runtime import small_frame
 from tests.llm.corpus import collect_with_clashes, prose, with_clashes
 
@@ -110,13 +110,14 @@ def test_long_runs_of_broken_markup_are_read_quickly(broken):
     assert read_page("<p>Start</p>" + broken * 100_000 + "1" * 5000).text.startswith("Start")
 
 
-def test_files_are_read_and_written_as_whole_records(spark, tmp_path):
+@pytest.mark.parametrize("held_bytes", [HELD_BYTES, 1000, 0], ids=["held", "mixed", "streamed"])
+def test_files_are_read_and_written_as_whole_records(spark, tmp_path, held_bytes):
     sources = [response(f"<p>{prose(n, 9000)}\r\n\r\nWARC/1.0".encode(), number=n) for n in range(12)]
-    (crawl := tmp_path / "crawl").mkdir()
+    (crawl := tmp_path / "crawl é").mkdir()
     (crawl / "a.warc").write_bytes(b"".join(sources[:2]))
     (crawl / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, sources[2:])))
     (crawl / "cut.warc.gz").write_bytes(gzip.compress(sources[0])[:900])
-    derived = build_derivatives(read_records(spark, str(crawl)))
+    derived = build_derivatives(read_records(spark, str(crawl), held_bytes))
     assert [row.path.rpartition("/")[2] for row in derived.where("problem IS NOT NULL").collect()] == ["cut.warc.gz"]
 
     write_records(derived, str(tmp_path / "out"))
