@@ -35,6 +35,9 @@ _GAIN, _PENALTY = 2 * _POINT + _MATCHED, _POINT
 # All templates together must fit those fields, which also bounds the index that every task receives.
 MAX_TEMPLATE_WORDS = _FIELD // 4
 
+# A text can hit a template at every word, so its places are aligned in blocks.
+_PLACES_AT_ONCE = 1024
+
 
 def find_licenses(
     docs: DataFrame,
@@ -122,8 +125,9 @@ class _Scanner:
         places = np.column_stack([words.owner[at], at - (indexed - self.words.bounds[numbers])])
         for number in np.unique(numbers).tolist():
             template, key = self.words.ids_of(number), self.keys.ids_of(number).tobytes()
-            texts, origins = np.unique(places[numbers == number], axis=0).T
-            aligned = align(template, words, texts, origins, min(self.band, len(template) // 2))
+            own, band = np.unique(places[numbers == number], axis=0), min(self.band, len(template) // 2)
+            blocks = np.split(own, range(_PLACES_AT_ONCE, len(own), _PLACES_AT_ONCE))
+            aligned = np.vstack([align(template, words, *block.T, band) for block in blocks])
             for score, n_matched, first, last in aligned[aligned[:, 1] / len(template) >= self.min_coverage].tolist():
                 if key in words.ids[first : last + 1].tobytes():
                     yield score, n_matched / len(template), self.templates[number], n_matched, first, last

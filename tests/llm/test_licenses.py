@@ -63,6 +63,11 @@ def test_edited_wordings_report_what_is_left_of_them(spark):
     assert [(found.start, found.end) for found in twice] == [(0, 19), (21, 40)]
 
 
+def test_a_text_of_thousands_of_notices_loses_none(spark):
+    (found,) = scan(spark, ["All rights reserved. " * 2500])
+    assert [match.start for match in found] == list(range(0, 21 * 2500, 21))
+
+
 def test_own_templates_and_their_limits(spark):
     own = [Template("House", "notice", "for members of the guild only")]
     assert [len(found) for found in scan(spark, ["For Members of the Guild ONLY!", prose(1)], templates=own)] == [1, 0]
