@@ -7,6 +7,9 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# Hadoop's names of the file systems that Arrow can read too, with Arrow's names for them.
+_ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "gs": "gs", "s3": "s3", "s3a": "s3"}
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as that system takes it."""
@@ -77,11 +80,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_in_parts(spark: SparkSession, path: str, whole_bytes: int) -> str:
+    """A condition on the binary files at ``path``: larger than ``whole_bytes``, and open to :func:`open_in_task`."""
+    system, _ = locate(spark, path)
+    return f"length > {whole_bytes}" if system.getUri().getScheme() in _ARROW_SCHEMES else "false"
+
+
 def open_in_task(uri: str) -> pa.NativeFile:
     """Open the file that a scan's ``_metadata.file_path`` names, to read it in parts.
 
     Spark hands a task only whole binary files, so this goes through Arrow's file systems and their own credentials.
     """
     scheme, host, path, *_ = urlsplit(uri)
-    system, inside = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}{quote(unquote(path))}")
+    system, inside = FileSystem.from_uri(f"{_ARROW_SCHEMES[scheme]}://{host}{quote(unquote(path))}")
     return system.open_input_file(inside)

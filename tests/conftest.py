@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -52,3 +53,11 @@ def tiny_dir() -> str:
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace.at(spark, tmp_path / "out")
+
+
+@pytest.fixture
+def mounted(spark, tmp_path) -> str:
+    """``tmp_path`` under an address that only Spark's readers can open."""
+    name = uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./data", tmp_path.as_uri())
+    return f"viewfs://{name}/data"
