@@ -21,7 +21,7 @@ from foldwise.functions.sqltext import quote
 from foldwise.llm.markup import read_page
 from foldwise.llm.text import CHUNK_BYTES, slices
 from foldwise.llm.warc_format import SEPARATOR, Malformed, Message, contradicts, decoded_body, digest, serialise
-from foldwise.sources.filesystem import open_in_task
+from foldwise.sources.filesystem import open_in_task, read_in_parts
 
 HELD_BYTES = 64 * 2**20
 
@@ -149,9 +149,9 @@ def _convert(source: Message, block: bytes) -> tuple[dict[str, bytes], dict[str,
 def read_records(spark: SparkSession, path: str, held_bytes: int = HELD_BYTES) -> DataFrame:
     """The ``path`` and each ``record`` of the plain or gzipped WARC files that ``path`` matches.
 
-    Spark reads a file of up to ``held_bytes`` whole. A larger one, of any size, is streamed through
-    :func:`~foldwise.sources.filesystem.open_in_task`, so that its task holds only a few records at a time. Where a file
-    is damaged, it ends with a record that :func:`build_derivatives` reports as a problem.
+    Spark reads a file of up to ``held_bytes`` whole. A larger one, of any size, is streamed so that its task holds only
+    a few records at a time, unless it lies in a store that only Spark can open. Where a file is damaged, it ends with
+    a record that :func:`build_derivatives` reports as a problem.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,8 +161,9 @@ def read_records(spark: SparkSession, path: str, held_bytes: int = HELD_BYTES) -
                     yield pa.record_batch({"path": pa.repeat(name, len(records)), "record": records})
 
     files, named = spark.read.format("binaryFile").load(path), ("path", "_metadata.file_path AS uri")
-    held = files.where(f"length <= {held_bytes}").selectExpr(*named, "content")
-    streamed = files.where(f"length > {held_bytes}").selectExpr(*named, "binary(NULL) AS content")
+    large = read_in_parts(spark, path, held_bytes)
+    held = files.where(f"NOT ({large})").selectExpr(*named, "content")
+    streamed = files.where(large).selectExpr(*named, "binary(NULL) AS content")
     return held.union(streamed).mapInArrow(unpack, "path STRING, record BINARY")
 
 

@@ -123,3 +123,8 @@ def test_files_are_read_and_written_as_whole_records(spark, tmp_path, held_bytes
     write_records(derived, str(tmp_path / "out"))
     written = sorted(row.record for row in read_records(spark, f"{tmp_path}/out/*/*.gz").collect())
     assert written == sorted(row.record for row in build_derivatives(table(spark, sources)).collect())
+
+
+def test_a_file_that_only_spark_can_open_is_read_whole(spark, tmp_path, mounted):
+    (tmp_path / "a.warc").write_bytes(response(b"x") * 2)
+    assert [row.record for row in read_records(spark, mounted, held_bytes=0).collect()] == [response(b"x")] * 2
