@@ -50,6 +50,8 @@ KINDS = (
 TERM = r"[\p{L}\p{M}\p{N}]+"
 REMOVED = "[REMOVED]"
 
+_WORDS = f"regexp_extract_all(text, {literal(TERM)}, 0)"
+
 # Taking a substring walks the text from its start, so excerpts are taken from pages of this many characters.
 _PAGE = 256
 
@@ -59,7 +61,7 @@ class Policy:
     """What is protected, and how strictly.
 
     Attributes:
-        max_disclosure: a term that discloses this share of an entity or more is rewritten near that entity.
+        max_disclosure: a term that discloses this share of an entity or more is rewritten.
         reach: the characters on either side of a mention, up to the next mention, whose words stand near it.
         min_texts: the different texts that must show a term near an entity before that counts as evidence. One is
             the safe choice, as a surname seen once, beside its bearer's address, identifies them. More spare rare
@@ -67,6 +69,8 @@ class Policy:
         names: further entities, of the kind ``name``: whole words or phrases in any case.
         taxonomy: for a lower-case term its ever broader terms. Any other term is broadened by cutting it to three
             characters and then to one, as far as that drops about half of it or more: ``94110``, ``941*``, ``9*``.
+        all_texts: rewrite a disclosing term in the whole corpus, and not only in the texts that show it near its
+            entity. This also catches texts that hint at someone without naming them, and shuffles all texts once.
     """
 
     max_disclosure: float = 0.9
@@ -74,6 +78,7 @@ class Policy:
     min_texts: int = 1
     names: Sequence[str] = ()
     taxonomy: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    all_texts: bool = False
 
     @property
     def kinds(self) -> tuple[Kind, ...]:
@@ -86,12 +91,13 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add ``spans`` (``start``, ``end``, ``kind``, ``replacement``) and the ``sanitised`` text.
 
     Mentions are the leftmost non-overlapping matches of each kind that pass its test. A word near one that discloses
-    too much of it gives a span of the kind ``term``. It is replaced by its most specific broader term from which on all
-    are safe, or removed if there is none. Spans come in order of start, then of kind; those of different kinds may
-    overlap.
+    too much of it gives a span of the kind ``term`` wherever it stands in that text. It is replaced by its most
+    specific broader term from which on all are safe, or removed if there is none. Spans come in order of start, then
+    of kind; mentions of different kinds may overlap.
 
-    A text without a mention is returned as it is, null or empty included, and is never shuffled. Repeated rows all
-    count and get the same result, but equal texts are one piece of evidence.
+    Null and empty texts are returned as they are. So is, without a shuffle, any text without a mention, unless the
+    policy covers ``all_texts``. Repeated rows all count and get the same result, but equal texts are one piece of
+    evidence.
     """
     marked = with_fields(docs, F.expr(f"named_struct('spans', {_mentions(policy.kinds)})"), ["spans"])
     carriers = checkpoint(marked.where("size(spans) > 0"))
@@ -99,14 +105,37 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     revealing = _disclosures(docs, sightings, policy).where(F.col("disclosure") >= policy.max_disclosure)
     verdicts = Lookup.unbounded(revealing.selectExpr("entity", "form", "n_rows", "true AS value"), ["entity", "form"])
     risky = verdicts.attach(sightings, ["entity", "form"], "reveals", spread_by="key").where("reveals")
-    terms = aggregate(risky, ["key", "start", "end"], "max_by(broader, level) AS replacement")
-    span = f"struct(start, {len(policy.kinds)} AS rank, end, 'term' AS kind, replacement, 0L AS entity)"
-    added = with_findings(carriers, aggregate(terms, ["key"], f"collect_list({span}) AS value"), "sanitised")
-    rewritten = added.withColumn("spans", F.expr("sort_array(concat(spans, coalesce(sanitised, array())))"))
-    untouched = marked.where("size(spans) = 0").withColumn("sanitised", F.col("text"))
-    return untouched.unionByName(rewritten.withColumn("sanitised", F.expr(_rewritten()))).withColumn(
-        "spans", F.expr("transform(spans, s -> struct(s.start, s.end, s.kind, s.replacement))")
-    )
+    safe = "max_by(broader, level) AS replacement"
+    if policy.all_texts:
+        held = f"array_distinct(transform({_WORDS}, word -> xxhash64(lower(word))))"
+        words = docs.selectExpr(f"{row_key()} AS key", "text").selectExpr("key", f"explode({held}) AS term")
+        rewritten = _rewrite(marked, words.join(checkpoint(aggregate(risky, ["term"], safe)), "term"), policy)
+    else:
+        untouched = marked.where("size(spans) = 0").drop("sanitised").withColumn("sanitised", F.col("text"))
+        rewritten = untouched.unionByName(_rewrite(carriers, aggregate(risky, ["key", "term"], safe), policy))
+    return rewritten.withColumn("spans", F.expr("transform(spans, s -> struct(s.start, s.end, s.kind, s.replacement))"))
+
+
+def _rewrite(marked: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
+    """Mask the mentions and, in the text of each ``key``, put the ``replacement`` for each hashed ``term``."""
+    listed = aggregate(terms, ["key"], "collect_set(struct(term, replacement)) AS value")
+    spans = f"IF(sanitised IS NULL, spans, {_with_terms('sanitised', len(policy.kinds))})"
+    added = with_findings(marked, listed, "sanitised").withColumn("spans", F.expr(spans))
+    return added.withColumn("sanitised", F.expr(f"IF(size(spans) = 0, text, {_rewritten()})"))
+
+
+def _with_terms(terms: str, rank: int) -> str:
+    """The ``spans``, and one more for each word outside them that ``terms`` has a replacement for.
+
+    Looking into a map walks its keys, so n terms are dealt into about sqrt(n) maps.
+    """
+    maps = f"transform(sequence(0, n - 1), m -> map_from_entries(filter({terms}, t -> pmod(t.term, n) = m)))"
+    replacement = let("term", "xxhash64(lower(word.value))", "maps[int(pmod(term, n))][term]")
+    span = f"struct(word.start, {rank} AS rank, word.end, 'term' AS kind, {replacement} AS replacement, 0L AS entity)"
+    found = f"filter(transform({_located('text', TERM)}, word -> {span}), s -> s.replacement IS NOT NULL)"
+    found = let("n", f"int(sqrt(size({terms})))", let("maps", maps, found))
+    outside = let("covered", _covered("merged"), "filter(merged, (s, i) -> s.kind != 'term' OR s.end > covered[i])")
+    return let("merged", f"sort_array(concat(spans, {found}))", outside)
 
 
 def _located(text: str, pattern: str) -> str:
@@ -129,10 +158,14 @@ def _mentions(kinds: Sequence[Kind]) -> str:
     return f"sort_array(concat({', '.join(of_kind(*ranked) for ranked in enumerate(kinds))}))"
 
 
+def _covered(spans: str) -> str:
+    """At index i, how far the spans before span i reach."""
+    return running(f"transform({spans}, s -> s.end)", "greatest({}, {})")
+
+
 def _between_spans(text: str, body: str) -> str:
-    """``body`` with the ``pages`` of a text, and with ``covered[i]`` telling how far the spans before span i reach."""
-    covered = running("transform(spans, s -> s.end)", "greatest({}, {})")
-    return let("pages", f"regexp_extract_all({text}, '(?s).{{1,{_PAGE}}}', 0)", let("covered", covered, body))
+    """``body`` with the ``pages`` of a text, and with how far its ``spans`` have it ``covered``."""
+    return let("pages", f"regexp_extract_all({text}, '(?s).{{1,{_PAGE}}}', 0)", let("covered", _covered("spans"), body))
 
 
 def _excerpt(start: str, end: str) -> str:
@@ -147,7 +180,7 @@ def _rewritten() -> str:
 
 
 def _sightings(carriers: DataFrame, policy: Policy) -> DataFrame:
-    """A row for each word near an entity and each ``level`` of its forms, with the next ``broader`` form."""
+    """A row for each ``term`` near an entity and each ``level`` of its forms, with the next ``broader`` form."""
     reach, previous, following = policy.reach, "get(spans, i - 1)", "get(spans, i + 1)"
     # Between two mentions of one entity, the words that the first has ``seen`` are not counted again.
     seen = f"IF({previous}.entity = s.entity, {previous}.end + {reach}, 0)"
@@ -163,14 +196,13 @@ def _sightings(carriers: DataFrame, policy: Policy) -> DataFrame:
         .selectExpr("*", "length(excerpt) AS width")
         .selectExpr("*", f"inline({_located('excerpt', TERM)})")
         .where("start > 0 AND end < width AND low + end - 1 > seen")
-        .selectExpr(
-            "key", "text_hash", "entity", "low + start - 1 AS start", "low + end - 1 AS end", "lower(value) AS term"
-        )
+        .selectExpr("key", "text_hash", "entity", "lower(value) AS term")
     )
     levels = _with_forms(near, policy).selectExpr("*", "posexplode(forms) AS (level, spelled)")
     return checkpoint(
         levels.selectExpr(
-            *("key", "text_hash", "entity", "start", "end", "level"),
+            *("key", "text_hash", "entity", "level"),
+            "xxhash64(term) AS term",
             "xxhash64(spelled) AS form",
             f"coalesce(get(forms, level + 1), {literal(REMOVED)}) AS broader",
         )
@@ -191,7 +223,7 @@ def _disclosures(docs: DataFrame, sightings: DataFrame, policy: Policy) -> DataF
     pairs = aggregate(sightings, ["entity", "form"], "count(*) AS n_rows", "count(DISTINCT text_hash) AS n_texts")
     pairs = checkpoint(pairs.where(F.col("n_texts") >= policy.min_texts))
 
-    words = docs.selectExpr(f"explode(regexp_extract_all(text, {literal(TERM)}, 0)) AS word")
+    words = docs.selectExpr(f"explode({_WORDS}) AS word")
     vocabulary = aggregate(words.selectExpr("lower(word) AS term"), ["term"], "count(*) AS n")
     # Every word also counts for the empty form, whose frequency is thus the size of the corpus.
     forms = _with_forms(vocabulary, policy).selectExpr("n", "explode(array_append(forms, '')) AS spelled")
