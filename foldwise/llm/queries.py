@@ -1,10 +1,12 @@
-"""Ready-made jobs over a folder with the Parquet tables ``documents``, ``labels`` and ``benchmark``.
+"""Ready-made jobs over a folder with the Parquet tables ``documents``, ``labels``, ``benchmark`` and ``embeddings``.
 
-``labels`` has ``doc_id`` and ``quality`` (0 or 1) for some documents, and ``benchmark`` has ``item_id`` and ``text``.
+``labels`` has ``doc_id`` and ``quality`` (0 or 1) for some documents, ``benchmark`` has ``item_id`` and ``text``, and
+``embeddings`` has ``vec_id`` and the array ``embedding``.
 """
 
 import hashlib
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from foldwise.functions.sqltext import literal
 from foldwise.llm import quality_rules
 from foldwise.llm.bpe import compile_tokenizer
 from foldwise.llm.decontamination import find_contamination
@@ -19,8 +22,10 @@ from foldwise.llm.licenses import find_licenses
 from foldwise.llm.line_dedup import remove_repeated_windows
 from foldwise.llm.quality_ranking import QualityClassifier, train_classifier
 from foldwise.llm.sanitisation import KINDS, sanitise
+from foldwise.llm.secret_scan import LITERAL, SHAPES, find_secrets
 from foldwise.llm.sharding import assign_shards
 from foldwise.llm.simhash import near_duplicate_classes
+from foldwise.llm.whitening import fit_whitening, quantise
 from foldwise.sources.filesystem import child, exact_pattern
 
 N_SHARDS = 24
@@ -29,6 +34,10 @@ SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# Embeddings are whitened on a grid of this many steps per unit, on which 0 has this value.
+GRID_STEPS, GRID_ZERO = 64, 1_000_000
+N_COMPONENTS = 32
+
 # The fifth of the documents whose labels are kept for testing the classifier.
 HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
 
@@ -56,28 +65,65 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_licenses(read_table(spark, data_dir, "documents")).selectExpr("doc_id", "inline_outer(licenses)")
 
 
+def _span_columns(spans: str, base_kinds: Iterable[str], added_kind: str) -> list[str]:
+    """Each kind's count, all ``spans`` as ``kind:start:end``, and ``base_sha256`` of that list without the added kind."""
+
+    def listed(chosen: str) -> str:
+        return f"array_join(transform({chosen}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    def count(kind: str) -> str:
+        return f"bigint(size(filter({spans}, s -> s.kind = '{kind}')))"
+
+    return [
+        *(f"{count(kind)} AS n_{kind}" for kind in base_kinds),
+        f"""sha2({listed(f"filter({spans}, s -> s.kind != '{added_kind}')")}, 256) AS base_sha256""",
+        f"{listed(spans)} AS spans",
+        f"{count(added_kind)} AS n_{added_kind}s",
+    ]
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the mentions of each kind, all spans as ``kind:start:end``, and digests to compare runs by.
 
     ``base_sha256`` covers the mentions alone, without the ``n_terms`` words that were found to disclose them.
     """
-
-    def listed(spans: str) -> str:
-        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
-
-    def count(kind: str) -> str:
-        return f"bigint(size(filter(spans, s -> s.kind = '{kind}')))"
-
     return sanitise(read_table(spark, data_dir, "documents").select("doc_id", "text")).selectExpr(
         "doc_id",
-        *(f"{count(kind.name)} AS n_{kind.name}" for kind in KINDS),
-        f"""sha2({listed("filter(spans, s -> s.kind != 'term')")}, 256) AS base_sha256""",
-        f"{listed('spans')} AS spans",
-        f"{count('term')} AS n_terms",
+        *_span_columns("spans", (kind.name for kind in KINDS), "term"),
         "sha2(coalesce(sanitised, ''), 256) AS sanitised_sha256",
     )
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the secrets of each shape, all spans as ``kind:start:end``, and a digest to compare runs by.
+
+    ``base_sha256`` covers the shapes alone, without the ``n_literals`` that were found by the names they reach.
+    """
+    scanned = find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return scanned.selectExpr("doc_id", *_span_columns("secrets", (shape.kind for shape in SHAPES), LITERAL))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finite embedding's ``whitened`` value on each of the first 32 components, which are numbered from 1.
+
+    Beside it stand the number ``n`` of fitted vectors, n squared times the vector's squared distance from their mean as
+    ``deviation``, the component's ``explained`` share of the variance, and the whole whitening's ``identity_error``.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    grid = quantise(vectors, steps_per_unit=GRID_STEPS, zero_point=GRID_ZERO)
+    fitted = fit_whitening(grid, n_components=N_COMPONENTS)
+    measured = fitted.apply(grid).withColumn("deviation", fitted.deviation())
+    return measured.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, value)").selectExpr(
+        "vec_id",
+        "place + 1 AS component",
+        f"{fitted.n_rows}L AS n",
+        "deviation",
+        "value AS whitened",
+        f"double(get({literal(fitted.explained)}, place)) AS explained",
+        f"{literal(fitted.identity_error(grid))} AS identity_error",
+    )
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 24 shards of nearly equal bytes that keep equal texts together. Null counts as empty.
 
