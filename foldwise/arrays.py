@@ -1,5 +1,7 @@
 """Arrow list columns as NumPy matrices and back, for code that runs inside tasks."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -14,3 +16,18 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     """Each matrix row as one vector."""
     n_rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def in_batches_of(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of exactly this size, but for a shorter last one, however they arrive."""
+    held = []
+    for batch in batches:
+        while len(batch):
+            room = n_rows - sum(map(len, held))
+            held.append(batch[:room])
+            batch = batch[room:]
+            if len(held[-1]) == room:
+                yield pa.concat_batches(held)
+                held = []
+    if held:
+        yield pa.concat_batches(held)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foldwise.dataset import ALWAYS_FIT, N_FOLDS, Dataset, tagged_union, union
 from foldwise.functions.probability import vector_mean
 from foldwise.functions.sqltext import quote
+from foldwise.models.boosting import BoostedTrees, boost, plan_runs
 from foldwise.models.model import Inputs, Learner, Model
 from foldwise.operators.derived import differences, with_features
 from foldwise.operators.encoding import Dictionary, categorical_levels, fit_sorted, with_codes
@@ -76,10 +77,15 @@ def tree_design(
     return Design.of(train, test, inputs, spec.n_classes)
 
 
+def can_learn(class_counts: Sequence[int]) -> bool:
+    """Whether rows with these class counts leave anything to tell apart."""
+    return sum(map(bool, class_counts)) > 1
+
+
 def fit(learner: Learner, design: Design, rows: DataFrame, class_counts: Sequence[int] | None = None) -> Model:
     """Fit one model on rows shaped like the design's."""
     counts = label_counts(rows, design.n_classes) if class_counts is None else class_counts
-    return learner.fit(rows, design.inputs, counts) if sum(map(bool, counts)) > 1 else Model.of_priors(counts)
+    return learner.fit(rows, design.inputs, counts) if can_learn(counts) else Model.of_priors(counts)
 
 
 @dataclass(frozen=True)
@@ -124,18 +130,29 @@ def cross_fit(
     folds: Iterable[int] | None = None,
     fit_side: Callable[[int], tuple[DataFrame, Sequence[int] | None]] | None = None,
 ) -> FoldModels:
-    """Fit the folds side by side, each as its own distributed job.
+    """Fit the folds side by side, each as its own distributed job. A booster's folds also share their passes.
 
     Args:
         folds: the folds to fit; all by default.
         fit_side: replaces :meth:`Design.fit_side`, to cap or extend each fold's rows.
     """
-    folds, fit_side = list(design.folds if folds is None else folds), fit_side or design.fit_side
+    folds = list(design.folds if folds is None else folds)
+    if isinstance(learner, BoostedTrees) and not fit_side:
+        return FoldModels(_boost_folds(learner, design, folds), design.n_classes)
+    fit_side = fit_side or design.fit_side
     models = map_concurrently(design.spark, lambda fold: fit(learner, design, *fit_side(fold)), folds)
     return FoldModels(dict(zip(folds, models)), design.n_classes)
 
 
-def member_rows(out_of_fold: DataFrame, test: DataFrame) -> DataFrame:
-    """Both splits' predictions as ``split``, ``id``, ``fold``, ``label`` and ``proba``."""
-    splits = {"oof": out_of_fold.selectExpr("id", "fold", "label", "proba"), "test": test.selectExpr("id", "proba")}
-    return tagged_union(splits, "split")
+def _boost_folds(learner: BoostedTrees, design: Design, folds: Sequence[int]) -> dict[int, Model]:
+    counts = {fold: design.fit_side(fold)[1] for fold in folds}
+    learning = [fold for fold in folds if can_learn(counts[fold])]
+    runs = plan_runs(design.train, design.n_classes, ((learner, f"fold != {fold}") for fold in learning))
+    boosted = dict(zip(learning, boost(design.train, design.inputs, runs)))
+    return {fold: boosted.get(fold) or Model.of_priors(counts[fold]) for fold in folds}
+
+
+def member_rows(out_of_fold: DataFrame, test: DataFrame, *further: str) -> DataFrame:
+    """Both splits' predictions as ``split``, ``id``, ``fold``, ``label``, ``proba`` and any ``further`` columns."""
+    labelled = out_of_fold.selectExpr("id", "fold", "label", "proba", *further)
+    return tagged_union({"oof": labelled, "test": test.selectExpr("id", "proba", *further)}, "split")

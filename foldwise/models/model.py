@@ -5,22 +5,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Protocol
 
-from pyspark.ml import Transformer
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.probability import without_priors
 from foldwise.functions.sqltext import array, in_wide_projection, literal, quote
+from foldwise.models.stages import STAGE_TYPES, Stage
 from foldwise.sources.filesystem import child, read_text, write_text
 
 # Up to this many features, several models' inputs still fit in one generated method.
 _NARROW_FEATURES = 16
 
-_STAGE_TYPES = {kind.__name__: kind for kind in (GBTRegressionModel, RandomForestClassificationModel)}
-
 
 @dataclass(frozen=True)
 class Inputs:
@@ -39,17 +34,17 @@ class Inputs:
 
 @dataclass(frozen=True)
 class Model:
-    """A fitted classifier: MLlib stages between two layers of SQL.
+    """A fitted classifier: stages between two layers of SQL.
 
     Attributes:
-        features: the expressions that fill the vector ``_features``.
-        stages: fitted MLlib models, which write a margin or a vector of probabilities to ``_p0``, ``_p1`` and so on.
+        features: the expressions that fill the array ``_values``.
+        stages: the fitted parts, which write their probabilities to ``_p0``, ``_p1`` and so on.
         probabilities: per class, the expression that gives its probability from those columns.
         facts: what the fit has to report.
     """
 
     features: Sequence[str]
-    stages: Sequence[Transformer]
+    stages: Sequence[Stage]
     probabilities: Sequence[str]
     facts: Mapping = field(default_factory=dict)
 
@@ -59,23 +54,33 @@ class Model:
         counts = class_counts if sum(class_counts) else [1] * len(class_counts)
         return cls([], [], [literal(count / sum(counts)) for count in counts])
 
+    @classmethod
+    def of_stages(
+        cls, features: Sequence[str], stages: Sequence[Stage], weights: Sequence[int], n_classes: int, facts: Mapping
+    ) -> "Model":
+        """The model whose probabilities are the weighted mean of those of its stages."""
+
+        def mean(k: int) -> str:
+            terms = (f"{weight} * get(_p{index}, {k})" for index, weight in enumerate(weights))
+            return f"({' + '.join(terms)}) / {sum(weights)}" if len(stages) > 1 else f"get(_p0, {k})"
+
+        return cls(features, stages, [mean(k) for k in range(n_classes)], facts)
+
     def predict(self, rows: DataFrame, name: str = "proba") -> DataFrame:
         """Add the class probabilities as the array column ``name``."""
         scored = rows
         if self.stages:
             first, *others = self.features
             features = array([in_wide_projection(first) if len(others) > _NARROW_FEATURES else first, *others])
-            scored = rows.withColumn("_features", array_to_vector(F.expr(features)))
-            for stage in self.stages:
-                scored = stage.transform(scored)
-            vectors = [stage.getProbabilityCol() for stage in self.stages if stage.hasParam("probabilityCol")]
-            scored = scored.withColumns({vector: vector_to_array(vector) for vector in vectors})
+            scored = rows.withColumn("_values", F.expr(features))
+            for index, stage in enumerate(self.stages):
+                scored = stage.score(scored, f"_p{index}")
         return scored.selectExpr(*map(quote, rows.columns), f"{array(self.probabilities)} AS {quote(name)}")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model. Its description goes last, so a save that was cut off cannot be loaded."""
         for index, stage in enumerate(self.stages):
-            stage.write().overwrite().save(child(folder, f"stage{index}"))
+            stage.save(spark, child(folder, f"stage{index}"))
         description = {**vars(self), "stages": [type(stage).__name__ for stage in self.stages]}
         write_text(spark, child(folder, "model.json"), json.dumps(description))
 
@@ -83,7 +88,7 @@ class Model:
     def load(cls, spark: SparkSession, folder: str) -> "Model":
         description = json.loads(read_text(spark, child(folder, "model.json")))
         kinds = description.pop("stages")
-        stages = [_STAGE_TYPES[kind].load(child(folder, f"stage{index}")) for index, kind in enumerate(kinds)]
+        stages = [STAGE_TYPES[kind].load(spark, child(folder, f"stage{index}")) for index, kind in enumerate(kinds)]
         return cls(stages=stages, **description)
 
 

@@ -1,16 +1,22 @@
 """Light model settings. They use every row, but need far fewer passes over them than the defaults."""
 
+from dataclasses import replace
+
+from foldwise.models.boosting import BoostedTrees
 from foldwise.models.network import NetworkConfig
-from foldwise.models.trees import BoostedTrees, ObliqueForest, RandomForest
+from foldwise.models.trees import ObliqueForest, RandomForest
 
-BOOSTER = BoostedTrees(
-    max_rounds=100, learning_rate=0.5, max_depth=5, min_leaf_rows=10, max_bins=128, patience=2, min_gain=0.002
-)
+BOOSTER = BoostedTrees(learning_rate=0.3, patience=5, min_gain=0.0001)
 FOREST = RandomForest(n_trees=12, max_depth=7, feature_share=0.6)
 OBLIQUE_FOREST = ObliqueForest(n_trees=12, max_depth=7, n_combinations=8)
 TREE_LEARNERS = {"boosted_trees": BOOSTER, "random_forest": FOREST, "oblique_forest": OBLIQUE_FOREST}
 
 # Members' logits already separate the classes, so a model on top of them needs broad leaves and little depth.
 META_FOREST = RandomForest(n_trees=20, max_depth=5, feature_share=0.25, min_leaf_rows=10, max_bins=48)
+META_LEARNERS = {
+    "boosted_trees": replace(BOOSTER, max_depth=2, learning_rate=0.5),
+    "random_forest": META_FOREST,
+    "oblique_forest": ObliqueForest(**vars(META_FOREST), n_combinations=8),
+}
 
 NETWORK = NetworkConfig(hidden=(16, 16, 16))

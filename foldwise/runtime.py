@@ -1,5 +1,6 @@
 """What every job needs from its Spark session: shared scratch space, checkpoints and concurrent actions."""
 
+import pickle
 import tempfile
 import threading
 import time
@@ -9,14 +10,14 @@ from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import RDD, Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldwise.functions.sqltext import quote
-from foldwise.sources.filesystem import locate
+from foldwise.sources.filesystem import exact_pattern, locate
 
 # Most rows of a summary (counts per class, per member, per quantile) that may be brought back from the cluster.
 SUMMARY_ROWS = 1_000_000
@@ -44,17 +45,40 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/foldwise/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+def checkpoint(rows: DataFrame, drop_shuffles: bool = False) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    Spark frees the shuffles that led to them at some later garbage collection, or at once with ``drop_shuffles``.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    written = rows.checkpoint()
+    if drop_shuffles:
+        rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return written
 
 
-def release(checkpointed: DataFrame) -> None:
-    """Remove the files that :func:`checkpoint` wrote for this result of it. Nothing may read it afterwards."""
-    written = checkpointed._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
-    system, located = locate(checkpointed.sparkSession, written)
-    system.delete(located, True)
+def release(checkpointed: DataFrame | RDD) -> None:
+    """Remove the files that checkpointing wrote for this result of it. Nothing may read it afterwards."""
+    if isinstance(checkpointed, RDD):
+        spark, written = SparkSession.active(), checkpointed.getCheckpointFile()
+    else:
+        spark = checkpointed.sparkSession
+        written = checkpointed._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    if written:
+        system, located = locate(spark, written)
+        system.delete(located, True)
+
+
+@contextmanager
+def staged(rows: DataFrame, by: str) -> Iterator[DataFrame]:
+    """Write ``rows`` to a new scratch folder for the length of a block, so that one value of ``by`` can be read alone."""
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "staged")
+    try:
+        rows.write.partitionBy(by).parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(exact_pattern(folder))
+    finally:
+        system, located = locate(spark, folder)
+        system.delete(located, True)
 
 
 @contextmanager
@@ -87,6 +111,16 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(table, struct)
 
 
+def broadcast_code(spark: SparkSession, functions: Mapping[str, Callable]) -> Broadcast:
+    """Named functions that are pickled once and unpickled once per worker, however many jobs call them."""
+
+    class Pickled:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(functions),)
+
+    return spark.sparkContext.broadcast(Pickled())
+
+
 def map_concurrently[T, R](
     spark: SparkSession, action: Callable[[T], R], items: Iterable[T], at_once: int = 16
 ) -> list[R]:
@@ -105,9 +139,9 @@ def concurrently(spark: SparkSession, *actions: Callable) -> list:
     return map_concurrently(spark, lambda action: action(), actions)
 
 
-def within_deadline[R](
-    spark: SparkSession, actions: Mapping[str, Callable[[], R]], deadline: float, at_least_one: bool = False
-) -> dict[str, R]:
+def within_deadline[K, R](
+    spark: SparkSession, actions: Mapping[K, Callable[[], R]], deadline: float, at_least_one: bool = False
+) -> dict[K, R]:
     """Run named actions side by side and return the results of those done by ``deadline`` (of ``time.monotonic``).
 
     The Spark jobs of the others are cancelled. With ``at_least_one`` the first result is waited for however late.

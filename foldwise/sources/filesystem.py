@@ -70,16 +70,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, located = locate(spark, path)
     stream = system.open(located)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    return read_bytes(spark, path).decode()
+
+
 def read_in_parts(spark: SparkSession, path: str, whole_bytes: int) -> str:
     """A condition on the binary files at ``path``: larger than ``whole_bytes``, and open to :func:`open_in_task`."""
     system, _ = locate(spark, path)
