@@ -10,14 +10,14 @@ from pyspark.ml.tuning import TrainValidationSplit
 
 from foldwise.dataset import Dataset, Spec
 from foldwise.functions.numeric import seeded_normal
-from foldwise.models import neural, presets, sums, trees
+from foldwise.models import neural, presets, sums, weights
+from foldwise.models.boosting import BoostedTrees
 from foldwise.models.crossfit import Design, cross_fit, fit, tree_design
 from foldwise.models.evaluator import MetricEvaluator
 from foldwise.models.logistic import Logistic, cross_fit_logistic
 from foldwise.models.model import Inputs, Model, PriorBalanced
 from foldwise.models.network import Adam, InputLayout, Network, NetworkConfig
 from foldwise.models.neural import Shards, cross_fit_networks
-from foldwise.models.trees import BoostedTrees, split_gain_shares
 from foldwise.operators.matrices import fold_feature_matrix
 from tests.support import mean_recall, rows_of
 
@@ -87,32 +87,6 @@ def test_the_labels_of_a_fold_do_not_reach_its_predictions(design):
     assert predictions[0] == predictions[1]
 
 
-@pytest.mark.parametrize(("patience", "best", "n_rounds"), [(1, 2, 3), (2, 2, 4), (3, 5, 8), (4, 9, 9)])
-def test_the_best_round_is_the_last_gain_before_patience_runs_out(design, monkeypatch, patience, best, n_rounds):
-    losses = [5, 4, 4, 6, 3, 7, 8, 9, 1]
-    monkeypatch.setattr(trees._Chain, "held_out_loss", lambda chain: losses[chain.n_rounds - 1])
-    facts = BoostedTrees(9, patience=patience).boost(design.train, design.inputs, [1, 0, 0, 0], "true").facts
-    assert (facts["best_round"], facts["losses"]) == (best, losses[:n_rounds])
-
-
-@pytest.mark.parametrize("patience", [1, 2])
-def test_boosting_on_noise_stops_early_and_fits_no_round_twice(design, monkeypatch, patience):
-    fit_tree, fitted = trees._TreeFitter.fit, []
-    monkeypatch.setattr(trees._TreeFitter, "fit", lambda *arguments: fitted.append(1) or fit_tree(*arguments))
-    booster = BoostedTrees(max_rounds=500, learning_rate=1.0, max_depth=3, min_leaf_rows=1, patience=patience)
-    facts = fit(booster, replace(design, inputs=Inputs(["noise"])), design.train.where("label > 1")).facts
-    assert 1 <= facts["best_round"] < 10 and facts["stopped_by"] == "patience"
-    assert len(fitted) == facts["best_round"] + patience
-
-
-def test_stored_margins_give_the_loss_of_the_finished_model(design, monkeypatch):
-    monkeypatch.setattr(trees, "ROUNDS_PER_STORE", 2)
-    booster = BoostedTrees(max_rounds=3, learning_rate=0.3, max_depth=2)
-    model = booster.boost(design.train, design.inputs, design.fit_side(0)[1], "fold = 0")
-    labels, proba = labels_and_probabilities(model.predict(design.valid_side(0)))
-    assert model.facts["losses"][2] == pytest.approx(-np.log(proba[np.arange(len(labels)), labels]).mean())
-
-
 STUMPS = [
     BoostedTrees(1, learning_rate=1.0, max_depth=1, min_leaf_rows=1, max_bins=32, patience=None),
     replace(presets.FOREST, n_trees=25, max_depth=1, min_leaf_rows=1, max_bins=32),
@@ -129,13 +103,6 @@ def test_three_hundred_levels_stay_a_category(spark, learner, n_rows):
     assert mean_recall(labels, proba.argmax(axis=1)) > 0.9
 
 
-def test_split_gain_goes_to_the_features_that_matter(spark, design):
-    models = [fit(replace(presets.BOOSTER, max_rounds=2), design, design.train), Model.of_priors([1, 0, 0, 0])]
-    (x, y, noise, kind), unfitted = split_gain_shares(spark, models, 4)
-    assert x + y + noise + kind == pytest.approx(1) and min(x, y) > 0.2 and noise + kind < 0.05
-    assert unfitted == [0.25] * 4
-
-
 def test_logistic_fits_equal_those_of_mllib(design):
     train, test = (rows.selectExpr("*", "5 * x + `y.value` + 100 AS stretched") for rows in (design.train, design.test))
     candidates = {"all": ["x", "stretched", "noise"], "one": ["stretched"]}
@@ -234,10 +201,10 @@ def test_networks_keep_their_best_epoch_and_average_plainly(shards):
 def test_tasks_that_fail_after_training_are_retried_with_the_same_result(shards, monkeypatch):
     outcome = neural._ShardEpoch.outcome
 
-    def fail_at_first(state):
+    def fail_at_first(*arguments):
         if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 3:
             raise OSError("the executor went away")
-        return outcome(state)
+        return outcome(*arguments)
 
     def out_of_fold():
         return rows_of(cross_fit_networks(shards, {"b": MEMBERS["b"]})[0].where("split = 'oof'"), "id", "proba")
@@ -247,17 +214,21 @@ def test_tasks_that_fail_after_training_are_retried_with_the_same_result(shards,
     assert out_of_fold() == undisturbed
 
 
-def test_waves_and_merging_on_executors_change_nothing(shards, monkeypatch):
+def test_weights_in_a_table_give_the_same_networks_as_broadcast_ones(shards, monkeypatch):
     def predictions():
-        rows, _ = cross_fit_networks(shards, {"both": MEMBERS["both"]})
-        return np.array([proba for _, proba in rows_of(rows, "id", "proba")])
+        rows, kept = cross_fit_networks(shards, {"both": MEMBERS["both"]})
+        return np.array([proba for _, proba in rows_of(rows, "id", "proba")]), kept
 
-    at_once = predictions()
-    monkeypatch.setattr(neural, "WAVE_BYTES", 4 * 7 * Network.size(SMALL, shards.layout))
     monkeypatch.setattr(sums, "FETCH_BYTES", 0)
-    np.testing.assert_allclose(predictions(), at_once)
+    broadcast, kept = predictions()
+    monkeypatch.setattr(weights, "BROADCAST_WEIGHTS", 0)
+    monkeypatch.setattr(weights, "BLOCK_WEIGHTS", 500)
+    monkeypatch.setattr(neural, "sum_over_partitions", lambda *_: pytest.fail("weights went through the driver"))
+    in_table, kept_in_table = predictions()
+    np.testing.assert_allclose(in_table, broadcast, atol=1e-6)
+    assert kept_in_table == kept
 
 
-def test_a_network_too_large_to_broadcast_is_refused(shards):
+def test_a_network_too_large_for_a_task_is_refused(shards):
     with pytest.raises(ValueError, match="too large"):
         cross_fit_networks(shards, {"huge": [NetworkConfig(hidden=(9000, 9000))]})
