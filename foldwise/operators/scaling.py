@@ -44,17 +44,22 @@ def robust_scale(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     return _replaced(rows, {name: _scaled(name, *map(literal, scale.terms)) for name, scale in scales.items()})
 
 
-def robust_scale_by_fold(
-    sides: DataFrame, columns: Sequence[str], n_folds: int, found: Mapping[tuple[int, str], SortedColumn]
-) -> DataFrame:
-    """Scale every row by the quartiles that were ``found`` on the fit side of its ``fold``."""
+def scales_by_fold(
+    found: Mapping[tuple[int, str], SortedColumn], columns: Sequence[str], n_folds: int
+) -> dict[str, list[Scale]]:
+    """Each column's scale in every fold, from the quartiles that were ``found`` on that fold's fit side."""
+    return {name: [Scale.of(found[fold, name]) for fold in range(n_folds)] for name in columns}
+
+
+def robust_scale_by_fold(sides: DataFrame, scales: Mapping[str, Sequence[Scale]]) -> DataFrame:
+    """Scale every row by the scales of its ``fold``."""
 
     def scaled(name: str) -> str:
-        terms = [Scale.of(found[fold, name]).terms for fold in range(n_folds)]
+        terms = [scale.terms for scale in scales[name]]
         value = _scaled(name, *(f"get({literal([of_fold[term] for of_fold in terms])}, fold)" for term in (0, 1)))
-        return in_wide_projection(value) if name == columns[0] else value
+        return in_wide_projection(value) if name == next(iter(scales)) else value
 
-    return _replaced(sides, {name: scaled(name) for name in columns})
+    return _replaced(sides, {name: scaled(name) for name in scales})
 
 
 def _scaled(name: str, median: str, divisor: str) -> str:

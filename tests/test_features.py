@@ -55,7 +55,7 @@ def test_the_classes_of_a_fold_affect_none_of_its_features(spark):
         sides = fold_sides(inner_folds(labelled, "label", 5), 5).selectExpr("*", "inner_folds[fold] AS inner_fold")
         fitted = TargetEncoding.fit(sides := checkpoint(sides), {"cell": "code"}, ["A", "B", "C"], 5)
         quartiles = exact_quantiles(fitted.fit_side_values(), fitted.names, FIVE_NUMBERS, ["fold"], "n_rows")
-        scaled = scaling.robust_scale_by_fold(fitted.apply(sides), fitted.names, 5, quartiles)
+        scaled = scaling.robust_scale_by_fold(fitted.apply(sides), scaling.scales_by_fold(quartiles, fitted.names, 5))
         return rows_of(scaled, "fold", "id", "cell_a", "cell_b", "cell_c")
 
     before, after = encoded(folded), encoded(folded.selectExpr("* EXCEPT (label)", "IF(fold = 0, 2, label) AS label"))
