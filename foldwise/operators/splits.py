@@ -1,6 +1,6 @@
 """Seeded folds and samples. They depend on ids, classes and the seed alone, never on row order or partitioning."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from fractions import Fraction
 
@@ -116,6 +116,14 @@ def in_stratified_sample(
     return f"({' OR '.join(kept)})" if kept else "false"
 
 
+def stratified_cap(rows: DataFrame, class_counts: Sequence[int], size: int, seed: int = SEED) -> tuple[str, list[int]]:
+    """The condition that keeps at most ``size`` rows with the shares of their ``label``, and the kept rows per class."""
+    present = {label: n for label, n in enumerate(class_counts) if n}
+    quotas = proportional_quotas(present, size)
+    kept = in_stratified_sample(rows, "label", size, seed, present)
+    return kept, [quotas.get(label, 0) for label in range(len(class_counts))]
+
+
 def in_uniform_sample(rows: DataFrame, size: int, seed: int = SEED, total: int | None = None) -> str:
     """A condition that exactly ``size`` of the rows meet, drawn uniformly without replacement."""
     total = rows.count() if total is None else total
