@@ -109,10 +109,16 @@ def best_blend(
     aligned: DataFrame, vectors: Sequence[str], n_classes: int, step: float = BLEND_STEP, limit: int = MAX_CANDIDATES
 ) -> tuple[list[float], Tuned] | None:
     """The weights of the best blend on the grid and its tuning; None without rows."""
-    grid = BlendGrid(len(vectors), step, limit)
-    scores = tune_blends(aligned, vectors, grid.weights, n_classes)
+    return best_weights(aligned, vectors, BlendGrid(len(vectors), step, limit).weights, n_classes)
+
+
+def best_weights(
+    aligned: DataFrame, vectors: Sequence[str], candidates: Sequence[list[float]], n_classes: int
+) -> tuple[list[float], Tuned] | None:
+    """The first of the given weightings with the best tuned score, and its tuning; None without rows."""
+    scores = tune_blends(aligned, vectors, candidates, n_classes)
     best = scores.orderBy(["tuned_ba", "candidate"], ascending=[False, True]).first()
-    return best and (grid.weights[best.candidate], Tuned.of(best))
+    return best and (candidates[best.candidate], Tuned.of(best))
 
 
 def mean_disagreement(aligned: DataFrame, vectors: Sequence[str], n_classes: int) -> float | None:

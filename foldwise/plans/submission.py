@@ -7,12 +7,13 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 
 from foldwise.dataset import Dataset
-from foldwise.functions.probability import class_columns, decide_class
+from foldwise.functions.probability import class_columns, decide_class, vector_mean
 from foldwise.functions.sqltext import literal, quote
 from foldwise.operators.blending import BLEND_STEP, Tuned, best_blend, blend, tune_each, tune_one
 from foldwise.operators.members import align_members, scored_rows, usable, vector_columns
 from foldwise.operators.metrics import classification_metrics, confusion_matrix
-from foldwise.runtime import checkpoint, concurrently
+from foldwise.operators.selection import N_PICKS, pick_shares, select_greedily
+from foldwise.runtime import checkpoint, concurrently, release
 from foldwise.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -38,6 +39,7 @@ def publish_member(
     workspace: Workspace | None,
     details: Mapping,
     sound: bool = True,
+    submit: bool = True,
 ) -> DataFrame:
     """The end of every training job: score and tune a new member, store it, and write its submission and report.
 
@@ -46,6 +48,7 @@ def publish_member(
         workspace: None for a trial run, which logs its report and writes nothing.
         details: what the job adds to the report.
         sound: False if the job has found a fault in its inputs; then only the report is written.
+        submit: False if the job has skipped the test rows.
 
     Returns:
         ``split``, ``id``, ``fold``, ``p_<class>``, the ``predicted`` class under the tuned multipliers, and the further
@@ -69,7 +72,7 @@ def publish_member(
     if workspace is None:
         log.info("%s (not stored): %s", name, {**details, **figures})
         return labelled
-    if sound:
+    if sound and submit:
         workspace.write_submission(name, labelled.where("split = 'test'").selectExpr("id", "predicted AS class"))
     workspace.report(name, {**details, **figures, "written": sound})
     return labelled
@@ -110,8 +113,7 @@ def submit_blend(
     """
     if len(set(members)) < len(members):
         raise ValueError("a member may be named only once in a blend")
-    spark, classes, labels = data.spark, data.spec.classes, data.labels()
-    n_classes = len(classes)
+    spark, n_classes, labels = data.spark, data.spec.n_classes, data.labels()
     aligned = align_members(predictions, members, n_classes, "oof").join(labels, "id")
     alone, winner = concurrently(
         spark,
@@ -120,32 +122,77 @@ def submit_blend(
     )
     weights, tuned = winner or ([0.0] * len(members), Tuned.untouched(n_classes))
     blended = blend(predictions, dict(zip(members, weights)), n_classes)
-    on_test = checkpoint(data.test.select("id").join(blended.where("split = 'test'"), "id", "left"))
-    labelled = on_test.where(literal(winner is not None)).selectExpr(
-        "id",
-        *class_columns("proba", classes),
-        f"{decide_class('proba', classes, tuned.multipliers)} AS class",
-        f"{literal(weights)} AS weights",
+    details = {
+        "tuned_ba_alone": {member: outcome.tuned_ba for member, outcome in alone.items()},
+        "weights": dict(zip(members, weights)),
+    }
+    labelled = _submit_combined(blended, tuned, data, workspace, name, details)
+    return labelled.selectExpr("*", f"{literal(weights)} AS weights", f"double({literal(tuned.tuned_ba)}) AS tuned_ba")
+
+
+def submit_greedy_ensemble(
+    predictions: DataFrame,
+    members: Sequence[str],
+    data: Dataset,
+    workspace: Workspace,
+    name: str = "greedy_ensemble",
+    n_picks: int = N_PICKS,
+) -> DataFrame:
+    """Weight any number of stored members by :func:`select_greedily`, and store and submit as :func:`submit_blend` does.
+
+    Picks are judged untuned on the labelled ids that all members cover, with ties to the first name. The earliest best
+    ensemble is kept, and its multipliers are tuned on the same ids.
+
+    Returns:
+        Per test id: ``p_<class>`` and ``class``, null where a kept member has no usable vector, then all ``picks`` and
+        the kept ensemble's ``n_picks``, ``raw_ba`` and ``tuned_ba``. No rows if there is nothing to judge on.
+    """
+    if not members or n_picks < 1:
+        raise ValueError("an ensemble needs at least one member and one pick")
+    names, n_classes = sorted(set(members)), data.spec.n_classes
+    aligned = checkpoint(align_members(predictions, names, n_classes, "oof").join(data.labels(), "id"))
+    selection = select_greedily(aligned, vector_columns(len(names)), n_classes, n_picks)
+    picks, kept = [names[pick] for pick in selection.picks], [names[pick] for pick in selection.kept] or names[:1]
+
+    def mean_of_kept(among: Sequence[str]) -> str:
+        vectors = dict(zip(among, vector_columns(len(among))))
+        return f"{vector_mean([vectors[member] for member in kept], n_classes)} AS proba"
+
+    tuned, used = tune_one(aligned.selectExpr("label", mean_of_kept(names)), n_classes), sorted(set(kept))
+    release(aligned)
+    ensemble = align_members(predictions, used, n_classes).selectExpr("split", "id", mean_of_kept(used))
+    details = {
+        "picks": [{"member": member, "raw_ba": float(score)} for member, score in zip(picks, selection.scores)],
+        "weights": dict(zip(names, pick_shares(selection.kept, len(names)))),
+    }
+    return _submit_combined(ensemble, tuned, data, workspace, name, details).selectExpr(
+        "*",
+        f"{literal(','.join(picks))} AS picks",
+        f"{len(kept)} AS n_picks",
+        f"double({literal(tuned.raw_ba)}) AS raw_ba",
         f"double({literal(tuned.tuned_ba)}) AS tuned_ba",
     )
+
+
+def _submit_combined(
+    combined: DataFrame, tuned: Tuned, data: Dataset, workspace: Workspace, name: str, details: Mapping
+) -> DataFrame:
+    """Label the test ids from both splits of a combination, and write it and its submission if it covers them all."""
+    classes = data.spec.classes
+    on_test = checkpoint(data.test.select("id").join(combined.where("split = 'test'"), "id", "left"))
+    labelled = on_test.where(literal(tuned.n_rows > 0)).selectExpr(
+        "id", *class_columns("proba", classes), f"{decide_class('proba', classes, tuned.multipliers)} AS class"
+    )
     n_test, n_covered = labelled.selectExpr("count(*)", "count(class)").first()
     complete = n_covered == n_test > 0
     if complete:
         concurrently(
-            spark,
-            lambda: workspace.members.write(blended.selectExpr("*", f"{literal(name)} AS member")),
+            data.spark,
+            lambda: workspace.members.write(combined.selectExpr("*", f"{literal(name)} AS member")),
             lambda: workspace.write_submission(name, labelled),
         )
     else:
         log.warning("%s covers %d of %d test ids, so it is neither stored nor submitted", name, n_covered, n_test)
-    workspace.report(
-        name,
-        {
-            "tuned_ba_alone": {member: outcome.tuned_ba for member, outcome in alone.items()},
-            "weights": dict(zip(members, weights)),
-            **asdict(tuned),
-            "test_ids_without_predictions": n_test - n_covered,
-            "written": complete,
-        },
-    )
+    outcome = {"test_ids_without_predictions": n_test - n_covered, "written": complete}
+    workspace.report(name, {**details, **asdict(tuned), **outcome})
     return labelled

@@ -12,6 +12,7 @@ from foldwise.queries.shared_sql import (
     PREDICTIONS,
     TUNED_CLASS,
     aligned,
+    balanced_accuracies,
     each,
     largest,
     spread,
@@ -69,6 +70,40 @@ SELECT id, {spread()}, {TUNED_CLASS} AS class, weight, tuned_ba
 FROM (SELECT * FROM sky_test, (SELECT * FROM tuned ORDER BY tuned_ba DESC, weight LIMIT 1))
 LEFT JOIN (SELECT * FROM blends WHERE split = 'test') USING (id, weight)"""
 
+
+def _mean_of(picks: str) -> str:
+    sums = (f"list_reduce([vectors[name][{k}] FOR name IN {picks}], lambda a, b: a + b)" for k in (1, 2, 3))
+    return f"[{', '.join(f'{total} / len({picks})' for total in sums)}] AS proba"
+
+
+def _pick(step: int) -> str:
+    tried = f"""(
+    SELECT *, {largest()} AS predicted FROM (
+        SELECT picks, class, {_mean_of("picks")}
+        FROM judged, (SELECT list_append(picks, base) AS picks FROM pick{step - 1}, unnest({list(STACK_BASES)}) AS _(base))
+    )
+)"""
+    best = f"SELECT * FROM tried{step} ORDER BY balanced_accuracy DESC, picks LIMIT 1"
+    return f"{balanced_accuracies(f'tried{step}', tried, 'picks')}, pick{step} AS MATERIALIZED ({best})"
+
+
+GREEDY_ENSEMBLE_SUBMISSION = f"""
+WITH {PREDICTIONS},
+gathered AS (SELECT split, id, map(list(member), list(proba)) AS vectors FROM usable WHERE member IN {STACK_BASES} GROUP BY ALL),
+judged AS MATERIALIZED (
+    SELECT class, vectors FROM gathered JOIN sky_train USING (id) WHERE split = 'oof' AND cardinality(vectors) = 8
+),
+pick0 AS (SELECT []::VARCHAR[] AS picks), {", ".join(map(_pick, range(1, 26)))},
+best AS MATERIALIZED (
+    SELECT picks AS kept FROM ({each("FROM pick{0}", range(1, 26), " UNION ALL ")})
+    ORDER BY balanced_accuracy DESC, len(picks) LIMIT 1
+),
+{tuning(f"(SELECT 'kept' AS member, class, {_mean_of('kept')} FROM judged, best)")}
+SELECT id, {spread()}, {TUNED_CLASS} AS class, array_to_string(picks, ',') AS picks, len(kept)::INT AS n_picks, raw_ba,
+    tuned_ba
+FROM (SELECT * FROM sky_test, best, (SELECT picks FROM pick25), tuned)
+LEFT JOIN (SELECT id, {_mean_of("kept")} FROM gathered, best WHERE split = 'test') USING (id)"""
+
 AVERAGE_RUN_PREDICTIONS = f"""
 WITH {EPOCH_SCORES}
 SELECT config, split, id, count(*) AS n_models, avg(proba[1]) AS p_galaxy, avg(proba[2]) AS p_qso,
