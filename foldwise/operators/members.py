@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from foldwise.arrays import to_matrix
 from foldwise.functions.probability import (
     class_column_names,
+    class_name,
     clipped_logit,
     decide,
     decide_class,
@@ -21,8 +22,9 @@ from foldwise.functions.probability import (
     without_priors,
 )
 from foldwise.functions.sqltext import aliased, array, in_wide_projection, is_in, literal, over
+from foldwise.operators.correlation import MAX_SERIES, correlate
 from foldwise.operators.metrics import balanced_accuracy
-from foldwise.runtime import aggregate, collect_summary, small_frame
+from foldwise.runtime import aggregate, checkpoint, collect_summary, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -188,6 +190,28 @@ def pairwise_disagreement(predictions: DataFrame, n_classes: int, max_members: i
     )
 
 
+def error_correlation(predictions: DataFrame, labels: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """Correlate the out-of-fold errors of all members, class by class. Members that err alike add little to a stack.
+
+    An error is a class's probability, less 1 if it is the true class. Per ordered pair of (``member_a``, ``class_a``)
+    and (``member_b``, ``class_b``): the labelled ``n_rows`` that both cover, and the ``correlation`` there.
+    """
+    n_classes = len(classes)
+    scored = checkpoint(scored_rows(predictions, labels, n_classes).select("member", "id", "label", "proba"))
+    listed = collect_summary(scored.select("member").distinct(), "members to correlate", MAX_SERIES // n_classes)
+    names = f"CAST({literal(sorted(row.member for row in listed))} AS ARRAY<STRING>)"
+    errors = array(f"{value} - int(label = {k})" for k, value in enumerate(elements("proba", n_classes)))
+    by_member = aggregate(scored, ["id"], f"map_from_entries(collect_list(struct(member, {errors}))) AS errors")
+    series = f"flatten(transform({names}, name -> coalesce(errors[name], array_repeat(double(NULL), {n_classes}))))"
+
+    def named(side: str) -> tuple[str, str]:
+        member, of_class = f"{names}[int({side} div {n_classes})]", class_name(f"{side} % {n_classes}", classes)
+        return f"{member} AS member_{side}", f"{of_class} AS class_{side}"
+
+    pairs = correlate(by_member, series, len(listed) * n_classes)
+    return pairs.selectExpr(*named("a"), *named("b"), "n_rows", "correlation")
+
+
 def _count_agreement(batches: Iterator[pa.RecordBatch], n_members: int, n_classes: int) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
     for batch in batches:

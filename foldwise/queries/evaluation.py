@@ -90,6 +90,12 @@ def member_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.pairwise_disagreement(Tables(spark, data_dir)["member_predictions"], sky.N_CLASSES)
 
 
+def member_error_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the errors of all stored members correlate, class by class: which are redundant, and which bring news."""
+    tables = Tables(spark, data_dir)
+    return members.error_correlation(tables["member_predictions"], tables.labels(), sky.CLASSES)
+
+
 def predicted_class_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's predicted class mix per split, as a check before submitting."""
     return members.predicted_class_shares(Tables(spark, data_dir)["member_predictions"], sky.CLASSES)

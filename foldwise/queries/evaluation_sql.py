@@ -199,3 +199,17 @@ FROM (
     SELECT id, [avg(odds[1] / list_sum(odds)), avg(odds[2] / list_sum(odds)), avg(odds[3] / list_sum(odds))] AS proba
     FROM (SELECT id, list_transform(scores, lambda score: exp(score - list_max(scores))) AS odds FROM heads) GROUP BY id
 )"""
+
+MEMBER_ERROR_CORRELATION = f"""
+WITH {PREDICTIONS},
+errors AS (
+    SELECT member, name AS class, id, proba[list_position({CLASS_LIST}, name)] - (scored.class = name)::INT AS error
+    FROM scored, unnest({CLASS_LIST}) AS classes(name)
+),
+series AS (SELECT DISTINCT member, class FROM errors)
+SELECT * REPLACE (coalesce(n_rows, 0) AS n_rows)
+FROM (SELECT * FROM series AS a(member_a, class_a), series AS b(member_b, class_b)) NATURAL LEFT JOIN (
+    SELECT a.member AS member_a, a.class AS class_a, b.member AS member_b, b.class AS class_b, count(*) AS n_rows,
+        if(min(a.error) < max(a.error) AND min(b.error) < max(b.error), corr(a.error, b.error), NULL) AS correlation
+    FROM errors AS a JOIN errors AS b USING (id) GROUP BY ALL
+)"""
