@@ -101,3 +101,30 @@ WITH {PREDICTIONS}, {tuning("(SELECT * FROM scored WHERE member = 'tree_c')")}
 SELECT id, {TUNED_CLASS} AS class
 FROM sky_test LEFT JOIN (SELECT * FROM usable WHERE member = 'tree_c' AND split = 'test') USING (id)
 LEFT JOIN tuned USING (member)"""
+
+INGEST_INFERRED_TYPES = f"""
+WITH headers AS (SELECT path, string_split(arg_min(line, piece), ',') AS names FROM csv_lines WHERE line_no = 1 GROUP BY 1),
+data AS (
+    SELECT path, piece, line_no, string_split(line, ',') AS fields, len(fields) = len(names) AS votes
+    FROM csv_lines JOIN headers USING (path) WHERE line_no > 1 AND line != ''
+),
+fields AS (
+    SELECT *, {_number("field")} AS number, {_integer("field")} AS whole
+    FROM (
+        SELECT path, piece, line_no, generate_subscripts(fields, 1) AS column_no, nullif(unnest(fields), '') AS field
+        FROM data WHERE votes
+    )
+),
+typed AS (
+    SELECT *, CASE WHEN 2 * count(number) OVER own <= count(field) OVER own THEN 'string'
+        WHEN count(whole) OVER own = count(number) OVER own THEN 'bigint' ELSE 'double' END AS data_type,
+        data_type != 'string' AND field NOTNULL AND number ISNULL AS dissents
+    FROM fields WINDOW own AS (PARTITION BY path, column_no)
+),
+judged AS (SELECT *, NOT bool_or(dissents) OVER (PARTITION BY path, piece, line_no) AS good FROM typed)
+SELECT path, column_no::INT AS column_no, column_name, coalesce(max(data_type), 'string') AS data_type,
+    count(*) FILTER (dissents) AS n_dissents, count(*) FILTER (good AND field ISNULL) AS n_nulls,
+    count(*) FILTER (good) AS n_good, coalesce(max(n_lines), 0) - n_good AS n_bad
+FROM (SELECT path, generate_subscripts(names, 1) AS column_no, unnest(names) AS column_name FROM headers)
+LEFT JOIN judged USING (path, column_no) LEFT JOIN (SELECT path, count(*) AS n_lines FROM data GROUP BY 1) USING (path)
+GROUP BY path, column_no, column_name"""
