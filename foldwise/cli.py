@@ -12,19 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from foldwise import sky
 from foldwise.dataset import Dataset
 from foldwise.models import presets
+from foldwise.models.boosting import BoostedTrees
 from foldwise.models.network import NetworkConfig
-from foldwise.models.trees import BoostedTrees, RandomForest
+from foldwise.models.trees import RandomForest
 from foldwise.operators.blending import BLEND_STEP, leaderboard
 from foldwise.operators.members import (
     MissingMemberError,
     complete_members,
+    error_correlation,
     pairwise_disagreement,
     resolve_members,
     validate_members,
 )
+from foldwise.operators.selection import N_PICKS
 from foldwise.operators.splits import on_folds
-from foldwise.plans import assessment, bagging, choice, ingest, networks, stacking, submission, training
+from foldwise.plans import assessment, bagging, choice, ingest, networks, recipe, search, stacking, submission, training
+from foldwise.plans.experiments import BASELINE_BOOSTER, feature_importance
+from foldwise.plans.neighbors import N_NEIGHBORS, train_neighbors
 from foldwise.plans.predictor import Predictor, label_delivery
+from foldwise.plans.saved_networks import NAME, NetworkPredictor, score_delivery, train_and_save, verify_and_score
 from foldwise.queries import ensembles, evaluation, experiments, features, profiling, storage, streams
 from foldwise.queries import training as trainers
 from foldwise.runtime import checkpoint, small_frame
@@ -68,7 +74,7 @@ class Context:
         return self.sized(NetworkConfig(), presets.NETWORK)
 
     def tree_learners(self) -> dict:
-        return {name: self.sized(full, presets.TREE_LEARNERS[name]) for name, full in training.TREE_LEARNERS.items()}
+        return {name: self.sized(full, presets.TREE_LEARNERS[name]) for name, full in search.TREE_LEARNERS.items()}
 
     def dataset(self) -> Dataset:
         """The two tables, or with ``--quick`` a sample of the labelled one, on any given ``--folds``."""
@@ -118,12 +124,9 @@ _QUICK = _option("--quick", "run on a sample of labelled rows", type=int, nargs=
 _SEEDS = _option("--seeds", "networks to average", type=int, default=networks.N_SEEDS)
 _STORE = _option("--store", "folder of a member store (default: OUTPUT/members)")
 _FOLDS = _option("--folds", "CSV file with the columns id and fold, to use instead of dealing folds")
-_PREDICTOR = _option("--predictor", "folder of the predictor (default: OUTPUT/models/predictor)")
-_MODEL = (
-    _FOLDS,
-    _option("--light", "use small models", action="store_true"),
-    _option("--set", "change a model setting, such as hidden=[64,64]", **_ASSIGNMENTS),
-)
+_PREDICTOR = _option("--predictor", "folder of the predictor (default: where it is saved below OUTPUT/models)")
+_LIGHT = _option("--light", "use small models", action="store_true")
+_MODEL = _FOLDS, _LIGHT, _option("--set", "change a model setting, such as hidden=[64,64]", **_ASSIGNMENTS)
 
 
 @_command(_option("job", "one of " + ", ".join(READY_MADE), choices=READY_MADE, metavar="JOB"))
@@ -147,6 +150,28 @@ def ingest_csv(context: Context) -> DataFrame:
     return objects
 
 
+@_command(_INPUT)
+def ingest_untyped(context: Context) -> DataFrame:
+    """Store every CSV file as a table of the types that its values vote for, and set dissenting lines aside."""
+    return ingest.ingest_inferred(read_lines(context.workspace.spark, context.options.input), context.workspace)
+
+
+@_command(
+    _INPUT,
+    _LIGHT,
+    _SEEDS,
+    _option("--reuse", "take this member from the store", choices=recipe.MEMBERS.values(), action="append", default=[]),
+    _option("--name", "name of the blend and its submission", default="final"),
+)
+def best_recipe(context: Context) -> DataFrame:
+    """From train.csv and test.csv, train the seed ensemble and the bagged stack, blend them and submit."""
+    options, workspace = context.options, context.workspace
+    lines = read_lines(workspace.spark, options.input, "{train,test}.csv")
+    light = {"network": presets.NETWORK, "learners": presets.TREE_LEARNERS, "second_level": presets.META_LEARNERS}
+    chosen = {"n_seeds": options.seeds, "reuse": options.reuse, "name": options.name}
+    return recipe.run_recipe(lines, sky.SPEC, workspace, **chosen, **(light if options.light else {}))
+
+
 @_command(_INPUT, _option("--manifest", "JSON lines of path, member, split, layout and class_columns", required=True))
 def import_bases(context: Context) -> DataFrame:
     """Import other teams' prediction files, and store the sound ones for stacking."""
@@ -163,6 +188,18 @@ def boost(context: Context) -> DataFrame:
     return training.train_boosted(context.dataset(), context.workspace, context.sized(BoostedTrees(), presets.BOOSTER))
 
 
+@_command(*_MODEL)
+def importance(context: Context) -> DataFrame:
+    """Rank the features by their share of a boosted baseline's split gain."""
+    return feature_importance(context.dataset(), context.workspace, context.sized(BASELINE_BOOSTER, presets.BOOSTER))
+
+
+@_command(_FOLDS, _option("--k", "neighbours that vote", type=int, default=N_NEIGHBORS))
+def neighbors(context: Context) -> DataFrame:
+    """Cross-fit the vote of each object's nearest labelled objects."""
+    return train_neighbors(context.dataset(), context.workspace, context.options.k)
+
+
 @_command(
     *_MODEL,
     _option("--seed", "another seed, which also suffixes the output names", type=int),
@@ -195,7 +232,7 @@ def capped(context: Context) -> DataFrame:
 
 @_command(
     *_MODEL,
-    _option("--seconds", "time budget of the search", type=float, default=training.SEARCH_SECONDS),
+    _option("--seconds", "time budget of the search", type=float, default=search.SEARCH_SECONDS),
     _option("--trials", "trial budget of the search", type=int),
     _option("--dry-run", "only search", action="store_true"),
 )
@@ -252,6 +289,22 @@ def label(context: Context) -> DataFrame:
     return label_delivery(read_lines(workspace.spark, options.input, "{train,test}.csv"), predictor, workspace)
 
 
+@_command(*_MODEL, _SEEDS)
+def fit_networks(context: Context) -> DataFrame:
+    """Cross-fit the seed ensemble, save it with its fitted features, and check that the saved one scores alike."""
+    data, workspace = context.dataset(), context.workspace
+    train_and_save(data, workspace, context.network(), context.options.seeds)
+    return verify_and_score(data, None, NetworkPredictor.load(data.spark, workspace.path("models", NAME)), workspace)
+
+
+@_command(_INPUT, _PREDICTOR)
+def score_networks(context: Context) -> DataFrame:
+    """Score a delivered train.csv and test.csv with saved networks. No table is needed."""
+    options, workspace = context.options, context.workspace
+    predictor = NetworkPredictor.load(workspace.spark, options.predictor or workspace.path("models", NAME))
+    return score_delivery(read_lines(workspace.spark, options.input, "{train,test}.csv"), predictor, workspace)
+
+
 @_command(_STORE)
 def validate(context: Context) -> DataFrame:
     """Gate stored members on coverage, shape and score."""
@@ -265,6 +318,13 @@ def disagreement(context: Context) -> DataFrame:
     return context.workspace.write_table("disagreement", pairwise_disagreement(context.store(), sky.N_CLASSES))
 
 
+@_command(_STORE)
+def correlate_errors(context: Context) -> DataFrame:
+    """Correlate the errors of all stored members, class by class."""
+    pairs = error_correlation(context.store(), context.tables.labels(), sky.CLASSES)
+    return context.workspace.write_table("error_correlation", pairs)
+
+
 @_command(_STORE, _option("members", "names of stored members; gains are against the first", nargs="+"))
 def noise(context: Context) -> DataFrame:
     """Tell real gains between stored members from chance."""
@@ -314,6 +374,19 @@ def blend(context: Context) -> DataFrame:
     return submission.submit_blend(store, options.members, context.dataset(), workspace, options.name, options.step)
 
 
+@_command(
+    _STORE,
+    _option("members", "names of stored members, as many as you like", nargs="+"),
+    _option("--name", "name of the new member and its submission", default="greedy_ensemble"),
+    _option("--picks", "how often a member is added", type=int, default=N_PICKS),
+)
+def greedy(context: Context) -> DataFrame:
+    """Weight stored members by forward selection with replacement and submit the ensemble."""
+    options, names = context.options, context.options.members
+    inputs = context.store(*names), names, context.dataset(), context.workspace
+    return submission.submit_greedy_ensemble(*inputs, options.name, options.picks)
+
+
 @_command(
     *_MODEL,
     _option("members", "own members to stack with the imported bases", nargs="*"),

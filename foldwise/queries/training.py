@@ -1,4 +1,4 @@
-"""Train members on the sky objects, with light model settings.
+"""Train members on the sky objects, mostly with light model settings.
 
 Unless it says otherwise, a job stores its member, writes its submission, reports its scores and returns one row per
 object: its ``split`` (``oof`` or ``test``), ``id``, ``fold``, class probabilities and ``predicted`` class.
@@ -6,19 +6,31 @@ object: its ``split`` (``oof`` or ``test``), ``id``, ``fold``, class probabiliti
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldwise import sky
 from foldwise.models import presets
-from foldwise.plans import bagging, networks, stacking, training
+from foldwise.models.boosting import BoostedTrees
+from foldwise.models.crossfit import tree_design
+from foldwise.plans import bagging, networks, saved_networks, stacking, training
 from foldwise.plans.choice import choose_members
 from foldwise.plans.ingest import normalize_bases
+from foldwise.plans.neighbors import train_neighbors
 from foldwise.plans.predictor import Predictor, label_delivery
+from foldwise.plans.recipe import run_recipe
 from foldwise.queries import roster
-from foldwise.runtime import concurrently, scratch_folder
+from foldwise.runtime import concurrently, scratch_folder, small_frame
 from foldwise.sources.prediction_files import read_manifest
 from foldwise.sources.store import MemberStore
 from foldwise.sources.tables import Tables
 from foldwise.sources.workspace import Workspace
 
-SEARCH_TRIALS = 6
+# One whole bracket: nine candidates, the best three of them resumed, and the best of those at its full size.
+SEARCH_TRIALS = 13
+
+# Seeds of the full-size network that the saved predictor averages.
+SAVED_SEEDS = 2
+
+GRID_BOOSTER = BoostedTrees(max_rounds=10, learning_rate=0.5, max_depth=3, patience=None)
+GRID = {"max_leaves": (3, 8), "min_leaf_rows": (5, 40)}
 
 
 def train_boosted_member(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -62,9 +74,43 @@ def auto_select_member(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def train_bagged_stack(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Bag three tree learners, stack a forest on them and weight all four into one member."""
+    """Bag three tree learners, stack three more on them and weight all six into one member."""
     data, workspace = Tables(spark, data_dir).dataset(), Workspace.at(spark, output)
-    return bagging.train_bagged_stack(data, workspace, presets.TREE_LEARNERS, {"random_forest": presets.META_FOREST})
+    return bagging.train_bagged_stack(data, workspace, presets.TREE_LEARNERS, presets.META_LEARNERS)
+
+
+def cross_validated_settings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Choose a booster's shape with Spark's ``CrossValidator`` on the shared folds, and save the refitted winner.
+
+    One row per setting, with 1 minus balanced accuracy as its loss. No rows unless there are two folds to compare on.
+    """
+    design, outcomes = tree_design(Tables(spark, data_dir).labelled_dataset()), []
+    if len(design.folds) > 1:
+        outcomes, winner = training.cross_validate(design, GRID_BOOSTER, GRID)
+        winner.model.save(spark, Workspace.at(spark, output).path("models", "cross_validated"))
+    schema = "max_leaves INT, min_leaf_rows INT, mean_loss DOUBLE, loss_std DOUBLE, is_best BOOLEAN"
+    return small_frame(spark, (outcome.values() for outcome in outcomes), schema)
+
+
+def train_neighbor_member(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Predict each object by the vote of its 15 nearest labelled objects, the nearest of which is ``nearest_id``."""
+    rows = train_neighbors(Tables(spark, data_dir).dataset(), Workspace.at(spark, output))
+    return rows.selectExpr("split", "id", "fold", "nearest_id", "* EXCEPT (split, id, fold, nearest_id)")
+
+
+def score_with_saved_networks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train and save full-size networks, load them again, and score both tables and the delivered CSV lines."""
+    tables, workspace = Tables(spark, data_dir), Workspace.at(spark, output)
+    saved_networks.train_and_save(tables.dataset(), workspace, n_seeds=SAVED_SEEDS)
+    predictor = saved_networks.NetworkPredictor.load(spark, workspace.path("models", saved_networks.NAME))
+    return saved_networks.verify_and_score(tables.dataset(), tables["csv_lines"], predictor, workspace)
+
+
+def csv_to_blended_submission(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """From the delivered CSV lines alone: train the seed ensemble and the bagged stack, blend them and submit."""
+    lines, workspace = Tables(spark, data_dir)["csv_lines"], Workspace.at(spark, output)
+    trees = {"learners": presets.TREE_LEARNERS, "second_level": presets.META_LEARNERS}
+    return run_recipe(lines, sky.SPEC, workspace, presets.NETWORK, **trees)
 
 
 def import_bases(tables: Tables, workspace: Workspace) -> stacking.Bases:

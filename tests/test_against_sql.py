@@ -9,7 +9,7 @@ from tests.support import assert_same_table, run_sql
 
 
 def _jobs_with_sql():
-    for topic in ("profiling", "features", "storage", "evaluation", "ensembles", "streams"):
+    for topic in ("profiling", "features", "storage", "evaluation", "ensembles", "training", "streams"):
         jobs, statements = (import_module(f"foldwise.queries.{name}") for name in (topic, f"{topic}_sql"))
         for name, job in vars(jobs).items():
             if callable(job) and hasattr(statements, name.upper()):

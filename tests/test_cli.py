@@ -29,12 +29,16 @@ def test_from_delivered_files_to_blended_and_stacked_submissions(spark, tiny_dir
         "network --light --seed 7 --set epochs=2",
         "blend capped network_s7 --name mix --step 0.25",
         "stack capped never_trained --fallback mix",
+        "neighbors --k 5",
+        "greedy capped neighbors network_s7 --name picked --picks 3",
+        "correlate-errors",
+        f"ingest-untyped --input {delivery.parent}",
         "rank --baseline capped",
         "submit mix --single-file",
     ):
         assert main([*command.split(), "--output", workspace.folder]) == 0, command
 
-    names = ["capped", "mix", "network_s7", "stack_logistic"]
+    names = ["capped", "mix", "neighbors", "network_s7", "picked", "stack_logistic"]
     n_objects = sum(map(len, tables.values()))
     assert rows_of(workspace.members.read().groupBy("member").count()) == [(name, n_objects) for name in names]
     assert {len(csv_lines(workspace.path("submissions", name))[1]) for name in names} == {len(tables["test"])}

@@ -7,7 +7,10 @@ from tests.odd_tables import odd_tables, write_tables
 from tests.support import assert_same_table, run_sql
 from tests.test_against_sql import JOBS
 
-SENSITIVE = {"exploration_report", "fold_feature_matrix", "write_submission", "blend_submission", "import_flat_csv"}
+SENSITIVE = {
+    *("exploration_report", "fold_feature_matrix", "write_submission", "blend_submission", "import_flat_csv"),
+    *("greedy_ensemble_submission", "member_error_correlation", "train_neighbor_member"),
+}
 
 
 @pytest.fixture(scope="module", params=[(0, 25), (1, 0)], ids=["no labelled rows", "a single row"])
