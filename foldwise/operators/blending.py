@@ -67,18 +67,24 @@ class BlendGrid:
     """
 
     def __init__(self, n_members: int, step: float = BLEND_STEP, limit: int = MAX_CANDIDATES):
-        if n_members < 1 or not 0 < step <= 1:
-            raise ValueError("a blend needs at least one member and a step between 0 and 1")
-        n_steps = round(1 / step)
-        size = math.comb(n_steps + n_members - 1, n_members - 1)
-        if size > limit:
+        if (size := grid_size(n_members, step)) > limit:
             raise ValueError(f"{size:,} blends are too many to try; take a coarser step or stack the members")
-        self.steps = list(_shares(n_members - 1, n_steps))
-        self.weights = []
-        for steps in self.steps:
-            given = [taken / n_steps for taken in steps]
-            # Plain left-to-right addition, as the built-in sum would round differently.
-            self.weights.append([*given, 1 - reduce(add, given, 0.0)])
+        self.steps = list(_shares(n_members - 1, round(1 / step)))
+        self.weights = [step_weights(steps, round(1 / step)) for steps in self.steps]
+
+
+def grid_size(n_members: int, step: float = BLEND_STEP) -> int:
+    """The number of blends on the grid."""
+    if n_members < 1 or not 0 < step <= 1:
+        raise ValueError("a blend needs at least one member and a step between 0 and 1")
+    return math.comb(round(1 / step) + n_members - 1, n_members - 1)
+
+
+def step_weights(steps: Sequence[int], n_steps: int) -> list[float]:
+    """All members' weights, from the steps of all but the last."""
+    given = [taken / n_steps for taken in steps]
+    # Plain left-to-right addition, as the built-in sum would round differently.
+    return [*given, 1 - reduce(add, given, 0.0)]
 
 
 def _shares(n_parts: int, budget: int) -> Iterator[tuple[int, ...]]:

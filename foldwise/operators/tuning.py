@@ -42,8 +42,8 @@ def tune_multipliers(
     contests = Contests(grid)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
-            labels, (member,), safe = _unpack(chunk, contests, n_classes)
+        for chunk in in_chunks(batches):
+            labels, (member,), safe = unpack_members(chunk, contests, n_classes)
             keys = chunk["key"].dictionary_encode()
             groups = keys.indices.to_numpy() * n_classes + labels
             signatures = _sign(contests, member[:, ~safe], labels[~safe])
@@ -51,7 +51,7 @@ def tune_multipliers(
             yield _tally_batch(keys.dictionary.take(groups // n_classes), [groups % n_classes, *cells], counts)
 
     schema = _tally_schema(rows.schema["key"].dataType.simpleString(), n_classes)
-    tallies = rows.selectExpr("key", "label", *_true_class_first(["proba"], n_classes)).mapInArrow(tally, schema)
+    tallies = rows.selectExpr("key", "label", *true_class_first(["proba"], n_classes)).mapInArrow(tally, schema)
     return _search_tallies(tallies, n_classes, grid, sweeps).withColumnRenamed("key", key)
 
 
@@ -76,15 +76,15 @@ def tune_blends(
     contests = Contests(grid)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
-            labels, members, safe = _unpack(chunk, contests, n_classes)
+        for chunk in in_chunks(batches):
+            labels, members, safe = unpack_members(chunk, contests, n_classes)
             n_safe, labels, members = np.bincount(labels[safe]), labels[~safe], members.compress(~safe, axis=2)
             for index, weights in enumerate(candidates):
                 blend = sum(weight * member for weight, member in zip(weights, members))
                 cells, counts = _count_cells(n_safe, labels, _sign(contests, blend, labels))
                 yield _tally_batch(np.full(len(counts), index, np.int32), cells, counts)
 
-    rows = aligned.selectExpr("label", *_true_class_first(vectors, n_classes))
+    rows = aligned.selectExpr("label", *true_class_first(vectors, n_classes))
     tallies = rows.mapInArrow(tally, _tally_schema("INT", n_classes))
     return _search_tallies(tallies, n_classes, grid, sweeps).withColumnRenamed("key", "candidate")
 
@@ -93,7 +93,7 @@ def _can_tally(n_classes: int, grid: Sequence[float]) -> bool:
     return n_classes <= MAX_TALLIED_CLASSES and len(multiplier_values(grid)) <= SIGNATURE_BITS
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:
         held.append(batch)
@@ -104,14 +104,14 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _true_class_first(vectors: Sequence[str], n_classes: int) -> list[str]:
+def true_class_first(vectors: Sequence[str], n_classes: int) -> list[str]:
     """A projection of each vector's probabilities, the true class first and its rivals behind it in class order."""
     order = ["label", *(f"{rival} + int(label <= {rival})" for rival in range(n_classes - 1))]
     values = (f"double(get({quote(vector)}, {index}))" for vector in vectors for index in order)
     return [f"{value} AS p{number}" for number, value in enumerate(values)]
 
 
-def _unpack(chunk: pa.RecordBatch, contests: Contests, n_classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def unpack_members(chunk: pa.RecordBatch, contests: Contests, n_classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The labels, the probabilities as (member, class, row), and which rows all members get right for certain."""
     columns = chunk.columns[chunk.schema.get_field_index("label") + 1 :]
     members = np.stack([column.to_numpy() for column in columns]).reshape(-1, n_classes, len(chunk))

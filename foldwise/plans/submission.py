@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from foldwise.dataset import Dataset
 from foldwise.functions.probability import class_columns, decide_class, vector_mean
 from foldwise.functions.sqltext import literal, quote
-from foldwise.operators.blending import BLEND_STEP, Tuned, best_blend, blend, tune_each, tune_one
+from foldwise.operators.blend_search import find_best_blend
+from foldwise.operators.blending import BLEND_STEP, Tuned, blend, tune_each, tune_one
 from foldwise.operators.members import align_members, scored_rows, usable, vector_columns
 from foldwise.operators.metrics import classification_metrics, confusion_matrix
 from foldwise.operators.selection import N_PICKS, pick_shares, select_greedily
@@ -118,7 +119,7 @@ def submit_blend(
     alone, winner = concurrently(
         spark,
         lambda: tune_each(scored_rows(predictions, labels, n_classes), members, n_classes),
-        lambda: best_blend(aligned, vector_columns(len(members)), n_classes, step),
+        lambda: find_best_blend(aligned, vector_columns(len(members)), n_classes, step),
     )
     weights, tuned = winner or ([0.0] * len(members), Tuned.untouched(n_classes))
     blended = blend(predictions, dict(zip(members, weights)), n_classes)
