@@ -4,12 +4,11 @@ A table of records has the BINARY column ``record`` with one whole WARC record p
 shuffle. New identifiers follow from those of the sources, so a retried task or a second run writes the same bytes.
 """
 
-import gzip
 import io
 import json
 import uuid
-import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,10 +20,14 @@ from foldwise.functions.sqltext import quote
 from foldwise.llm.markup import read_page
 from foldwise.llm.text import CHUNK_BYTES, slices
 from foldwise.llm.warc_format import SEPARATOR, Malformed, Message, contradicts, decoded_body, digest, serialise
+from foldwise.llm.warc_stream import PIECE_BYTES, split_records
 from foldwise.sources.filesystem import open_in_task, read_in_parts
 
 HELD_BYTES = 64 * 2**20
 
+# A megabyte from a hostile server can inflate to a gigabyte, so by default a body may take this much memory.
+MAX_INFLATED_BYTES = 2**27
+
 # An object store answers each read with a request of its own, so reads are large.
 _READ_BYTES = 8 * 2**20
 
@@ -47,7 +50,7 @@ _HTML_TYPES = ("text/html", "application/xhtml+xml")
 _CONTENT_TYPES = {"metadata": "application/json", "conversion": "text/plain; charset=utf-8"}
 
 
-def build_derivatives(records: DataFrame) -> DataFrame:
+def build_derivatives(records: DataFrame, max_inflated_bytes: int | None = MAX_INFLATED_BYTES) -> DataFrame:
     """A ``metadata`` record for every response and, if it holds HTML or plain text, a ``conversion`` record.
 
     Both refer to the response and keep its address and date; the metadata also names its conversion. Its JSON holds all
@@ -56,8 +59,10 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     :data:`DERIVATIVE` after the other columns of its source row.
 
     Records of other types give no row. A null, empty or cut record gives one row that holds only the ``problem``. A
-    response with a wrong digest or an unreadable body gets its metadata and a ``problem``, but no conversion. A
-    response without an identifier gets one from its bytes, and a repeated response gives its derivatives again.
+    response with a wrong digest or an unreadable body gets its metadata and a ``problem``, but no conversion. So does
+    one whose body inflates beyond ``max_inflated_bytes``, a limit that None lifts, and one without a content type
+    unless it begins with a tag. Any other body is converted whole, however long. A response without an identifier gets
+    one from its bytes, a repeated response gives its derivatives again, and an empty table stays empty.
     """
     names = records.drop(*DERIVATIVE.names).columns
     # Carried columns travel under numbers, as mapInArrow cannot take every name.
@@ -68,7 +73,8 @@ def build_derivatives(records: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(pc.binary_length(batch["record"]).fill_null(0).to_numpy(), CHUNK_BYTES):
                 sources = batch[part]
-                made = pa.array(map(_derivatives, sources["record"].to_pylist()), pa.list_(DERIVATIVE))
+                rows = (_derivatives(record, max_inflated_bytes) for record in sources["record"].to_pylist())
+                made = pa.array(rows, pa.list_(DERIVATIVE))
                 kept = [sources[name].take(made.value_parent_indices()) for name in carried.names]
                 yield pa.record_batch([*kept, *made.flatten().flatten()], [*carried.names, *DERIVATIVE.names])
 
@@ -80,18 +86,18 @@ def _identifier(name: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"
 
 
-def _derivatives(record: bytes | None) -> list[dict]:
+def _derivatives(record: bytes | None, max_inflated_bytes: int | None) -> list[dict]:
     try:
         source = Message.parse(record or b"", "WARC/")
         length = source.content_length()
+        if len(source.body) < length or source.body[length:].strip():
+            raise Malformed("the block ends early" if len(source.body) < length else "the block ends late")
     except Malformed as problem:
-        return [{"problem": str(problem)}]
-    if len(source.body) < length:
-        return [{"problem": "the block ends early"}]
+        return [{"problem": f"{problem}; {len(record or b''):,} bytes skipped"}]
     if source.get("warc-type").lower() != "response":
         return []
 
-    blocks, findings = _convert(source, source.body[:length])
+    blocks, findings = _convert(source, source.body[:length], max_inflated_bytes)
     source_id = source.get("warc-record-id") or _identifier(digest(record))
     uri, date = source.get("warc-target-uri") or None, source.get("warc-date") or None
     ids = {kind: _identifier(f"{kind} {source_id}") for kind in blocks}
@@ -112,7 +118,7 @@ def _derivatives(record: bytes | None) -> list[dict]:
     return rows
 
 
-def _convert(source: Message, block: bytes) -> tuple[dict[str, bytes], dict[str, str | None]]:
+def _convert(source: Message, block: bytes, limit: int | None) -> tuple[dict[str, bytes], dict[str, str | None]]:
     """The blocks of a response's derivatives by record type, and what was found out about the response."""
     block_digest = source.get("warc-block-digest") or digest(block)
     payload_digest, described, text, problem = source.get("warc-payload-digest") or None, {}, None, None
@@ -130,11 +136,13 @@ def _convert(source: Message, block: bytes) -> tuple[dict[str, bytes], dict[str,
         if wrong_payload or contradicts(block_digest, block):
             raise Malformed("a digest does not match")
         media_type = response.get("content-type").partition(";")[0].strip().lower()
-        if media_type in _HTML_TYPES:
-            text, title, metas, links = read_page(decoded_body(response))
+        if not media_type and not decoded_body(response, limit).lstrip().startswith("<"):
+            raise Malformed("no content type")
+        if not media_type or media_type in _HTML_TYPES:
+            text, title, metas, links = read_page(decoded_body(response, limit))
             described["HTML-Metadata"] = {"Head": {"Title": title, "Metas": metas}, "Links": links}
         elif media_type == "text/plain":
-            text = decoded_body(response)
+            text = decoded_body(response, limit)
     except Malformed as error:
         problem = str(error)
 
@@ -150,8 +158,8 @@ def read_records(spark: SparkSession, path: str, held_bytes: int = HELD_BYTES) -
     """The ``path`` and each ``record`` of the plain or gzipped WARC files that ``path`` matches.
 
     Spark reads a file of up to ``held_bytes`` whole. A larger one, of any size, is streamed so that its task holds only
-    a few records at a time, unless it lies in a store that only Spark can open. Where a file is damaged, it ends with
-    a record that :func:`build_derivatives` reports as a problem.
+    a few records at a time, unless it lies in a store that only Spark can open. A damaged stretch becomes one row,
+    which :func:`build_derivatives` reports as a problem, and reading goes on with the next record or gzip member.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,25 +188,7 @@ def _in_chunks(records: Iterator[bytes]) -> Iterator[list[bytes]]:
 
 
 def _split(file: pa.NativeFile) -> Iterator[bytes]:
-    stream = io.BufferedReader(file, _READ_BYTES)
-    if stream.peek(2).startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
-    lines = []
-    try:
-        for line in stream:
-            if line.strip():
-                lines.append(line)
-            elif lines:
-                record = bytearray().join([*lines, line])
-                end = len(record) + Message.parse(bytes(record), "WARC/").content_length()
-                while piece := stream.read(min(end - len(record), CHUNK_BYTES)):
-                    record += piece
-                yield bytes(record + SEPARATOR if len(record) == end else record)
-                lines = []
-    except (Malformed, EOFError, gzip.BadGzipFile, zlib.error):
-        lines.append(b"")
-    if lines:
-        yield b"".join(lines)
+    return split_records(iter(partial(io.BufferedReader(file, _READ_BYTES).read, PIECE_BYTES), b""))
 
 
 def write_records(derivatives: DataFrame, folder: str, compression: str = "gzip") -> None:

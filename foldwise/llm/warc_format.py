@@ -9,10 +9,7 @@ from dataclasses import dataclass
 
 SEPARATOR = b"\r\n\r\n"
 
-# A body that inflates beyond this size is reported instead of being unpacked.
-MAX_INFLATED_BYTES = 2**27
-
-_BLANK_LINE = re.compile(rb"\n\r?\n")
+BLANK_LINE = re.compile(rb"\n\r?\n")
 _CHUNK_HEAD = re.compile(rb"\s*([0-9A-Fa-f]{1,15})[^\n]*\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 
@@ -32,7 +29,7 @@ class Message:
 
     @classmethod
     def parse(cls, data: bytes, protocol: str) -> "Message":
-        end = _BLANK_LINE.search(data) if data.startswith(protocol.encode()) else None
+        end = BLANK_LINE.search(data) if data.startswith(protocol.encode()) else None
         if not end:
             raise Malformed(f"no {protocol} header")
         head = data[: end.start()].decode(errors="replace").replace("\r", "")
@@ -76,14 +73,14 @@ def contradicts(labelled_digest: str, data: bytes) -> bool:
     return value != actual.hex() and value.rstrip("=") != base64.b32encode(actual).decode().lower().rstrip("=")
 
 
-def decoded_body(response: Message) -> str:
+def decoded_body(response: Message, max_inflated_bytes: int | None) -> str:
     """The text of an HTTP response, with chunking and compression undone.
 
     The character set is that of the header, else that which the start of the body declares, else UTF-8.
     """
     body = _unchunked(response.body) if "chunked" in response.get("transfer-encoding").lower() else response.body
     if (coding := response.get("content-encoding").lower()) not in ("", "identity"):
-        body = _inflated(body, coding)
+        body = _inflated(body, coding, max_inflated_bytes)
     declared = _CHARSET.search(response.get("content-type")) or _CHARSET.search(body[:1024].decode("latin-1"))
     try:
         text = body.decode(declared[1] if declared else "utf-8", "replace")
@@ -103,15 +100,17 @@ def _unchunked(body: bytes) -> bytes:
     return b"".join(pieces) if pieces else body
 
 
-def _inflated(body: bytes, coding: str) -> bytes:
+def _inflated(body: bytes, coding: str, limit: int | None) -> bytes:
     if coding not in ("gzip", "x-gzip", "deflate"):
         raise Malformed(f"unsupported content encoding {coding}")
     for framing in (zlib.MAX_WBITS + 32, -zlib.MAX_WBITS):
         inflater = zlib.decompressobj(framing)
         try:
-            inflated = inflater.decompress(body, MAX_INFLATED_BYTES)
+            inflated = inflater.decompress(body, 0 if limit is None else limit + 1)
         except zlib.error:
             continue
+        if limit is not None and len(inflated) > limit:
+            raise Malformed(f"the body inflates beyond the limit of {limit:,} bytes")
         if inflater.eof:
             return inflated
-    raise Malformed("the compressed body is damaged or too large")
+    raise Malformed("the compressed body is damaged")

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import json
+import re
 
 import pytest
 
@@ -128,3 +129,33 @@ def test_files_are_read_and_written_as_whole_records(spark, tmp_path, held_bytes
 def test_a_file_that_only_spark_can_open_is_read_whole(spark, tmp_path, mounted):
     (tmp_path / "a.warc").write_bytes(response(b"x") * 2)
     assert [row.record for row in read_records(spark, mounted, held_bytes=0).collect()] == [response(b"x")] * 2
+
+
+def test_one_damaged_record_in_a_hundred_costs_no_other(spark, tmp_path):
+    sources = [response(f"<p>{prose(n, 400)}".encode(), number=n) for n in range(100)]
+    head, length, rest = re.split(rb"(?<=Content-Length: )(\d+)", sources[1])
+    stated = {"words": b"many", "short": b"90", "long": length + b"0", "endless": b"9" * 15}
+    damaged = {name: head + value + rest for name, value in stated.items()} | {"headless": rest}
+    for name, record in damaged.items():
+        (tmp_path / f"{name}.warc").write_bytes(b"".join([sources[0], record, *sources[2:]]))
+    members = list(map(gzip.compress, sources))
+    packed = members[1]
+    for name, member in {"cut": packed[:300], "zeroed": packed[:200] + bytes(50) + packed[250:], "bare": rest}.items():
+        (tmp_path / f"{name}.warc.gz").write_bytes(b"".join([members[0], member, *members[2:]]))
+
+    derived = build_derivatives(read_records(spark, str(tmp_path))).toPandas().groupby("path")
+    assert len(derived) == 8
+    for _, rows in derived:
+        converted = rows[rows.warc_type == "conversion"]
+        assert converted.refers_to.tolist() == [f"<urn:test:{n}>" for n in range(100) if n != 1]
+        assert [bool(re.search(r"; [\d,]+ bytes skipped", problem)) for problem in rows.problem.dropna()] == [True]
+
+
+def test_the_inflation_limit_can_be_lifted_and_a_missing_content_type_is_noticed(spark):
+    packed = response(gzip.compress(b"a" * 5000), "Content-Type: text/plain\r\nContent-Encoding: gzip")
+    records = table(spark, [packed, response(b" <p>Hello", "Server: x"), response(b"\x89PNG", "Server: x")])
+    for limit, problem in ((4999, "the body inflates beyond the limit of 4,999 bytes"), (5000, None), (None, None)):
+        rows = build_derivatives(records, limit).collect()
+        assert [row.problem for row in rows if row.warc_type == "metadata"] == [problem, None, "no content type"]
+        texts = [parse(row.record)[1] for row in rows if row.warc_type == "conversion"]
+        assert texts == [b"a" * 5000] * (not problem) + [b"Hello"]
