@@ -4,9 +4,11 @@ A *seed* is the hash of ``min_match`` consecutive words. Every tile is made of s
 on seeds finds all pairs that can reach the required coverage, and only those are tiled.
 """
 
+import logging
 from collections import defaultdict, deque
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from foldwise.dataset import union
 from foldwise.llm.frames import row_key, with_fields, with_findings
 from foldwise.llm.seed_join import candidate_pairs
 from foldwise.llm.text import InvertedIndex, KarpRabin, Words, map_texts, readable
 from foldwise.runtime import aggregate, checkpoint
 
+log = logging.getLogger(__name__)
+
 # A benchmark of this many bytes makes an index of about 100 MB in each worker, and takes about 700 MB to build.
 INDEXED_BYTES = 16 * 2**20
 
@@ -98,21 +103,36 @@ class Tiler:
 
 @dataclass(frozen=True)
 class Tiling:
-    """A document is contaminated if tiles of ``min_match`` words or more cover ``min_coverage`` of an item's words."""
+    """A document is contaminated if tiles of ``min_match`` words or more cover ``min_coverage`` of an item's words.
+
+    An item shorter than a tile must be there whole. One of fewer than ``min_item_words`` words, such as a bare "Yes",
+    would condemn innocent texts, so it is not searched for and a warning says how many of those there are.
+    """
 
     min_match: int = 4
     min_coverage: float = 0.5
+    min_item_words: int = 3
 
     def __post_init__(self):
-        if self.min_match < 1 or not 0 < self.min_coverage <= 1:
+        if min(self.min_match, self.min_item_words) < 1 or not 0 < self.min_coverage <= 1:
             raise ValueError("a tile needs at least one word, and the coverage must be above 0 and at most 1")
 
+    def widths(self, items: Words) -> np.ndarray:
+        """The words in each item's seeds; 0 for one that is not searched for."""
+        lengths = np.diff(items.bounds)
+        return np.minimum(lengths, self.min_match) * (lengths >= self.min_item_words)
+
+    def warn_of_short_items(self, n_items: int) -> None:
+        if n_items:
+            log.warning("%d benchmark items have under %d words and cannot match", n_items, self.min_item_words)
+
     def matches(self, items: Iterable[tuple[int | None, np.ndarray]], words: Words, text: int) -> list[tuple]:
         """The id, coverage and tiles of each of the ``items`` that the text with this number covers enough."""
-        tiler, found = Tiler(words.ids_of(text), self.min_match), []
+        tiler, found = cache(partial(Tiler, words.ids_of(text))), []
         starts, ends = words.starts[words.bounds[text] :], words.ends[words.bounds[text] :]
         for item_id, item in items:
-            tiles = sorted((starts[at], ends[at + n - 1], start, n) for start, at, n in tiler.tiles(item))
+            laid = tiler(min(len(item), self.min_match)).tiles(item)
+            tiles = sorted((starts[at], ends[at + n - 1], start, n) for start, at, n in laid)
             if (coverage := sum(n for *_, n in tiles) / len(item)) >= self.min_coverage:
                 found.append((item_id, coverage, tiles))
         return found
@@ -123,10 +143,10 @@ def find_contamination(
 ) -> DataFrame:
     """Add ``matches``, the items of ``benchmark`` (``item_id``, ``text``) that a text holds, and ``contaminated``.
 
-    Words are runs of letters and digits in any case. Matches come in order of ``item_id``, each with its ``coverage``
-    and its ``tiles``: a span of the text, the first ``item_word`` that it matches, and ``n_words``. Null and empty
-    texts match nothing, and neither do items of fewer words than a tile. Repeated items count once, a null item id is
-    reported as null, and repeated documents each get their result.
+    Words are those of :class:`Words`. Matches come in order of ``item_id``, each with its ``coverage`` and its
+    ``tiles``: a span of the text, the first ``item_word`` that it matches, and ``n_words``. Null and empty texts match
+    nothing, and long ones are searched whole. Repeated items count once, a null item id is reported as null, repeated
+    documents each get their result, and an empty benchmark contaminates nothing.
 
     The seeds of a benchmark of up to ``indexed_bytes`` are broadcast and joined inside the tasks, in one pass without a
     shuffle. Those of a larger one are joined by a shuffle, and the texts pass through one. The results are the same.
@@ -152,21 +172,27 @@ class _ItemIndex:
         self.tiling, self.item_ids = tiling, [item_id for item_id, _ in items]
         self.items = Words.of([text for _, text in items])
         self.lengths = np.diff(self.items.bounds)
-        self.seeds = InvertedIndex(*self.items.grams(tiling.min_match))
+        self.seeds, widths = {}, tiling.widths(self.items)
+        tiling.warn_of_short_items(np.count_nonzero(widths == 0))
+        for width in set(widths.tolist()) - {0}:
+            positions, seeds = self.items.grams(width)
+            own = widths[self.items.owner[positions]] == width
+            self.seeds[width] = InvertedIndex(positions[own], seeds[own])
 
     def matches(self, texts: list[str]) -> list[list[tuple]]:
         words, found = Words.of(texts), [[] for _ in texts]
-        positions, seeds = words.grams(self.tiling.min_match)
-        hits = self.seeds.hits(seeds)
-        owners, firsts = np.unique(words.owner[positions[hits]], return_index=True)
-        for text, shared in zip(owners.tolist(), np.split(seeds[hits], firsts[1:])):
-            if items := [(self.item_ids[k], self.items.ids_of(k)) for k in self._candidates(np.unique(shared))]:
-                found[text] = self.tiling.matches(items, words, text)
+        for width, index in self.seeds.items():
+            positions, seeds = words.grams(width)
+            hits = index.hits(seeds)
+            owners, firsts = np.unique(words.owner[positions[hits]], return_index=True)
+            for text, shared in zip(owners.tolist(), np.split(seeds[hits], firsts[1:])):
+                items = [(self.item_ids[k], self.items.ids_of(k)) for k in self._candidates(np.unique(shared), width)]
+                found[text] += self.tiling.matches(items, words, text)
         return found
 
-    def _candidates(self, seeds: np.ndarray) -> list[int]:
+    def _candidates(self, seeds: np.ndarray, width: int) -> list[int]:
         """The items of which these seeds cover enough words."""
-        width, starts = self.tiling.min_match, np.sort(self.seeds.join(seeds)[1])
+        starts = np.sort(self.seeds[width].join(seeds)[1])
         items, firsts = np.unique(self.items.owner[starts], return_index=True)
         covered = np.add.reduceat(np.minimum(np.diff(starts, append=starts[-1] + width), width), firsts)
         return items[covered / self.lengths[items] >= self.tiling.min_coverage].tolist()
@@ -176,7 +202,11 @@ def _candidates_by_shuffle(docs: DataFrame, items: DataFrame, tiling: Tiling) ->
     """Per document ``key``, as ``value``, the items that its own seeds may cover enough."""
     items = checkpoint(items.selectExpr(f"{row_key('item_id')} AS item", "item_id", "make_valid_utf8(text) AS text"))
     texts = docs.selectExpr(f"{row_key()} AS key", "text")
-    pairs = candidate_pairs(texts, items, tiling.min_match, tiling.min_coverage)
+    sized = items.withColumn("width", map_texts("text", lambda some: tiling.widths(Words.of(some)), pa.int64()))
+    counts = dict(map(tuple, aggregate(sized, ["width"], "count(*)").collect()))
+    tiling.warn_of_short_items(counts.pop(0, 0))
+    of_width = {width: sized.where(F.col("width") == width) for width in counts or [tiling.min_match]}
+    pairs = union([candidate_pairs(texts, own, width, tiling.min_coverage) for width, own in of_width.items()])
     return aggregate(pairs.join(items, "item"), ["key"], "collect_list(struct(item_id, text)) AS value")
 
 

@@ -80,13 +80,26 @@ class KarpRabin:
         return hashes ^ hashes >> 29
 
 
+# The code points of scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana, and Han ideographs.
+_UNSPACED = (
+    *(range(0x0E00, 0x0F00), range(0x1000, 0x10A0), range(0x1780, 0x1800), range(0x3005, 0x3100)),
+    *(range(0x3400, 0xA000), range(0xF900, 0xFB00), range(0xFF66, 0xFFA0), range(0x20000, 0x40000)),
+)
+
+# The bit, above those of any code point, that marks a letter of such a script.
+_ALONE = 2**21
+
+
 def _folded(character: str) -> int:
-    return ord(character.lower()[0]) if character.isalnum() else 0
+    if not character.isalnum():
+        return 0
+    return ord(character.lower()[0]) + _ALONE * any(ord(character) in script for script in _UNSPACED)
 
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts in one sequence. A word is a run of letters and digits, whatever their case.
+    """The words of some texts in one sequence. A word is a run of letters and digits, whatever their case, or a
+    single letter of a script that is written without spaces.
 
     Word i has the hash ``ids[i]`` and spans ``starts[i]:ends[i]`` of text ``owner[i]``. Text t holds the words
     ``bounds[t]:bounds[t + 1]``.
@@ -102,7 +115,9 @@ class Words:
     def of(cls, texts: Sequence[str]) -> "Words":
         origins = np.cumsum([0, *(len(text) + 1 for text in texts)])
         letters = map_characters(code_points(" ".join(texts)), _folded, np.uint32)
-        edges = np.flatnonzero(np.diff(letters != 0, prepend=False, append=False))
+        edges = np.flatnonzero(np.diff((letters != 0) & (letters < _ALONE), prepend=False, append=False))
+        if len(alone := np.flatnonzero(letters >= _ALONE)):
+            edges = np.sort(np.r_[edges, alone, alone + 1])
         starts, ends = edges[::2], edges[1::2]
         bounds = np.searchsorted(starts, origins)
         owner = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(bounds))

@@ -4,7 +4,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from foldwise.llm import decontamination, queries
-from foldwise.llm.decontamination import INDEXED_BYTES, Tiler, drop_contaminated, find_contamination, greedy_tiles
+from foldwise.llm.decontamination import (
+    INDEXED_BYTES,
+    Tiler,
+    Tiling,
+    drop_contaminated,
+    find_contamination,
+    greedy_tiles,
+)
 from foldwise.runtime import small_frame
 from tests.llm.corpus import ODD_ROWS, collect_with_clashes, documents, prose, with_clashes
 from tests.support import rows_of
@@ -70,6 +77,20 @@ def test_reordered_and_edited_passages_are_caught_and_scraps_are_not(scattered,
     assert tiles == [(piece.rstrip("."), 5 * number) for number, piece in enumerate(pieces)][::-1]
 
 
+@BOTH_JOINS
+def test_short_and_unspaced_items_are_caught_and_shorter_ones_are_reported(spark, indexed_bytes, caplog):
+    chinese = "小明有五个苹果。他吃了两个，还剩几个？"
+    items = benchmark(spark, [(1, "Who wrote Hamlet?"), (2, chinese), (3, "Yes")])
+    docs = documents(spark, ["Yes, and who wrote HAMLET then", "Who wrote it? Hamlet", f"第3题是{chinese}答案", "小明有猫"])
+
+    def found(tiling: Tiling) -> list:
+        return rows_of(find_contamination(docs, items, tiling, indexed_bytes), "doc_id", "matches.item_id")
+
+    assert found(Tiling()) == [(0, [1]), (1, []), (2, [2]), (3, [])]
+    assert "1 benchmark items have under 3 words" in caplog.text
+    assert found(Tiling(min_item_words=1))[0] == (0, [1, 3])
+
+
 @BOTH_JOINS
 def test_odd_rows(scattered, indexed_bytes):
     items = [(1, prose(902, 20))] * 2 + [(None, prose(901, 30)), (2, None), (3, ""), (4, "end"), (5, "o " * 900)]
