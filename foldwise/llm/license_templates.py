@@ -1,15 +1,18 @@
-"""The wording of common public licenses: their one-line notices, standard headers and short full texts."""
+"""The wording of common public licenses: their tags, one-line notices, standard headers and full texts."""
 
+from importlib.resources import files
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a license. A match must hold the ``key`` phrase word for word; it tells close relatives apart."""
+    """One wording of a license. A match must hold two phrases word for word: the ``key``, which tells close relatives
+    apart, and in or just before it the ``grant``, which tells a notice from a mere mention of the title."""
 
     license: str
     form: str
     text: str
     key: str = ""
+    grant: str = ""
 
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -34,6 +37,7 @@ distribution."""
 _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
 
+_APACHE_TITLE = "Apache License, Version 2.0"
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
 required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
@@ -70,7 +74,7 @@ def _gnu(license: str, name: str, version: str) -> list[Template]:
     title = f"{name}, version {version}"
     grant = f"{name} as published by the Free Software Foundation, either version {version}"
     return [
-        Template(license, "notice", f"This work is licensed under the {title}.", title),
+        Template(license, "notice", f"This work is licensed under the {title}.", title, "under"),
         Template(license, "header", _GNU.format(grant=grant, name=name), grant),
     ]
 
@@ -79,23 +83,38 @@ def _creative_commons(code: str) -> list[Template]:
     short, spelled = f"CC {code} 4.0", "-".join(_CC_ELEMENTS[part] for part in code.split("-"))
     title = f"Creative Commons {spelled} 4.0"
     return [
-        Template(f"CC-{code}-4.0", "notice", f"Licensed under {short}.", short),
+        Template(f"CC-{code}-4.0", "notice", f"Licensed under {short}.", short, "under"),
         Template(f"CC-{code}-4.0", "header", f"This work is licensed under a {title} International License.", title),
     ]
 
 
-TEMPLATES = (
-    Template("MIT", "notice", "Released under the MIT License.", "MIT License"),
+def _long_texts() -> list[Template]:
+    """The licenses that are kept as their publishers' own files, each named by its SPDX identifier."""
+    kept = sorted(files(__package__).joinpath("license_texts").iterdir(), key=lambda file: file.name)
+    texts = {file.name.removesuffix(".txt"): file.read_text("utf-8").strip(" \n\t.!>]") for file in kept}
+    return [Template(license, "text", text) for license, text in texts.items()]
+
+
+def _tag(license: str) -> Template:
+    return Template(license, "tag", f"SPDX-License-Identifier: {license}", f"Identifier: {license}")
+
+
+_RESERVED = Template("All-Rights-Reserved", "notice", "All rights reserved.", "All rights reserved")
+
+_WORDINGS = (
+    Template("MIT", "notice", "Released under the MIT License.", "MIT License", "under"),
     Template("MIT", "text", _MIT),
     Template("ISC", "text", _ISC, "copyright notice"),
     Template("BSD-2-Clause", "text", _BSD),
     Template("BSD-3-Clause", "text", f"{_BSD} {_BSD_THIRD_CLAUSE}", "endorse or promote"),
-    Template("Apache-2.0", "notice", "Licensed under the Apache License, Version 2.0.", "Apache License, Version 2.0"),
+    Template("Apache-2.0", "notice", f"Licensed under the {_APACHE_TITLE}.", _APACHE_TITLE, "under"),
     Template("Apache-2.0", "header", _APACHE, "Apache License"),
     Template("MPL-2.0", "header", _MPL, "Mozilla Public License"),
     Template("Unlicense", "text", _UNLICENSE),
     Template("CC0-1.0", "notice", "This work is marked with CC0 1.0 Universal.", "CC0 1.0"),
-    Template("All-Rights-Reserved", "notice", "All rights reserved.", "All rights reserved"),
     *(template for member in _GNU_FAMILY for template in _gnu(*member)),
     *(template for code in _CC_FAMILY for template in _creative_commons(code)),
+    *_long_texts(),
 )
+
+TEMPLATES = (*_WORDINGS, *map(_tag, dict.fromkeys(wording.license for wording in _WORDINGS)), _RESERVED)

@@ -38,6 +38,13 @@ MAX_TEMPLATE_WORDS = _FIELD // 4
 # A text can hit a template at every word, so its places are aligned in blocks.
 _PLACES_AT_ONCE = 1024
 
+# A place is aligned if it has a hit for every so many of the template's fingerprints, and at least one. Any English
+# text shares a few phrases with a license of many pages.
+_FINGERPRINTS_PER_HIT = 50
+
+# A grant may begin this many words before its match, as in "under the terms of the ...".
+_GRANT_REACH = 4
+
 
 def find_licenses(
     docs: DataFrame,
@@ -51,11 +58,12 @@ def find_licenses(
 
     A match names its template's ``license`` and ``form``, the ``n_matched`` words of it that were aligned, their share
     ``coverage``, and the span from ``start`` to ``end``. Of overlapping matches the best alignment stays, then the
-    higher coverage, then the earlier template. A null or empty text has none, and every row is scanned on its own.
+    higher coverage, then the earlier template. A null or empty text has none, every row is scanned whole and on its
+    own, and an empty table stays empty.
 
     Args:
-        gram_words, window: a text that shares ``gram_words + window - 1`` consecutive words with a template is sure to
-            be aligned with it.
+        gram_words, window: a text that shares ``gram_words + window - 1`` consecutive words with a template of up to a
+            hundred fingerprints is sure to be aligned with it. A longer one needs such a run per fifty fingerprints.
         band: by how many words insertions and deletions may shift a match; at most half the template.
     """
     scanner = _Scanner(templates, min_coverage, gram_words, window, band)
@@ -95,7 +103,7 @@ class _Scanner:
     def __init__(self, templates: Sequence[Template], min_coverage: float, gram_words: int, window: int, band: int):
         self.templates, self.min_coverage, self.gram_words, self.band = templates, min_coverage, gram_words, band
         self.words = Words.of([template.text for template in templates])
-        self.keys = Words.of([template.key for template in templates])
+        self.phrases = Words.of([phrase for template in templates for phrase in (template.key, template.grant)])
         if len(self.words.ids) > MAX_TEMPLATE_WORDS or (np.diff(self.words.bounds) < gram_words).any():
             raise ValueError(f"templates need {gram_words} words each and may have {MAX_TEMPLATE_WORDS:,} in all")
         positions, hashes = self.words.grams(gram_words)
@@ -105,6 +113,7 @@ class _Scanner:
             # A short notice gets a narrower window, so that one changed word cannot hide all its fingerprints.
             chosen[own[winnow(hashes[own], max(1, min(window, len(own) // 4)))]] = True
         self.index = InvertedIndex(positions[chosen], hashes[chosen])
+        self.min_hits = np.bincount(owners[chosen], minlength=len(templates)) // _FINGERPRINTS_PER_HIT
 
     def scan(self, texts: list[str]) -> list[list[tuple]]:
         words = Words.of(texts)
@@ -124,10 +133,21 @@ class _Scanner:
         at, numbers = positions[hits[probe]], self.words.owner[indexed]
         places = np.column_stack([words.owner[at], at - (indexed - self.words.bounds[numbers])])
         for number in np.unique(numbers).tolist():
-            template, key = self.words.ids_of(number), self.keys.ids_of(number).tobytes()
-            own, band = np.unique(places[numbers == number], axis=0), min(self.band, len(template) // 2)
-            blocks = np.split(own, range(_PLACES_AT_ONCE, len(own), _PLACES_AT_ONCE))
-            aligned = np.vstack([align(template, words, *block.T, band) for block in blocks])
-            for score, n_matched, first, last in aligned[aligned[:, 1] / len(template) >= self.min_coverage].tolist():
-                if key in words.ids[first : last + 1].tobytes():
-                    yield score, n_matched / len(template), self.templates[number], n_matched, first, last
+            template = self.words.ids_of(number)
+            key, grant = (self.phrases.ids_of(place).tobytes() for place in (2 * number, 2 * number + 1))
+            band = min(self.band, len(template) // 2)
+            own = _supported(places[numbers == number], band, self.min_hits[number])
+            for start in range(0, len(own), _PLACES_AT_ONCE):
+                aligned = align(template, words, *own[start : start + _PLACES_AT_ONCE].T, band)
+                covering = aligned[aligned[:, 1] / len(template) >= self.min_coverage]
+                for score, n_matched, first, last in covering.tolist():
+                    lead = max(first - _GRANT_REACH, words.bounds[words.owner[first]])
+                    if key in words.ids[first : last + 1].tobytes() and grant in words.ids[lead : last + 1].tobytes():
+                        yield score, n_matched / len(template), self.templates[number], n_matched, first, last
+
+
+def _supported(hits: np.ndarray, band: int, min_hits: int) -> np.ndarray:
+    """The distinct places, as text and origin, that have so many hits within the band around them."""
+    places, origins = np.unique(hits, axis=0), np.sort(hits[:, 1])
+    nearby = np.searchsorted(origins, places[:, 1] + band, "right") - np.searchsorted(origins, places[:, 1] - band)
+    return places[nearby >= min_hits]

@@ -1,4 +1,5 @@
 import re
+from random import Random
 
 import numpy as np
 import pytest
@@ -63,6 +64,24 @@ def test_edited_wordings_report_what_is_left_of_them(spark):
     assert [(found.start, found.end) for found in twice] == [(0, 19), (21, 40)]
 
 
+def test_full_texts_are_still_named_when_a_tenth_of_their_words_is_edited(spark):
+    random, full = Random(0), [template for template in TEMPLATES if template.form == "text" and not template.key]
+
+    def edited(word: str) -> str:
+        return random.choice(["", "other", f"{word} more"]) if random.random() < 0.1 else word
+
+    found = scan(spark, [" ".join(map(edited, template.text.split())) for template in full])
+    assert [[match.license for match in matches if match.form == "text"] for matches in found] == [
+        [template.license] for template in full
+    ]
+
+
+def test_a_title_counts_only_with_words_that_grant(spark):
+    title = "the GNU Affero General Public License, version 3"
+    texts = [f"We never use {title}.", "I dislike the MIT License.", f"Offered under the terms of {title}."]
+    assert [[match.license for match in found] for found in scan(spark, texts)] == [[], [], ["AGPL-3.0"]]
+
+
 def test_a_text_of_thousands_of_notices_loses_none(spark):
     (found,) = scan(spark, ["All rights reserved. " * 2500])
     assert [match.start for match in found] == list(range(0, 21 * 2500, 21))
