@@ -165,6 +165,7 @@ class _Reader:
         parts, position = [], start
         for match in _INTERPOLATION.finditer(self._text, start, end):
             maybe_text = bool(match[2]) and match.start() > start
-            parts += [Part(position, match.start(), quoted), Part(*match.span(), quoted, match[match.lastindex], maybe_text)]
+            variable = Part(*match.span(), quoted, match[match.lastindex], maybe_text)
+            parts += [Part(position, match.start(), quoted), variable]
             position = match.end()
         return [part for part in (*parts, Part(position, end, quoted)) if part.start < part.end]

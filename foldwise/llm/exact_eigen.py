@@ -1,8 +1,8 @@
-"""Eigenvalues and eigenvectors of a positive semidefinite integer matrix, by way of its exact characteristic polynomial.
+"""Eigenvalues and eigenvectors of a positive semidefinite integer matrix, from its exact characteristic polynomial.
 
-No rounding enters before the roots are isolated. So the rank and every multiplicity are exact, and a small eigenvalue is
-as accurate, relative to its size, as the largest. Matrices are NumPy arrays of Python integers, and polynomials are lists
-of coefficients from the constant upwards.
+No rounding enters before the roots are isolated. So the rank and every multiplicity are exact, and a small eigenvalue
+is as accurate, relative to its size, as the largest. Matrices are NumPy arrays of Python integers, and polynomials are
+lists of coefficients from the constant upwards.
 """
 
 import math

@@ -66,7 +66,7 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _span_columns(spans: str, base_kinds: Iterable[str], added_kind: str) -> list[str]:
-    """Each kind's count, all ``spans`` as ``kind:start:end``, and ``base_sha256`` of that list without the added kind."""
+    """Each kind's count, all ``spans`` as ``kind:start:end``, and ``base_sha256`` of those of the base kinds."""
 
     def listed(chosen: str) -> str:
         return f"array_join(transform({chosen}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"

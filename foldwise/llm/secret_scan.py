@@ -115,7 +115,8 @@ class Scanner:
         """How sensitive a name is: ``dbPassword`` fully, ``password_file`` and ``tokenizer`` not at all."""
         words = " ".join(_NAME_WORD.findall(name)).lower()
         hits = ((pattern.search(words), weight) for pattern, weight in self._sensitive.items())
-        return max((w for hit, w in hits if hit and DESCRIPTIVE_WORDS.isdisjoint(words[hit.end() :].split())), default=0)
+        holding = (weight for hit, weight in hits if hit and DESCRIPTIVE_WORDS.isdisjoint(words[hit.end() :].split()))
+        return max(holding, default=0)
 
     def scan(self, text: str) -> list[tuple]:
         """A text's secrets as records of ``SECRET``."""
@@ -138,7 +139,8 @@ class Scanner:
         weights = {name: self.weight(name) for name in {name for name, _ in assignments}}
         scores = [weights[name] * constant.plausibility for (name, _), constant in zip(assignments, constants)]
         seen = set()
-        for target in sorted((i for i, score in enumerate(scores) if score >= self.min_score), key=lambda i: -scores[i]):
+        targets = (index for index, score in enumerate(scores) if score >= self.min_score)
+        for target in sorted(targets, key=lambda index: -scores[index]):
             pending = [target]
             while pending:
                 if (source := pending.pop()) not in seen:

@@ -34,8 +34,8 @@ FORM_RATIO = 5
 _CLASSES, _CLASS_BITS = 12, 5
 _WHOLE = -1
 
-# Small blocks share a matrix product of about this many words. A block beyond ``TILE_WORDS`` is cut into tiles, and each
-# pair of tiles is a product of its own, in any task.
+# Small blocks share a matrix product of about this many words. A block beyond ``TILE_WORDS`` is cut into tiles, and
+# each pair of tiles is a product of its own, in any task.
 PRODUCT_WORDS = 400
 TILE_WORDS = 1024
 
@@ -67,7 +67,8 @@ def group_spellings(
         raise ValueError("a form must be at least twice as frequent, or forms could run in circles")
     long_enough = words.select("word").where(F.length("word") >= max(min_length, 1))
     vocabulary = checkpoint(aggregate(long_enough, ["word"], "count(*) AS n").where(F.col("n") >= min_count))
-    near = aggregate(near_words(vocabulary), ["word"], "count(*) AS n_near", "min(struct(-near_n AS rank, near)) AS best")
+    best = "min(struct(-near_n AS rank, near)) AS best"
+    near = aggregate(near_words(vocabulary), ["word"], "count(*) AS n_near", best)
     is_form = f"-best.rank >= {ratio} * n"
     formed = checkpoint(
         vocabulary.join(near, "word", "left").selectExpr(
@@ -117,7 +118,7 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
 
 
 class _Letters:
-    """Words as one run of code points: word i is ``codes[starts[i] :][: lengths[i]]``, and letter j is in ``owner[j]``."""
+    """Words as one run of ``codes``, with each word's ``starts`` and ``lengths`` and each letter's ``owner``."""
 
     def __init__(self, words: Sequence[str]):
         self.codes, self.lengths = code_points("".join(words)), np.array(list(map(len, words)), np.int64)
@@ -133,7 +134,8 @@ class _Letters:
         pair, step = expand(np.zeros_like(shorter), shorter)
         last, common = self.starts + self.lengths - 1, 0
         for origin, steps in ((self.starts, step), (last, -step)):
-            differs, agreeing = self.codes[origin[a][pair] + steps] != self.codes[origin[b][pair] + steps], shorter.copy()
+            differs = self.codes[origin[a][pair] + steps] != self.codes[origin[b][pair] + steps]
+            agreeing = shorter.copy()
             np.minimum.at(agreeing, pair[differs], step[differs])
             common += agreeing
         return (longer - shorter <= 1) & (common >= longer - 1)

@@ -99,7 +99,8 @@ class Whitening:
             return {0: sum((block.T @ block for block in padded), np.zeros((width, width))).ravel()}
 
         vectors = rows.selectExpr(f"{quote(column)} AS vector")
-        total = sum_over_partitions(vectors, moments, vectors.rdd.getNumPartitions(), width**2).get(0, np.zeros(width**2))
+        sums = sum_over_partitions(vectors, moments, vectors.rdd.getNumPartitions(), width**2)
+        total = sums.get(0, np.zeros(width**2))
         means = total.reshape(width, width) / max(total[0], 1)
         covariance = means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:])
         return float(np.abs(covariance - np.eye(width - 1)).max(initial=0))

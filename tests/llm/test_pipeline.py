@@ -2,6 +2,7 @@ import hashlib
 import re
 
 import pandas as pd
+import pytest
 
 import corpus_pipeline
 from foldwise.runtime import small_frame
@@ -45,6 +46,13 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert (tokens.n_tokens == tokens.ids.map(len)).all()
 
 
+@pytest.mark.parametrize(("stage", "n_kept"), list(zip(corpus_pipeline.STAGES[1:], [10, 6, 9, 10])))
+def test_each_later_stage_takes_odd_rows_by_itself(spark, tmp_path, stage, n_kept):
+    """The four texts without words are one class of near duplicates, and so is the repeated row."""
+    data_dir = write_tables(spark, tmp_path, ODD_ROWS, [], [prose(903, 30), None, ""])
+    assert stage[1](spark, spark.read.parquet(f"{data_dir}/documents.parquet"), data_dir).toArrow().num_rows == n_kept
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], []))
     assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"] and result.count() == 0

@@ -102,11 +102,13 @@ def test_harmless_code_and_prose_give_no_literal(code):
 
 
 def test_names_and_threshold_are_settings():
-    assert literals('door_pin = "73194"') == [] and literals('door_pin = "73194"', Scanner({"pin": 1}, 0.4)) == ["73194"]
+    code = 'door_pin = "73194"'
+    assert literals(code) == [] and literals(code, Scanner({"pin": 1}, 0.4)) == ["73194"]
 
 
 def test_shapes_equal_their_plain_patterns_and_spans_stay_inside_any_text():
-    pieces = ["token", "API_KEY", "ſecret", "secret", "AKIA", "A" * 13, "abcdef01", "\U0001f600", *"=:\"' \n\\<>(),+${}`"]
+    pieces = ["token", "API_KEY", "ſecret", "secret", "AKIA", "A" * 13, "abcdef01", "\U0001f600"]
+    pieces += "=:\"' \n\\<>(),+${}`"
     random, scanner = Random(0), Scanner()
     for _ in range(3000):
         found = scanner.scan(text := "".join(random.choices(pieces, [9] * 9 + [1] * (len(pieces) - 9), k=30)))
@@ -133,7 +135,7 @@ def test_odd_rows_clashing_columns_and_an_empty_table(spark):
 
 
 def test_the_job_equals_a_plain_search_of_the_sample(spark, sample_dir):
-    texts = dict(zip(*pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"]).to_pydict().values()))
+    texts = {doc["doc_id"]: doc["text"] for doc in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
     rows = queries.secret_spans(spark, sample_dir).collect()
     assert len(rows) == len(texts) and any(row.n_literals for row in rows)
     for row in rows:
