@@ -27,7 +27,7 @@ from foldwise.operators.members import (
 from foldwise.operators.selection import N_PICKS
 from foldwise.operators.splits import on_folds
 from foldwise.plans import assessment, bagging, choice, ingest, networks, recipe, search, stacking, submission, training
-from foldwise.plans.experiments import BASELINE_BOOSTER, feature_importance
+from foldwise.plans.experiments import BASELINE_BOOSTER, feature_importance, screen_features
 from foldwise.plans.neighbors import N_NEIGHBORS, train_neighbors
 from foldwise.plans.predictor import Predictor, label_delivery
 from foldwise.plans.saved_networks import NAME, NetworkPredictor, score_delivery, train_and_save, verify_and_score
@@ -194,6 +194,13 @@ def importance(context: Context) -> DataFrame:
     return feature_importance(context.dataset(), context.workspace, context.sized(BASELINE_BOOSTER, presets.BOOSTER))
 
 
+@_command(*_MODEL, _option("--group", 'a further group of SQL features, such as ug={"u_over_g":"u/g"}', **_ASSIGNMENTS))
+def screen(context: Context) -> DataFrame:
+    """Rank colours, ratios, absolute magnitudes and any further groups by what they add to the raw features."""
+    groups = experiments.FEATURE_GROUPS | {"absolute": sky.ABSOLUTE_MAGNITUDES} | dict(context.options.group)
+    return screen_features(context.dataset(), groups, context.workspace, context.sized(RandomForest(), presets.FOREST))
+
+
 @_command(_FOLDS, _option("--k", "neighbours that vote", type=int, default=N_NEIGHBORS))
 def neighbors(context: Context) -> DataFrame:
     """Cross-fit the vote of each object's nearest labelled objects."""

@@ -39,6 +39,8 @@ class Spec:
         quantile_bins: numeric columns, each with the numbers of equal-frequency bins to cut it into.
         crosses: pairs of numeric columns whose whole-number buckets are crossed, each under the prefix of its target
             encoding.
+        unknown_code: whether the network knows missing and unseen levels by a code of their own, instead of taking
+            them for the first level.
     """
 
     classes: Sequence[str]
@@ -49,6 +51,7 @@ class Spec:
     ratios: Sequence[Pair] = ()
     quantile_bins: Mapping[str, Sequence[int]] = field(default_factory=dict)
     crosses: Mapping[str, Pair] = field(default_factory=dict)
+    unknown_code: bool = False
 
     def __post_init__(self):
         if len(self.classes) < 2 or len(set(self.classes)) < len(self.classes):

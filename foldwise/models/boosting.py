@@ -197,7 +197,7 @@ class Booster:
             self._round(growing, scored)
 
     def model(self, index: int) -> Model:
-        """A run's best round so far. Its facts are that ``best_round``, all ``losses`` and what it was ``stopped_by``."""
+        """A run's best round so far, with facts: that ``best_round``, all ``losses``, what it was ``stopped_by``."""
         run = self.runs[index]
         best = run.best_round or len(run.rounds)
         stage = BoostedStage(self._edges, run.start, Trees.joined(run.rounds[:best]))

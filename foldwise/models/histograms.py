@@ -98,8 +98,8 @@ class Histograms:
         """Per node, the split that lowers the loss most by a Newton step on each side; the first feature's on ties.
 
         Each side keeps ``min_rows[node]`` rows and ``min_curvature``. Features from ``n_numeric`` on are categories.
-        Their levels are cut in the order of their own steps. That finds the best of all subsets (Fisher, JASA, 1958) or,
-        if a side of that one would be too small, the best allowed cut of this order.
+        Their levels are cut in the order of their own steps. That finds the best of all subsets (Fisher, JASA, 1958)
+        or, if a side of that one would be too small, the best allowed cut of this order.
         """
         if not len(self.cells):
             return

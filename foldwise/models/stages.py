@@ -39,7 +39,7 @@ class ForestStage:
 
 @dataclass(frozen=True)
 class BoostedStage:
-    """Boosted ``trees`` in the order of their rounds, the bin ``edges`` of the numerics and each class's first margin."""
+    """The bin ``edges`` of the numerics, each class's first margin, and ``trees`` in the order of their rounds."""
 
     edges: Sequence[np.ndarray]
     start: np.ndarray

@@ -1,4 +1,4 @@
-"""Regression trees over binned features, held in arrays so that a task can send a block of rows through many at once."""
+"""Regression trees over binned features, held in arrays so that a block of rows can go through many at once."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

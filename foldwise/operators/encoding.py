@@ -158,6 +158,11 @@ def clipped_code(name: str, n_levels: int) -> str:
     return f"least(greatest({quote(name)}, 0), {n_levels - 1})"
 
 
+def unknown_as_last(name: str, n_levels: int) -> str:
+    """A code in the range from 0 to ``n_levels - 1``, whose last value stands for ``UNKNOWN`` alone."""
+    return f"IF({quote(name)} = {UNKNOWN}, {n_levels - 1}, {quote(name)})"
+
+
 def code_cardinalities(coded: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per ``feature``: ``n_levels``, the rows of each ``split`` that clipping changes, and the rows it leaves at 0."""
     codes = coded.selectExpr("split", f"posexplode({array(map(quote, names))}) AS (position, code)")

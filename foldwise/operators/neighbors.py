@@ -114,7 +114,7 @@ def _search(visits: DataFrame, points: DataFrame, sizes: Mapping[int, int], k: i
     A crowded cell's points are cut into pieces and its visitors into parties, and each party meets each piece.
     """
     crowds = collect_summary(aggregate(visits, ["cell"], "count(*)"), "cells")
-    cuts = [(cell, math.ceil(sizes[cell] / PIECE_ROWS), math.ceil(n / PIECE_ROWS)) for cell, n in crowds if cell in sizes]
+    cuts = [(cell, *(math.ceil(size / PIECE_ROWS) for size in (sizes[cell], n))) for cell, n in crowds if cell in sizes]
     plan = F.broadcast(small_frame(visits.sparkSession, cuts, "cell INT, n_piece INT, n_party INT"))
 
     def dealt(rows: DataFrame, own: str, other: str):
@@ -131,7 +131,8 @@ def _search(visits: DataFrame, points: DataFrame, sizes: Mapping[int, int], k: i
 def _compare(party: pa.Table, piece: pa.Table, k: int) -> pa.Table:
     ours = [to_matrix(party[name].combine_chunks()).T[:, :, None] for name in ("x", "codes")]
     theirs = [to_matrix(piece[name].combine_chunks()).T.copy() for name in ("x", "codes")]
-    reach, kth, height, found = party["reach"].to_numpy(), min(k, len(piece)) - 1, _BLOCK_DISTANCES // len(piece) + 1, []
+    reach, kth, found = party["reach"].to_numpy(), min(k, len(piece)) - 1, []
+    height = _BLOCK_DISTANCES // len(piece) + 1
     for start in range(0, len(party), height):
         block = slice(start, start + height)
         distances = np.zeros((len(reach[block]), len(piece)))

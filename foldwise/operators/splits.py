@@ -117,7 +117,7 @@ def in_stratified_sample(
 
 
 def stratified_cap(rows: DataFrame, class_counts: Sequence[int], size: int, seed: int = SEED) -> tuple[str, list[int]]:
-    """The condition that keeps at most ``size`` rows with the shares of their ``label``, and the kept rows per class."""
+    """The condition that keeps at most ``size`` rows with their class shares, and the kept rows per ``label``."""
     present = {label: n for label, n in enumerate(class_counts) if n}
     quotas = proportional_quotas(present, size)
     kept = in_stratified_sample(rows, "label", size, seed, present)

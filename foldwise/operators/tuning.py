@@ -111,7 +111,7 @@ def true_class_first(vectors: Sequence[str], n_classes: int) -> list[str]:
     return [f"{value} AS p{number}" for number, value in enumerate(values)]
 
 
-def unpack_members(chunk: pa.RecordBatch, contests: Contests, n_classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def unpack_members(chunk: pa.RecordBatch, contests: Contests, n_classes: int) -> tuple[np.ndarray, ...]:
     """The labels, the probabilities as (member, class, row), and which rows all members get right for certain."""
     columns = chunk.columns[chunk.schema.get_field_index("label") + 1 :]
     members = np.stack([column.to_numpy() for column in columns]).reshape(-1, n_classes, len(chunk))

@@ -139,7 +139,7 @@ def submit_greedy_ensemble(
     name: str = "greedy_ensemble",
     n_picks: int = N_PICKS,
 ) -> DataFrame:
-    """Weight any number of stored members by :func:`select_greedily`, and store and submit as :func:`submit_blend` does.
+    """Weight any number of stored members by :func:`select_greedily`; store and submit as :func:`submit_blend` does.
 
     Picks are judged untuned on the labelled ids that all members cover, with ties to the first name. The earliest best
     ensemble is kept, and its multipliers are tuned on the same ids.

@@ -80,7 +80,8 @@ def _pick(step: int) -> str:
     tried = f"""(
     SELECT *, {largest()} AS predicted FROM (
         SELECT picks, class, {_mean_of("picks")}
-        FROM judged, (SELECT list_append(picks, base) AS picks FROM pick{step - 1}, unnest({list(STACK_BASES)}) AS _(base))
+        FROM judged,
+            (SELECT list_append(picks, base) AS picks FROM pick{step - 1}, unnest({list(STACK_BASES)}) AS _(base))
     )
 )"""
     best = f"SELECT * FROM tried{step} ORDER BY balanced_accuracy DESC, picks LIMIT 1"
@@ -89,7 +90,9 @@ def _pick(step: int) -> str:
 
 GREEDY_ENSEMBLE_SUBMISSION = f"""
 WITH {PREDICTIONS},
-gathered AS (SELECT split, id, map(list(member), list(proba)) AS vectors FROM usable WHERE member IN {STACK_BASES} GROUP BY ALL),
+gathered AS (
+    SELECT split, id, map(list(member), list(proba)) AS vectors FROM usable WHERE member IN {STACK_BASES} GROUP BY ALL
+),
 judged AS MATERIALIZED (
     SELECT class, vectors FROM gathered JOIN sky_train USING (id) WHERE split = 'oof' AND cardinality(vectors) = 8
 ),

@@ -103,7 +103,9 @@ FROM sky_test LEFT JOIN (SELECT * FROM usable WHERE member = 'tree_c' AND split
 LEFT JOIN tuned USING (member)"""
 
 INGEST_INFERRED_TYPES = f"""
-WITH headers AS (SELECT path, string_split(arg_min(line, piece), ',') AS names FROM csv_lines WHERE line_no = 1 GROUP BY 1),
+WITH headers AS (
+    SELECT path, string_split(arg_min(line, piece), ',') AS names FROM csv_lines WHERE line_no = 1 GROUP BY path
+),
 data AS (
     SELECT path, piece, line_no, string_split(line, ',') AS fields, len(fields) = len(names) AS votes
     FROM csv_lines JOIN headers USING (path) WHERE line_no > 1 AND line != ''

@@ -71,7 +71,7 @@ def release(checkpointed: DataFrame | RDD) -> None:
 
 @contextmanager
 def staged(rows: DataFrame, by: str) -> Iterator[DataFrame]:
-    """Write ``rows`` to a new scratch folder for the length of a block, so that one value of ``by`` can be read alone."""
+    """Keep ``rows`` in a new scratch folder for the length of a block, where each value of ``by`` is read alone."""
     spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "staged")
     try:
         rows.write.partitionBy(by).parquet(folder)

@@ -36,3 +36,9 @@ REDSHIFT_ZONES = {"near": 0.05, "low": 0.3, "mid": 1.0, "high": float("inf")}
 
 # What external catalogues write for a missing measurement.
 MISSING_MARKER = -9999.0
+
+# The speed of light over a Hubble constant of 70 km/s per megaparsec, in units of ten parsecs.
+HUBBLE_DISTANCE = 299_792.458 / 70 * 1e5
+
+# Each band's brightness as seen from ten parsecs, by Hubble's law. It is null unless the object recedes.
+ABSOLUTE_MAGNITUDES = {f"abs_{band}": f"{band} - 5 * log10(redshift * {HUBBLE_DISTANCE}D)" for band in BANDS}

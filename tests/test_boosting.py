@@ -159,7 +159,8 @@ def test_the_best_round_is_the_last_gain_before_patience_runs_out(rows, monkeypa
 
 
 def test_boosting_on_noise_stops_early_with_the_loss_of_its_finished_model(rows, table):
-    run = Run(replace(SMALL, max_rounds=500, patience=2), "id >= 80", np.bincount(table[1][80:]).tolist(), "id < 80", 80)
+    counts = np.bincount(table[1][80:]).tolist()
+    run = Run(replace(SMALL, max_rounds=500, patience=2), "id >= 80", counts, "id < 80", 80)
     (model,) = boost(rows, Inputs(["noise"]), [run])
     assert 1 <= model.facts["best_round"] < 10 and model.facts["stopped_by"] == "patience"
     proba = probabilities(model, rows.where("id < 80"))

@@ -86,3 +86,13 @@ def test_from_reordered_columns_through_a_sweep_on_given_folds_to_a_stack(spark,
     assert sorted((row["n_members"], row["n_rows"]) for row in ranking) == [(n, len(folds)) for n in (1, 2, 3)]
     for name, n_rows in {"member_checks": 3, "disagreement": 6, "score_noise": 2}.items():
         assert spark.read.parquet(workspace.table_path(name)).count() == n_rows
+
+
+def test_absolute_magnitudes_are_screened_beside_the_raw_features(spark, tiny_dir, workspace, monkeypatch):
+    objects = spark.sql("SELECT 20D AS r, explode(array(0.1D, 0D, -0.1D)) AS redshift")
+    found = [row[0] for row in objects.selectExpr(sky.ABSOLUTE_MAGNITUDES["abs_r"]).collect()]
+    assert found == [pytest.approx(-18.16, abs=0.01), None, None]
+    monkeypatch.setattr("foldwise.queries.experiments.FEATURE_GROUPS", {"raw": {}})
+    assert main(["screen", "--light", "--data", tiny_dir, "--output", workspace.folder]) == 0
+    ranking = workspace.read_report("feature_screen")["ranking"]
+    assert {row["feature_set"]: row["n_features"] for row in ranking} == {"raw": 10, "absolute": 15}

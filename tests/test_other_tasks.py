@@ -6,11 +6,13 @@ import pytest
 
 from foldwise.dataset import Dataset, Spec
 from foldwise.models import presets
+from foldwise.operators.matrices import fold_feature_matrix
 from foldwise.plans.exploration import explore
 from foldwise.plans.networks import train_network
 from foldwise.plans.stacking import Bases, stack_nonlinear
 from foldwise.plans.submission import submit_blend
 from foldwise.plans.training import train_boosted
+from tests.support import rows_of
 
 SPEC = Spec(classes=("churned", "stayed"), numeric=("age", "value"))
 
@@ -42,3 +44,11 @@ def test_unusable_task_descriptions_are_refused():
         Spec(classes=("same", "same"), numeric=("x",))
     with pytest.raises(ValueError, match="fold, label"):
         Spec(classes=("a", "b"), numeric=("Label", "fold"))
+
+
+def test_unknown_levels_can_have_a_code_of_their_own(customers):
+    train = customers.train.selectExpr("*", "nullif(string(id % 3), '2') AS plan")
+    spec = replace(SPEC, categorical={"plan": "plan_code"}, unknown_code=True)
+    matrix = fold_feature_matrix(Dataset(train, customers.test.selectExpr("*", "string(id % 3) AS plan"), spec))
+    assert rows_of(matrix.rows.selectExpr("id % 3", "plan_code").distinct()) == [(0, 0), (1, 1), (2, 2)]
+    assert matrix.n_levels["plan_code"] == 3
