@@ -7,4 +7,5 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # The few functions that run inside tasks travel with the job, so executors need not have this package installed.
+# Type aliases cannot travel, so a module whose task code is annotated with one must postpone its annotations.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

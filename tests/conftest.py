@@ -10,10 +10,11 @@ from foldwise.sources.workspace import Workspace
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session that, like a cluster, tries a failed task again."""
+    """A local session that, like a cluster, tries a failed task again and has workers without this package."""
     session = (
         SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.executorEnv.PYTHONSAFEPATH", "1")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.sql.session.timeZone", "UTC")
