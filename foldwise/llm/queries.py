@@ -78,6 +78,7 @@ def _span_columns(spans: str, base_kinds: Iterable[str], added_kind: str) -> lis
         *(f"{count(kind)} AS n_{kind}" for kind in base_kinds),
         f"""sha2({listed(f"filter({spans}, s -> s.kind != '{added_kind}')")}, 256) AS base_sha256""",
         f"{listed(spans)} AS spans",
+        f"bigint(size({spans})) AS n_spans",
         f"{count(added_kind)} AS n_{added_kind}s",
     ]
 

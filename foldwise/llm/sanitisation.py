@@ -1,12 +1,13 @@
-"""Mask personal data, and the words around it that would give it away again. Only SQL functions touch the texts.
+"""Mask personal data, and the words that would give it away again. Only SQL functions touch the texts.
 
-Masking an address is of little use if a word beside it occurs, in the whole corpus, next to that address alone.
-Following Sánchez and Batet (C-sanitized, 2016), a term t discloses the share PMI(c; t) / IC(c) of an entity c. With a
-word of the corpus drawn at random, and "c" meaning that it stands near a mention of c, that is
+Masking an address is of little use if some word occurs, in the whole corpus, only in texts with that address. Following
+Sánchez and Batet (C-sanitized, 2016), a term t discloses the share PMI(c; t) / IC(c) of an entity c. With P(c) the
+share of all documents that mention c, and P(c | t) that share among those that hold t at least once, it is
 
     ln(P(c | t) / P(c)) / -ln P(c)
 
-which is 0 for a term that tells nothing and 1 for a term found nowhere else.
+which is 0 for a term that tells nothing and 1 for a term found nowhere else. For a broader term, a document counts
+once for each of its different words that the term covers.
 """
 
 import re
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.sqltext import literal
 from foldwise.llm.frames import let, row_key, running, with_fields, with_findings
 from foldwise.operators.lookup import Lookup, fits_broadcast
-from foldwise.runtime import aggregate, checkpoint, small_frame
+from foldwise.runtime import aggregate, checkpoint, release, small_frame
 
 
 class Kind(NamedTuple):
@@ -50,7 +51,7 @@ KINDS = (
 TERM = r"[\p{L}\p{M}\p{N}]+"
 REMOVED = "[REMOVED]"
 
-_WORDS = f"regexp_extract_all(text, {literal(TERM)}, 0)"
+_TERMS = f"array_distinct(transform(regexp_extract_all(text, {literal(TERM)}, 0), word -> lower(word)))"
 
 # Taking a substring walks the text from its start, so excerpts are taken from pages of this many characters.
 _PAGE = 256
@@ -62,20 +63,18 @@ class Policy:
 
     Attributes:
         max_disclosure: a term that discloses this share of an entity or more is rewritten.
-        reach: the characters on either side of a mention, up to the next mention, whose words stand near it.
-        min_texts: the different texts that must show a term near an entity before that counts as evidence. One is
-            the safe choice, as a surname seen once, beside its bearer's address, identifies them. More spare rare
-            words.
+        min_texts: the different texts that must hold both a term and an entity before that counts as evidence. With
+            one, every word that the corpus shows in a single text goes if that text mentions anyone.
         names: further entities, of the kind ``name``: whole words or phrases in any case.
         taxonomy: for a lower-case term its ever broader terms. Any other term is broadened by cutting it to three
             characters and then to one, as far as that drops about half of it or more: ``94110``, ``941*``, ``9*``.
-        all_texts: rewrite a disclosing term in the whole corpus, and not only in the texts that show it near its
-            entity. This also catches texts that hint at someone without naming them, and shuffles all texts once.
+        all_texts: rewrite a disclosing term in the whole corpus, and not only in the texts that mention its entity.
+            This also catches texts that hint at someone without naming them, but it edits innocent texts that share a
+            rare word with them, and shuffles all texts once.
     """
 
     max_disclosure: float = 0.9
-    reach: int = 100
-    min_texts: int = 1
+    min_texts: int = 2
     names: Sequence[str] = ()
     taxonomy: Mapping[str, Sequence[str]] = field(default_factory=dict)
     all_texts: bool = False
@@ -90,29 +89,30 @@ class Policy:
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add ``spans`` (``start``, ``end``, ``kind``, ``replacement``) and the ``sanitised`` text.
 
-    Mentions are the leftmost non-overlapping matches of each kind that pass its test. A word near one that discloses
-    too much of it gives a span of the kind ``term`` wherever it stands in that text. It is replaced by its most
+    Mentions are the leftmost non-overlapping matches of each kind that pass its test. A word that discloses too much of
+    a mentioned entity gives a span of the kind ``term`` wherever it stands in that text. It is replaced by its most
     specific broader term from which on all are safe, or removed if there is none. Spans come in order of start, then
     of kind; mentions of different kinds may overlap.
 
     Null and empty texts are returned as they are. So is, without a shuffle, any text without a mention, unless the
-    policy covers ``all_texts``. Repeated rows all count and get the same result, but equal texts are one piece of
-    evidence.
+    policy covers ``all_texts``. Long texts count and are rewritten whole, and an empty table stays empty. Repeated rows
+    all count and get the same result, but equal texts are one piece of evidence.
     """
     marked = with_fields(docs, F.expr(f"named_struct('spans', {_mentions(policy.kinds)})"), ["spans"])
     carriers = checkpoint(marked.where("size(spans) > 0"))
     sightings = _sightings(carriers, policy)
-    revealing = _disclosures(docs, sightings, policy).where(F.col("disclosure") >= policy.max_disclosure)
-    verdicts = Lookup.unbounded(revealing.selectExpr("entity", "form", "n_rows", "true AS value"), ["entity", "form"])
+    verdicts = _revealing(docs, sightings, policy)
     risky = verdicts.attach(sightings, ["entity", "form"], "reveals", spread_by="key").where("reveals")
-    safe = "max_by(broader, level) AS replacement"
+    keys = ["term"] if policy.all_texts else ["key", "term"]
+    terms = checkpoint(aggregate(risky, keys, "max_by(broader, level) AS replacement"))
+    release(sightings)
+    release(verdicts.table)
     if policy.all_texts:
-        held = f"array_distinct(transform({_WORDS}, word -> xxhash64(lower(word))))"
-        words = docs.selectExpr(f"{row_key()} AS key", "text").selectExpr("key", f"explode({held}) AS term")
-        rewritten = _rewrite(marked, words.join(checkpoint(aggregate(risky, ["term"], safe)), "term"), policy)
+        words = docs.selectExpr(f"{row_key()} AS key", "text").selectExpr("key", f"explode({_TERMS}) AS word")
+        rewritten = _rewrite(marked, words.selectExpr("key", "xxhash64(word) AS term").join(terms, "term"), policy)
     else:
         untouched = marked.where("size(spans) = 0").drop("sanitised").withColumn("sanitised", F.col("text"))
-        rewritten = untouched.unionByName(_rewrite(carriers, aggregate(risky, ["key", "term"], safe), policy))
+        rewritten = untouched.unionByName(_rewrite(carriers, terms, policy))
     return rewritten.withColumn("spans", F.expr("transform(spans, s -> struct(s.start, s.end, s.kind, s.replacement))"))
 
 
@@ -180,33 +180,40 @@ def _rewritten() -> str:
 
 
 def _sightings(carriers: DataFrame, policy: Policy) -> DataFrame:
-    """A row for each ``term`` near an entity and each ``level`` of its forms, with the next ``broader`` form."""
-    reach, previous, following = policy.reach, "get(spans, i - 1)", "get(spans, i + 1)"
-    # Between two mentions of one entity, the words that the first has ``seen`` are not counted again.
-    seen = f"IF({previous}.entity = s.entity, {previous}.end + {reach}, 0)"
-    left = f"struct(greatest(s.start - {reach}, covered[i]) AS low, s.start AS high, {seen} AS seen)"
-    right = f"struct(covered[i + 1] AS low, least(s.end + {reach}, {following}.start) AS high, 0 AS seen)"
-    # An excerpt has one more character at each end, which shows whether a word goes on beyond it.
-    side = f"struct(s.entity, side.low, side.seen, {_excerpt('side.low', 'side.high + 2')} AS excerpt)"
-    sides = f"flatten(transform(spans, (s, i) -> transform(array({left}, {right}), side -> {side})))"
-    near = (
-        carriers.selectExpr(f"{row_key()} AS key", "concat(' ', text, ' ') AS padded", "spans")
-        .selectExpr("key", "xxhash64(padded) AS text_hash", "padded", "spans")
-        .selectExpr("key", "text_hash", f"inline({_between_spans('padded', sides)})")
-        .selectExpr("*", "length(excerpt) AS width")
-        .selectExpr("*", f"inline({_located('excerpt', TERM)})")
-        .where("start > 0 AND end < width AND low + end - 1 > seen")
-        .selectExpr("key", "text_hash", "entity", "lower(value) AS term")
+    """Per document, ``entity`` that enough texts mention, ``term`` and ``level`` of its forms: the next ``broader``
+    form and the ``n_mentioning`` documents of the entity.
+
+    Entities that the very same texts mention are disclosed alike and count as one, so that a list of addresses does
+    not pair each of them with each of its words.
+    """
+    held = carriers.selectExpr("xxhash64(text) AS text_hash", "spans")
+    held = held.selectExpr("text_hash", "explode(array_distinct(spans.entity)) AS entity")
+    by_text = checkpoint(aggregate(held, ["text_hash", "entity"], "count(*) AS n_copies"))
+    alike = "struct(bit_xor(text_hash) AS entity, sum(n_copies) AS n_mentioning) AS value"
+    counted = aggregate(by_text, ["entity"], "count(*) AS n_rows", alike).where(F.col("n_rows") >= policy.min_texts)
+    recurring = Lookup.unbounded(counted, ["entity"])
+    found = recurring.attach(by_text, ["entity"], "found", spread_by="text_hash").where("found IS NOT NULL")
+    listed = aggregate(found, ["text_hash"], "collect_set(found) AS value", "max(n_copies) AS n_rows")
+    of_text = Lookup.unbounded(listed, ["text_hash"])
+
+    texts = carriers.selectExpr(f"{row_key()} AS key", "xxhash64(text) AS text_hash", "text")
+    terms = (
+        of_text.attach(texts, ["text_hash"], "entities", spread_by="key")
+        .where("entities IS NOT NULL")
+        .selectExpr("key", "text_hash", "entities", f"explode({_TERMS}) AS term")
     )
-    levels = _with_forms(near, policy).selectExpr("*", "posexplode(forms) AS (level, spelled)")
-    return checkpoint(
+    levels = _with_forms(terms, policy).selectExpr("*", "posexplode(forms) AS (level, spelled)")
+    sightings = checkpoint(
         levels.selectExpr(
-            *("key", "text_hash", "entity", "level"),
+            *("key", "text_hash", "inline(entities)", "level"),
             "xxhash64(term) AS term",
             "xxhash64(spelled) AS form",
             f"coalesce(get(forms, level + 1), {literal(REMOVED)}) AS broader",
         )
     )
+    for done in (by_text, recurring.table, of_text.table):
+        release(done)
+    return sightings
 
 
 def _with_forms(terms: DataFrame, policy: Policy) -> DataFrame:
@@ -218,23 +225,22 @@ def _with_forms(terms: DataFrame, policy: Policy) -> DataFrame:
     return joined.withColumn("forms", F.expr(f"concat(array(term), coalesce(listed, {cut}))"))
 
 
-def _disclosures(docs: DataFrame, sightings: DataFrame, policy: Policy) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``form`` that enough texts show near it."""
-    pairs = aggregate(sightings, ["entity", "form"], "count(*) AS n_rows", "count(DISTINCT text_hash) AS n_texts")
-    pairs = checkpoint(pairs.where(F.col("n_texts") >= policy.min_texts))
+def _revealing(docs: DataFrame, sightings: DataFrame, policy: Policy) -> Lookup:
+    """Each ``entity`` with each ``form`` that discloses too much of it."""
+    figures = "count(*) AS n_rows", "count(DISTINCT text_hash) AS n_texts", "max(n_mentioning) AS n_mentioning"
+    pairs = checkpoint(aggregate(sightings, ["entity", "form"], *figures).where(F.col("n_texts") >= policy.min_texts))
 
-    words = docs.selectExpr(f"explode({_WORDS}) AS word")
-    vocabulary = aggregate(words.selectExpr("lower(word) AS term"), ["term"], "count(*) AS n")
-    # Every word also counts for the empty form, whose frequency is thus the size of the corpus.
-    forms = _with_forms(vocabulary, policy).selectExpr("n", "explode(array_append(forms, '')) AS spelled")
+    vocabulary = aggregate(docs.selectExpr(f"explode({_TERMS}) AS term"), ["term"], "count(*) AS n")
+    forms = _with_forms(vocabulary, policy).selectExpr("n", "explode(forms) AS spelled")
     counted = forms.selectExpr("xxhash64(spelled) AS form", "n", "0L AS uses")
     asked = pairs.selectExpr("form", "0L AS n", "1L AS uses")
     totals = aggregate(counted.unionByName(asked), ["form"], "sum(n) AS value", "sum(uses) AS n_rows")
-    frequencies = Lookup.unbounded(totals.where("n_rows > 0 OR form = xxhash64('')"), ["form"])
-    n_words = sum(row.value for row in frequencies.table.where("form = xxhash64('')").collect())
-
-    around = aggregate(sightings.where("level = 0"), ["entity"], "count(*) AS value", "count(*) AS n_rows")
-    pairs = frequencies.attach(pairs, ["form"], "n_form", spread_by="entity, form")
-    pairs = Lookup.unbounded(around, ["entity"]).attach(pairs, ["entity"], "n_near", spread_by="entity, form")
-    prior = f"(n_near / {max(n_words, 1)})"
-    return pairs.selectExpr("*", f"1 - try_divide(ln(try_divide(n_rows, n_form)), ln({prior})) AS disclosure")
+    frequencies = Lookup.unbounded(totals.where("n_rows > 0"), ["form"])
+
+    disclosure = f"1 - try_divide(ln(try_divide(n_rows, n_form)), ln(n_mentioning / {max(docs.count(), 1)}))"
+    judged = frequencies.attach(pairs, ["form"], "n_form", spread_by="entity, form")
+    revealing = judged.where(F.expr(disclosure) >= policy.max_disclosure)
+    verdicts = Lookup.unbounded(revealing.selectExpr("entity", "form", "n_rows", "true AS value"), ["entity", "form"])
+    release(pairs)
+    release(frequencies.table)
+    return verdicts

@@ -30,16 +30,17 @@ def test_jobs_of_sql_functions_never_enter_python(spark, tiny_dir, capsys, job):
     assert not re.search("EvalPython|InArrow|InPandas|Cartesian|NestedLoop", plan_of(job(spark, tiny_dir), capsys))
 
 
-@pytest.mark.parametrize("job", [queries.license_matches, queries.token_digests, queries.benchmark_overlap])
+SCANS = [queries.license_matches, queries.token_digests, queries.secret_spans]
+
+
+@pytest.mark.parametrize("job", [*SCANS, queries.benchmark_overlap])
 def test_scans_read_two_columns_once_and_shuffle_nothing(spark, tiny_dir, capsys, job):
     plan = plan_of(job(spark, tiny_dir), capsys)
     assert "Exchange" not in plan and "ReadSchema: struct<doc_id:bigint,text:string>" in plan
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == 1 and "pythonUDF1" not in plan
 
 
-@pytest.mark.parametrize(
-    "job", [queries.personal_data, queries.rule_verdicts, queries.license_matches, queries.token_digests]
-)
+@pytest.mark.parametrize("job", [*SCANS, queries.personal_data, queries.rule_verdicts])
 def test_bytes_that_are_no_utf8_stop_no_job(spark, tmp_path, job):
     # The texts are corrupted on purpose, and the address is made up.
     text = "concat(id, ' ab', string(X'FFE282'), 'cd ef ann@example.org ', string(X'F0'))"

@@ -3,6 +3,7 @@
 import pytest
 
 from foldwise.llm import queries
+from foldwise.llm.spelling import group_spellings, words_of
 from tests.support import rows_of
 
 
@@ -36,6 +37,10 @@ def test_a_loss_makes_spark_repeat_finished_tasks(spark, monkeypatch):
     assert runs.value == 4
 
 
+def spellings(spark, data_dir: str):
+    return group_spellings(words_of(queries.read_table(spark, data_dir, "documents")))
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -45,6 +50,8 @@ def test_a_loss_makes_spark_repeat_finished_tasks(spark, monkeypatch):
         queries.simhash_classes,
         queries.token_digests,
         queries.deduplicated_lines,
+        queries.whitened_embeddings,
+        spellings,
     ],
 )
 def test_a_job_gives_the_same_rows_after_losses(scattered, tiny_dir, monkeypatch, job):
