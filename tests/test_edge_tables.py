@@ -2,7 +2,10 @@
 
 import pytest
 
+from foldwise.models.network import NetworkConfig
+from foldwise.plans.saved_networks import NAME, NetworkPredictor, train_and_save, verify_and_score
 from foldwise.queries import training
+from foldwise.sources.tables import Tables
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import assert_same_table, run_sql
 from tests.test_against_sql import JOBS
@@ -27,3 +30,16 @@ def test_exact_results_hold(spark, sparse_dir, job, sql):
 def test_a_learner_falls_back_to_the_class_shares(spark, sparse_dir):
     rows = training.train_boosted_member(spark, sparse_dir).collect()
     assert rows and all(row.p_galaxy + row.p_qso + row.p_star == pytest.approx(1) for row in rows)
+
+
+def test_searches_and_traces_cope_with_nothing_to_learn(spark, sparse_dir):
+    assert training.boosting_loss_curve(spark, sparse_dir).isEmpty()
+    assert training.cross_validated_settings(spark, sparse_dir).isEmpty()
+    assert training.auto_select_member(spark, sparse_dir).count() == Tables(spark, sparse_dir).dataset().both().count()
+
+
+def test_networks_that_learned_nothing_can_still_be_saved(spark, sparse_dir, workspace):
+    data = Tables(spark, sparse_dir).dataset()
+    published = train_and_save(data, workspace, NetworkConfig(hidden=(4,), copies=1, epochs=1), n_seeds=2)
+    predictor = NetworkPredictor.load(spark, workspace.path("models", NAME))
+    assert verify_and_score(data, None, predictor, workspace).count() == published.count() == data.train.count()
