@@ -13,6 +13,7 @@ from foldwise import sky
 from foldwise.dataset import Dataset
 from foldwise.models import presets
 from foldwise.models.boosting import BoostedTrees
+from foldwise.models.neighbors import NeighborVote
 from foldwise.models.network import NetworkConfig
 from foldwise.models.trees import RandomForest
 from foldwise.operators.blending import BLEND_STEP, leaderboard
@@ -28,7 +29,7 @@ from foldwise.operators.selection import N_PICKS
 from foldwise.operators.splits import on_folds
 from foldwise.plans import assessment, bagging, choice, ingest, networks, recipe, search, stacking, submission, training
 from foldwise.plans.experiments import BASELINE_BOOSTER, feature_importance, screen_features
-from foldwise.plans.neighbors import N_NEIGHBORS, train_neighbors
+from foldwise.plans.neighbors import N_NEIGHBORS, stack_neighbors, train_capped_neighbors, train_neighbors
 from foldwise.plans.predictor import Predictor, label_delivery
 from foldwise.plans.saved_networks import NAME, NetworkPredictor, score_delivery, train_and_save, verify_and_score
 from foldwise.queries import ensembles, evaluation, experiments, features, profiling, storage, streams
@@ -201,10 +202,17 @@ def screen(context: Context) -> DataFrame:
     return screen_features(context.dataset(), groups, context.workspace, context.sized(RandomForest(), presets.FOREST))
 
 
-@_command(_FOLDS, _option("--k", "neighbours that vote", type=int, default=N_NEIGHBORS))
+@_command(
+    _FOLDS,
+    _option("--k", "neighbours that vote", type=int, default=N_NEIGHBORS),
+    _option("--max-rows", "most rows in a context; the member is then named capped_neighbors", type=int),
+)
 def neighbors(context: Context) -> DataFrame:
     """Cross-fit the vote of each object's nearest labelled objects."""
-    return train_neighbors(context.dataset(), context.workspace, context.options.k)
+    options, workspace, data = context.options, context.workspace, context.dataset()
+    if options.max_rows is None:
+        return train_neighbors(data, workspace, options.k)
+    return train_capped_neighbors(data, workspace, NeighborVote(options.k), options.max_rows)
 
 
 @_command(
@@ -399,12 +407,15 @@ def greedy(context: Context) -> DataFrame:
     _option("members", "own members to stack with the imported bases", nargs="*"),
     _option("--fallback", "the member to use if one of them is missing"),
     _option("--nonlinear", "use a prior-balanced forest instead of logistic regression", action="store_true"),
-    _option("--max-rows", "most rows that one fit of the forest sees", type=int),
+    _option("--neighbors", "use the prior-balanced vote of the objects judged most alike", action="store_true"),
+    _option("--max-rows", "most rows that one fit of the forest or the vote sees", type=int),
 )
 def stack(context: Context) -> DataFrame:
     """Fit a meta-model on the imported bases and own members."""
     options, workspace, data = context.options, context.workspace, context.dataset()
     bases = stacking.gather_bases(context.imported(), workspace.members.read(), options.members, options.fallback)
+    if options.neighbors:
+        return stack_neighbors(bases, data, workspace, options.max_rows)
     if not options.nonlinear:
         return stacking.stack_logistic(bases, data, workspace)
     forest = context.sized(RandomForest(), presets.META_FOREST)

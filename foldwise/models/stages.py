@@ -1,8 +1,10 @@
 """The fitted parts of a model. Each turns the feature array ``_values`` into an array of class probabilities."""
 
 import io
+import json
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.arrays import to_matrix, to_vectors
+from foldwise.functions.sqltext import aliased, literal
 from foldwise.models.tree_arrays import Trees, bin_features, softmax, trees_per_round
-from foldwise.sources.filesystem import child, read_bytes, write_bytes
+from foldwise.operators.neighbors import nearest_neighbors, vote_shares
+from foldwise.runtime import checkpoint
+from foldwise.sources.filesystem import child, exact_pattern, read_bytes, read_text, write_bytes, write_text
 
 # Rounds whose trees a batch of rows goes through at once, which bounds the memory that this takes.
 _ROUNDS_AT_ONCE = 8
@@ -71,6 +76,60 @@ class BoostedStage:
         return cls(edges, start, Trees(nodes, listed))
 
 
-type Stage = ForestStage | BoostedStage
+@dataclass(frozen=True)
+class ContextStage:
+    """Labelled points, of which the ``k`` nearest vote. The values are ``n_numeric`` finite numbers, then the codes.
+
+    Attributes:
+        context: a table of ``space``, ``id``, ``label``, the coordinates and the codes.
+        axes: for each coordinate, its weights of the numbers. None makes each number a coordinate.
+    """
+
+    context: DataFrame
+    k: int
+    n_classes: int
+    n_numeric: int
+    n_codes: int
+    axes: Sequence[Sequence[float]] | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, *settings) -> "ContextStage":
+        """The stage whose context is a checkpoint of some rows with ``id``, ``label`` and ``_values``."""
+        stage = cls(rows, *settings)
+        return replace(stage, context=checkpoint(stage._located(rows, "id", "label")))
+
+    def _coordinates(self) -> dict[str, str]:
+        values = [f"_values[{place}]" for place in range(self.n_numeric)]
+        if self.axes is not None:
+            values = [" + ".join(f"{literal(weight)} * {x}" for weight, x in zip(axis, values)) for axis in self.axes]
+        return {f"x{place}": value for place, value in enumerate(values)}
+
+    def _codes(self) -> dict[str, str]:
+        return {f"code{place}": f"int(_values[{self.n_numeric + place}])" for place in range(self.n_codes)}
+
+    def _located(self, rows: DataFrame, *kept: str) -> DataFrame:
+        return rows.selectExpr("0 AS space", *kept, *aliased(self._coordinates() | self._codes()))
+
+    def score(self, rows: DataFrame, name: str) -> DataFrame:
+        # The rows' own ids may be null or repeated. The checkpoint pins the new ones.
+        numbered = checkpoint(rows.withColumn("_query", F.monotonically_increasing_id()))
+        queries = self._located(numbered, "_query AS id")
+        found = nearest_neighbors(queries, self.context, list(self._coordinates()), list(self._codes()), self.k)
+        voted = found.selectExpr("id AS _query", *aliased({name: vote_shares(self.n_classes)}))
+        return numbered.join(voted, "_query").drop("_query")
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the context under a new name and then point to it, so that an earlier save stays whole until then."""
+        table = f"context-{uuid.uuid4().hex}"
+        self.context.write.parquet(child(folder, table))
+        write_text(spark, child(folder, "vote.json"), json.dumps(vars(self) | {"context": table}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ContextStage":
+        saved = json.loads(read_text(spark, child(folder, "vote.json")))
+        return cls(**saved | {"context": spark.read.parquet(exact_pattern(child(folder, saved["context"])))})
+
+
+type Stage = ForestStage | BoostedStage | ContextStage
 
-STAGE_TYPES = {kind.__name__: kind for kind in (ForestStage, BoostedStage)}
+STAGE_TYPES = {kind.__name__: kind for kind in (ForestStage, BoostedStage, ContextStage)}

@@ -76,6 +76,15 @@ def nearest_neighbors(
     return neighbors
 
 
+def vote_shares(n_classes: int) -> str:
+    """Each label's share of the vote of the ``neighbors``, in which one at the distance d weighs 1 / (1 + d)."""
+
+    def votes(condition: str) -> str:
+        return f"aggregate(neighbors, 0D, (total, n) -> total + IF({condition}, 1 / (1 + n.distance), 0D))"
+
+    return array(f"{votes(f'n.label = {label}')} / {votes('true')}" for label in range(n_classes))
+
+
 def _first(rows: DataFrame, keys: str, order: str, k: int) -> DataFrame:
     """Each key's first k rows. Spark drops the others in each task before the shuffle, so no key can be hot."""
     ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS _rank")

@@ -10,10 +10,9 @@ from foldwise import sky
 from foldwise.models import presets
 from foldwise.models.boosting import BoostedTrees
 from foldwise.models.crossfit import tree_design
-from foldwise.plans import bagging, networks, saved_networks, stacking, training
+from foldwise.plans import bagging, neighbors, networks, saved_networks, stacking, training
 from foldwise.plans.choice import choose_members
 from foldwise.plans.ingest import normalize_bases
-from foldwise.plans.neighbors import train_neighbors
 from foldwise.plans.predictor import Predictor, label_delivery
 from foldwise.plans.recipe import run_recipe
 from foldwise.queries import roster
@@ -94,10 +93,17 @@ def cross_validated_settings(spark: SparkSession, data_dir: str, output: str | N
 
 def train_neighbor_member(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict each object by the vote of its 15 nearest labelled objects, the nearest of which is ``nearest_id``."""
-    rows = train_neighbors(Tables(spark, data_dir).dataset(), Workspace.at(spark, output))
+    rows = neighbors.train_neighbors(Tables(spark, data_dir).dataset(), Workspace.at(spark, output))
     return rows.selectExpr("split", "id", "fold", "nearest_id", "* EXCEPT (split, id, fold, nearest_id)")
 
 
+def train_capped_neighbors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Cross-fit the neighbours' vote on contexts of at most 400,000 rows, and at most half of the labelled table."""
+    data = Tables(spark, data_dir).dataset()
+    cap = min(training.MAX_FIT_ROWS, data.train.count() // 2)
+    return neighbors.train_capped_neighbors(data, Workspace.at(spark, output), max_rows=cap)
+
+
 def score_with_saved_networks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save full-size networks, load them again, and score both tables and the delivered CSV lines."""
     tables, workspace = Tables(spark, data_dir), Workspace.at(spark, output)
@@ -137,6 +143,13 @@ def stack_nonlinear(spark: SparkSession, data_dir: str, output: str | None = Non
     return stacking.stack_nonlinear(_all_bases(tables, workspace), tables.dataset(), workspace, presets.META_FOREST)
 
 
+def stack_neighbors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stack the eight stored bases by the prior-balanced vote of the 50 objects that they judged most alike."""
+    tables = Tables(spark, data_dir)
+    bases = stacking.Bases(roster.STACK_BASES, tables["member_predictions"])
+    return neighbors.stack_neighbors(bases, tables.dataset(), Workspace.at(spark, output))
+
+
 def stack_direct_submission(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit one forest on the eight stored bases and label the test objects directly, one row each."""
     tables = Tables(spark, data_dir)
