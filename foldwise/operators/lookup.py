@@ -16,6 +16,9 @@ BROADCAST_BYTES = 64 * 2**20
 # rows that the table was counted from.
 HOT_KEYS = 10_000
 
+# Only keys above this share of the rows compete, so the task that ranks them gets under 100,000 from all partitions.
+MIN_HOT_SHARE = 1e-5
+
 
 def fits_broadcast(n_bytes: float) -> bool:
     """Whether a table of this measured size may be sent to every executor."""
@@ -54,7 +57,8 @@ class Lookup:
 
         # Equal values hash alike only if they have the same type.
         on = [f"CAST({key} AS {self.table.schema[own].dataType.simpleString()})" for key, own in zip(on, self.keys)]
-        hot = self.table.orderBy(F.desc("n_rows"), *self.keys).limit(HOT_KEYS)
+        floor = self.table.select(F.sum("n_rows") * MIN_HOT_SHARE).scalar()
+        hot = self.table.where(F.col("n_rows") > floor).orderBy(F.desc("n_rows"), *self.keys).limit(HOT_KEYS)
         served = " OR ".join(["_hot IS NOT NULL", *(f"({key}) IS NULL" for key in on)])
         scattered = rows.join(F.broadcast(self._side(hot, "_hot")), self._matches(on, "_hot"), "left").selectExpr(
             "*", f"IF({served}, xxhash64({spread_by}), xxhash64({', '.join(on)})) AS _route"
