@@ -1,16 +1,18 @@
 """Remove runs of lines that the corpus has shown before. Only SQL functions touch the texts.
 
 The search shuffles 128-bit hashes of windows, never their lines. A window's first occurrence is an aggregate, so one
-that a third of all documents share is reduced inside each task.
+that a third of all documents share is reduced inside each task. A sieve lets the texts that lose nothing bypass the
+shuffle in which the others meet their cuts.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.sqltext import literal
-from foldwise.llm.frames import WHITE_SPACE, indexes, let, row_key, with_findings
+from foldwise.llm.frames import WHITE_SPACE, indexes, let, row_key
+from foldwise.llm.sieve import with_rare_findings
 from foldwise.operators.lookup import Lookup
-from foldwise.runtime import aggregate, checkpoint
+from foldwise.runtime import aggregate, checkpoint, release
 
 _LINES = "split(text, '\\n')"
 
@@ -22,6 +24,7 @@ def remove_repeated_windows(docs: DataFrame, window_lines: int = 3) -> DataFrame
     passed over, and go only if they lie inside a removed window. Occurrences are ordered by ``doc_id``, nulls last,
     then by the hash of the text, then by line; windows also repeat within one text. Rows equal in id and text are one
     document, and each of them gets its result. Null texts and those with fewer lines than a window stay as they are.
+    A text of any length is searched whole, and an empty table stays empty.
 
     Adds ``removed_lines``, the merged ranges (``start``, ``end``) of line numbers from 0, and ``n_removed_lines``.
     """
@@ -31,11 +34,15 @@ def remove_repeated_windows(docs: DataFrame, window_lines: int = 3) -> DataFrame
     windows = checkpoint(hashed.selectExpr("doc_id", "text_hash", f"inline({_windows(window_lines)})"))
     place = "struct(doc_id IS NULL AS unnamed, doc_id, text_hash, start)"
     repeated = aggregate(windows, ["high", "low"], f"min({place}) AS value", "count(*) AS n_rows").where("n_rows > 1")
-    placed = Lookup.unbounded(repeated, ["high", "low"]).attach(windows, ["high", "low"], "first", "doc_id, text_hash")
+    firsts = Lookup.unbounded(repeated, ["high", "low"])
+    placed = firsts.attach(windows, ["high", "low"], "first", "doc_id, text_hash")
     later = placed.where(f"{place} > first").selectExpr(f"{row_key(text_hash='text_hash')} AS key", "start", "end")
     covered = aggregate(later, ["key"], "sort_array(collect_set(struct(start, end))) AS covered")
+    cuts = checkpoint(covered.selectExpr("key", f"{_merged('covered')} AS value"))
+    for done in (windows, firsts.table):
+        release(done)
 
-    edited = with_findings(docs, covered.selectExpr("key", f"{_merged('covered')} AS value"), "removed_lines")
+    edited = with_rare_findings(docs, cuts, "removed_lines")
     ranges = "coalesce(removed_lines, array())"
     return edited.withColumns(
         {

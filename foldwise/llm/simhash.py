@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from foldwise.llm.anchors import link_fingerprints
 from foldwise.llm.components import connected_components
 from foldwise.llm.frames import row_key
+from foldwise.llm.sieve import sift
 from foldwise.llm.text import map_texts
 from foldwise.operators.lookup import Lookup
-from foldwise.runtime import aggregate, checkpoint
+from foldwise.runtime import aggregate, checkpoint, release
 
 SEED = 42
 
@@ -49,7 +50,7 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, max_distance
 
     Fingerprints within ``max_distance`` bits are linked, and the component is the smallest id that links lead to. Null
     and empty texts share the fingerprint 0 and are linked like any other. Repeated rows are all returned. A null id
-    names a component only if that has no other.
+    names a component only if that has no other. A text of any length counts whole, and an empty table stays empty.
     """
     prints = _fingerprints(docs, shingle_words)
     classes = checkpoint(_classes(prints, max_distance))
@@ -62,13 +63,20 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, max_distance
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Exactly one row, unchanged, of each class of :func:`near_duplicate_classes`: that with the smallest id.
 
-    Null ids come last. Between equal ids the hash of the text decides, and of rows equal in both any one stays.
+    Null ids come last. Between equal ids the hash of the text decides, and of rows equal in both any one stays. A
+    sieve lets the texts that are sure to stay bypass the shuffle.
     """
-    classes = _classes(_fingerprints(docs, shingle_words), max_distance)
-    firsts = aggregate(classes, ["root"], "min(first) AS first")
-    keepers = firsts.selectExpr(f"{row_key('first.doc_id', 'first.text_hash')} AS key")
-    rows = docs.select(F.expr(row_key()).alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(keepers, "key", "left_semi").select("row.*")
+    prints = _fingerprints(docs, shingle_words)
+    firsts = aggregate(_classes(prints, max_distance), ["root"], "min(first) AS first")
+    keepers = firsts.selectExpr(f"{row_key('first.doc_id', 'first.text_hash')} AS key", "true AS stays")
+    entries = keepers.union(prints.selectExpr(row_key(text_hash="text_hash"), "false"))
+    verdicts = aggregate(entries, ["key"], "bool_or(stays) AS is_kept", "count_if(NOT stays) AS n_rows")
+    affected = checkpoint(verdicts.where("NOT is_kept OR n_rows > 1"))
+    release(prints)
+
+    suspects, rest = sift(docs, affected)
+    rows = suspects.select(F.expr(row_key()).alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    return rest.union(rows.join(affected.where("NOT is_kept"), "key", "left_anti").select("row.*"))
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
