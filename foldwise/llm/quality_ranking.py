@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from foldwise.arrays import to_vectors
 from foldwise.llm.text import Words, code_points, map_characters, map_texts
 from foldwise.operators.quantiles import exact_quantiles
-from foldwise.runtime import aggregate, checkpoint, collect_summary, small_frame
+from foldwise.runtime import aggregate, checkpoint, collect_summary, release, small_frame
 
 MAX_PAIRS = 20_000
 PASS_MARK = 0.3
@@ -98,11 +98,18 @@ class QualityClassifier:
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, rising with the strength and equal to the pass mark at the cut. 0 without a word."""
-        odds_against = (1 - self.pass_mark) * F.exp(self.cut - self.ranker.strength(text))
+        return self.score_of_strength(self.ranker.strength(text))
+
+    def score_of_strength(self, strength: Column) -> Column:
+        """The score of a text whose strength is already known."""
+        odds_against = (1 - self.pass_mark) * F.exp(self.cut - strength)
         return F.coalesce(self.pass_mark / (self.pass_mark + odds_against), F.lit(0.0))
 
     def classify(self, docs: DataFrame) -> DataFrame:
-        """Add ``score`` and ``kept``, which depend on the text alone. Texts that tie with the cut are kept."""
+        """Add ``score`` and ``kept``, which depend on the text alone. Texts that tie with the cut are kept.
+
+        A text of any length is scored whole, and an empty table stays empty.
+        """
         return docs.withColumn("score", self.score("text")).withColumn("kept", F.col("score") >= self.pass_mark)
 
     def filter(self, docs: DataFrame) -> DataFrame:
@@ -188,6 +195,12 @@ def cut_at_best_quantile(
     to their middle is taken. Without any bad label the cut is the weakest text.
     """
     strengths = _strengths(ranker, docs)
+    classifier = _best_cut(ranker, strengths, labels, pass_mark)
+    release(strengths)
+    return classifier
+
+
+def _best_cut(ranker: Ranker, strengths: DataFrame, labels: DataFrame, pass_mark: float) -> QualityClassifier:
     cuts = _cuts(strengths, [Fraction(step, QUANTILE_STEPS) for step in range(QUANTILE_STEPS + 1)])
     cuts, steps = np.unique(cuts, return_index=True)
     bucketizer = Bucketizer(splits=[-math.inf, *cuts.tolist(), math.inf], inputCol="strength", outputCol="bucket")
@@ -215,3 +228,14 @@ def train_classifier(docs: DataFrame, labels: DataFrame, max_pairs: int = MAX_PA
     """From labels (``doc_id``, ``quality`` 0 or 1) through at most ``max_pairs`` preferences to a classifier."""
     ranker = fit_ranker(docs, preferences_from_labels(labels, max_pairs), max_pairs)
     return cut_at_best_quantile(ranker, docs, labels)
+
+
+def train_and_score(docs: DataFrame, labels: DataFrame, max_pairs: int = MAX_PAIRS) -> DataFrame:
+    """Each row's ``doc_id``, with the ``score`` and ``kept`` that the classifier of :func:`train_classifier` gives it.
+
+    They follow from the strengths that the cut was taken from, so no text is measured again.
+    """
+    ranker = fit_ranker(docs, preferences_from_labels(labels, max_pairs), max_pairs)
+    strengths = _strengths(ranker, docs)
+    score = _best_cut(ranker, strengths, labels, PASS_MARK).score_of_strength(F.col("strength"))
+    return strengths.select("doc_id", score.alias("score"), (score >= PASS_MARK).alias("kept"))

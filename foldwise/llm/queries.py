@@ -20,7 +20,7 @@ from foldwise.llm.bpe import compile_tokenizer
 from foldwise.llm.decontamination import find_contamination
 from foldwise.llm.licenses import find_licenses
 from foldwise.llm.line_dedup import remove_repeated_windows
-from foldwise.llm.quality_ranking import QualityClassifier, train_classifier
+from foldwise.llm.quality_ranking import QualityClassifier, train_and_score, train_classifier
 from foldwise.llm.sanitisation import KINDS, sanitise
 from foldwise.llm.secret_scan import LITERAL, SHAPES, find_secrets
 from foldwise.llm.sharding import assign_shards
@@ -48,15 +48,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(exact_pattern(child(data_dir, f"{name}.parquet")))
 
 
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
+
+
 def quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
     """A classifier for ``docs`` that has seen no held-out label."""
-    return train_classifier(docs, read_table(docs.sparkSession, data_dir, "labels").where(f"NOT {HELD_OUT}"))
+    return train_classifier(docs, _training_labels(docs.sparkSession, data_dir))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's learned quality score and verdict, and whether its label was held out."""
-    docs = read_table(spark, data_dir, "documents")
-    scored = quality_classifier(docs, data_dir).classify(docs)
+    scored = train_and_score(read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir))
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "int(kept) AS predicted")
 
 
