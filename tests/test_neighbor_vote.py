@@ -5,10 +5,12 @@ import pandas as pd
 import pytest
 
 from foldwise import sky
+from foldwise.cli import main
 from foldwise.models.model import Inputs, Model
 from foldwise.models.neighbors import FARTHEST, RIDGE, NeighborVote
 from foldwise.queries import ensembles_sql, features_sql, training
 from foldwise.runtime import small_frame
+from tests.odd_tables import odd_tables, write_tables
 from tests.support import csv_lines, mean_recall, run_sql
 
 SCHEMA = "id BIGINT, label INT, x DOUBLE, `y.value` DOUBLE, copy DOUBLE, flat DOUBLE, absent DOUBLE, code INT"
@@ -83,6 +85,17 @@ def test_a_capped_context_keeps_the_score_and_is_compared_with_other_members(spa
     assert 0 < workspace.read_report("capped_neighbors_disagreement")["tree_a"] < 0.2
 
 
+def test_both_commands_cope_with_odd_tables_and_more_voters_than_context_rows(spark, tmp_path_factory, workspace):
+    tables = odd_tables(n_train=60, n_test=25)
+    data_dir = write_tables(tmp_path_factory.mktemp("odd"), tables)
+    for command in ("neighbors --k 3", "stack capped_neighbors --neighbors"):
+        assert main([*command.split(), "--max-rows", "30", "--data", data_dir, "--output", workspace.folder]) == 0
+    stored = workspace.members.read().where("member = 'capped_neighbors'").toPandas()
+    n_objects = len(tables["sky_train"]) + len(tables["sky_test"])
+    assert np.stack(stored.proba).sum(axis=1) == pytest.approx([1] * n_objects)
+    assert 0 < workspace.read_report("stack_neighbors")["tuned_ba"] <= 1
+
+
 def test_a_vote_needs_a_voter():
     with pytest.raises(ValueError, match="at least one"):
         NeighborVote(0)
