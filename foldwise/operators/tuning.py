@@ -10,7 +10,7 @@ grid. With more classes that bound is too loose, and each step of the search is
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foldwise.arrays import in_batches_of, to_vectors
 from foldwise.functions.probability import decide, weighted_sum
 from foldwise.functions.sqltext import array, literal, quote
 from foldwise.operators.ascent import GRID, SIGNATURE_BITS, SWEEPS, Ascent, Contests, multiplier_values
@@ -28,6 +29,9 @@ MAX_TALLIED_CLASSES = 3
 # Rows that a task gathers before it blends and tallies them; more rows share more signatures.
 CHUNK_ROWS = 200_000
 
+# Rows that hold models' inputs are wider, so fewer are gathered.
+INPUT_CHUNK_ROWS = 50_000
+
 _RESULT = "n_rows BIGINT, raw_ba DOUBLE, tuned_ba DOUBLE, multipliers ARRAY<DOUBLE>"
 
 
@@ -89,6 +93,46 @@ def tune_blends(
     return _search_tallies(tallies, n_classes, grid, sweeps).withColumnRenamed("key", "candidate")
 
 
+def tune_models(
+    rows: DataFrame,
+    predict: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
+    n_classes: int,
+    grid: Sequence[float] = GRID,
+    sweeps: int = SWEEPS,
+) -> DataFrame:
+    """Tune several models on rows with a ``label`` and their inputs; ``candidate`` is the index of the model.
+
+    ``predict`` runs inside tasks and gives each model's probabilities for a batch, as (class, row). With up to three
+    classes they are tallied on the spot, so that no row is emitted once per model.
+    """
+
+    def predictions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for chunk in in_batches_of(batches, INPUT_CHUNK_ROWS):
+            labels = chunk["label"].to_numpy().astype(np.int32)
+            yield from ((index, labels, proba) for index, proba in enumerate(predict(chunk)))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for index, labels, proba in predictions(batches):
+            candidate = np.full_like(labels, index)
+            yield pa.record_batch({"candidate": candidate, "label": labels, "proba": to_vectors(proba.T)})
+
+    if not _can_tally(n_classes, grid):
+        scored = rows.mapInArrow(score, "candidate INT, label INT, proba ARRAY<DOUBLE>")
+        return tune_multipliers(scored, "candidate", n_classes, grid, sweeps)
+    contests, rivals = Contests(grid), np.arange(n_classes - 1)[:, None]
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for index, labels, proba in predictions(batches):
+            own_first = np.take_along_axis(proba, np.vstack([labels, rivals + (labels <= rivals)]), axis=0)
+            safe = (own_first[1:] < own_first[0] * contests.safe_ratio).all(axis=0)
+            signatures = _sign(contests, own_first[:, ~safe], labels[~safe])
+            cells, counts = _count_cells(np.bincount(labels[safe]), labels[~safe], signatures)
+            yield _tally_batch(np.full(len(counts), index, np.int32), cells, counts)
+
+    tallies = rows.mapInArrow(tally, _tally_schema("INT", n_classes))
+    return _search_tallies(tallies, n_classes, grid, sweeps).withColumnRenamed("key", "candidate")
+
+
 def _can_tally(n_classes: int, grid: Sequence[float]) -> bool:
     return n_classes <= MAX_TALLIED_CLASSES and len(multiplier_values(grid)) <= SIGNATURE_BITS
 

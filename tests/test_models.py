@@ -8,18 +8,19 @@ from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.tuning import TrainValidationSplit
 
-from foldwise.dataset import Dataset, Spec
+from foldwise.dataset import ALWAYS_FIT, Dataset, Spec
 from foldwise.functions.numeric import seeded_normal
 from foldwise.models import neural, presets, sums, weights
 from foldwise.models.boosting import BoostedTrees
 from foldwise.models.crossfit import Design, cross_fit, fit, tree_design
 from foldwise.models.evaluator import MetricEvaluator
-from foldwise.models.logistic import Logistic, cross_fit_logistic
+from foldwise.models.logistic import Logistic, cross_fit_logistic, tune_logistic
 from foldwise.models.model import Inputs, Model, PriorBalanced
 from foldwise.models.network import Adam, InputLayout, Network, NetworkConfig
 from foldwise.models.neural import Shards, cross_fit_networks
+from foldwise.operators import tuning
 from foldwise.operators.matrices import fold_feature_matrix
-from tests.support import mean_recall, rows_of
+from tests.support import mean_recall, rows_of, tune_by_trying_all
 
 QUADRANTS = Spec(
     classes=("north east", "north west", "south east", "south west"),
@@ -126,6 +127,29 @@ def test_logistic_fits_give_absent_classes_next_to_no_probability(design):
     assert proba[:, [0, 2]].max() < 1e-5 and np.allclose(proba.sum(axis=1), 1)
 
 
+@pytest.mark.parametrize("n_classes", [2, 3, 4])
+def test_logistic_fits_tuned_inside_tasks_score_as_their_predictions_do(design, n_classes, monkeypatch):
+    monkeypatch.setattr(tuning, "INPUT_CHUNK_ROWS", 3)
+    fold = f"IF(id % 9 = 0, {ALWAYS_FIT}, fold) AS fold"
+    rows = design.train.where(f"label < {n_classes}").selectExpr("* EXCEPT (fold)", fold).repartition(3)
+    narrowed = Design.of(rows, None, design.inputs, n_classes)
+    candidates = {"both": ["x", "y.value"], "one": ["x", "noise"], "none": ["noise"]}
+    tuned, predicted = tune_logistic(narrowed, list(candidates.values())), cross_fit_logistic(narrowed, candidates)
+    for name, row in zip(candidates, sorted(tuned.collect()), strict=True):
+        labels, proba = labels_and_probabilities(predicted.where(f"member = '{name}'"))
+        raw, best, multipliers = tune_by_trying_all(labels, proba)
+        assert (row.n_rows, row.raw_ba, row.tuned_ba) == (len(labels), raw, best)
+        assert row.multipliers == pytest.approx(multipliers)
+    if n_classes <= tuning.MAX_TALLIED_CLASSES:
+        plan = tuned._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("MapInArrow") == 1 and "proba#" not in plan
+
+
+def test_a_design_without_rows_has_no_tuned_logistic_fit(design):
+    empty = Design.of(design.train.where("false"), None, design.inputs, 3)
+    assert tune_logistic(empty, [["x"]]).collect() == []
+
+
 def test_absurdly_large_inputs_do_not_derail_a_fit(design):
     rows = design.train.selectExpr("* EXCEPT (noise)", "IF(id % 50 = 0, 1e200D, noise) AS noise")
     wild = replace(design, train=rows)
