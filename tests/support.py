@@ -1,6 +1,10 @@
 """Helpers that the tests share: plain versions of the scores, and a comparison with DuckDB."""
 
 import math
+import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 from pathlib import Path
 
@@ -75,3 +79,20 @@ def csv_lines(folder) -> tuple[set[str], list[str]]:
     """The headers and the data lines of the CSV files that Spark wrote into a folder."""
     files = [path.read_text().splitlines() for path in sorted(Path(folder).glob("*.csv"))]
     return {lines[0] for lines in files}, [line for lines in files for line in lines[1:]]
+
+
+@contextmanager
+def traffic(spark) -> Iterator[Counter]:
+    """Once the block has ended: the bytes that its tasks ``returned`` and ``shuffled``, and the shuffled ``records``."""
+    context, group, total = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield total
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(stage):
+            own = context._jsc.sc().statusStore().lastStageAttempt(stage)
+            total.update(shuffled=own.shuffleWriteBytes(), records=own.shuffleWriteRecords(), returned=own.resultSize())
