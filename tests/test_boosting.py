@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
-from foldwise.models import binned_rows, histograms
+from foldwise.models import binned_rows, histograms, tree_arrays
 from foldwise.models.binned_rows import BinnedRows
 from foldwise.models.boosting import BoostedTrees, Booster, Run, boost, plan_runs, split_gain_shares
 from foldwise.models.model import Inputs, Model
@@ -177,3 +177,11 @@ def test_split_gain_goes_to_the_features_that_matter(rows):
     x, y, noise, kind = split_gain_shares(fitted(rows), 4)
     assert x + y + noise + kind == pytest.approx(1) and min(x, y) > 0.2 and noise < 0.05
     assert split_gain_shares(Model.of_priors([1, 0, 0]), 4) == [0.25] * 4
+
+
+def test_large_blocks_reach_the_same_leaves_without_following_each_row(rows, table, monkeypatch):
+    (stage,) = fitted(rows, replace(SMALL, max_depth=5, feature_share=0.5)).stages
+    bins = tree_arrays.bin_features(np.tile(table[0], (20, 1)), stage.edges)
+    expected = stage.trees.nodes["value"].ravel()[stage.trees.route(bins)]
+    monkeypatch.setattr(tree_arrays.Trees, "route", lambda *_: pytest.fail("rows were followed one by one"))
+    assert len(stage.trees.listed) and np.array_equal(stage.trees.values(bins), expected)
