@@ -13,7 +13,7 @@ from foldwise.models.binned_rows import BinnedRows
 from foldwise.models.boosting import BoostedTrees, Booster, Run, boost, plan_runs, split_gain_shares
 from foldwise.models.model import Inputs, Model
 from foldwise.runtime import checkpoint, small_frame
-from tests.support import rows_of
+from tests.support import rows_of, traffic
 
 INPUTS = Inputs(["x", "y", "noise"], {"kind": 4})
 SMALL = BoostedTrees(max_rounds=3, learning_rate=0.3, max_depth=3, feature_share=1.0, min_leaf_rows=1, patience=None)
@@ -179,6 +179,23 @@ def test_split_gain_goes_to_the_features_that_matter(rows):
     assert split_gain_shares(Model.of_priors([1, 0, 0]), 4) == [0.25] * 4
 
 
+@pytest.fixture(scope="module")
+def many_rows(spark):
+    """Enough rows to fill all bins of several tasks."""
+    drawn = (f"pmod(hash(id, '{name}'), 1000) AS {name}" for name in INPUTS.numeric)
+    label = "int(pmod(x div 300 + y div 700 + int(kind = 1) + int(pmod(hash(id), 5) = 0), 3)) AS label"
+    return checkpoint(spark.range(0, 20_000, 1, 4).selectExpr("id", *drawn, "int(id % 5 - 1) AS kind", label))
+
+
+def test_only_splits_are_fetched_and_no_level_stays_cached(spark, many_rows):
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with Booster(many_rows, INPUTS, plan_runs(many_rows, 3, [(SMALL, "true")])) as booster, traffic(spark) as passes:
+        booster.advance({0: 2})
+    # The summed histograms of these six passes alone hold about 500,000 bytes.
+    assert 0 < passes["returned"] < 200_000
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
+
+
 def test_large_blocks_reach_the_same_leaves_without_following_each_row(rows, table, monkeypatch):
     (stage,) = fitted(rows, replace(SMALL, max_depth=5, feature_share=0.5)).stages
     bins = tree_arrays.bin_features(np.tile(table[0], (20, 1)), stage.edges)
