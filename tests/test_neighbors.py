@@ -5,9 +5,10 @@ import re
 import numpy as np
 import pytest
 
-from foldwise.operators import neighbors
+from foldwise.operators import nearby, neighbors
 from foldwise.operators.neighbors import nearest_neighbors
 from foldwise.runtime import checkpoint, small_frame
+from tests.support import traffic
 
 SCHEMA = "space INT, id BIGINT, x DOUBLE, `y.value` DOUBLE, code INT, label INT"
 AXES = ["x", "y.value"]
@@ -64,3 +65,25 @@ def test_empty_tables_give_no_rows(spark):
     rows = small_frame(spark, made_up_points(1, 9), SCHEMA)
     for queries, points in ((rows, rows.where("false")), (rows.where("false"), rows)):
         assert nearest_neighbors(queries, points, AXES, ["code"], k=2, n_spaces=3).count() == 0
+
+
+def test_a_query_is_shuffled_fewer_times_than_it_has_neighbours(spark):
+    axes = [f"x{axis}" for axis in range(4)]
+    drawn = (f"xxhash64(id, '{name}') / 1e19 AS {name}" for name in axes)
+    rows = spark.range(0, 4_000, 1, 2).selectExpr("0 AS space", "id", "0 AS label", *drawn)
+    with traffic(spark) as join:
+        assert nearest_neighbors(rows, rows, axes, [], k=30).where("size(neighbors) = 30").count() == 4_000
+    assert 0 < join["records"] < 20 * 4_000
+
+
+@pytest.mark.parametrize(("scale", "shift"), [(1, 0), (1e-170, 0), (1e-3, 1e9), (1e153, 0)])
+def test_no_neighbour_is_lost_to_rounding_or_to_codes_that_share_a_slot(monkeypatch, scale, shift):
+    monkeypatch.setattr(nearby, "LEAF_POINTS", 32)
+    monkeypatch.setattr(nearby, "_HELD_PAIRS", 500)
+    random = np.random.default_rng(5)
+    x, codes = random.integers(-3, 4, (3, 900)) * scale + shift, random.integers(-1, 20, (1, 900))
+    points = nearby.Located(x, codes)
+    _, met, found = nearby.Piece(points, 7).nearest(points, np.full(900, np.inf))
+    distances = sum(np.square(axis[:, None] - axis) for axis in x) + (codes.T != codes)
+    assert np.array_equal(met.reshape(-1, 7), np.argsort(distances, kind="stable")[:, :7])
+    assert np.array_equal(found.reshape(-1, 7), np.sort(distances)[:, :7])
