@@ -256,3 +256,16 @@ def test_weights_in_a_table_give_the_same_networks_as_broadcast_ones(shards, mon
 def test_a_network_too_large_for_a_task_is_refused(shards):
     with pytest.raises(ValueError, match="too large"):
         cross_fit_networks(shards, {"huge": [NetworkConfig(hidden=(9000, 9000))]})
+
+
+def test_an_epoch_reads_a_few_blocks_that_hold_every_labelled_row(shards, monkeypatch):
+    read = []
+
+    def counted(rows, *arguments):
+        read.append(rows.count())
+        return sums.sum_over_partitions(rows, *arguments)
+
+    monkeypatch.setattr(neural, "sum_over_partitions", counted)
+    neural.fit_networks(shards, {"a": [replace(SMALL, epochs=1)]})
+    assert read == [2 * 5 * shards.n_shards, 5 * shards.n_shards]
+    assert rows_of(shards.rows(["fit", "valid"]).groupBy("side").count()) == [("fit", 4 * 800), ("valid", 800)]
