@@ -1,5 +1,6 @@
 """The booster against an exhaustive search for splits, and what it promises about its passes."""
 
+import gc
 from dataclasses import replace
 from itertools import combinations
 from pathlib import Path
@@ -202,3 +203,30 @@ def test_large_blocks_reach_the_same_leaves_without_following_each_row(rows, tab
     expected = stage.trees.nodes["value"].ravel()[stage.trees.route(bins)]
     monkeypatch.setattr(tree_arrays.Trees, "route", lambda *_: pytest.fail("rows were followed one by one"))
     assert len(stage.trees.listed) and np.array_equal(stage.trees.values(bins), expected)
+
+
+def test_two_classes_keep_one_margin_that_gives_exactly_their_softmax(many_rows):
+    two = many_rows.selectExpr("* EXCEPT (label)", "label % 2 AS label")
+    with Booster(two, INPUTS, plan_runs(two, 2, [(SMALL, "true")])) as booster:
+        assert booster._rows._cached[-1].map(lambda block: sum(part.nbytes for part in block)).sum() < 15 * 20_000
+    margins = np.hstack([np.random.default_rng(0).normal(0, 9, (2, 500)), [[0, -np.inf, 0], [0, 0, -np.inf]]])
+    assert np.array_equal(tree_arrays.logistic(margins - margins[::-1]), tree_arrays.softmax(margins))
+
+
+def test_a_task_does_not_walk_the_objects_that_its_worker_has_frozen(monkeypatch):
+    monkeypatch.setattr(gc, "get_freeze_count", lambda: pytest.fail("the frozen objects were walked"))
+    try:
+        binned_rows._settle_worker()
+        monkeypatch.setattr(gc, "freeze", lambda: pytest.fail("the worker was settled twice"))
+        binned_rows._settle_worker()
+    finally:
+        gc.unfreeze()
+
+
+def test_the_gradients_of_a_full_block_add_up_exactly():
+    n, unit, trees = binned_rows.BLOCK_ROWS, 2**38, tree_arrays.Trees.unsplit(1, 1)
+    ones = np.ones((1, n), np.uint8)
+    block = binned_rows.Block(ones, ones[0], ones, np.random.default_rng(0).normal(-5, 1, (1, 1, n)), np.zeros((1, 2)))
+    (tally,) = binned_rows.Request([0], trees, np.array([0]), 1, np.ones((1, 1), bool), unit, None, None).tally([block])
+    gradients = np.rint((tree_arrays.logistic(block.margins[0]) - 1) * unit).astype(np.int64)
+    assert tally.histograms.sums[[histograms.GRADIENT, histograms.ROWS], 0].tolist() == [gradients.sum(), n]
