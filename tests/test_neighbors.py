@@ -87,3 +87,27 @@ def test_no_neighbour_is_lost_to_rounding_or_to_codes_that_share_a_slot(monkeypa
     distances = sum(np.square(axis[:, None] - axis) for axis in x) + (codes.T != codes)
     assert np.array_equal(met.reshape(-1, 7), np.argsort(distances, kind="stable")[:, :7])
     assert np.array_equal(found.reshape(-1, 7), np.sort(distances)[:, :7])
+
+
+def test_the_lists_of_queries_that_no_other_cell_can_serve_are_not_shuffled(spark):
+    rows = spark.range(0, 8_000, 1, 2).selectExpr("0 AS space", "id", "0 AS label", "xxhash64(id) / 1e19 AS x")
+    with traffic(spark) as join:
+        assert nearest_neighbors(rows, rows, ["x"], [], k=50).where("size(neighbors) = 50").count() == 8_000
+    # The distances of all lists alone hold this many bytes.
+    assert 0 < join["shuffled"] < 8_000 * 50 * 8
+
+
+@pytest.mark.parametrize(("cell_points", "piece_rows"), [(64, 2**15), (64, 40)])
+def test_summaries_are_those_of_all_pairs(spark, monkeypatch, cell_points, piece_rows):
+    monkeypatch.setattr(neighbors, "CELL_POINTS", cell_points)
+    monkeypatch.setattr(neighbors, "PIECE_ROWS", piece_rows)
+    queries, points = made_up_points(1, 300), made_up_points(2, 900)
+    tables = (small_frame(spark, rows, SCHEMA) for rows in (queries, points))
+    kept = {"shares": neighbors.vote_shares(4), "nearest": neighbors.NEAREST_ID}
+    found = nearest_neighbors(*tables, AXES, ["code"], k=5, n_spaces=3, kept=kept).collect()
+    expected = by_all_pairs(queries, points, 5)
+    assert sorted((row.space, row.id) for row in found) == sorted(expected)
+    for row in found:
+        distances, ids, labels = map(np.array, zip(*expected[row.space, row.id]))
+        votes = np.bincount(labels, 1 / (1 + distances), 4)
+        assert row.nearest == ids[0] and row.shares == pytest.approx(votes / votes.sum(), rel=1e-12)
