@@ -283,3 +283,18 @@ def test_an_epoch_fetches_only_the_mean_weights_as_they_are_stored(spark, quadra
     assert 0 < training["returned"] < 2 * sum(values.nbytes for values in averaged.weights.values())
     assert kept_by_executors == kept
     np.testing.assert_equal(averaged.weights, fetched.weights)
+
+
+def test_blocks_are_predicted_without_becoming_rows_again(spark, shards):
+    def outcome(rows) -> tuple[list, np.ndarray]:
+        found = rows_of(rows, "member", "id", "split", "fold", "label", "n_models", "proba")
+        return [row[:-1] for row in found], np.array([row[-1] for row in found])
+
+    networks, blocked = neural.fit_networks(shards, MEMBERS)[0], shards.with_test_blocks()
+    direct, in_table = networks.predict_shards(blocked, MEMBERS), replace(networks, weights=networks.table(spark))
+    assert direct._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 2
+    expected_keys, expected = outcome(networks.predict(shards.to_predict(), MEMBERS))
+    for rows in (direct, networks.predict_shards(shards, MEMBERS), in_table.predict_shards(blocked, MEMBERS)):
+        keys, proba = outcome(rows)
+        assert keys == expected_keys
+        np.testing.assert_allclose(proba, expected, atol=1e-6)
