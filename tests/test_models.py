@@ -298,3 +298,10 @@ def test_blocks_are_predicted_without_becoming_rows_again(spark, shards):
         keys, proba = outcome(rows)
         assert keys == expected_keys
         np.testing.assert_allclose(proba, expected, atol=1e-6)
+
+
+def test_an_object_is_shuffled_once_however_many_members_predict_it(spark, shards):
+    rows, _ = cross_fit_networks(shards, {f"copy {n}": [replace(SMALL, epochs=1)] for n in range(9)})
+    with traffic(spark) as prediction:
+        assert len(set(rows.select("member", "id").collect())) == 9 * 900
+    assert 0 < prediction["records"] < 2 * 900
