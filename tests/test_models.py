@@ -305,3 +305,11 @@ def test_an_object_is_shuffled_once_however_many_members_predict_it(spark, shard
     with traffic(spark) as prediction:
         assert len(set(rows.select("member", "id").collect())) == 9 * 900
     assert 0 < prediction["records"] < 2 * 900
+
+
+def test_the_first_sort_key_alone_puts_a_shard_in_order(shards):
+    rows = shards.rows(["fit", "valid"]).where("fold = 0 AND shard = 0")
+    stored = rows.selectExpr(neural._ROW_ORDER[0], "side", "xxhash64('order', id)").collect()
+    keys, places = [row[0] for row in stored], [row[1:] for row in stored]
+    assert {side for side, _ in places} == {"fit", "valid"}
+    assert places == sorted(places) and keys == sorted(set(keys))
