@@ -313,3 +313,10 @@ def test_the_first_sort_key_alone_puts_a_shard_in_order(shards):
     keys, places = [row[0] for row in stored], [row[1:] for row in stored]
     assert {side for side, _ in places} == {"fit", "valid"}
     assert places == sorted(places) and keys == sorted(set(keys))
+
+
+def test_every_training_task_spares_its_worker_a_full_garbage_collection(spark, shards, monkeypatch):
+    settled = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(neural, "settle_worker", lambda: settled.add(1))
+    neural.fit_networks(shards, {"a": [replace(SMALL, epochs=1)]})
+    assert settled.value == 2 * 5 * shards.n_shards
