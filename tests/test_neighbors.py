@@ -111,3 +111,23 @@ def test_summaries_are_those_of_all_pairs(spark, monkeypatch, cell_points, piece
         distances, ids, labels = map(np.array, zip(*expected[row.space, row.id]))
         votes = np.bincount(labels, 1 / (1 + distances), 4)
         assert row.nearest == ids[0] and row.shares == pytest.approx(votes / votes.sum(), rel=1e-12)
+
+
+def test_a_query_skips_the_leaves_of_other_codes(monkeypatch):
+    random, floors, compared = np.random.default_rng(3), nearby._Leaf.floors, []
+
+    def counted(leaf, queries, rows):
+        compared.append(len(leaf.members) * len(rows))
+        return floors(leaf, queries, rows)
+
+    monkeypatch.setattr(nearby._Leaf, "floors", counted)
+    points = nearby.Located(random.normal(0, 0.1, (8, 6000)), random.integers(0, 8, (1, 6000)))
+    asked, met, _ = nearby.Piece(points, 5).nearest(points, np.full(6000, np.inf))
+    assert len(asked) == 5 * 6000 and np.array_equal(points.codes[0, asked], points.codes[0, met])
+    assert sum(compared) < 6000**2 / 4
+
+
+def test_distances_that_differ_only_in_double_precision_keep_their_order():
+    x = 1 + np.random.default_rng(4).permutation(100) * 1e-12
+    points, query = (nearby.Located(np.array([own]), np.zeros((0, len(own)), int)) for own in (x, [0.0]))
+    assert np.array_equal(nearby.Piece(points, 3).nearest(query, np.array([4.0]))[1], np.argsort(x)[:3])
