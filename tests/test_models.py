@@ -20,6 +20,7 @@ from foldwise.models.network import Adam, InputLayout, Network, NetworkConfig
 from foldwise.models.neural import Shards, cross_fit_networks
 from foldwise.operators import tuning
 from foldwise.operators.matrices import fold_feature_matrix
+from foldwise.plans import bagging
 from tests.support import mean_recall, rows_of, traffic, tune_by_trying_all
 
 QUADRANTS = Spec(
@@ -320,3 +321,20 @@ def test_every_training_task_spares_its_worker_a_full_garbage_collection(spark,
     monkeypatch.setattr(neural, "settle_worker", lambda: settled.add(1))
     neural.fit_networks(shards, {"a": [replace(SMALL, epochs=1)]})
     assert settled.value == 2 * 5 * shards.n_shards
+
+
+def test_a_stack_weighs_its_models_in_as_few_partitions_as_it_began_with(quadrants, workspace, monkeypatch):
+    fitted, weighed = [], []
+
+    class Priors:
+        def fit(self, rows, inputs, class_counts):
+            fitted.append(rows.rdd.getNumPartitions())
+            return Model.of_priors(class_counts)
+
+    def equally(rows, alone, n_classes):
+        weighed.append((rows.rdd.getNumPartitions(), rows.count()))
+        return dict.fromkeys(alone, 1 / len(alone))
+
+    monkeypatch.setattr(bagging, "weigh_models", equally)
+    assert bagging.train_bagged_stack(quadrants, workspace, {"priors": Priors()}).count() == 900
+    assert weighed == [(fitted[0], 800)]
