train_neighbor_member: shuffle a labelled row once for all folds

Symptom: The vote shuffled 483 MB for 0.02 GB of input.
Evidence: Each labelled row was copied into five contexts before three shuffles of 86 to 87 MB, and the queries were shuffled again (29 MB) only to meet their own search radius.
Fix: The folds share their cells, a row is copied and scaled after the shuffle, and a query leaves its own cell with what it needs to search onward.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1318 -> 1224 s, shuffle 5.79 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 235 -> 185 MB; at 6 GB of input CPU 7572 -> 6399 s, shuffle 42.56 -> 26.79 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 52 -> 8 s, peak JVM execution memory of a task 604 -> 336 MB; with hot keys, at 1 GB of input CPU 1537 -> 1183 s, shuffle 5.79 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 17 -> 4 s, peak JVM execution memory of a task 235 -> 185 MB.

@@ -11,11 +11,13 @@ class Cells:
     """One binary tree of pivots per space, whose root is the node of that number. Its leaves are the cells.
 
     Attributes:
+        n_trees: if there is only one, all spaces share it.
         axis: per node, the coordinate that it compares with its ``pivot``.
         left: the child that takes the values up to the pivot; the next node takes the others. A leaf is its own.
         low: with ``high``, the corners of the box around all points below a node.
     """
 
+    n_trees: int
     axis: np.ndarray
     pivot: np.ndarray
     left: np.ndarray
@@ -38,7 +40,7 @@ class Cells:
                 parts += [points[below], points[~below]]
             else:
                 nodes.append((0, np.inf, len(nodes)))
-        return cls(*map(np.array, zip(*nodes)))
+        return cls(len(samples), *map(np.array, zip(*nodes)))
 
     def boxed(self, boxes: Mapping[int, tuple[Sequence[float], Sequence[float]]], n_axes: int) -> "Cells":
         """With the corners of the occupied cells. An empty one lies infinitely far from everything."""
@@ -52,7 +54,7 @@ class Cells:
 
     def home(self, spaces: np.ndarray, points: np.ndarray) -> np.ndarray:
         """The cell that each point falls into."""
-        at, rows = spaces, np.arange(len(points))
+        at, rows = spaces % self.n_trees, np.arange(len(points))
         while (self.left[at] != at).any():
             at = self.left[at] + (points[rows, self.axis[at]] > self.pivot[at])
         return at
@@ -71,7 +73,7 @@ class Cells:
 
         Gaps are squared and added in the same order as distances are, so rounding cannot lift them above a distance.
         """
-        rows, at, found = np.arange(len(points)), spaces, [np.zeros((2, 0), np.int64)]
+        rows, at, found = np.arange(len(points)), spaces % self.n_trees, [np.zeros((2, 0), np.int64)]
         while len(rows):
             gaps = np.maximum(np.maximum(self.low[at] - points[rows], points[rows] - self.high[at]), 0)
             near = sum(np.square(gaps).T) <= reach[rows]
@@ -91,5 +93,8 @@ def _median_cut(points: np.ndarray, min_points: int) -> tuple[int, float] | None
         sizes = np.flatnonzero(np.diff(ordered[:, axis])) + 1
         sizes = sizes[np.minimum(sizes, len(points) - sizes) >= min_points]
         if len(sizes):
-            return axis, ordered[sizes[np.abs(2 * sizes - len(points)).argmin()] - 1, axis]
+            size = sizes[np.abs(2 * sizes - len(points)).argmin()]
+            low, high = ordered[size - 1 : size + 1, axis]
+            # Halfway, so that a much repeated value stays on its side in every space that shares the tree.
+            return axis, np.clip(low / 2 + high / 2, low, np.nextafter(high, low))
     return None

@@ -5,7 +5,8 @@ how far its neighbours can be, and then only the other cells whose boxes lie wit
 VLDB 2012). The sample that shapes the cells decides the cost alone, never the result.
 
 Cells are large, so that a query is shuffled to few of them; a task cuts its cell finer by itself. What a query finds in
-a cell travels as one list, and not at all if no other cell is within its bound.
+a cell travels as one list, and not at all if no other cell is within its bound. Spaces that hold copies of the
+same rows share their cells, so that a row is shuffled once for all of them.
 """
 
 import math
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.arrays import in_batches_of, to_matrix, to_vectors
-from foldwise.functions.sqltext import array, quote
+from foldwise.functions.sqltext import array, is_in, quote
 from foldwise.operators.cells import Cells
 from foldwise.operators.nearby import LEAF_POINTS, Located, Piece
 from foldwise.runtime import aggregate, checkpoint, collect_summary, release, small_frame
@@ -30,7 +31,7 @@ CELL_POINTS = 2**14
 SAMPLE_POINTS = 2**20
 _CELLS_PER_CORE = 4
 
-# One task compares at most about this many of a cell's points with as many of its visitors.
+# In each space, one task compares at most about this many of a cell's points with as many of its visitors.
 PIECE_ROWS = 2**15
 
 # Queries that a task searches for at once.
@@ -73,6 +74,7 @@ def nearest_neighbors(
     k: int,
     n_spaces: int = 1,
     kept: Mapping[str, Summary] | None = None,
+    copies: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Each query's ``k`` nearest points of the same ``space``, or all of them if there are fewer.
 
@@ -80,6 +82,11 @@ def nearest_neighbors(
     and non-null integer ``codes``; points also hold a ``label``. A distance is the sum of the squared differences, plus
     1 for each code that differs. Ties go to the smallest id, and equal points count separately.
 
+    Args:
+        copies: makes the points from the rows of ``points``, after these have been shuffled. It copies each row into
+            some spaces, the last always among them, whatever its ``id`` and ``label``, and passes further columns on.
+            The copies share a cell, which pays if they lie close together.
+
     Returns:
         ``space``, ``id`` and the ``neighbors`` (``distance``, ``id``, ``label``), nearest first; or in their place a
         column for each summary that is to be ``kept``, which spares storing the lists. A query whose space has no
@@ -89,29 +96,38 @@ def nearest_neighbors(
     axes = [f"double({quote(name)})" for name in numeric] or ["0D"]
     keys = "int(space) AS space", "bigint(id) AS id"
     located = *keys, f"{array(axes)} AS x", f"CAST({array(map(quote, codes))} AS ARRAY<INT>) AS codes"
+    if not copies:
+        points = points.select("space", "id", "label", *map(quote, [*numeric, *codes]))
+
+    def to_points(rows: DataFrame, beside: str) -> DataFrame:
+        unpacked = rows.selectExpr("row.*", f"{beside} AS _beside")
+        return (copies(unpacked) if copies else unpacked).selectExpr(*located, "label", f"_beside AS {beside}")
+
     # Of equal points only the first k can be anyone's neighbours, which takes the sting out of any crowd of copies.
-    distinct = checkpoint(_first(points.selectExpr(*located, "label"), "space, x, codes", "id", k))
-    cells = _shape_cells(distinct, n_spaces, k)
+    features = ", ".join(quote(name) for name in points.columns if name not in ("id", "label"))
+    distinct = checkpoint(_first(points, features, "bigint(id)", k).selectExpr("struct(*) AS row"))
+    unplaced, shaping = to_points(distinct, "row"), [n_spaces - 1] if copies else range(n_spaces)
+    cells = _shape_cells(unplaced, shaping, k)
 
     def find_home(spaces: pa.Array, vectors: pa.Array) -> pa.Array:
         return pa.array(cells.home(spaces.to_numpy(), to_matrix(vectors)), pa.int32())
 
-    home = F.arrow_udf(find_home, "INT")("space", "x")
-    placed, asking = (checkpoint(rows.withColumn("cell", home)) for rows in (distinct, queries.selectExpr(*located)))
+    home = F.arrow_udf(find_home, "INT")("space", "x").alias("cell")
+    placed = checkpoint(unplaced.where(is_in("space", shaping)).select("row", home))
+    asking = checkpoint(queries.selectExpr(*located).select("*", home))
     corners = (array(f"{extreme}(x[{axis}])" for axis in range(len(axes))) for extreme in ("min", "max"))
-    census = collect_summary(aggregate(placed, ["cell"], "count(*)", *corners), "cells")
-    sizes = {cell: n for cell, n, *_ in census}
+    n_rows = f"count_if({is_in('space', shaping)})"
+    census = collect_summary(aggregate(to_points(placed, "cell"), ["cell"], n_rows, *corners), "cells")
+    sizes, searched = {cell: n for cell, n, *_ in census}, _Points(placed, to_points)
 
     boxed = cells.boxed({cell: box for cell, _, *box in census}, len(axes))
-    from_home = _Finder(k, tuple(kept.values()), boxed, {cell for cell, n in sizes.items() if n <= PIECE_ROWS})
-    at_home = checkpoint(_search(asking.withColumn("reach", F.lit(math.inf)), placed, sizes, from_home))
-    settled = at_home.where("neighbors IS NULL").drop("neighbors").toDF("space", "id", *kept)
-    unsettled = at_home.where("neighbors IS NOT NULL").select("space", "id", "neighbors")
-
-    kth = f"get(neighbors, {k - 1}).distance"
-    reach = aggregate(unsettled, ["space", "id"], f"coalesce(min({kth}), double('inf')) AS reach")
-    visits = checkpoint(_visits(asking.join(reach, ["space", "id"]), boxed))
-    found = unsettled.union(_search(visits, placed, sizes, _Finder(k)))
+    from_home = _HomeFinder(k, tuple(kept.values()), boxed, {cell for cell, n in sizes.items() if n <= PIECE_ROWS})
+    at_home = checkpoint(_search(asking.withColumn("reach", F.lit(math.inf)), searched, sizes, from_home))
+    settled = at_home.where("neighbors IS NULL").drop("neighbors", "onward").toDF("space", "id", *kept)
+    unsettled = at_home.where("size(neighbors) > 0").select("space", "id", "neighbors")
+
+    visits = checkpoint(_visits(at_home.where("onward IS NOT NULL").select("space", "id", "onward.*"), boxed))
+    found = unsettled.union(_search(visits, searched, sizes, _Finder(k)))
     neighbors = checkpoint(settled.union(_merged(found, k, kept)))
     for done in (distinct, placed, asking, at_home, visits):
         release(done)
@@ -124,15 +140,15 @@ def _first(rows: DataFrame, keys: str, order: str, k: int) -> DataFrame:
     return ranked.where(f"_rank <= {k}").drop("_rank")
 
 
-def _shape_cells(points: DataFrame, n_spaces: int, k: int) -> Cells:
-    """Cells from a bounded sample. Each holds at least k of its points, unless it is the only cell of its space."""
+def _shape_cells(points: DataFrame, shaping: Sequence[int], k: int) -> Cells:
+    """A tree per ``shaping`` space, from a bounded sample. Unless it is alone, a cell has k points of that space."""
     n_points, n_cores = points.count(), points.sparkSession.sparkContext.defaultParallelism
     size = min(CELL_POINTS, max(n_points // (_CELLS_PER_CORE * n_cores), 2 * LEAF_POINTS))
     stride = max(size // k, math.ceil(n_points / SAMPLE_POINTS), 1)
-    drawn = points.where(f"pmod(xxhash64('cells', space, id), {stride}) = 0").select("space", "x")
-    sample = drawn.limit(2 * SAMPLE_POINTS).toArrow()
+    drawn = points.where(is_in("space", shaping)).where(f"pmod(xxhash64('cells', space, id), {stride}) = 0")
+    sample = drawn.select("space", "x").limit(2 * SAMPLE_POINTS).toArrow()
     spaces, coordinates = sample["space"].to_numpy(), to_matrix(sample["x"].combine_chunks())
-    return Cells.of_samples([coordinates[spaces == space] for space in range(n_spaces)], k)
+    return Cells.of_samples([coordinates[spaces == space] for space in shaping], k)
 
 
 def _visits(queries: DataFrame, cells: Cells) -> DataFrame:
@@ -148,43 +164,52 @@ def _visits(queries: DataFrame, cells: Cells) -> DataFrame:
     return queries.mapInArrow(route, queries.schema)
 
 
-def _search(visits: DataFrame, points: DataFrame, sizes: Mapping[int, int], finder: "_Finder") -> DataFrame:
-    """For each visit and piece of its ``cell``, what the finder makes of the points within its ``reach``, if any.
+class _Points(NamedTuple):
+    """The ``rows`` that are shuffled, each a ``row`` with its ``cell``, and what makes their points beside a column."""
 
-    A crowded cell's points are cut into pieces and its visitors into parties, and each party meets each piece.
-    """
-    crowds = collect_summary(aggregate(visits, ["cell"], "count(*)"), "cells")
-    cuts = [(cell, *(math.ceil(size / PIECE_ROWS) for size in (sizes[cell], n))) for cell, n in crowds if cell in sizes]
-    plan = F.broadcast(small_frame(visits.sparkSession, cuts, "cell INT, n_piece INT, n_party INT"))
+    rows: DataFrame
+    of: Callable[[DataFrame, str], DataFrame]
+
+
+def _search(visits: DataFrame, points: _Points, sizes: Mapping[int, int], finder: "_Finder") -> DataFrame:
+    """For each visit and piece of its ``cell``, what the finder makes of the points within its ``reach``.
 
-    def dealt(rows: DataFrame, own: str, other: str):
-        meetings = f"int(pmod(xxhash64(id), n_{own})) AS {own}", f"explode(sequence(0, n_{other} - 1)) AS {other}"
-        return rows.join(plan, "cell").selectExpr(*rows.columns, *meetings).groupBy("cell", "piece", "party")
+    A crowded cell's points are cut into pieces and its visitors into parties, and each party meets each piece in a task
+    of their own. The task searches one space after the other.
+    """
+    by_space = aggregate(visits, ["cell", "space"], "count(*) AS n")
+    cuts, n_meetings = [], 0
+    for cell, n_visits in collect_summary(aggregate(by_space, ["cell"], "max(n)"), "cells"):
+        if cell in sizes:
+            n_pieces, n_parties = (math.ceil(size / PIECE_ROWS) for size in (sizes[cell], n_visits))
+            cuts.append((cell, n_pieces, n_parties, n_meetings))
+            n_meetings += n_pieces * n_parties
+    plan = F.broadcast(small_frame(visits.sparkSession, cuts, "cell INT, n_piece INT, n_party INT, n_before INT"))
+
+    def dealt(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        sides = f"int(pmod(xxhash64({key}), n_{own})) AS {own}", f"explode(sequence(0, n_{other} - 1)) AS {other}"
+        paired = rows.join(plan, "cell").selectExpr("*", *sides)
+        numbered = paired.selectExpr(*rows.columns, "piece", "n_before + piece * n_party + party AS meeting")
+        # Unlike a hash of the meeting, its number lets Spark group both sides by space too without another shuffle.
+        return numbered.repartitionById(max(n_meetings, 1), "meeting")
 
     def compare(party, piece):
-        return finder.compare(party, piece.sort_by("id")) if len(party) and len(piece) else pa.table({})
+        return finder.compare(party, piece.sort_by("id")) if len(party) else pa.table({})
 
-    meetings = dealt(visits, "party", "piece").cogroup(dealt(points, "piece", "party"))
-    return meetings.applyInArrow(compare, finder.schema)
+    parties = dealt(visits, "id", "party", "piece").groupBy("meeting", "space")
+    pieces = points.of(dealt(points.rows, "row.id", "piece", "party"), "meeting").groupBy("meeting", "space")
+    return parties.cogroup(pieces).applyInArrow(compare, finder.schema)
 
 
 @dataclass(frozen=True)
 class _Finder:
-    """Lists the up to ``k`` nearest points of each visitor as its ``neighbors``.
-
-    In an ``uncut`` cell, which is searched as one piece, a list is final if no other of the ``cells`` is as near as its
-    last point. The visitor then gets the list's ``summaries`` in its place.
-    """
+    """Lists the up to ``k`` nearest points of each visitor as its ``neighbors``, if it has any."""
 
     k: int
-    summaries: Sequence[Summary] = ()
-    cells: Cells | None = None
-    uncut: Collection[int] = ()
 
     @property
     def schema(self) -> str:
-        summaries = (f"summary{place} {summary.type}" for place, summary in enumerate(self.summaries))
-        return ", ".join([f"space INT, id BIGINT, neighbors {_LIST_TYPE}", *summaries])
+        return f"space INT, id BIGINT, neighbors {_LIST_TYPE}"
 
     def compare(self, party: pa.Table, piece: pa.Table) -> pa.Table:
         def located(rows: pa.Table) -> Located:
@@ -194,27 +219,53 @@ class _Finder:
         for start in range(0, len(party), _SEARCHED_QUERIES):
             queries = party.slice(start, _SEARCHED_QUERIES)
             asked, met, distances = points.nearest(located(queries), queries["reach"].to_numpy())
-            firsts = np.flatnonzero(np.diff(asked, prepend=-1))
+            offsets = np.searchsorted(asked, np.arange(len(queries) + 1)).astype(np.int32)
             fields = [pa.array(distances), *(piece[name].combine_chunks().take(met) for name in ("id", "label"))]
             entries = pa.StructArray.from_arrays(fields, ["distance", "id", "label"])
-            lists = pa.ListArray.from_arrays(np.append(firsts, len(asked)).astype(np.int32), entries)
-            found.append(self._rows(queries.take(asked[firsts]), lists))
+            found.append(self._rows(queries, pa.ListArray.from_arrays(offsets, entries)))
         return pa.concat_tables(found)
 
     def _rows(self, queries: pa.Table, lists: pa.ListArray) -> pa.Table:
-        final = self._are_final(queries, lists)
+        rows = pa.table({"space": queries["space"], "id": queries["id"], "neighbors": lists})
+        return rows.filter(lists.value_lengths().to_numpy() > 0)
+
+
+@dataclass(frozen=True)
+class _HomeFinder(_Finder):
+    """Lists the ``neighbors`` of each query in its own cell, even if there are none.
+
+    In an ``uncut`` cell, which is searched as one piece, a list is final if no other of the ``cells`` is as near as its
+    last point. The query then gets the list's ``summaries`` in its place. Any other query gets, beside the list of its
+    first piece, what it needs to search ``onward``.
+    """
+
+    summaries: Sequence[Summary]
+    cells: Cells
+    uncut: Collection[int]
+
+    @property
+    def schema(self) -> str:
+        onward = "onward STRUCT<x ARRAY<DOUBLE>, codes ARRAY<INT>, cell INT, reach DOUBLE>"
+        summaries = (f"summary{place} {summary.type}" for place, summary in enumerate(self.summaries))
+        return ", ".join([super().schema, onward, *summaries])
+
+    def _rows(self, queries: pa.Table, lists: pa.ListArray) -> pa.Table:
+        cell, piece = (queries[name][0].as_py() for name in ("cell", "piece"))
+        x, codes, homes = (queries[name].combine_chunks() for name in ("x", "codes", "cell"))
+        lengths, reach = lists.value_lengths().to_numpy(), np.full(len(lists), np.inf)
+        full = lengths == self.k
+        reach[full] = lists.values.field("distance").to_numpy()[lengths.cumsum()[full] - 1]
+        final = (cell in self.uncut) & (lengths > 0) & self.cells.encloses(cell, to_matrix(x), reach)
+
         places, ended = pa.array(final.cumsum() - 1, mask=~final), lists.filter(final)
-        columns = {"neighbors": lists.take(pa.array(np.arange(len(lists)), mask=final)) if final.any() else lists}
-        columns |= {f"summary{place}": summary.of(ended).take(places) for place, summary in enumerate(self.summaries)}
+        onward = {"x": x.cast(pa.list_(pa.float64())), "codes": codes, "cell": homes, "reach": reach}
+        columns = {
+            "neighbors": lists.take(pa.array(np.arange(len(lists)), mask=final)),
+            "onward": pa.StructArray.from_arrays([*onward.values()], [*onward], mask=pa.array(final | (piece > 0))),
+            **{f"summary{place}": summary.of(ended).take(places) for place, summary in enumerate(self.summaries)},
+        }
         return pa.table({"space": queries["space"], "id": queries["id"], **columns})
 
-    def _are_final(self, queries: pa.Table, lists: pa.ListArray) -> np.ndarray:
-        if not len(queries) or (cell := queries["cell"][0].as_py()) not in self.uncut:
-            return np.zeros(len(queries), bool)
-        last = lists.values.field("distance").to_numpy()[lists.offsets.to_numpy()[1:] - 1]
-        reach = np.where(lists.value_lengths().to_numpy() == self.k, last, np.inf)
-        return self.cells.encloses(cell, to_matrix(queries["x"].combine_chunks()), reach)
-
 
 def _merged(found: DataFrame, k: int, kept: Mapping[str, Summary]) -> DataFrame:
     """Per query, what is kept of the k nearest points in all its lists of ``neighbors``."""
