member_error_correlation: shuffle the predictions once

Symptom: Correlating the members' errors shuffled 187 MB for 0.05 GB of input.
Evidence: The join with the labels shuffled the predictions by id (85 MB); a checkpoint then lost that layout, so grouping by id shuffled them again (100 MB).
Fix: Members are listed by a scan of two narrow columns, and the join's sorted rows are lined up by id in the pass that measures them.
Effect: at 1 GB of input CPU 564 -> 389 s, shuffle 1.89 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.43 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 445 -> 377 MB; at 6 GB of input CPU 2604 -> 1280 s, shuffle 11.35 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.58 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 407 -> 340 MB; with hot keys, at 1 GB of input CPU 630 -> 396 s, shuffle 1.89 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.43 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 445 -> 377 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from foldwise.arrays import to_matrix
 from foldwise.functions.probability import (
     class_column_names,
+    class_index,
     class_name,
     clipped_logit,
     decide,
@@ -196,20 +197,32 @@ def error_correlation(predictions: DataFrame, labels: DataFrame, classes: Sequen
     An error is a class's probability, less 1 if it is the true class. Per ordered pair of (``member_a``, ``class_a``)
     and (``member_b``, ``class_b``): the labelled ``n_rows`` that both cover, and the ``correlation`` there.
     """
-    n_classes = len(classes)
-    scored = checkpoint(scored_rows(predictions, labels, n_classes).select("member", "id", "label", "proba"))
-    listed = collect_summary(scored.select("member").distinct(), "members to correlate", MAX_SERIES // n_classes)
-    names = f"CAST({literal(sorted(row.member for row in listed))} AS ARRAY<STRING>)"
-    errors = array(f"{value} - int(label = {k})" for k, value in enumerate(elements("proba", n_classes)))
-    by_member = aggregate(scored, ["id"], f"map_from_entries(collect_list(struct(member, {errors}))) AS errors")
-    series = f"flatten(transform({names}, name -> coalesce(errors[name], array_repeat(double(NULL), {n_classes}))))"
+    n_classes, members = len(classes), _members_to_correlate(predictions, labels, len(classes))
+    # A number and plain columns take less room in the join's shuffle and sort than a name and an array.
+    values = {f"p{k}": value for k, value in enumerate(elements("proba", n_classes))}
+    number = f"{class_index('member', members)} AS number"
+    numbered = predictions.selectExpr("split", "id", "proba", number, *aliased(values))
+    scored = scored_rows(numbered, labels.select("id", "label"), n_classes)
+    errors = array(f"{value} - int(label = {k})" for k, value in enumerate(values))
+    pairs = checkpoint(correlate(scored, errors, len(members) * n_classes, part="number"))
+    empty = [row.a for row in collect_summary(pairs.where("a = b AND n_rows = 0"), "series")]
 
     def named(side: str) -> tuple[str, str]:
-        member, of_class = f"{names}[int({side} div {n_classes})]", class_name(f"{side} % {n_classes}", classes)
-        return f"{member} AS member_{side}", f"{of_class} AS class_{side}"
+        member = f"CAST({literal(members)} AS ARRAY<STRING>)[int({side} div {n_classes})]"
+        return f"{member} AS member_{side}", f"{class_name(f'{side} % {n_classes}', classes)} AS class_{side}"
 
-    pairs = correlate(by_member, series, len(listed) * n_classes)
-    return pairs.selectExpr(*named("a"), *named("b"), "n_rows", "correlation")
+    measured = pairs.where(f"NOT ({is_in('a', empty)} OR {is_in('b', empty)})")
+    return measured.selectExpr(*named("a"), *named("b"), "n_rows", "correlation")
+
+
+def _members_to_correlate(predictions: DataFrame, labels: DataFrame, n_classes: int) -> list[str]:
+    """The members with out-of-fold rows. Only if they are too many are those without a scored row joined away."""
+    limit, named = MAX_SERIES // n_classes, predictions.where("split = 'oof' AND member IS NOT NULL")
+    listed = named.select("member").distinct().take(limit + 1)
+    if len(listed) > limit:
+        scored = scored_rows(named, labels, n_classes).select("member").distinct()
+        listed = collect_summary(scored, "members to correlate", limit)
+    return sorted(row.member for row in listed)
 
 
 def _count_agreement(batches: Iterator[pa.RecordBatch], n_members: int, n_classes: int) -> Iterator[pa.RecordBatch]:
