secret_spans: scan only texts that can hold a secret

Symptom: Finding secrets took 173 CPU seconds a GB, 156 of them in Python.
Evidence: In a profile of 6,000 texts, of which 301 held a secret, Python's patterns and word search over every text took 3.6 of 5.0 seconds.
Fix: One pass of Arrow's regular expressions picks the texts with a shape's cue or a sensitive name, and the unchanged scanner reads those.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 309 -> 190 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1752 -> 576 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 53 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 191 -> 153 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,6 +3,9 @@
 A password has no shape, but the variable that holds it has a name. So each text is read as assignments, constants are
 followed through variables, concatenations and interpolations, and every literal that reaches a sensitive name is scored
 by that name and by the whole value. This is one pass over the texts, without a shuffle.
+
+Arrow's regular expressions look at each byte once, where Python's try every pattern at every place. So Arrow first
+picks the texts that hold a cue, without which nothing can be found, and Python scans only those.
 """
 
 import math
@@ -13,6 +16,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from foldwise.llm.assignments import Assignment, Part, read_assignments
@@ -20,17 +24,26 @@ from foldwise.llm.text import map_texts
 
 
 class Shape(NamedTuple):
-    """A kind of secret that a pattern finds. A match counts if its last group, or else all of it, is so long."""
+    """A kind of secret that a pattern finds. A match counts if its last group, or else all of it, is so long.
+
+    Every match holds the ``cue``, a pattern in the syntax of RE2.
+    """
 
     kind: str
     pattern: str
     min_length: int
+    cue: str
 
 
 SHAPES = (
-    Shape("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)""", 12),
-    Shape("access", r"AKIA[A-Z0-9]+", 18),
-    Shape("hex", r"[0-9a-f]{16,}", 16),
+    Shape(
+        "assign",
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)""",
+        12,
+        cue="(?i:password|passwd|secret|token|api_?key)",
+    ),
+    Shape("access", r"AKIA[A-Z0-9]+", 18, cue="AKIA"),
+    Shape("hex", r"[0-9a-f]{16,}", 16, cue="[0-9a-f]{16}"),
 )
 
 # The kind of the spans that are found by their names.
@@ -111,6 +124,13 @@ class Scanner:
     def _sensitive(self) -> dict[re.Pattern, float]:
         return {re.compile(rf"{' ?'.join(map(re.escape, words.split()))}\b"): w for words, w in self.names.items()}
 
+    @cached_property
+    def _cues(self) -> str:
+        """The cues of the shapes, and the words of each sensitive name in any case and with any separators."""
+        names = ("[^A-Za-z]*".join(f"(?i:{re.escape(word)})" for word in words.split()) for words in self.names)
+        # Without a positive threshold any name can score, so every text matches.
+        return "|".join([*(shape.cue for shape in SHAPES), *names]) if self.min_score > 0 else ""
+
     def weight(self, name: str) -> float:
         """How sensitive a name is: ``dbPassword`` fully, ``password_file`` and ``tokenizer`` not at all."""
         words = " ".join(_NAME_WORD.findall(name)).lower()
@@ -118,6 +138,11 @@ class Scanner:
         holding = (weight for hit, weight in hits if hit and DESCRIPTIVE_WORDS.isdisjoint(words[hit.end() :].split()))
         return max(holding, default=0)
 
+    def scan_all(self, texts: Sequence[str]) -> list[list[tuple]]:
+        """What :meth:`scan` gives for each text."""
+        cued = pc.match_substring_regex(pa.array(texts, pa.large_string()), self._cues).to_pylist()
+        return [self.scan(text) if has_cue else [] for text, has_cue in zip(texts, cued)]
+
     def scan(self, text: str) -> list[tuple]:
         """A text's secrets as records of ``SECRET``."""
         found = [
@@ -192,4 +217,4 @@ def find_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
     Null and empty texts have no secrets, a long text is scanned whole in time that grows with its length, repeated rows
     get the same result, and an empty table stays empty.
     """
-    return docs.withColumn("secrets", map_texts("text", lambda texts: list(map(scanner.scan, texts)), pa.list_(SECRET)))
+    return docs.withColumn("secrets", map_texts("text", scanner.scan_all, pa.list_(SECRET)))

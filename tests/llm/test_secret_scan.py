@@ -116,6 +116,29 @@ def test_shapes_equal_their_plain_patterns_and_spans_stay_inside_any_text():
         assert all(0 <= start < end <= len(text) for _, start, end, *_ in found)
 
 
+@pytest.mark.parametrize(
+    "scanner", [Scanner(), Scanner(min_score=0), Scanner({"door pin": 1, "c++": 1}, 0.4), Scanner({})]
+)
+def test_no_secret_is_lost_for_want_of_a_cue(scanner):
+    names = [*scanner.names, "api key", "token", "door pin", "monkey", "colour"]
+    gaps = ["", "_", "-", " ", ".2.", "\n", "ſ", "\u212a", "é"]
+    spelt = [gap.join(map(case, name.split())) for name in names for gap in gaps for case in (str.upper, str.title)]
+    texts = [f'{quote}{name}{quote} = "Zq7vx2kLm3pw9r"' for name in spelt for quote in ("", '"', '"""')]
+    texts += ["", "\0", *(f"\U0001f600 {piece}" for n in range(12, 18) for piece in ("AKIA" + "Z" * n, "c" * n))]
+    assert scanner.scan_all(texts) == list(map(scanner.scan, texts))
+    assert scanner.scan_all([]) == []
+
+
+def test_only_texts_with_a_cue_are_scanned(spark):
+    class Marking(Scanner):
+        def scan(self, text):
+            return [("scanned", 0, 0, None, None)]
+
+    texts = [None, "", "The monkey passed the keyboard.", "Private-Key", "0123456789abcdef"]
+    scanned = find_secrets(documents(spark, [*enumerate(texts)] * 2), Marking()).where("size(secrets) > 0")
+    assert sorted(row.doc_id for row in scanned.collect()) == [3, 3, 4, 4]
+
+
 @pytest.mark.parametrize(
     "piece", ["token=", "a:(", '\\"', "'x' ", "a+", ")", "password", "a = a + a\n", 'secret += "k9"\n', "A", "=${a"]
 )
