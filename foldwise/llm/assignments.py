secret_spans: do not try plain words as assignments

Symptom: Finding secrets still took 76 CPU seconds a GB, 53 of them in Python.
Evidence: In a profile, reading assignments took 1.0 seconds for 0.5 MB of text; every word went through all the rules for the start of a value.
Fix: The rules are tried only at an assignment sign, a bracket or comma that can open a value, or the token behind a defining word.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 309 -> 190 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1752 -> 576 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 53 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 191 -> 153 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -41,6 +41,7 @@ _INTERPOLATION = re.compile(r"[$#]?\{\{? ?([^\W\d][\w.]*+) ?\}\}?|\$([^\W\d]\w*+
 
 _DEFINERS = {"define", "ENV", "ARG", "setenv"}
 _DECLARERS = {"var", "const"}
+_OPENERS = {">", "(", ","}
 _JOINERS = {"+", ".", "&"}
 _NAMING_KEYS, _VALUE_KEY = {"name", "key"}, "value"
 
@@ -98,8 +99,12 @@ class _Reader:
         return self[place].kind != "string" and self[place].text in set(signs)
 
     def assignments(self) -> Iterator[Assignment]:
+        defined = False
         for place, token in enumerate(self._tokens):
-            if name := self._target(place):
+            # Most tokens are plain words, behind which no value can begin.
+            may_assign = defined or token.kind == "assign" or token.text in _OPENERS
+            defined = token.text in _DEFINERS
+            if may_assign and (name := self._target(place)):
                 appended = [Part(token.start, token.start, refers=name)] * self._is_sign(place, {"+="})
                 yield Assignment(name, appended + self._value(place + 1))
             if token.kind == "string" and ("=" in token.text or ":" in token.text):

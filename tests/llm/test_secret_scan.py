@@ -8,7 +8,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from foldwise.llm import queries
+from foldwise.llm import assignments, queries
 from foldwise.llm.secret_scan import LITERAL, Scanner, find_secrets
 from tests.llm.corpus import ODD_ROWS, collect_with_clashes, documents, prose, with_clashes
 
@@ -139,6 +139,13 @@ def test_only_texts_with_a_cue_are_scanned(spark):
     assert sorted(row.doc_id for row in scanned.collect()) == [3, 3, 4, 4]
 
 
+def test_plain_words_are_not_tried_as_assignments(monkeypatch):
+    tried, target = [], assignments._Reader._target
+    monkeypatch.setattr(assignments._Reader, "_target", lambda reader, at: tried.append(at) or target(reader, at))
+    assert literals("plain words " * 500 + "\nENV SECRET Zq7!vx#2k\ntoken = 'Lm3!pw9r'") == ["Zq7!vx#2k", "Lm3!pw9r"]
+    assert len(tried) == 2
+
+
 @pytest.mark.parametrize(
     "piece", ["token=", "a:(", '\\"', "'x' ", "a+", ")", "password", "a = a + a\n", 'secret += "k9"\n', "A", "=${a"]
 )
